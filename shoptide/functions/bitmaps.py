@@ -1,5 +1,7 @@
 """Addressing in bitmaps that are stored as rows of 64-bit words."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**29
 HASH_MULTIPLIER = 61
 
-LONGEST_ID = len(str(-(2**63)))
+MOST_DIGITS = len(str(2**63))
 MOST_BITS = 2**52
 
 
@@ -16,17 +18,23 @@ def bitmap_slot(
 ) -> Column:
     """The slot of an integer id: a polynomial in its decimal characters, modulo ``bits``.
 
-    The powers of the multiplier are reduced beforehand, which turns the polynomial into a flat
-    sum that cannot overflow. Positions past the id's first character add nothing.
+    A character is ``'0'`` plus its digit. The polynomial thus splits into a weighted sum of the
+    digits and a constant for each length and sign, which is several times faster than walking
+    through a string, and cannot overflow.
     """
     if not 0 < bits <= MOST_BITS:
         raise ValueError(f"A bitmap has 1 to {MOST_BITS} bits, not {bits}.")
-    backwards = F.reverse(F.col(user_id).cast("long").cast("string"))
-    terms = [
-        F.ascii(backwards.substr(place + 1, 1)).cast("long") * pow(multiplier, place, bits)
-        for place in range(LONGEST_ID)
-    ]
-    return sum(terms[1:], terms[0]) % bits
+    weights = [pow(multiplier, place, bits) for place in range(MOST_DIGITS + 1)]
+    zeros = list(accumulate(ord("0") * weight for weight in weights))
+    signed_zeros = [total + (ord("-") - ord("0")) * weight for total, weight in zip(zeros, weights)]
+
+    def by_length(constants: list[int]) -> str:
+        listed = ", ".join(f"{constant}L" for constant in constants)
+        return f"element_at(array({listed}), length(string(`{user_id}`)))"
+
+    digits = (f"`{user_id}` div {10**place} % 10 * {weights[place]}" for place in range(MOST_DIGITS))
+    constant = f"if(`{user_id}` < 0, {by_length(signed_zeros)}, {by_length(zeros)})"
+    return F.expr(f"(abs({' + '.join(digits)}) + {constant}) % {bits}")
 
 
 def word_of(slot: Column) -> Column:

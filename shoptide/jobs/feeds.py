@@ -7,6 +7,7 @@ from shoptide.functions.time import calendar_day
 from shoptide.jobs.logins import LOGIN_WAIT
 from shoptide.operators.rows import present, union
 from shoptide.plans import quality
+from shoptide.session import cached
 from shoptide.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS, TEXT_FEEDS
 from shoptide.sources.lines import ACCEPTED, accepted, encode_line, parse_lines, rejected
 from shoptide.sources.outputs import Outputs, Routes
@@ -105,9 +106,9 @@ def merge_into_history(spark: SparkSession, source: Source, output: str) -> Outp
     Only the days in the load are read, and no stored file is rewritten.
     """
     outputs = Outputs(spark, output)
-    parsed = parse_lines(read_lines(spark, source), BEHAVIOR)
-    outputs.table("quarantine").insert_new(rejected(parsed))
-    _add_to_history(outputs, accepted(parsed))
+    with cached(parse_lines(read_lines(spark, source), BEHAVIOR)) as parsed:
+        outputs.table("quarantine").insert_new(rejected(parsed))
+        _add_to_history(outputs, accepted(parsed))
     return outputs
 
 

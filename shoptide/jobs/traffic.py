@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import BITMAP_BITS, HASH_MULTIPLIER
-from shoptide.functions.time import HOUR, LAST_SECOND
+from shoptide.functions.time import DAY, HOUR
 from shoptide.operators.rows import present
 from shoptide.operators.sketches import BloomFilter
 from shoptide.operators.sliding import Sliding, mean_parts, window_means
@@ -17,6 +17,7 @@ from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.sources.tables import no_rows
+from shoptide.streaming.clock import END_OF_TIME
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.sliding import closed_spans
 
@@ -93,9 +94,12 @@ def user_visits(
 ) -> Outputs:
     """Stream behavior events into the table ``visits``; each is written when it has ended."""
     job = StreamJob(spark, output, run)
-    off_the_clock = F.when(~F.col("epoch_s").between(0, LAST_SECOND), "bad_time")
+    # Gaps are measured on the stream's clock, which starts in 1970; 400 years ahead, the dates
+    # read the same and earlier times fit too.
+    clock = F.col("epoch_s") + 146_097 * DAY
+    off_the_clock = F.when(~clock.between(1, END_OF_TIME - 1), "bad_time")
     events = present(job.rows(source, BEHAVIOR.schema, fault=off_the_clock), "user_id")
-    job.write(behavior.visits(job.watermarked(events), gap), "visits")
+    job.write(behavior.visits(job.watermarked(events, clock), gap), "visits")
     return job.execute()
 
 

@@ -12,7 +12,7 @@ from shoptide.operators.ranking import top_n
 from shoptide.operators.rows import present, union
 from shoptide.operators.skew import salted_join
 from shoptide.operators.timeline import Timeline
-from shoptide.session import materialize_counted, materialize_with
+from shoptide.session import materialize, materialize_counted, materialize_with
 
 # Shelves are lists of items by popularity: one per category, and these two, outside that range.
 UNCATEGORISED = 2**32
@@ -38,28 +38,31 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
         shelves=F.count("shelf"),
         chance=F.sum(F.col("shelf_share") ** 2),
     )
-    tastes, taste_count = materialize_counted(
+    tastes = materialize(
         salted_join(met, items, ["item_id"], lookup_rows=item_count)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met_there"))
     )
     users, prior, user_count = _users(tastes, shop["chance"] or 0.0)
 
-    depths = union([tastes, users.select("user_id", F.col("met").alias("met_there"))])
-    wanted = depths.select(
-        "user_id",
-        F.coalesce("shelf", F.lit(WHOLE_SHOP)).alias("listing"),
-        F.explode(F.sequence(F.lit(1), F.col("met_there") + top)).alias("place"),
-    )
+    listings = union(
+        [
+            salted_join(tastes, users, ["user_id"], lookup_rows=user_count),
+            users.withColumns({"shelf": F.lit(WHOLE_SHOP), "met_there": F.col("met")}),
+        ]
+    ).withColumnRenamed("shelf", "listing")
+    wanted = listings.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("met_there") + top)))
     places = _places(salted_join(items, shelves, ["shelf"], lookup_rows=shop["shelves"]))
     offers = salted_join(wanted, places, ["listing", "place"], lookup_rows=2 * item_count)
-    offers = offers.drop("listing", "place").join(met, ["user_id", "item_id"], "left_anti").distinct()
-    offers = salted_join(offers, tastes, ["user_id", "shelf"], "left", lookup_rows=taste_count)
-    offers = salted_join(offers, users, ["user_id"], lookup_rows=user_count)
 
-    own_pull = F.coalesce("met_there", F.lit(0)) / F.col("shelf_share")
+    own_pull = F.when(F.col("listing") == WHOLE_SHOP, 0).otherwise(F.expr("met_there / shelf_share"))
     score = F.col("users") / total * (own_pull + prior) / (F.col("met") + prior)
-    scored = offers.select("user_id", "item_id", score.alias("score"))
+    scored = (
+        offers.select("user_id", "item_id", score.alias("score"))
+        .join(met, ["user_id", "item_id"], "left_anti")
+        .groupBy("user_id", "item_id")
+        .agg(F.max("score").alias("score"))
+    )
     ranked = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], top)
     return ranked.select("user_id", "rank", "item_id", "score")
 

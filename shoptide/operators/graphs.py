@@ -130,7 +130,8 @@ def _pinned(links: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFr
     hot = find_hot_keys(links, [key])
     on = [key, "salt"] if hot else [key]
     links = hot.scattered(links) if hot else links
-    with cached(links.repartition(shuffle_tasks(links.sparkSession), *on)) as pinned:
+    placed = links.repartition(shuffle_tasks(links.sparkSession), *on).sortWithinPartitions(*on)
+    with cached(placed) as pinned:
         yield lambda values: pinned.join(hot.replicated(values) if hot else values, on)
 
 

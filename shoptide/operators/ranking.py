@@ -26,24 +26,14 @@ def window_top_n(
 ) -> DataFrame:
     """``(window_end, rank, key, cnt, also)``: each window's ``n`` most frequent keys.
 
-    Ties go to the smaller key. If ``n`` keys stay at or above some count through a whole block
-    of windows, nothing below that count can rank there. This removes the long tail of keys before
-    spans are expanded to windows, without changing the result.
+    Ties go to the smaller key. The long tail of keys that cannot rank is removed before spans are
+    expanded to windows, which does not change the result.
     """
-    totals = add_up_spans(spans, [key], windows, also)
-    lows = (
-        totals.groupBy("block_end", key)
-        .agg(
-            F.min("cnt").alias("low"),
-            F.sum(F.col("stop_end") - F.col("first_end")).alias("covered"),
-        )
-        .where(F.col("covered") >= windows.size)
-    )
-    bars = top_n(lows, ["block_end"], [F.desc("low")], n).where(F.col("rank") == n)
     contenders = (
-        totals.join(bars.select("block_end", "low"), "block_end", "left")
-        .where(F.col("cnt") >= F.coalesce("low", F.lit(0)))
-        .drop("low")
+        add_up_spans(spans, [key], windows, also)
+        .join(_bars(spans, key, windows, n), "block_end", "left")
+        .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
+        .drop("bar")
     )
     ranked = top_n(each_window(contenders, windows.slide), ["window_end"], [F.desc("cnt"), key], n)
     return ranked.select("window_end", "rank", key, "cnt", *also)
@@ -56,3 +46,19 @@ def ranking_report(ranking: DataFrame, key: str, label: str, unit: str) -> DataF
     return ranking.groupBy("window_end").agg(
         F.concat_ws("\n", format_utc("window_end"), lines).alias("report")
     )
+
+
+def _bars(spans: DataFrame, key: str, windows: Sliding, n: int) -> DataFrame:
+    """``(block_end, bar)``: a count that ``n`` keys reach in every window of a block.
+
+    Each pane's leaders are enough to find one, since leaving spans out can only lower it.
+    """
+    leaders = top_n(spans, ["first_end", "stop_end"], [F.desc("cnt")], 2 * n)
+    lows = (
+        add_up_spans(leaders, [key], windows)
+        .groupBy("block_end", key)
+        .agg(F.min("cnt").alias("bar"), F.expr("sum(stop_end - first_end)").alias("covered"))
+        .where(F.col("covered") >= windows.size)
+    )
+    ranked = top_n(lows, ["block_end"], [F.desc("bar")], n)
+    return ranked.where(F.col("rank") == n).select("block_end", "bar")

@@ -3,29 +3,30 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import shuffle_tasks
 
-# A key is hot if it has more rows than the first setting and more than its share of all rows,
-# when these are divided into as many slices as the second setting says.
+# A key is hot if it has more than this many rows and more than this share of all rows. The share
+# is by default half of what one task of a shuffle gets.
 MIN_ROWS_SETTING = "spark.shoptide.hotKeys.minRows"
-SLICES_SETTING = "spark.shoptide.hotKeys.slices"
+MIN_SHARE_SETTING = "spark.shoptide.hotKeys.minShare"
 
 # The most rows that a counted lookup table may have to be broadcast.
 BROADCAST_SETTING = "spark.shoptide.broadcast.maxRows"
 
 DEFAULT_MIN_ROWS = 20_000
 DEFAULT_BROADCAST_ROWS = 500_000
-SLICES_PER_TASK = 2
+SLICES_OF_SMALLEST_HOT_KEY = 4
 SAMPLED_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``: their estimated rows by hash, and the rows one task should get.
+    """The hot values of ``keys``: their estimated rows by hash, and the rows a slice should have.
 
     Operators use this only to spread work. A key that is missed or wrongly included changes the
     running time, never the result.
@@ -43,7 +44,7 @@ class HotKeys:
         """The hash of a row's key."""
         return _key_hash(self.keys)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """True for the rows of hot keys."""
         return self.hash.isin(list(self.rows_by_hash))
@@ -65,12 +66,12 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys are hot. There are fewer of them than slices.
+    """Estimate from a sample which keys are hot. Their least share bounds their number.
 
     Without ``keys`` all rows form one group, which is hot at any size.
     """
     spark = rows.sparkSession
-    slices = int(spark.conf.get(SLICES_SETTING, str(SLICES_PER_TASK * shuffle_tasks(spark))))
+    min_share = float(spark.conf.get(MIN_SHARE_SETTING, str(0.5 / shuffle_tasks(spark))))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))) if keys else 1
     rate = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
     largest = (
@@ -79,12 +80,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .rollup("hash")
         .count()
         .orderBy(F.desc("count"), "hash")
-        .limit(slices + 1)
+        .limit(math.ceil(1 / min_share) + 1)
     )
     sizes = {key_hash: math.ceil(count / rate) for key_hash, count in largest.collect()}
-    slice_rows = max(min_rows, sizes.pop(None, 0) // slices)
-    hot = {key_hash: size for key_hash, size in sizes.items() if size > slice_rows}
-    return HotKeys(tuple(keys), hot, slice_rows)
+    limit = max(min_rows, sizes.pop(None, 0) * min_share)
+    hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
+    return HotKeys(tuple(keys), hot, math.ceil(limit / SLICES_OF_SMALLEST_HOT_KEY))
 
 
 def salted_join(

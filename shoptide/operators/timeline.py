@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import HotKeys, find_hot_keys
+from shoptide.session import materialize
 
 SLICE = "_slice"
 SAMPLED_PER_SLICE = 16
@@ -51,8 +53,7 @@ class Timeline:
         sampled = rows if like is None else like
         hot = find_hot_keys(sampled, keys)
         if hot:
-            position = [hot.hash, *(F.col(name).cast("long") for name in order)]
-            rows = _with_slice(rows, hot, position, _cuts(sampled, hot, position))
+            rows = _with_slice(rows, hot, order, _cuts(sampled, hot, order))
         return cls(rows, tuple(order), hot)
 
     @property
@@ -104,13 +105,11 @@ class Timeline:
         own = fold.running(value).over(so_far.rowsBetween(Window.unboundedPreceding, last_row))
         rows = self.sliced.withColumn(name, own)
         if self.hot:
-            handed = self._handed_on(value, fold)
-            same_slice = [rows[part].eqNullSafe(handed[part]) for part in parts]
+            same_slice = [F.col(part).eqNullSafe(F.col("_at")[part]) for part in parts]
             rows = (
-                rows.join(F.broadcast(handed), same_slice, "left")
-                .select(rows["*"], handed["_handed"])
+                rows.join(F.broadcast(self._handed_on(value, fold)), same_slice, "left")
                 .withColumn(name, fold.continued(F.col(name), F.col("_handed")))
-                .drop("_handed")
+                .drop("_at", "_handed")
             )
         return replace(self, sliced=rows)
 
@@ -121,44 +120,47 @@ class Timeline:
         It is computed at once, so that chained running values do not multiply the plan.
         """
         keys = self.hot.keys
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        handed = (
+        in_order = Window.partitionBy(*keys).orderBy(SLICE)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return materialize(
             self.sliced.where(self.hot.is_hot)
             .groupBy(*keys, SLICE)
             .agg(fold.whole(value).alias("_whole"))
-            .select(*keys, SLICE, fold.running(F.col("_whole")).over(earlier).alias("_handed"))
+            .select(
+                F.struct(*keys, SLICE).alias("_at"),
+                fold.running(F.col("_whole")).over(earlier).alias("_handed"),
+            )
         )
-        return handed.sparkSession.createDataFrame(handed.toArrow(), handed.schema)
 
 
-def _cuts(rows: DataFrame, hot: HotKeys, position: list[Column]) -> np.ndarray:
-    """Sorted positions that divide the rows of hot keys into slices of about equal size."""
+def _cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> pd.DataFrame:
+    """Per hot key's ``_hash``, sorted lists of the positions that cut it into even slices."""
     rate = min(1.0, SAMPLED_PER_SLICE / hot.slice_rows)
     expected = int(sum(hot.rows_by_hash.values()) * rate)
-    sample = (
-        rows.where(hot.is_hot)
-        .sample(rate, seed=1)
-        .select(*(part.alias(f"part_{number}") for number, part in enumerate(position)))
-        .limit(4 * expected + SAMPLED_PER_SLICE)
-        .toArrow()
-    )
-    points = np.unique(np.column_stack([part.to_numpy() for part in sample.columns]), axis=0)
+    positions = (F.col(name).alias(f"_cuts_{name}") for name in order)
+    sample = rows.where(hot.is_hot).sample(rate, seed=1).select(hot.hash.alias("_hash"), *positions)
+    points = sample.limit(4 * expected + SAMPLED_PER_SLICE).toArrow().to_pandas()
     step = min(SAMPLED_PER_SLICE, hot.slice_rows)
-    return points[step::step]
+    return points.sort_values(sample.columns)[step::step].groupby("_hash", as_index=False).agg(list)
 
 
 def _with_slice(
-    rows: DataFrame, hot: HotKeys, position: list[Column], cuts: np.ndarray
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], cuts: pd.DataFrame
 ) -> DataFrame:
-    """Number each hot row's slice by a binary search in ``cuts``. Other rows get null."""
-    rows = rows.withColumn(SLICE, F.when(hot.is_hot, 0))
-    depth = len(cuts).bit_length()
-    padded = cuts[np.minimum(np.arange(2**depth - 1), len(cuts) - 1)]
-    bounds = [F.lit(np.ascontiguousarray(part)) for part in padded.T]
-    for step in (2**level for level in reversed(range(depth))):
-        reached = F.lit(True)
-        for part, bound in zip(reversed(position), reversed(bounds)):
-            cut = F.get(bound, F.col(SLICE) + (step - 1))
-            reached = (part > cut) | ((part == cut) & reached)
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(reached, step).otherwise(0))
-    return rows
+    """Number each row's slice by a binary search in its key's ``cuts``; 0 if there are none.
+
+    Each step is a projection of its own, so that the search is compiled and not interpreted.
+    """
+    lists = [(name, pa.list_(pa.int64())) for name in cuts.columns[1:]]
+    table = pa.table(cuts.to_dict("list"), pa.schema([("_hash", pa.int64()), *lists]))
+    own_cuts = F.when(F.col(order[0]).isNotNull(), hot.hash) == F.col("_hash")
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), own_cuts, "left")
+    rows = rows.withColumn(SLICE, F.lit(0))
+    most = max(map(len, cuts.iloc[:, 1]), default=1)
+    for step in (2**level for level in reversed(range(most.bit_length()))):
+        reached = "true"
+        for name in reversed(order):
+            cut = f"get(`_cuts_{name}`, {SLICE} + {step - 1})"
+            reached = f"(`{name}` > {cut} OR `{name}` = {cut} AND {reached})"
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({reached}, {step}, 0)"))
+    return rows.drop(*table.column_names)

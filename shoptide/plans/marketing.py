@@ -12,6 +12,7 @@ from shoptide.operators.sequences import funnel
 from shoptide.operators.sliding import Sliding, sliding_counts
 from shoptide.operators.timeline import Timeline
 from shoptide.plans.behavior import does
+from shoptide.session import materialize
 
 CLICK, DOWNLOAD, INSTALL, UNINSTALL = "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"
 
@@ -82,13 +83,13 @@ def channel_funnel(events: DataFrame) -> DataFrame:
         "installed": does(INSTALL),
         "uninstalled": does(UNINSTALL),
     }
-    known = _delivered_once(events).where(_is_known())
+    known = _delivered_once(events.where(_is_known()))
     return funnel(known, ["user_id"], steps, by=["channel"], time="epoch_ms")
 
 
 def install_attribution(events: DataFrame, lookback: int = DAY) -> DataFrame:
     """Each install with the user's last click in the ``lookback`` before it, if there is one."""
-    once = _delivered_once(events)
+    once = _delivered_once(events.where(does(INSTALL) | does(CLICK)))
     installs = once.where(does(INSTALL)).select("seq", "user_id", "epoch_ms")
     clicks = once.where(does(CLICK) & _is_known()).select("seq", "user_id", "epoch_ms", "channel")
     status = (
@@ -125,8 +126,8 @@ def _journey_steps(events: DataFrame) -> DataFrame:
     state = F.when(does(INSTALL), "converted").when(
         does(CLICK), F.concat(F.lit(_CHANNEL_STATE), "channel")
     )
-    known = _delivered_once(events).where(_is_known())
-    visits = present(known.select("user_id", "epoch_ms", "seq", state.alias("target")), "target")
+    known = events.where(_is_known()).select("user_id", "epoch_ms", "seq", state.alias("target"))
+    visits = _delivered_once(present(known, "target"))
     converts = (F.col("target") == "converted").cast("int")
     taken = (
         Timeline.of(visits, ["user_id"], ["epoch_ms", "seq"])
@@ -158,4 +159,4 @@ def _is_known() -> Column:
 
 def _delivered_once(events: DataFrame) -> DataFrame:
     """The timed events, each once: rows with the same ``seq`` are copies."""
-    return present(events, "epoch_ms").distinct()
+    return materialize(present(events, "epoch_ms").distinct())

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("shoptide").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
+        map={**SESSION_DEFAULTS, **(settings or {})}
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -54,7 +61,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = "file://" + tempfile.mkdtemp(prefix="shoptide-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -77,9 +83,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now into the shared folder, which cuts their lineage and outlives executors.
+
+    A written table has a true size. ``checkpoint()`` would keep the planner's estimate, which
+    every join multiplies, until in a loop the planner spends its time on ever longer numbers.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

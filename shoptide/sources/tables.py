@@ -121,8 +121,10 @@ class Table:
     def insert_new(self, rows: DataFrame) -> None:
         """Add the distinct ``rows`` that are not stored yet, without rewriting any that are."""
         if self.exists:
-            rows = rows.subtract(self.read(self.partitions_of(rows)).select(*rows.columns))
-        self._commit(rows.schema, self._write(rows.distinct()), replaced=(), load=None)
+            new = rows.subtract(self.read(self.partitions_of(rows)).select(*rows.columns))
+        else:
+            new = rows.distinct()
+        self._commit(rows.schema, self._write(new), replaced=(), load=None)
 
     def merge(
         self,

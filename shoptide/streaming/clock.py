@@ -9,14 +9,15 @@ as a row of nulls, to tell the sink that nothing more will come.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import EVENT_TIME, LAST_SECOND
+from shoptide.functions.time import EVENT_TIME
 
-END_OF_TIME = LAST_SECOND + 1
+# The clock runs from 1970, where Spark's watermark starts, to this second, some 60,000 years on.
+END_OF_TIME = 2 * 10**12
 
 # A wait that no disorder exceeds: no row is late, and results appear when the input ends.
 FOREVER = END_OF_TIME
 
-END_MARKERS = f"{END_OF_TIME}\n{END_OF_TIME + 4 * FOREVER}\n"
+END_MARKERS = f"{END_OF_TIME}\n{END_OF_TIME + 3 * FOREVER}\n"
 
 
 def with_watermark(
@@ -24,11 +25,14 @@ def with_watermark(
 ) -> DataFrame:
     """Add ``event_time``, and treat a row as late if it is over ``wait`` seconds behind.
 
-    The clock runs from 1970 to ``LAST_SECOND``; a time outside counts as the nearer end. The
-    extra millisecond is there because Spark also drops rows that lie exactly on the watermark.
+    A time that is off the clock counts as its nearer end. The extra millisecond is there
+    because Spark also drops rows that lie exactly on the watermark.
     """
-    second = F.least(F.greatest(time, F.lit(0)), F.lit(LAST_SECOND))
+    second = F.least(F.greatest(time, F.lit(0)), F.lit(END_OF_TIME - 1))
     events = events.withColumn(EVENT_TIME, F.timestamp_millis(F.greatest(second * 1000, F.lit(1))))
+    if markers is None and wait >= FOREVER:
+        # This watermark would never move, but Spark would search the state for it in every batch.
+        return events
     if markers is not None:
         ends = markers.select(F.timestamp_seconds(F.col("value").cast("long")).alias(EVENT_TIME))
         events = events.unionByName(ends, allowMissingColumns=True)

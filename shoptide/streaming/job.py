@@ -99,6 +99,7 @@ class StreamJob:
         self._checkpoints = Folder(spark, run.checkpoint or self.outputs.folder / "_checkpoints")
         self._stages: list[list[_Query]] = [[]]
         self._sources: list[str] = []
+        self._undeclared: list[tuple[Stepwise, Routes]] = []
         self._claim_output()
 
     def patience(self, chosen: int | None, when_live: int) -> int:
@@ -137,7 +138,7 @@ class StreamJob:
         self._stages.append([])
         return self.outputs.follow(name)
 
-    def marked(self, events: DataFrame) -> DataFrame:
+    def marked(self, events: DataFrame, time: Column | str = "epoch_s") -> DataFrame:
         """``events`` with a watermark, followed by the end markers when the input ends.
 
         Filter before this call: Spark moves later filters ahead of the watermark, where they
@@ -145,11 +146,11 @@ class StreamJob:
         """
         self._checkpoints.create("end_of_input")
         markers = self.spark.readStream.text(self._checkpoints / "end_of_input")
-        return with_watermark(events, self.wait, markers=markers)
+        return with_watermark(events, self.wait, time, markers)
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
+    def watermarked(self, events: DataFrame, time: Column | str = "epoch_s") -> DataFrame:
         """``events`` with a watermark that passes all of them when the input ends."""
-        return without_markers(self.marked(events))
+        return without_markers(self.marked(events, time))
 
     def write(self, rows: DataFrame, target: Routes | str) -> None:
         """Append each of ``rows`` exactly once to the Parquet table that ``target`` names or picks."""
@@ -171,7 +172,7 @@ class StreamJob:
             if self.publish(number, results, routes) and after:
                 after(number)
 
-        self.declare(work.no_results(), routes)
+        self._undeclared.append((work, routes))
         self.each_batch(work.released, "steps", Stepper(work, self._checkpoints / "carried", publish))
 
     def declare(self, rows: DataFrame, routes: Routes) -> None:
@@ -218,6 +219,9 @@ class StreamJob:
             self._mark("finished")
         else:
             self._run_stages()
+        for work, routes in self._undeclared:
+            if not all(map(self.outputs.folder.exists, routes.tables)):
+                self.declare(work.no_results(), routes)
         return self.outputs
 
     def _claim_output(self) -> None:
