@@ -23,7 +23,7 @@ CHOICES = {"feed": list(TEXT_FEEDS), "name": list(QUERIES)}
 def query(
     spark: SparkSession, name: str, folder: str, output: str | None = None, rows: int = 20
 ) -> None:
-    """Run a named query on a folder of stored feeds; print it, or write it as a table of its name."""
+    """Run a named query on a folder of stored feeds, and print it or write it as a table."""
     result = QUERIES[name](spark, folder)
     if output:
         Outputs(spark, output).table(name).replace(result)

@@ -32,7 +32,7 @@ def bitmap_slot(
         listed = ", ".join(f"{constant}L" for constant in constants)
         return f"element_at(array({listed}), length(string(`{user_id}`)))"
 
-    digits = (f"`{user_id}` div {10**place} % 10 * {weights[place]}" for place in range(MOST_DIGITS))
+    digits = (f"`{user_id}` div {10**n} % 10 * {weights[n]}" for n in range(MOST_DIGITS))
     constant = f"if(`{user_id}` < 0, {by_length(signed_zeros)}, {by_length(zeros)})"
     return F.expr(f"(abs({' + '.join(digits)}) + {constant}) % {bits}")
 

@@ -56,7 +56,8 @@ def cap_by_wall_clock(
     records each batch's clock, so a batch that is replayed after midnight keeps its day.
     """
     job = StreamJob(spark, output, run)
-    clicks = present(job.rows(source, AD_CLICKS.schema), "user_id", "ad_id")
+    no_id = F.when(F.isnull("user_id") | F.isnull("ad_id"), "no_id")
+    clicks = job.rows(source, AD_CLICKS.schema, fault=no_id)
     today = calendar_day(F.unix_seconds(F.current_timestamp()), zone)
     _cap_stream(job, clicks.withColumn("day", today), cap)
     return job.execute()
@@ -111,7 +112,7 @@ def _by_day(job: StreamJob, clicks: DataFrame) -> DataFrame:
 
 
 def _cap_stream(job: StreamJob, clicks: DataFrame, cap: int) -> None:
-    """Send each click to the table of its status, and the first dropped one to ``blacklist`` too."""
+    """Send each click to the table of its status; the first dropped one also to ``blacklist``."""
     tables = dict.fromkeys(STATUSES, [*clicks.columns, "click_number", "status"])
     tables["blacklist"] = [*CAP_KEYS, "seq", "epoch_s", "message"]
     routes = Routes(F.col("table"), tables)
@@ -123,7 +124,7 @@ def _cap_stream(job: StreamJob, clicks: DataFrame, cap: int) -> None:
         return present(judged.select("*", ads.warning_message(cap), table), "table")
 
     def publish(batch: DataFrame, number: int) -> None:
-        job.publish(number, addressed(numbered(batch, CAP_KEYS, "click_number")), routes)
+        job.publish(addressed(numbered(batch, CAP_KEYS, "click_number")), number, routes)
 
     job.declare(addressed(clicks.withColumn("click_number", F.col("seq"))), routes)
     job.each_batch(with_totals(_by_day(job, clicks), CAP_KEYS), "cap", publish, "update")

@@ -12,8 +12,11 @@ from shoptide.session import cached
 from shoptide.sources.feeds import ORDERS, RECEIPTS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
-from shoptide.streaming.clock import with_watermark
 from shoptide.streaming.job import STORED, Run, StreamJob
+from shoptide.streaming.joins import interval_join
+
+# How long a live transaction stays open beyond the tolerance, to absorb repeated lines.
+LIVE_GRACE = 60
 
 
 def pair_receipts(
@@ -27,8 +30,9 @@ def pair_receipts(
 ) -> Outputs:
     """Join order and receipt lines into the table ``pairs``, many to many within the bounds."""
     job = StreamJob(spark, output, run)
-    paid, confirmed = (with_watermark(side, job.wait) for side in _sides(job, orders, receipts))
-    job.write(payments.pairs_within(paid, confirmed, lower, upper), "pairs")
+    sides = payments.pair_sides(*map(job.marked, _sides(job, orders, receipts)))
+    pairs = interval_join(*sides, ["tx_id"], payments.PAIR_TIMES, lower, upper)
+    job.write_steps(pairs.then(lambda rows: rows.select(*payments.PAIR_COLUMNS)), "pairs")
     return job.execute()
 
 
@@ -41,15 +45,15 @@ def reconcile(
     grace: int | None = None,
     run: Run = STORED,
 ) -> Outputs:
-    """Reconcile order and receipt lines into ``matched``, ``unmatched_pay`` and ``unmatched_receipt``.
+    """Reconcile order and receipt lines: ``matched``, ``unmatched_pay``, ``unmatched_receipt``.
 
     A transaction stays open for ``grace`` seconds beyond the tolerance: a minute if live, and else
     to the end. A line that repeats its id after that starts a new case.
     """
     job = StreamJob(spark, output, run)
     paid, confirmed = map(job.watermarked, _sides(job, orders, receipts))
-    cases = payments.reconcile(paid, confirmed, tolerance, tolerance + job.patience(grace, 60))
-    job.write(cases, Routes.by_status(*STATUSES))
+    patience = tolerance + job.patience(grace, LIVE_GRACE)
+    job.write(payments.reconcile(paid, confirmed, tolerance, patience), Routes.by_status(*STATUSES))
     return job.execute()
 
 
@@ -71,7 +75,7 @@ def close_days(
     days: Sequence[date] = (),
     tolerance: int = TOLERANCE,
 ) -> Outputs:
-    """Write the daily ``summary`` and the unmatched ``exceptions``, for all or the given UTC days."""
+    """Write the daily ``summary`` and the unmatched ``exceptions``, for all or some UTC days."""
     cases = payments.daily_cases(
         read_events(spark, orders, ORDERS), read_events(spark, receipts, RECEIPTS), tolerance
     )

@@ -35,7 +35,7 @@ def hot_items(
     """Stream behavior lines into the most viewed items per window: ``rankings`` and ``reports``."""
     job = StreamJob(spark, output, run)
     viewed = views(job.lines(source, BEHAVIOR))
-    return _rank_closed_windows(job, viewed, "item_id", Sliding(size, slide), top, items.item_report)
+    return _rank_when_closed(job, viewed, "item_id", Sliding(size, slide), top, items.item_report)
 
 
 def hot_urls(
@@ -54,7 +54,7 @@ def hot_urls(
     """
     job = StreamJob(spark, output, run, live_wait=DISORDER + LATENESS)
     requests = job.lines(source, REQUESTS, zone=zone)
-    return _rank_closed_windows(job, requests, "url", Sliding(size, slide), top, urls.url_report)
+    return _rank_when_closed(job, requests, "url", Sliding(size, slide), top, urls.url_report)
 
 
 def serve_hot_urls(
@@ -70,12 +70,13 @@ def serve_hot_urls(
     """Keep the table ``rankings`` current for open windows too, correcting it for late requests.
 
     ``revision`` is the batch that last wrote a row. A batch rewrites the partitions, each
-    ``partition_seconds`` of window ends, that its requests fall in.
+    ``partition_seconds`` of window ends, that its requests fall in. Live, a request is taken
+    until 70 seconds after the end of its last window.
     """
     windows = Sliding(size, slide)
     if partition_seconds < size:
         raise ValueError("A partition must be at least as long as a window.")
-    job = StreamJob(spark, output, run, live_wait=DISORDER + LATENESS)
+    job = StreamJob(spark, output, run, live_wait=size + DISORDER + LATENESS)
     panes, rankings = (job.outputs.table(name, "period") for name in ("panes", "rankings"))
     requests = with_watermark(job.lines(source, REQUESTS), job.wait)
     counts = pane_totals(requests, ["url"], windows).drop("window")
@@ -110,10 +111,11 @@ def backfill_hot_items(
     slide: int = ITEM_WINDOWS.slide,
     top: int = TOP_ITEMS,
 ) -> Outputs:
-    """Recompute the table ``rankings`` from stored events: all of it, or just the given UTC days."""
+    """Recompute the table ``rankings`` from stored events: all of it, or just some UTC days."""
     events = read_events(spark, source, BEHAVIOR)
     if days:
-        reach = (F.col("epoch_s").between(midnight(day) - size, midnight(day) + DAY) for day in days)
+        starts = map(midnight, days)
+        reach = (F.col("epoch_s").between(start - size, start + DAY) for start in starts)
         events = events.where(reduce(or_, reach))
     ranking = items.hot_items(events, Sliding(size, slide), top)
     outputs = Outputs(spark, output)
@@ -138,7 +140,7 @@ def write_item_reports(
     return outputs
 
 
-def _rank_closed_windows(
+def _rank_when_closed(
     job: StreamJob,
     events: DataFrame,
     key: str,

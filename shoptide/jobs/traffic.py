@@ -71,11 +71,11 @@ def bitmap_visitors(
     def update(batch: DataFrame, number: int) -> None:
         if every_view:
             earlier = bitmaps.read(bitmaps.partitions_of(batch))
-            job.publish(number, estimates.running_visitors(batch, earlier), running)
+            job.publish(estimates.running_visitors(batch, earlier), number, running)
         touched = bitmaps.merge(estimates.visitor_bitmaps(batch), estimates.merge_bitmaps)
         visitors.upsert(estimates.bitmap_visitors(bitmaps.read(touched)), ["window_end"])
 
-    job.each_batch(slots, "bitmaps", update)
+    job.each_batch(slots, "bitmaps", update, cache=every_view)
     return job.execute()
 
 
@@ -135,7 +135,7 @@ def summarise_audiences(spark: SparkSession, source: Source, output: str) -> Out
 
 
 def flag_returning_visitors(spark: SparkSession, source: Source, output: str) -> Outputs:
-    """Record who was ``seen`` up to each day in a Bloom filter, and judge the ``visitors`` by it."""
+    """Record who was ``seen`` up to each day in a Bloom filter, and judge ``visitors`` by it."""
     events = read_events(spark, source, BEHAVIOR)
     users = views(events).agg(F.approx_count_distinct("user_id")).collect()[0][0]
     bloom = BloomFilter.sized_for("user_id", users)

@@ -1,6 +1,6 @@
 """Forecasts the next day's hourly page views per category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import DAY, HOUR, floor_div
@@ -15,11 +15,13 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
 
     Views are taken as a category's daily level times an hourly profile that all categories share.
     That Poisson model is fitted exactly by its margins, with each day weighing ``daily_fade`` of
-    the next. ``pv`` is what really happened, for judging the model.
+    the next. Hours far above a category's usual peak, as from a promotion or a crawler, are not
+    expected to recur. ``pv`` is what really happened, for judging the model.
     """
     since_cutoff = F.col("epoch_s") - cutoff
     day, hour = F.col("day"), F.col("hour")
-    weighted = F.when(day < 0, F.col("pv") * F.pow(F.lit(daily_fade), -day - 1))
+    weighted = F.when(day < 0, F.least("pv", "ceiling") * F.pow(F.lit(daily_fade), -day - 1))
+    usual_peak = F.percentile(F.when(day < 0, F.col("pv")), 0.9)
     counts, margins = materialize_with(
         views(events, "category_id")
         .where(since_cutoff < DAY)
@@ -28,7 +30,8 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
             floor_div(since_cutoff, DAY).alias("day"),
             floor_div(F.pmod(since_cutoff, F.lit(DAY)), HOUR).alias("hour"),
         )
-        .agg(F.count("*").alias("pv")),
+        .agg(F.count("*").alias("pv"))
+        .withColumn("ceiling", 2 * usual_peak.over(Window.partitionBy("category_id"))),
         first_day=F.min(day),
         **{f"hour_{number}": F.sum(F.when(hour == number, weighted)) for number in HOURS},
     )

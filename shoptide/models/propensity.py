@@ -18,8 +18,8 @@ DAILY_FADE = 0.8
 def purchase_propensity(events: DataFrame, cutoff: int, training_days: int = 5) -> DataFrame:
     """``(user_id, bought, probability)`` for the day from ``cutoff``, for all users seen before.
 
-    The model learns from the same question asked at each of the ``training_days`` before. ``bought``
-    is what really happened, for judging the model.
+    The model learns from the same question asked at each of the ``training_days`` before.
+    ``bought`` is what really happened, for judging the model.
     """
     snapshots = materialize(_snapshots(events, cutoff, training_days))
     probability = learn_probability(snapshots.where(F.col("asked") < 0), FEATURES, "bought")

@@ -5,7 +5,7 @@ item's share within it. A user's taste is their own history, pulled towards ever
 Dirichlet prior whose strength is learned too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import top_n
@@ -19,10 +19,11 @@ UNCATEGORISED = 2**32
 WHOLE_SHOP = 2**32 + 1
 
 PRIOR_RANGE = (1.0, 30.0)
+PLACES_PER_PAGE = 10_000
 
 
 def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: the likeliest items that a user has not met by ``cutoff``.
+    """``(user_id, rank, item_id, score)``: the likeliest items a user has not met by ``cutoff``.
 
     The lists are exact without scoring every item for every user. A user who has met ``n`` items
     on a shelf finds its best new ones among the first ``n + top``, and in categories they have
@@ -51,11 +52,12 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
             users.withColumns({"shelf": F.lit(WHOLE_SHOP), "met_there": F.col("met")}),
         ]
     ).withColumnRenamed("shelf", "listing")
-    wanted = listings.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("met_there") + top)))
+    wanted = _each_place(listings, F.col("met_there") + top)
     places = _places(salted_join(items, shelves, ["shelf"], lookup_rows=shop["shelves"]))
     offers = salted_join(wanted, places, ["listing", "place"], lookup_rows=2 * item_count)
 
-    own_pull = F.when(F.col("listing") == WHOLE_SHOP, 0).otherwise(F.expr("met_there / shelf_share"))
+    on_own_shelf = F.col("listing") != WHOLE_SHOP
+    own_pull = F.when(on_own_shelf, F.col("met_there") / F.col("shelf_share")).otherwise(0)
     score = F.col("users") / total * (own_pull + prior) / (F.col("met") + prior)
     scored = (
         offers.select("user_id", "item_id", score.alias("score"))
@@ -70,12 +72,9 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
 def _items(met: DataFrame) -> DataFrame:
     """``(item_id, shelf, users)``, with each item in the category under which most users met it."""
     shelf = F.coalesce("category_id", F.lit(UNCATEGORISED)).alias("shelf")
-    return (
-        met.groupBy("item_id", shelf)
-        .count()
-        .groupBy("item_id")
-        .agg(F.max_by("shelf", F.struct("count", "shelf")).alias("shelf"), F.sum("count").alias("users"))
-    )
+    usual_shelf = F.max_by("shelf", F.struct("count", "shelf")).alias("shelf")
+    sightings = met.groupBy("item_id", shelf).count()
+    return sightings.groupBy("item_id").agg(usual_shelf, F.sum("count").alias("users"))
 
 
 def _users(tastes: DataFrame, chance: float) -> tuple[DataFrame, float, int]:
@@ -98,6 +97,14 @@ def _users(tastes: DataFrame, chance: float) -> tuple[DataFrame, float, int]:
     return users.drop("alike"), min(max(prior, weakest), strongest), found["users"]
 
 
+def _each_place(listings: DataFrame, depth: Column) -> DataFrame:
+    """One row per ``place`` down to ``depth``, made page by page so that no array gets large."""
+    page = F.col("page")
+    pages = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE)))
+    places = F.explode(F.sequence(page, F.least(depth, page + PLACES_PER_PAGE - 1)))
+    return listings.withColumn("page", pages).withColumn("place", places).drop("page")
+
+
 def _places(items: DataFrame) -> DataFrame:
     """Each item twice, with its ``place`` in the ``listing`` of its shelf and of the whole shop."""
     listed = items.withColumn("listing", F.explode(F.array("shelf", F.lit(WHOLE_SHOP))))

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Nodes that share a group, such as accounts that share an address, are linked through the group
-and never pair by pair, so a busy group costs its size and not the square of it. Every iteration
-ends in a reliable checkpoint.
+and never pair by pair, so a busy group costs its size and not the square of it. Every pass
+ends in a table in the shared folder.
 """
 
 from collections.abc import Callable, Iterator
@@ -89,49 +89,47 @@ def pagerank(
 ) -> DataFrame:
     """``(node, score)`` for distinct ``nodes`` and their ``(source, target, weight)`` edges.
 
-    Scores add up to 1, and a node without outgoing edges spreads its score evenly. If a step
+    Scores add up to 1, and a node without outgoing edges spreads its score evenly. If a pass
     moves no score by more than a fraction of the even share that every node gets, then no score
     is further than that fraction from the fixed point; the iteration stops within ``tolerance``.
     """
     edges = materialize(edges.withColumnRenamed("source", "node"))
     totals = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    state, sizes = materialize_with(
-        nodes.join(totals, "node", "left"), nodes=F.count("node"), linked=F.count("out_weight")
-    )
-    if not sizes["nodes"]:
-        return state.select("node", F.lit(0.0).alias("score"))
-    state = state.withColumn("score", F.lit(1 / sizes["nodes"]))
-    flowing, moved = sizes["linked"] / sizes["nodes"], 1.0
     score, linked = F.col("score"), F.col("out_weight").isNotNull()
+    sums = {"mass": F.sum(score), "flowing": F.sum(F.when(linked, score).otherwise(0.0))}
+    state, found = materialize_with(
+        nodes.join(totals, "node", "left").withColumn("score", F.lit(1.0)), **sums
+    )
+    count, moved = found["mass"], 1.0
+    if not count:
+        return state.select("node", "score")
     with _pinned(edges, "node") as along_edges:
-        while moved > tolerance / 2:
-            even_share = (1 - damping * flowing) / sizes["nodes"]
-            rates = state.where(linked).select("node", (score / F.col("out_weight")).alias("rate"))
-            flows = along_edges(rates).select(
-                F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("flow")
-            )
-            step = union([flows, state]).groupBy("node").agg(
+        # Scaling the scores to a sum of 1 at the end can double their relative error.
+        while moved > 0.45 * tolerance:
+            even_share = (found["mass"] - damping * found["flowing"]) / count
+            rates = state.where(linked).selectExpr("node", "score / out_weight AS rate")
+            flows = along_edges(rates).selectExpr("target AS node", "rate * weight AS flow")
+            gathered = union([flows, state.withColumn("flow", F.lit(0.0))]).groupBy("node")
+            stepped = gathered.agg(
                 F.max("out_weight").alias("out_weight"),
                 F.max("score").alias("earlier"),
-                (even_share + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score"),
-            )
-            state, found = materialize_with(
-                step,
-                flowing=F.sum(F.when(linked, score).otherwise(0.0)),
-                moved=F.max(F.abs(score - F.col("earlier"))),
+                (even_share + damping * F.sum("flow")).alias("score"),
             )
-            flowing, moved = found["flowing"], found["moved"] / even_share
-    return state.select("node", "score")
+            change = F.abs(score - F.col("earlier"))
+            state, found = materialize_with(stepped, moved=F.max(change), **sums)
+            moved = found["moved"] / even_share
+    return state.select("node", (score / found["mass"]).alias("score"))
 
 
 @contextmanager
 def _pinned(links: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Keep ``links`` partitioned by salted ``key``, and give a join that shuffles only its input."""
+    """Keep ``links`` partitioned and sorted by salted ``key``; give a join that leaves them so."""
     hot = find_hot_keys(links, [key])
     on = [key, "salt"] if hot else [key]
     links = hot.scattered(links) if hot else links
     placed = links.repartition(shuffle_tasks(links.sparkSession), *on).sortWithinPartitions(*on)
-    with cached(placed) as pinned:
+    with cached(placed):
+        pinned = placed.hint("merge")
         yield lambda values: pinned.join(hot.replicated(values) if hot else values, on)
 
 

@@ -1,7 +1,6 @@
 """Joins on a key and a time. Both sides need non-null ``epoch_s`` and ``seq``."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +39,12 @@ def interval_join(
     times: tuple[str, str],
     lower: int,
     upper: int,
-    clocks: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Every pair with equal keys and ``lower <= right time - left time <= upper``.
 
     ``times`` names the two time columns; apart from the keys, the sides share no column name.
     A slot of time is part of the join key, so a busy key spreads over many tasks and only meets
-    rows that are near in time. On streams, ``clocks`` names the two watermark columns, by which
-    Spark forgets the rows that can no longer match.
+    rows that are near in time.
     """
     if lower > upper:
         raise ValueError(f"The lower bound {lower} is above the upper bound {upper}.")
@@ -57,14 +54,5 @@ def interval_join(
     slots = F.sequence(floor_div(right_time - upper, width), floor_div(right_time - lower, width))
     left = present(left, *keys).withColumn("slot", floor_div(left_time, width))
     right = present(right, *keys).withColumn("slot", F.explode(slots))
-    on = [*keys, "slot"]
     near = (right_time - left_time).between(lower, upper)
-    if clocks is None:
-        return salted_join(left, right, on).where(near).drop("slot")
-    left_clock, right_clock = map(F.col, clocks)
-    earliest, latest = (left_clock + timedelta(seconds=bound) for bound in (lower - 1, upper + 1))
-    same_slot = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in on]
-    pairs = left.alias("l").join(
-        right.alias("r"), [*same_slot, near, right_clock.between(earliest, latest)]
-    )
-    return pairs.select("l.*", *right.drop(*on).columns).drop("slot")
+    return salted_join(left, right, [*keys, "slot"]).where(near).drop("slot")

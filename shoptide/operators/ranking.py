@@ -40,7 +40,7 @@ def window_top_n(
 
 
 def ranking_report(ranking: DataFrame, key: str, label: str, unit: str) -> DataFrame:
-    """``(window_end, report)``: the UTC time, then a line like ``1. item=501 views=42`` per rank."""
+    """``(window_end, report)``: the UTC time, then lines like ``1. item=501 views=42``."""
     line = F.concat_ws("", "rank", F.lit(f". {label}="), key, F.lit(f" {unit}="), "cnt")
     lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))["line"]
     return ranking.groupBy("window_end").agg(

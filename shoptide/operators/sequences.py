@@ -9,7 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.rows import union
+from shoptide.operators.skew import salted_join
 from shoptide.operators.timeline import Timeline
+from shoptide.session import materialize
 
 EVENT_ORDER = ("epoch_s", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -103,26 +106,25 @@ def funnel(
     """``(by, one count per step)``: how many keys get that far through the ``steps``.
 
     A key takes a step with its earliest such event at or after the time of its previous step.
-    It is counted under the ``by`` values of the event with which it took the first step. An
-    event that meets several steps stands for the first of them.
+    It is counted under the ``by`` values of the event with which it took the first step. Null is
+    a key value like any other. Nothing is sorted: each step is a minimum, joined to the next.
     """
-    number = F.coalesce(*(F.when(holds, index) for index, holds in enumerate(steps.values())))
-    columns = dict.fromkeys([*keys, *by, time, "seq"])
-    marked = events.select(*columns, number.alias("step")).where(F.col("step").isNotNull())
-    step = F.col("step")
-    timeline = Timeline.of(marked, keys, [time, "step", "seq"])
-    timeline = timeline.earliest("taken_0", F.when(step == 0, F.struct(*by)))
-    for index in range(1, len(steps)):
-        entry = F.when(step == index, F.col(f"taken_{index - 1}"))
-        timeline = timeline.earliest(f"taken_{index}", entry)
-    journeys = (
-        timeline.rows.where(F.col("taken_0").isNotNull())
-        .groupBy(*keys, "taken_0")
-        .agg(*(F.count(f"taken_{index}").alias(name) for index, name in enumerate(steps)))
-    )
-    return journeys.groupBy(*(F.col("taken_0")[name].alias(name) for name in by)).agg(
-        *(F.count_if(F.col(name) > 0).alias(name) for name in steps)
-    )
+    key = F.struct(*keys).alias("key")
+    if set(by) <= set(keys):
+        group = F.struct(*(F.col("key")[name].alias(name) for name in by))
+    else:
+        group = F.min_by(F.struct(*by), F.struct(time, "seq"))
+    entry, *later = steps.values()
+    since = F.min(time).alias("since")
+    entered = events.where(entry).withColumn("key", key).groupBy("key")
+    reached = [materialize(entered.agg(group.alias("group"), since))]
+    for holds in later:
+        chances = events.where(holds).select(key, time).distinct()
+        taken = salted_join(chances, reached[-1], ["key"]).where(F.col(time) >= F.col("since"))
+        reached.append(taken.groupBy("key", "group").agg(since))
+    tags = (rows.select("group.*", F.lit(name).alias("step")) for name, rows in zip(steps, reached))
+    counts = (F.count_if(F.col("step") == name).alias(name) for name in steps)
+    return union(tags).groupBy(*by).agg(*counts)
 
 
 def _event(keep: Sequence[str]) -> Column:

@@ -96,7 +96,7 @@ class BloomFilter:
         )
 
     def seen_before(self, rows: DataFrame, history: DataFrame, period: str) -> DataFrame:
-        """Add ``seen_before`` to rows that went into ``history``, judged by earlier periods only."""
+        """Add ``seen_before`` to rows that went into ``history``, going by earlier periods."""
         next_touch = F.lead(period).over(Window.partitionBy("block").orderBy(period))
         as_found = history.withColumn(period, next_touch)
         all_set = reduce(and_, (F.col(w).bitwiseAND(bit) != 0 for w, bit in self._bits.items()))

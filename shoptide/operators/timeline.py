@@ -70,10 +70,6 @@ class Timeline:
         """Add the greatest ``value`` up to and including each row."""
         return self._add(name, value, _Fold(F.max, F.max, F.greatest), Window.currentRow)
 
-    def earliest(self, name: str, value: Column) -> "Timeline":
-        """Add the first non-null ``value`` up to and including each row."""
-        return self._add(name, value, self._first(), Window.currentRow)
-
     def latest(self, name: str, value: Column) -> "Timeline":
         """Add the last non-null ``value`` up to and including each row."""
         return self._add(name, value, self._last(), Window.currentRow)
@@ -82,21 +78,11 @@ class Timeline:
         """Add the last non-null ``value`` before each row."""
         return self._add(name, value, self._last(), -1)
 
-    def _position_of(self, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(*self.order))
-
-    def _first(self) -> _Fold:
-        return _Fold(
-            lambda value: F.first(value, ignorenulls=True),
-            lambda value: F.min_by(value, self._position_of(value)),
-            lambda own, handed: F.coalesce(handed, own),
-        )
-
     def _last(self) -> _Fold:
         return _Fold(
             lambda value: F.last(value, ignorenulls=True),
-            lambda value: F.max_by(value, self._position_of(value)),
-            lambda own, handed: F.coalesce(own, handed),
+            lambda value: F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
+            F.coalesce,
         )
 
     def _add(self, name: str, value: Column, fold: _Fold, last_row: int) -> "Timeline":
@@ -153,6 +139,7 @@ def _with_slice(
     """
     lists = [(name, pa.list_(pa.int64())) for name in cuts.columns[1:]]
     table = pa.table(cuts.to_dict("list"), pa.schema([("_hash", pa.int64()), *lists]))
+    # The hash of a timeline without keys is a constant, which alone would not make an equi-join.
     own_cuts = F.when(F.col(order[0]).isNotNull(), hot.hash) == F.col("_hash")
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), own_cuts, "left")
     rows = rows.withColumn(SLICE, F.lit(0))

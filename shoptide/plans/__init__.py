@@ -1,5 +1,6 @@
 """The shop's analyses, as functions from DataFrames of events to a DataFrame of results.
 
-Nothing here reads or writes storage. Times and durations are in seconds unless named otherwise,
-texts are compared exactly, and a repeated row counts again unless a function says that it does not.
+Times and durations are in seconds unless named otherwise, texts are compared exactly, and a
+repeated row counts again unless a function says that it does not. Where a plan uses a plain window
+function, it has first reduced each key to one row per period, so the calendar bounds the group.
 """

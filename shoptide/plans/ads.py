@@ -13,6 +13,7 @@ from shoptide.operators.rows import present, union
 from shoptide.operators.sliding import Sliding, sliding_counts
 from shoptide.operators.timeline import Timeline
 from shoptide.plans.behavior import BUY, does
+from shoptide.session import materialize
 
 DAILY_CAP = 100
 CAP_KEYS = ("user_id", "ad_id", "day")
@@ -71,7 +72,7 @@ def blacklist(clicks: DataFrame, cap: int = DAILY_CAP, zone: str = "UTC") -> Dat
 
 
 def offences(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """``(user_id, ad_id, day, clicks)`` over the cap. Cheaper than the blacklist: needs no order."""
+    """``(user_id, ad_id, day, clicks)`` over the cap. Unlike the blacklist, needs no order."""
     counts = countable_clicks(clicks).groupBy(*CAP_KEYS).agg(F.count("*").alias("clicks"))
     return counts.where(F.col("clicks") > cap)
 
@@ -125,9 +126,10 @@ def purchase_attribution(
 ) -> DataFrame:
     """Each purchase with the buyer's last passed click in the ``lookback`` before it, if any."""
     purchases = present(events.where(does(BUY)), "user_id", "epoch_s")
+    passed = passed_clicks(clicks, cap).select("seq", "user_id", "ad_id", "province", "epoch_s")
     matched = as_of_join(
         purchases.select("seq", "user_id", "item_id", "epoch_s"),
-        passed_clicks(clicks, cap).select("seq", "user_id", "ad_id", "province", "epoch_s"),
+        materialize(passed),
         ["user_id"],
         lookback,
     )

@@ -55,7 +55,8 @@ def running_visitors(slots: DataFrame, earlier: DataFrame | None = None) -> Data
     gains = sightings.withColumn("uv", F.lit(1))
     if earlier is not None:
         is_new = F.coalesce("occupied", F.lit(0)).bitwiseAND(bit_of(slot)) == 0
-        looked_up = gains.withColumn("word", word_of(slot)).join(earlier, ["window_end", "word"], "left")
+        placed = gains.withColumn("word", word_of(slot))
+        looked_up = placed.join(earlier, ["window_end", "word"], "left")
         head_start = bitmap_visitors(earlier).withColumn("seq", F.lit(-(2**63)))
         gains = union([looked_up.where(is_new), head_start])
     readings = slots.select("seq", "window_end", F.lit(0).alias("uv"), F.lit(1).alias("reads"))
@@ -109,7 +110,7 @@ def merge_audiences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def category_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """From daily audience sketches: the visitors of each day, and of the ``days`` ending with it."""
+    """From audience sketches: the visitors of each day, and of the ``days`` ending with it."""
     age = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age")
     own_day = F.when(F.col("age") == 0, F.theta_sketch_estimate("sketch"))
     return (

@@ -22,6 +22,9 @@ HIDDEN_DEVICE = "00000000-0000-0000-0000-000000000000"
 # What stands for channel and behavior in a count over all of them.
 TOTAL_LABELS = {"channel": "app marketing", "behavior": "total"}
 
+# Keeps a channel that happens to be called "start" apart from the journey state of that name.
+CHANNEL_STATE = "channel:"
+
 BY_CHANNEL = tuple(TOTAL_LABELS)
 MARKETING_WINDOWS = Sliding(size=HOUR, slide=10)
 
@@ -63,11 +66,11 @@ def marketing_rollup(events: DataFrame, windows: Sliding = MARKETING_WINDOWS) ->
     details = channel_counts(events, windows).join(
         totals.select("window_end", F.col("cnt").alias("total")), "window_end"
     )
-    levels = {"detail": (details, F.col("cnt") / F.col("total")), "total": (totals, F.lit(1.0))}
-    return union(
-        rows.select("window_end", F.lit(level).alias("level"), *BY_CHANNEL, "cnt", share.alias("share"))
-        for level, (rows, share) in levels.items()
-    )
+    levels = [
+        details.withColumns({"level": F.lit("detail"), "share": F.col("cnt") / F.col("total")}),
+        totals.withColumns({"level": F.lit("total"), "share": F.lit(1.0)}),
+    ]
+    return union(levels).select("window_end", "level", *BY_CHANNEL, "cnt", "share")
 
 
 def counts_without_redeliveries(promoted: DataFrame, size: int = HOUR) -> DataFrame:
@@ -83,7 +86,7 @@ def channel_funnel(events: DataFrame) -> DataFrame:
         "installed": does(INSTALL),
         "uninstalled": does(UNINSTALL),
     }
-    known = _delivered_once(events.where(_is_known()))
+    known = present(events, "epoch_ms").where(_is_known())
     return funnel(known, ["user_id"], steps, by=["channel"], time="epoch_ms")
 
 
@@ -113,18 +116,14 @@ def channel_removal_effects(events: DataFrame) -> DataFrame:
     Journeys are modelled as a Markov chain (Anderl, Becker, von Wangenheim and Schumann, 2016).
     """
     effects = removal_effects(_journey_steps(events), start="start", goal="converted")
-    channel = F.substr("state", F.lit(len(_CHANNEL_STATE) + 1)).alias("channel")
+    channel = F.substr("state", F.lit(len(CHANNEL_STATE) + 1)).alias("channel")
     return effects.select(channel, "base_rate", "rate_without", "removal_effect")
 
 
-# Keeps a channel that happens to be called "start" apart from the state of that name.
-_CHANNEL_STATE = "channel:"
-
-
 def _journey_steps(events: DataFrame) -> DataFrame:
     """``(source, target, cnt)`` over each user's clicks up to their first install."""
     state = F.when(does(INSTALL), "converted").when(
-        does(CLICK), F.concat(F.lit(_CHANNEL_STATE), "channel")
+        does(CLICK), F.concat(F.lit(CHANNEL_STATE), "channel")
     )
     known = events.where(_is_known()).select("user_id", "epoch_ms", "seq", state.alias("target"))
     visits = _delivered_once(present(known, "target"))

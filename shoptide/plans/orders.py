@@ -94,7 +94,7 @@ def merge_order_states(states: DataFrame) -> DataFrame:
 
 
 def payment_summary(events: DataFrame, size: int = HOUR, within: int = PAY_LIMIT) -> DataFrame:
-    """Per window of creation: how orders were paid, and the exact median and 95th percentile wait."""
+    """Per window of creation: how orders were paid, and exact percentiles of the wait."""
     waits = _created_orders(events).select(
         window_end("create_s", size).alias("window_end"), _wait().alias("wait")
     )

@@ -13,34 +13,35 @@ from shoptide.operators.joins import interval_join
 from shoptide.operators.rows import present, union
 from shoptide.operators.skew import salted_join
 from shoptide.plans.orders import PAY_LIMIT, order_steps, order_times, pays, with_pay_status
+from shoptide.session import materialize
 
 TOLERANCE = 5
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
 STATUSES = (MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT)
 
+PAIR_TIMES = ("pay_s", "receipt_s")
+PAIR_COLUMNS = ("pay_seq", "receipt_seq", "tx_id", "order_id", "pay_s", "pay_channel", "receipt_s")
+
 
 def transactions(rows: DataFrame) -> DataFrame:
     """The order events or receipts that have a transaction id and a time."""
     return present(rows, "epoch_s").where(is_filled("tx_id"))
 
 
+def pair_sides(payments: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments and receipts with their columns named as in a pair."""
+    return (
+        payments.drop("event_type").withColumnsRenamed({"seq": "pay_seq", "epoch_s": "pay_s"}),
+        receipts.withColumnsRenamed({"seq": "receipt_seq", "epoch_s": "receipt_s"}),
+    )
+
+
 def pairs_within(
-    payments: DataFrame, receipts: DataFrame, lower: int = -TOLERANCE, upper: int = TOLERANCE
+    events: DataFrame, receipts: DataFrame, lower: int = -TOLERANCE, upper: int = TOLERANCE
 ) -> DataFrame:
-    """Every payment with every receipt of its transaction from ``lower`` to ``upper`` after it.
-
-    Works on two tables or two watermarked streams.
-    """
-    left = payments.drop("event_type").withColumnsRenamed(
-        {"seq": "pay_seq", "epoch_s": "pay_s", EVENT_TIME: "pay_time"}
-    )
-    right = receipts.withColumnsRenamed(
-        {"seq": "receipt_seq", "epoch_s": "receipt_s", EVENT_TIME: "receipt_time"}
-    )
-    clocks = ("pay_time", "receipt_time") if payments.isStreaming else None
-    return interval_join(left, right, ["tx_id"], ("pay_s", "receipt_s"), lower, upper, clocks).select(
-        "pay_seq", "receipt_seq", "tx_id", "order_id", "pay_s", "pay_channel", "receipt_s"
-    )
+    """Every payment with every receipt of its transaction from ``lower`` to ``upper`` after it."""
+    sides = pair_sides(transactions(events), transactions(receipts))
+    return interval_join(*sides, ["tx_id"], PAIR_TIMES, lower, upper).select(*PAIR_COLUMNS)
 
 
 def reconcile(
@@ -78,7 +79,9 @@ def reconcile(
         *(nothing, F.when(too_far, receipt)),
     )
     status = (
-        F.when(pay.isNull(), UNMATCHED_RECEIPT).when(receipt.isNull(), UNMATCHED_PAY).otherwise(MATCHED)
+        F.when(pay.isNull(), UNMATCHED_RECEIPT)
+        .when(receipt.isNull(), UNMATCHED_PAY)
+        .otherwise(MATCHED)
     )
     return (
         kept.select("tx_id", cases.alias("pay", "receipt"))
@@ -105,7 +108,7 @@ def reconcile_by_id(events: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def daily_cases(events: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """Reconciled cases with the UTC ``day`` of their payment, or of their receipt if it is alone."""
+    """Reconciled cases with the UTC ``day`` of their payment, or else of their receipt."""
     cases = reconcile(transactions(events), transactions(receipts), tolerance)
     return cases.withColumn("day", calendar_day(F.coalesce("pay_s", "receipt_s")))
 
@@ -149,14 +152,14 @@ def settlements(
 
 def duplicate_payments(events: DataFrame) -> DataFrame:
     """Orders paid with several transactions, and transactions that pay several orders."""
-    links = (
+    links = materialize(
         present(transactions(events).where(pays()), "order_id")
         .groupBy("order_id", "tx_id")
         .agg(F.min("epoch_s").alias("first_pay_s"))
     )
     counted = links
     for key, name in {"order_id": "order_txs", "tx_id": "tx_orders"}.items():
-        shared = links.groupBy(key).agg(F.count("first_pay_s").alias(name)).where(F.col(name) > 1)
+        shared = links.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
         counted = salted_join(counted, shared, [key], "left").fillna({name: 1})
     return counted.where(F.greatest("order_txs", "tx_orders") > 1).select(
         "order_id", "tx_id", "order_txs", "tx_orders", "first_pay_s"

@@ -1,6 +1,6 @@
 """The web server's requests: hot URLs, site sections and crawlers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.text import is_filled, url_path, url_section
@@ -9,6 +9,7 @@ from shoptide.operators.grouping import per_window
 from shoptide.operators.ranking import ranking_report, window_top_n
 from shoptide.operators.sliding import Sliding, add_up_spans, count_spans
 from shoptide.operators.timeline import Timeline
+from shoptide.session import materialize
 
 URL_WINDOWS = Sliding(size=10 * MINUTE, slide=5)
 TOP_URLS = 5
@@ -40,12 +41,13 @@ def hot_urls_as_seen_live(
     A request's clock is the latest time seen when it arrived. ``late_cnt`` is the part of ``cnt``
     that came after the window's end plus ``disorder``, and so corrected an earlier result.
     """
-    narrow = requests.select("seq", "epoch_s", "url")
+    narrow = materialize(requests.select("seq", "epoch_s", "url"))
     clocked = Timeline.of(narrow, [], ["seq"]).running_max("clock", F.col("epoch_s")).rows
     first_end, stop_end = windows.span()
 
-    def first_end_within(wait: int):
-        return F.least(stop_end, F.greatest(first_end, window_end(F.col("clock") - wait, windows.slide)))
+    def first_end_within(wait: int) -> Column:
+        still_open = window_end(F.col("clock") - wait, windows.slide)
+        return F.least(stop_end, F.greatest(first_end, still_open))
 
     counts = clocked.groupBy(
         "url",
@@ -64,9 +66,8 @@ def hot_urls_as_seen_live(
 
 def section_traffic(requests: DataFrame, size: int = HOUR) -> DataFrame:
     """Requests, distinct addresses and distinct paths per window and site section."""
-    located = requests.withColumn("path", url_path("url")).withColumn("section", url_section("path"))
     return per_window(
-        located,
+        requests.withColumn("path", url_path("url")).withColumn("section", url_section("path")),
         ["section"],
         size,
         F.count("*").alias("requests"),

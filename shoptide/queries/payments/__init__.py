@@ -19,7 +19,7 @@ def tx_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tx_interval_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs in one batch over the stored payments and receipts."""
-    return payments.pairs_within(*map(payments.transactions, _stored(spark, data_dir)))
+    return payments.pairs_within(*_stored(spark, data_dir))
 
 
 def tx_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,6 @@ def has_sql(name: str) -> bool:
 
 
 def sql(name: str) -> str:
-    """The DuckDB statement in ``<name>.sql``, in which ``{{other}}`` stands for another as a table."""
+    """The DuckDB statement in ``<name>.sql``, where ``{{other}}`` embeds another as a table."""
     text = _SQL_FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{sql(found[1])})", text)

@@ -12,7 +12,8 @@ from shoptide.sources.readers import stored_events
 # The table of measured events. Its times have no zone; declaring a timestamp reads them as UTC.
 MEASUREMENTS = "events"
 MEASUREMENT_SCHEMA = (
-    "event_id bigint, ts timestamp_ltz, user_id bigint, event_type string, value double, props string"
+    "event_id bigint, ts timestamp_ltz, user_id bigint, event_type string, "
+    "value double, props string"
 )
 
 

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spans and timelines compress so well that Spark would leave a megabyte of them, and the many
+# rows they expand to, to a single task.
+SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 SESSION_DEFAULTS = {
+    **SMALL_PARTITIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

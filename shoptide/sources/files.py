@@ -68,6 +68,7 @@ class Folder:
             stream.close()
         self.move(draft, name)
         self._own.remove(draft)
+        self._own.add(name)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. It is an error if ``target`` exists."""
@@ -84,7 +85,7 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove what was written under a name from ``new_name``. Other names are left alone."""
+        """Remove a file or folder that this object named or wrote. Anything else is left alone."""
         if name in self._own:
             self._own.remove(name)
             self._system.delete(self._at(name), True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def split_into_loads(rows: DataFrame, count: int) -> list[DataFrame]:
-    """``count`` consecutive ranges of ``seq`` of about equal size, which together hold every row."""
+    """``count`` consecutive ranges of ``seq`` of about equal size that hold every row."""
     if count < 2:
         return [rows]
     shares = [number / count for number in range(1, count)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptide.session import session_settings
 from shoptide.sources.files import Folder
 from shoptide.sources.readers import stream_files
 from shoptide.sources.tables import VERSIONS, Table
@@ -143,10 +144,12 @@ class Outputs:
             return F.when(F.col("route").isin(tables), F.col(column)).alias(column)
 
         routed = rows.withColumn("route", routes.target)
+        writer = routed.select(*map(where_kept, rows.columns), "route").write.partitionBy("route")
+        # With one open file per table, a task does not have to sort its rows first.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": len(routes.tables) + 1}
         with self._staging() as staging:
-            routed.select(*map(where_kept, rows.columns), "route").write.parquet(
-                self.folder / staging, partitionBy="route"
-            )
+            with session_settings(rows.sparkSession, unsorted):
+                writer.parquet(self.folder / staging)
             parts = {
                 name.removeprefix("route="): f"{staging}/{name}"
                 for name in self.folder.names(staging)

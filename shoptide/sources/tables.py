@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptide.session import cached
 from shoptide.sources.files import Folder
@@ -93,7 +93,8 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.folder.path}.")
         schema = StructType.fromJson(self._version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder / "data")
+        on_disk = StructType([*schema, StructField("write", StringType())])
+        reader = self.spark.read.schema(on_disk).option("basePath", self.folder / "data")
         folders = self.folders(partitions)
         rows = reader.load(folders, self.file_format) if folders else no_rows(self.spark, schema)
         return rows.select(*schema.names)
@@ -113,7 +114,7 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, load: str | None = None
     ) -> None:
-        """Make ``rows`` the content of the table, or take just the given ``partitions`` from them."""
+        """Make ``rows`` the table's content, or take just the given ``partitions`` from them."""
         if partitions is not None and self.partition_by:
             rows = rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
         self._commit(rows.schema, self._write(rows), partitions, load)
@@ -180,10 +181,11 @@ class Table:
         number = self._version.number + 1
         layout = schema.jsonValue(), self.partition_by, self.file_format
         version = _Version(number, *layout, writes, applied)
-        self.folder.write_text(f"{VERSIONS}/{number:010d}.json", json.dumps(asdict(version)))
+        record = f"{VERSIONS}/{number:010d}.json"
+        self.folder.write_text(record, json.dumps(asdict(version)))
         self._version = version
 
-        self._recent.append(version.in_use)
+        self._recent.append(version.in_use | {record})
         if len(self._recent) > VERSIONS_KEPT:
             for outdated in self._recent.popleft() - self._recent[0]:
                 self.folder.discard(outdated)

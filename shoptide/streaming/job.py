@@ -1,16 +1,15 @@
-"""Runs the streaming queries of one job: its inputs, quarantine, results and checkpoints."""
+"""One streaming job: its inputs, quarantine, results and checkpoints."""
 
 import logging
-import math
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptide.functions.time import HOUR
 from shoptide.session import cached, session_settings
@@ -21,34 +20,16 @@ from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import TEXT, stream_files
 from shoptide.sources.topics import KAFKA, Topic
 from shoptide.streaming.clock import END_MARKERS, FOREVER, with_watermark, without_markers
+from shoptide.streaming.runner import Query, catch_up, keep_running, stream_settings
 from shoptide.streaming.stepwise import Stepper, Stepwise
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-BYTES_PER_TASK = 32 * 2**20
 
 # On live input, a row dated further ahead than this would make all rows after it late.
 MOST_CLOCK_DRIFT = HOUR
 
-# Used unless the session says otherwise.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a local disk, the default checkpoint writer starts a shell command for every rename.
-LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -82,12 +63,6 @@ class Run:
 STORED = Run()
 
 
-class _Query(NamedTuple):
-    name: str
-    writer: DataStreamWriter
-    mode: str
-
-
 class StreamJob:
     """Collects a job's streaming queries and runs them; a stopped job resumes where it was."""
 
@@ -97,8 +72,8 @@ class StreamJob:
         self.outputs = Outputs(spark, output)
         self.wait = self.patience(run.wait, live_wait)
         self._checkpoints = Folder(spark, run.checkpoint or self.outputs.folder / "_checkpoints")
-        self._stages: list[list[_Query]] = [[]]
-        self._sources: list[str] = []
+        self._stages: list[list[Query]] = [[]]
+        self._sources: set[str] = set()
         self._undeclared: list[tuple[Stepwise, Routes]] = []
         self._claim_output()
 
@@ -117,7 +92,8 @@ class StreamJob:
             return parse_lines(self._stream(source, LINE_SCHEMA, role), feed, zone)
 
         fault = F.coalesce(F.nullif("status", F.lit(ACCEPTED)), self._too_early(F.col("epoch_s")))
-        self._quarantine(parsed(quarantine).select("seq", "line", fault.alias("reason")), quarantine)
+        judged = parsed(quarantine).select("seq", "line", fault.alias("reason"))
+        self._quarantine(judged, quarantine)
         return parsed(None).where(fault.isNull()).drop("line", "status")
 
     def rows(
@@ -153,10 +129,10 @@ class StreamJob:
         return without_markers(self.marked(events, time))
 
     def write(self, rows: DataFrame, target: Routes | str) -> None:
-        """Append each of ``rows`` exactly once to the Parquet table that ``target`` names or picks."""
+        """Append each of ``rows`` exactly once to the table that ``target`` names or picks."""
         if isinstance(target, Routes):
             self.declare(rows, target)
-            self.each_batch(rows, "routed", lambda batch, number: self.publish(number, batch, target))
+            self.each_batch(rows, "routed", partial(self.publish, routes=target), cache=False)
             return
         self._write_files(rows, target)
         if self.run.echo:
@@ -168,12 +144,13 @@ class StreamJob:
         """The same for stepwise ``work``. ``after`` is told each batch number that had results."""
         routes = Routes.to(target) if isinstance(target, str) else target
 
-        def publish(number: int, results: DataFrame) -> None:
-            if self.publish(number, results, routes) and after:
+        def publish(results: DataFrame, number: int) -> None:
+            if self.publish(results, number, routes) and after:
                 after(number)
 
         self._undeclared.append((work, routes))
-        self.each_batch(work.released, "steps", Stepper(work, self._checkpoints / "carried", publish))
+        stepper = Stepper(work, self._checkpoints / "carried", publish)
+        self.each_batch(work.released, "steps", stepper)
 
     def declare(self, rows: DataFrame, routes: Routes) -> None:
         """Make the tables to which such ``rows`` are routed readable before they have any."""
@@ -186,18 +163,23 @@ class StreamJob:
         name: str,
         handle: Callable[[DataFrame, int], object],
         mode: str = "append",
+        cache: bool = True,
     ) -> None:
-        """Call ``handle`` with each cached micro-batch and its number; after a crash, again."""
+        """Call ``handle`` with each micro-batch and its number; after a crash, with the last again.
+
+        A handler that reads the batch only once can do without the ``cache``.
+        """
 
         def adaptively(batch: DataFrame, number: int) -> None:
             # The stream's own plan is fixed by now; what follows is ordinary batch work.
             adaptive = {"spark.sql.adaptive.enabled": "true"}
-            with session_settings(batch.sparkSession, adaptive), cached(batch):
+            kept = cached(batch) if cache else nullcontext()
+            with session_settings(batch.sparkSession, adaptive), kept:
                 handle(batch, number)
 
         self._add(name, rows.writeStream.foreachBatch(adaptively), mode)
 
-    def publish(self, number: int, rows: DataFrame, routes: Routes) -> list[str]:
+    def publish(self, rows: DataFrame, number: int, routes: Routes) -> list[str]:
         """Append one micro-batch's results once; return the tables that have rows from it."""
         names = self.outputs.append_once(number, rows, routes)
         if self.run.echo:
@@ -234,7 +216,7 @@ class StreamJob:
             raise FileExistsError(f"{output.path} holds another run's results; pick a new folder.")
 
     def _stream(self, source: str, schema: str, role: str | None = None) -> DataFrame:
-        self._sources.append(source)
+        self._sources.add(source)
         if source.startswith(KAFKA):
             if schema != LINE_SCHEMA:
                 raise ValueError("Topics carry lines; this job reads typed Parquet.")
@@ -255,61 +237,27 @@ class StreamJob:
 
     def _write_files(self, rows: DataFrame, name: str) -> None:
         self.outputs.declare(name, rows.schema)
-        self._add(name, rows.writeStream.format("parquet").option("path", self.outputs.folder / name))
+        writer = rows.writeStream.format("parquet").option("path", self.outputs.folder / name)
+        self._add(name, writer)
 
     def _add(self, name: str, writer: DataStreamWriter, mode: str = "append") -> None:
-        self._stages[-1].append(_Query(name, writer, mode))
+        self._stages[-1].append(Query(writer, mode, self._checkpoints / name))
 
     def _mark(self, name: str, text: str = "") -> None:
         if not self._checkpoints.exists(name):
             self._checkpoints.write_text(name, text)
 
-    def _run_stages(self) -> list[StreamingQuery]:
+    def _run_stages(self) -> None:
+        settings = stream_settings(self.spark, self._checkpoints.is_local, self._input_bytes())
         if self.run.live and not self.run.pause:
             everything = [query for stage in self._stages for query in stage]
-            interval = f"{self.run.trigger_seconds} seconds"
-            with self._started(everything, processingTime=interval) as running:
-                while not any(query.awaitTermination(1) for query in running):
-                    pass
-            return running
-        finished = []
-        for stage in self._stages:
-            with self._started(stage, availableNow=True) as running:
-                for query in running:
-                    query.awaitTermination()
-            finished += running
-        return finished
-
-    @contextmanager
-    def _started(self, queries: list[_Query], **trigger) -> Iterator[list[StreamingQuery]]:
-        settings = self._settings()
-        running = []
-        try:
-            for name, writer, mode in queries:
-                # Only appended results can be released by a batch without data.
-                idle = {"spark.sql.streaming.noDataMicroBatches.enabled": mode == "append"}
-                writer = writer.outputMode(mode).trigger(**trigger)
-                with session_settings(self.spark, settings | idle):
-                    running.append(writer.start(checkpointLocation=self._checkpoints / name))
-            yield running
-        finally:
-            for query in running:
-                query.stop()
-                _report_late_rows(query)
-
-    def _settings(self) -> dict[str, object]:
-        defaults = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if self._checkpoints.is_local else {})
-        settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
-        if self.run.ends_input and not any(source.startswith(KAFKA) for source in self._sources):
-            # State partitions are never coalesced, so small input of a known size gets fewer.
-            size = sum(Folder(self.spark, s.removeprefix(TEXT)).size() for s in set(self._sources))
-            useful = max(self.spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
-            name = "spark.sql.shuffle.partitions"
-            settings[name] = min(useful, int(self.spark.conf.get(name)))
-        return settings
-
-
-def _report_late_rows(query: StreamingQuery) -> None:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("The last batches dropped %d rows or partial sums as late.", late)
+            keep_running(self.spark, everything, settings, self.run.trigger_seconds)
+        else:
+            for stage in self._stages:
+                catch_up(self.spark, stage, settings)
+
+    def _input_bytes(self) -> int | None:
+        """The size of all input that the job will ever get, if that is known."""
+        if not self.run.ends_input or any(source.startswith(KAFKA) for source in self._sources):
+            return None
+        return sum(Folder(self.spark, source.removeprefix(TEXT)).size() for source in self._sources)

@@ -23,7 +23,7 @@ def with_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def numbered(batch: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The events in a batch of :func:`with_totals`, numbered from 1; null if the counter is gone."""
+    """A batch of :func:`with_totals` as events numbered from 1; null if the counter is gone."""
     is_event = F.col("total").isNull()
     backwards = F.when(is_event, F.bitwise_not("seq")).otherwise(-(2**63))
     countdown = Timeline.of(batch.withColumn("backwards", backwards), keys, ["backwards"])

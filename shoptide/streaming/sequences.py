@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import EVENT_TIME
 from shoptide.operators import sequences
+from shoptide.operators.rows import present
 from shoptide.operators.sequences import ARRIVAL_ORDER, EVENT_ORDER
-from shoptide.streaming.stepwise import COMPLETE_THROUGH, Stepwise
+from shoptide.streaming.stepwise import Step, Stepwise, in_event_order
 
 
 def adjacent_arrivals(
@@ -37,7 +38,7 @@ def adjacent_pairs(
         recent = rows.where(_within_reach("epoch_s", within, through))
         return pairs, _last_if_first(recent, keys, F.struct(*EVENT_ORDER))
 
-    return _in_event_order(events, keys, _flagged(first, second), step)
+    return _ordered(events, keys, _flagged(first, second), step)
 
 
 def followed_by(
@@ -48,10 +49,10 @@ def followed_by(
     def step(rows: DataFrame, through: int) -> tuple[DataFrame, DataFrame]:
         matches = sequences.followed_by(rows, keys, *_flags(), within)
         waits = F.col("second").isNull() & _within_reach("first.epoch_s", within, through)
-        waiting = matches.where(waits).select(*keys, "first.*", *_flagged(F.lit(True), F.lit(False)))
-        return matches.where(~waits), waiting
+        as_first = _flagged(F.lit(True), F.lit(False))
+        return matches.where(~waits), matches.where(waits).select(*keys, "first.*", *as_first)
 
-    return _in_event_order(events, keys, _flagged(first, second), step)
+    return _ordered(events, keys, _flagged(first, second), step)
 
 
 def runs(events: DataFrame, keys: Sequence[str], member: Column, gap: int) -> Stepwise:
@@ -74,17 +75,15 @@ def runs(events: DataFrame, keys: Sequence[str], member: Column, gap: int) -> St
         return found.where(~F.col("open")).drop("open"), carry
 
     columns = [member.alias("member"), F.lit(None).cast(note).alias("earlier")]
-    return _in_event_order(events, keys, columns, step)
+    return _ordered(events, keys, columns, step)
 
 
-def _in_event_order(
-    events: DataFrame, keys: Sequence[str], columns: Sequence[Column], step
+def _ordered(
+    events: DataFrame, keys: Sequence[str], columns: Sequence[Column], step: Step
 ) -> Stepwise:
-    """Hold events back so that every micro-batch lies wholly after the one before it."""
-    narrow = events.select(EVENT_TIME, *keys, *EVENT_ORDER, *columns)
-    held = narrow.groupBy(*narrow.columns).count()
-    released = held.select(*narrow.columns[1:], F.unix_seconds(EVENT_TIME).alias(COMPLETE_THROUGH))
-    return Stepwise(released, lambda rows, through: step(rows.dropna(subset=["seq"]), through))
+    """Apply ``step`` to the events in event order, without the end markers."""
+    released = in_event_order(events.select(EVENT_TIME, *keys, *EVENT_ORDER, *columns))
+    return Stepwise(released, lambda rows, through: step(present(rows, "seq"), through))
 
 
 def _flagged(first: Column, second: Column) -> list[Column]:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import EVENT_TIME
 from shoptide.sources.tables import Table, no_rows
 from shoptide.streaming.clock import END_OF_TIME
 
@@ -19,12 +20,15 @@ COMPLETE_THROUGH = "complete_through"
 # The time through which everything is complete once the input has ended.
 ALL_TIME = 2**62
 
+# Takes rows and the time through which they are complete; gives results and the rows to carry on.
+Step = Callable[[DataFrame, int | None], tuple[DataFrame, DataFrame]]
+
 
 class Stepwise(NamedTuple):
-    """A stream, and its ``step(rows, complete_through) -> (results, rows to carry on)``."""
+    """A stream, and the step that finishes each of its micro-batches."""
 
     released: DataFrame
-    step: Callable[[DataFrame, int | None], tuple[DataFrame, DataFrame]]
+    step: Step
 
     def then(self, transform: Callable[..., DataFrame], *arguments) -> "Stepwise":
         """The same work, with ``transform(results, *arguments)`` applied to each step's results."""
@@ -41,6 +45,16 @@ class Stepwise(NamedTuple):
         return self.step(no_rows(self.released.sparkSession, schema), 0)[0]
 
 
+def in_event_order(events: DataFrame) -> DataFrame:
+    """Hold watermarked rows back, so that each micro-batch lies wholly after the one before.
+
+    Every row is a group of its own in the state store, which spreads even a hot key evenly.
+    """
+    held = events.groupBy(*events.columns).count()
+    rows = held.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+    return rows.withColumn(COMPLETE_THROUGH, F.unix_seconds(EVENT_TIME)).drop(EVENT_TIME)
+
+
 class Stepper:
     """Applies the step to each micro-batch together with the rows carried over to it.
 
@@ -48,7 +62,7 @@ class Stepper:
     A batch that is replayed after a crash is therefore either skipped, or sees the same rows again.
     """
 
-    def __init__(self, work: Stepwise, path: str, publish: Callable[[int, DataFrame], object]):
+    def __init__(self, work: Stepwise, path: str, publish: Callable[[DataFrame, int], object]):
         self._step = work.step
         self._publish = publish
         self._carried = Table(work.released.sparkSession, path)
@@ -64,6 +78,6 @@ class Stepper:
             rows = rows.unionByName(self._carried.read())
         ended = through is not None and through >= END_OF_TIME
         results, carry = self._step(rows, ALL_TIME if ended else through)
-        self._publish(number, results)
+        self._publish(results, number)
         if not ended:
             self._carried.replace(carry, load=str(number))

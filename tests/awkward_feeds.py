@@ -93,7 +93,7 @@ def _key(dice: random.Random, others: int) -> int:
 
 
 def _behavior(dice):
-    kind = dice.choice(["pv"] * 6 + ["cart", "cart", "buy", "buy", "buy", "fav", "PV", " pv", "a,b"])
+    kind = dice.choice(["pv"] * 6 + ["cart"] * 2 + ["buy"] * 3 + ["fav", "PV", " pv", "a,b"])
     return _key(dice, 25), _key(dice, 20), dice.randint(-1, 2), kind, _time(dice)
 
 

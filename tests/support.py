@@ -24,7 +24,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples as an Arrow table with a schema like ``"seq bigint, line string"``."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], pa.schema(fields))
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -69,15 +70,21 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> int:
     found, expected = rows.toArrow(), database(data_dir).sql(statement).to_arrow_table()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     exact = [field.name for field in found.schema if field.type != pa.float64()]
-    found, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (found, expected))
+    order = [(name, "ascending") for name in exact]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     if not all(found[name].equals(expected[name]) for name in exact):
-        ours, theirs = (Counter(zip(*t.select(exact).to_pydict().values())) for t in (found, expected))
-        raise AssertionError(f"extra: {list(ours - theirs)[:5]}, missing: {list(theirs - ours)[:5]}")
+        ours, theirs = _counted(found.select(exact)), _counted(expected.select(exact))
+        extra, missing = list(ours - theirs), list(theirs - ours)
+        raise AssertionError(f"extra: {extra[:5]}, missing: {missing[:5]}")
     for name in set(found.schema.names) - set(exact):
         np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-12)
     return found.num_rows
 
 
+def _counted(table: pa.Table) -> Counter:
+    return Counter(zip(*table.to_pydict().values()))
+
+
 class Landing:
     """A folder into which a test drops one file after another, numbering the rows as they come."""
 

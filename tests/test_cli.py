@@ -22,13 +22,14 @@ def test_every_command_explains_itself(command, capsys):
 def test_options_are_typed():
     arguments = "backfill-hot-items --source a --output b --days 2024-03-04 2024-03-05 --top 7"
     options = cli.build_parser().parse_args(arguments.split())
-    assert (options.days, options.top, options.slide) == ([date(2024, 3, 4), date(2024, 3, 5)], 7, 300)
+    assert options.days == [date(2024, 3, 4), date(2024, 3, 5)]
+    assert (options.top, options.slide) == (7, 300)
 
 
 def test_a_text_file_is_streamed_to_alerts_and_shown(tmp_path, output, few_tasks, capsys):
     log = tmp_path / "logins.csv"
     log.write_text("41,192.0.2.1,fail,100\n41,192.0.2.1,fail,104\n")
-    cli.main(["login-fail-pairs", "--source", f"text:{log}", "--output", output, "--gap", "5", "--echo"])
+    cli.main(f"login-fail-pairs --source text:{log} --output {output} --gap 5 --echo".split())
     assert "Batch 0 of alerts" in capsys.readouterr().out
     cli.main(["show", "--output", output, "--table", "alerts"])
     assert "|41|100|104|" in capsys.readouterr().out.replace(" ", "")
@@ -37,5 +38,6 @@ def test_a_text_file_is_streamed_to_alerts_and_shown(tmp_path, output, few_tasks
 def test_strict_ingest_ends_with_an_error(tmp_path, output):
     log = tmp_path / "receipts.csv"
     log.write_text("a1,card,5\na2,card,soon\n")
+    command = f"ingest --feed receipt_lines --source text:{log} --output {output} --strict"
     with pytest.raises(SystemExit, match="bad_time in the line with seq 2"):
-        cli.main(f"ingest --feed receipt_lines --source text:{log} --output {output} --strict".split())
+        cli.main(command.split())

@@ -1,6 +1,7 @@
 """Estimates stay within their error bounds, also where there are more users than a sketch holds."""
 
 import math
+from itertools import product
 
 import pytest
 
@@ -39,7 +40,8 @@ def is_close(estimate: int, true: int, scale: int | None = None) -> bool:
 
 
 def test_hourly_visitors(spark, few_tasks, data_dir):
-    true = exactly(data_dir, "SELECT hour_end, count(*), count(DISTINCT user_id) FROM visits GROUP BY 1")
+    hourly = "SELECT hour_end, count(*), count(DISTINCT user_id) FROM visits GROUP BY 1"
+    true = exactly(data_dir, hourly)
     found = tuples(traffic.approx_unique_visitors(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in true]
     assert all(is_close(ours[2], theirs[2]) for ours, theirs in zip(found, true))
@@ -60,7 +62,7 @@ def test_daily_and_weekly_reach(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    listed = "SELECT category_id, list(user_id) FROM visits WHERE category_id IS NOT NULL GROUP BY 1"
+    listed = "SELECT category_id, list(user_id) FROM visits WHERE category_id NOTNULL GROUP BY 1"
     audiences = {category: set(users) for category, users in exactly(data_dir, listed)}
     found = tuples(traffic.approx_audience_overlap(spark, data_dir))
     assert [row[:2] for row in found] == [(a, b) for a in audiences for b in audiences if a < b]
@@ -101,7 +103,7 @@ def test_pay_latency_percentiles(spark, awkward_dir):
                  FROM ({sql("order_status_merge")}) WHERE pay_s - create_s IS NOT NULL GROUP BY 1"""
     waits = dict(database(awkward_dir).sql(listed).fetchall())
     found = tuples(orders.approx_pay_latency(spark, awkward_dir))
-    assert [row[:2] for row in found] == [(day, p) for day in sorted(waits) for p in (50, 90, 95, 99)]
+    assert [row[:2] for row in found] == list(product(sorted(waits), (50, 90, 95, 99)))
     for day, percent, count, wait in found:
         assert count == len(waits[day]) and wait in waits[day]
         assert 100 * sum(other < wait for other in waits[day]) <= (percent + 0.5) * count

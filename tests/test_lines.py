@@ -66,7 +66,8 @@ def test_log_times_can_be_read_in_another_zone(spark):
 def test_encoded_events_parse_back(spark):
     fit = [(1, -5, 2**62, 3, "pv", 0), (2, 1, 2, 3, "", 9)]
     unfit = [(3, 1, 2, 3, "a,b", 9), (4, 1, 2, 3, "a\nb", 9)]
-    lines = frame(spark, BEHAVIOR.schema, fit + unfit).select("seq", encode_line(BEHAVIOR).alias("line"))
+    events = frame(spark, BEHAVIOR.schema, fit + unfit)
+    lines = events.select("seq", encode_line(BEHAVIOR).alias("line"))
     assert tuples(accepted(parse_lines(lines, BEHAVIOR))) == fit
     assert tuples(lines.where(F.col("line").isNull()), "seq") == [(3,), (4,)]
 
@@ -103,6 +104,7 @@ def test_a_topic_address_becomes_connector_options():
 
 
 def test_broker_records_keep_their_order_within_a_partition(spark):
-    records = frame(spark, "partition int, offset bigint, value string", [(0, 1, "c"), (1, 0, "b"), (0, 0, "a")])
+    rows = [(0, 1, "c"), (1, 0, "b"), (0, 0, "a")]
+    records = frame(spark, "partition int, offset bigint, value string", rows)
     lines = records_as_lines(records.withColumn("value", F.col("value").cast("binary")))
     assert [line for _, line in tuples(lines)] == ["a", "b", "c"]

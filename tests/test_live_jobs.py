@@ -43,7 +43,8 @@ def test_a_running_job_closes_windows_and_quarantines_bad_and_future_lines(spark
     outputs, deadline = Outputs(spark, output), time.monotonic() + 90
     try:
         while job.is_alive() and time.monotonic() < deadline:
-            if len(spark.streams.active) == 2 and outputs.read("page_views", "quarantine").count() == 3:
+            started = len(spark.streams.active) == 2
+            if started and outputs.read("page_views", "quarantine").count() == 3:
                 break
             time.sleep(0.3)
     finally:
@@ -168,7 +169,7 @@ def test_joining_at_the_latest_skips_the_backlog_of_a_text_folder(spark, tmp_pat
     topic.mkdir()
     (topic / "backlog.txt").write_text(as_line(*view(1, T)) + "\n")
     traffic.page_views(spark, f"text:{topic}", output, run=Run(from_latest=True, pause=True))
-    (topic / "news.txt").write_text(as_line(*view(1, T + 3600)) + "\r\n" + as_line(*view(2, T + 3600)))
+    (topic / "news.txt").write_text("\r\n".join(as_line(*view(user, T + 3600)) for user in (1, 2)))
     outputs = traffic.page_views(spark, f"text:{topic}", output)
     assert tuples(outputs.read("page_views")) == [(T + 7200, 2)]
     assert tuples(outputs.read("quarantine")) == []

@@ -26,7 +26,8 @@ CUTOFF = midnight(models.SHOP_HOLDOUT)
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def assert_same_predictions(one, other):
@@ -122,7 +123,8 @@ def test_clicks_after_the_fifth_change_no_early_warning(spark, awkward_dir):
 
 def test_item_pagerank_is_the_fixed_point(spark, awkward_dir, as_if_huge):
     ordered = f"""SELECT user_id, epoch_s, item_id FROM ({sql("stored_views")})
-                  WHERE user_id IS NOT NULL AND item_id IS NOT NULL ORDER BY user_id, epoch_s, seq"""
+                  WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+                  ORDER BY user_id, epoch_s, seq"""
     views = database(awkward_dir).sql(ordered).fetchall()
     nodes = sorted({item for _, _, item in views})
     moves = np.zeros((len(nodes), len(nodes)))
@@ -147,7 +149,7 @@ def test_channel_removal_effects_equal_solving_each_chain(spark, awkward_dir, as
     steps = Counter()
     for (history,) in histories.fetchall():
         end = [*(kind for kind, _ in history), "INSTALL"].index("INSTALL")
-        clicks = [channel for kind, channel in history[:end] if kind == "CLICK" and channel is not None]
+        clicks = [via for kind, via in history[:end] if kind == "CLICK" and via is not None]
         if clicks:
             steps.update(pairwise([start, *clicks, converted if end < len(history) else lost]))
     channels = sorted({source for source, _ in steps} - {start})

@@ -23,7 +23,7 @@ def test_running_values_continue_across_the_slices_of_hot_keys(spark, as_if_huge
     dice = random.Random(0)
     keys = [("a", None), (None, "a"), (None, None), ("hot", "hot"), ("hot", "hot")]
     rows = numbered(
-        (*dice.choice([*keys, (str(n), "")]), dice.randint(-2, 2), dice.choice([None, None, n % 17]))
+        (*dice.choice([*keys, (str(n), "")]), dice.randint(-2, 2), None if n % 3 else n % 17)
         for n in range(600)
     )
     events = frame(spark, "seq bigint, a string, b string, time bigint, value bigint", rows)
@@ -32,7 +32,6 @@ def test_running_values_continue_across_the_slices_of_hot_keys(spark, as_if_huge
         Timeline.of(events, ["a", "b"], ["time", "seq"])
         .running_sum("total", F.col("time"))
         .running_max("most", value)
-        .earliest("first", value)
         .latest("last", value)
         .previous("before", value)
     )
@@ -43,13 +42,13 @@ def test_running_values_continue_across_the_slices_of_hot_keys(spark, as_if_huge
         for (_, seq, value), total in zip(own, accumulate(time for time, _, _ in own)):
             before = seen[-1] if seen else None
             seen += [] if value is None else [value]
-            known = (max(seen), seen[0], seen[-1]) if seen else (None,) * 3
+            known = (max(seen), seen[-1]) if seen else (None, None)
             expected.append((seq, total, *known, before))
-    assert tuples(found.rows, "seq", "total", "most", "first", "last", "before") == sorted(expected)
+    assert tuples(found.rows, "seq", "total", "most", "last", "before") == sorted(expected)
 
 
 def test_a_key_with_a_third_of_the_rows_in_one_second_is_cut_evenly(spark):
-    events = spark.range(300_000).selectExpr("id AS seq", "if(id % 3 = 0, -1, id) AS key", "7L AS time")
+    events = spark.range(300_000).selectExpr("id seq", "if(id % 3 = 0, -1, id) key", "7L time")
     sizes = Timeline.of(events, ["key"], ["time", "seq"]).sliced.groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 15_000
 
@@ -62,7 +61,8 @@ def test_even_keys_are_left_to_a_plain_window(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
-    rows = frame(spark, "seq bigint, key int", numbered([(1,)] * 50 + [(None,)] * 50 + [(2,), (3,)]))
+    keys = [1] * 50 + [None] * 50 + [2, 3]
+    rows = frame(spark, "seq bigint, key int", enumerate(keys))
     lookup = frame(spark, "key int, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     assert tuples(salted_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
@@ -92,7 +92,7 @@ def test_sliding_windows_of_any_shape(spark, size, slide):
 @pytest.mark.parametrize("lower, upper", [(0, 0), (2, 9), (-7, -1)])
 def test_an_interval_join_with_lopsided_bounds(spark, lower, upper):
     times = list(range(-40, 40, 3)) + list(range(-40, 40, 2))
-    left, right = (frame(spark, f"key int, {name} bigint", [(1, t) for t in times]) for name in "ab")
+    left, right = (frame(spark, f"key int, {n} bigint", [(1, t) for t in times]) for n in "ab")
     assert tuples(interval_join(left, right, ["key"], ("a", "b"), lower, upper)) == sorted(
         (1, a, b) for a in times for b in times if lower <= b - a <= upper
     )

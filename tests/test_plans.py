@@ -12,11 +12,16 @@ SHUFFLES = {
     "login_fail_bursts": 1,
     "ad_blacklist": 1,
     "order_timeout_backfill": 1,
-    "purchase_funnel": 2,
-    "ad_purchase_attribution": 2,
+    "ad_purchase_attribution": 1,
     "ad_province_backfill": 3,
 }
 
+WITH_JOINS = [
+    "hot_urls_lateness_replay",
+    "approx_audience_overlap",
+    "tx_interval_join_backfill",
+    "ad_blacklist",
+]
 NEVER = ("CartesianProduct", "NestedLoopJoin", "Python", "SinglePartition")
 
 
@@ -31,15 +36,16 @@ def test_ordered_work_shuffles_as_little_as_it_can(spark, tiny_dir, capsys, name
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == SHUFFLES[name]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["hot_urls_lateness_replay", "approx_audience_overlap", "tx_interval_join_backfill", "ad_blacklist"],
-)
-def test_split_keys_need_no_cross_join_python_or_single_task(spark, tiny_dir, as_if_huge, capsys, name):
+@pytest.mark.parametrize("name", WITH_JOINS)
+def test_no_cross_join_python_or_single_task(spark, tiny_dir, as_if_huge, capsys, name):
     plan = plan_of(spark, name, tiny_dir, capsys)
     assert not [word for word in NEVER if word in plan]
 
 
+def test_a_funnel_orders_no_events(spark, tiny_dir, capsys):
+    assert "Window" not in plan_of(spark, "purchase_funnel", tiny_dir, capsys)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_dir, capsys):
     plan = plan_of(spark, "rising_items", tiny_dir, capsys)
     assert "EqualTo(behavior,pv)" in plan and "IsNotNull(item_id)" in plan

@@ -1,6 +1,9 @@
 """Streaming jobs give the one-batch result when their watermark moves and they keep crashing."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,37 +18,39 @@ from tests.support import assert_matches_sql
 
 DISORDER = 3
 LOADS = 3
-BOTH_SIDES = ["order_lines", "receipt_lines"]
-PATIENT = {"grace": FOREVER}
 
-# The SQL that states the result: the job, its feeds, its options and the tables it writes.
+
+class Case(NamedTuple):
+    job: Callable
+    feeds: Sequence[str]
+    tables: Sequence[str]
+
+
+BEHAVIOR, LOGINS, ORDERS = ["behavior_lines"], ["login_lines"], ["order_lines"]
+MARKETING, BOTH_SIDES = ["marketing_events"], ["order_lines", "receipt_lines"]
+
+# By the name of the SQL that states the result.
 CASES = {
-    "hot_items_job": (rankings.hot_items, ["behavior_lines"], {}, ["rankings"]),
-    "hot_urls_job": (rankings.serve_hot_urls, ["access_lines"], {}, ["rankings"]),
-    "page_views_job": (traffic.page_views, ["behavior_lines"], {}, ["page_views"]),
-    "running_visitors_job": (
-        traffic.bitmap_visitors,
-        ["behavior_lines"],
-        {"every_view": True},
-        ["running"],
+    "hot_items_job": Case(rankings.hot_items, BEHAVIOR, ["rankings"]),
+    "hot_urls_job": Case(rankings.serve_hot_urls, ["access_lines"], ["rankings"]),
+    "page_views_job": Case(traffic.page_views, BEHAVIOR, ["page_views"]),
+    "running_visitors_job": Case(
+        partial(traffic.bitmap_visitors, every_view=True), BEHAVIOR, ["running"]
     ),
-    "stream_user_sessions": (traffic.user_visits, ["behavior_events"], {}, ["visits"]),
-    "marketing_by_channel_job": (marketing.marketing_by_channel, ["marketing_events"], {}, ["counts"]),
-    "stream_marketing_dedup": (
-        marketing.marketing_without_redeliveries,
-        ["marketing_events"],
-        {},
-        ["counts"],
+    "stream_user_sessions": Case(traffic.user_visits, ["behavior_events"], ["visits"]),
+    "marketing_by_channel_job": Case(marketing.marketing_by_channel, MARKETING, ["counts"]),
+    "stream_marketing_dedup": Case(marketing.marketing_without_redeliveries, MARKETING, ["counts"]),
+    "ad_province_job": Case(ads.ad_clicks_by_province, ["ad_click_lines"], ["counts"]),
+    "stream_blacklist_upsert": Case(ads.track_offenders, ["ad_clicks"], ["offenders"]),
+    "login_fail_pairs_job": Case(logins.login_fail_pairs, LOGINS, ["alerts"]),
+    "login_fail_pattern_job": Case(logins.login_fail_pattern, LOGINS, ["alerts"]),
+    "stream_login_fail_bursts": Case(logins.login_fail_bursts, LOGINS, ["alerts"]),
+    "order_timeout_job": Case(orders.order_timeouts, ORDERS, ["paid", "timeout"]),
+    "order_pay_status_job": Case(
+        partial(orders.order_pay_status, grace=FOREVER), ORDERS, ["paid", "exceptions"]
     ),
-    "ad_province_job": (ads.ad_clicks_by_province, ["ad_click_lines"], {}, ["counts"]),
-    "stream_blacklist_upsert": (ads.track_offenders, ["ad_clicks"], {}, ["offenders"]),
-    "login_fail_pairs_job": (logins.login_fail_pairs, ["login_lines"], {}, ["alerts"]),
-    "login_fail_pattern_job": (logins.login_fail_pattern, ["login_lines"], {}, ["alerts"]),
-    "stream_login_fail_bursts": (logins.login_fail_bursts, ["login_lines"], {}, ["alerts"]),
-    "order_timeout_job": (orders.order_timeouts, ["order_lines"], {}, ["paid", "timeout"]),
-    "order_pay_status_job": (orders.order_pay_status, ["order_lines"], PATIENT, ["paid", "exceptions"]),
-    "tx_interval_join_job": (payments.pair_receipts, BOTH_SIDES, {}, ["pairs"]),
-    "tx_reconcile_job": (payments.reconcile, BOTH_SIDES, PATIENT, STATUSES),
+    "tx_interval_join_job": Case(payments.pair_receipts, BOTH_SIDES, ["pairs"]),
+    "tx_reconcile_job": Case(partial(payments.reconcile, grace=FOREVER), BOTH_SIDES, STATUSES),
 }
 
 
@@ -72,13 +77,13 @@ def lose_last_commits(output: str) -> None:
 
 @pytest.mark.parametrize("name", CASES)
 def test_crashes_and_restarts_change_nothing(spark, timely_dir, few_tasks, tmp_path, output, name):
-    job, feeds, options, tables = CASES[name]
+    job, feeds, tables = CASES[name]
     for load in range(LOADS):
         if load == LOADS - 1:
             lose_last_commits(output)
         sources = [land(timely_dir, feed, load, tmp_path) for feed in feeds]
         run = Run(pause=load < LOADS - 1, wait=DISORDER)
-        outputs = job(spark, *sources, output, run=run, **options)
+        outputs = job(spark, *sources, output, run=run)
     result = outputs.read(*tables).drop("period", "revision", "bucket")
     assert assert_matches_sql(result, timely_dir, sql(name)) > 0
 

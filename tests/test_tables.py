@@ -78,7 +78,7 @@ def test_ingest_keeps_rejects_unchanged_and_a_rerun_doubles_nothing(spark, outpu
 def test_the_strict_gate_reports_and_publishes_clean_feeds_before_it_fails(spark, tmp_path, output):
     folder = write_empty_feeds(tmp_path / "feeds")
     write_parquet(Path(folder, "receipt_lines.parquet"), LINE_SCHEMA, [(1, "a1,card,5")])
-    write_parquet(Path(folder, "order_lines.parquet"), LINE_SCHEMA, [(1, "1,pay,a1,5"), (8, "1,pay")])
+    write_parquet(Path(folder, "order_lines.parquet"), LINE_SCHEMA, [(1, "1,pay,a1,5"), (8, "1")])
     with pytest.raises(feeds.MalformedFeed, match="order_lines: first bad line has seq 8"):
         feeds.validate_feeds(spark, folder, output, strict=True)
     outputs = Outputs(spark, output)
@@ -127,7 +127,7 @@ def test_a_backfill_of_one_day_replaces_just_that_day_and_looks_back_over_midnig
 
 def test_closing_a_day_again_clears_the_exceptions_that_were_resolved(spark, output):
     pays = frame(spark, ORDERS.schema, numbered([(1, "pay", "a", T), (2, "pay", "b", T - 60)]))
-    receipts = frame(spark, RECEIPTS.schema, numbered([("a", "card", T - 5), ("b", "card", T - 60)]))
+    receipts = frame(spark, RECEIPTS.schema, [(1, "a", "card", T - 5), (2, "b", "card", T - 60)])
     payments.close_days(spark, pays, receipts.limit(0), output)
     outputs = payments.close_days(spark, pays, receipts, output, days=[date(2024, 3, 11)])
     assert tuples(outputs.read("exceptions"), "tx_id") == [("b",)]
