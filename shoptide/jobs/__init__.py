@@ -1,5 +1,5 @@
 """Entry points: each reads its sources, applies a plan and maintains tables in an output folder.
 
-Every job can be rerun, or resumed after a crash, without losing or doubling rows. All return the
-job's :class:`~shoptide.sources.outputs.Outputs`.
+A job can be rerun, or resumed after a crash, without losing or doubling rows in its tables. All
+return the job's :class:`~shoptide.sources.outputs.Outputs`.
 """

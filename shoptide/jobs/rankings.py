@@ -91,10 +91,13 @@ def serve_hot_urls(
 
     def revise(changed: DataFrame, number: int) -> None:
         periods = panes.upsert(changed, ["url", "first_end", "stop_end"])
-        nearby = {str(int(p) + side * partition_seconds) for p in periods for side in (-1, 0, 1)}
         touched = window_counts(_without_urls(changed), [], windows)
-        revised = ranked(panes.read(nearby), number).join(touched, "window_end", "left_semi")
-        rankings.upsert(revised, ["window_end"])
+        # A pane reaches into its own period and at most the next.
+        rewritten = _with_neighbours(periods, partition_seconds)
+        spans = panes.read(_with_neighbours(rewritten, -partition_seconds))
+        revised = ranked(spans, number).join(touched, "window_end", "left_semi")
+        kept = rankings.read(rewritten).join(touched, "window_end", "left_anti")
+        rankings.replace(revised.unionByName(kept), rewritten)
 
     rankings.create_like(ranked(counts, 0))
     by_period = counts.withColumn("period", floor_to("first_end", partition_seconds))
@@ -163,5 +166,9 @@ def _as_pages(reports: DataFrame) -> DataFrame:
     return ordered.select(F.concat("report", F.lit("\n")).alias("value"))
 
 
+def _with_neighbours(periods: set[str], step: int) -> set[str]:
+    return periods | {str(int(period) + step) for period in periods}
+
+
 def _without_urls(spans: DataFrame) -> DataFrame:
     return spans.groupBy("first_end", "stop_end").agg(F.sum("cnt").alias("cnt"))

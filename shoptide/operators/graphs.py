@@ -18,10 +18,11 @@ from shoptide.session import (
     materialize,
     materialize_counted,
     materialize_with,
-    shuffle_tasks,
+    useful_tasks,
 )
 
 LAYERS_PER_UNION = 50
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -59,11 +60,14 @@ def nearest_sources(
     work both ways, so a layer can only lead back to itself and to the layer before it, and the
     nodes visited earlier never have to be read again.
     """
-    links = materialize(memberships.select(node, group).distinct())
+    links, link_count = materialize_counted(memberships.select(node, group).distinct())
     start = sources.select(node, F.lit(0).cast("long").alias("hops"), F.col(node).alias("source"))
     layer, size = materialize_counted(start.distinct())
     layers = [layer]
-    with _pinned(links, node) as to_groups, _pinned(links, group) as to_nodes:
+    with (
+        _pinned(links, link_count, node) as to_groups,
+        _pinned(links, link_count, group) as to_nodes,
+    ):
         while size:
             reached = to_groups(layer).groupBy(group, "hops").agg(F.min("source").alias("source"))
             offers = to_nodes(reached).select(node, (F.col("hops") + 1).alias("hops"), "source")
@@ -93,7 +97,7 @@ def pagerank(
     moves no score by more than a fraction of the even share that every node gets, then no score
     is further than that fraction from the fixed point; the iteration stops within ``tolerance``.
     """
-    edges = materialize(edges.withColumnRenamed("source", "node"))
+    edges, edge_count = materialize_counted(edges.withColumnRenamed("source", "node"))
     totals = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     score, linked = F.col("score"), F.col("out_weight").isNotNull()
     sums = {"mass": F.sum(score), "flowing": F.sum(F.when(linked, score).otherwise(0.0))}
@@ -103,7 +107,7 @@ def pagerank(
     count, moved = found["mass"], 1.0
     if not count:
         return state.select("node", "score")
-    with _pinned(edges, "node") as along_edges:
+    with _pinned(edges, edge_count, "node") as along_edges:
         # Scaling the scores to a sum of 1 at the end can double their relative error.
         while moved > 0.45 * tolerance:
             even_share = (found["mass"] - damping * found["flowing"]) / count
@@ -122,12 +126,13 @@ def pagerank(
 
 
 @contextmanager
-def _pinned(links: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _pinned(links: DataFrame, size: int, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep ``links`` partitioned and sorted by salted ``key``; give a join that leaves them so."""
     hot = find_hot_keys(links, [key])
     on = [key, "salt"] if hot else [key]
     links = hot.scattered(links) if hot else links
-    placed = links.repartition(shuffle_tasks(links.sparkSession), *on).sortWithinPartitions(*on)
+    tasks = useful_tasks(links.sparkSession, size / LINKS_PER_TASK)
+    placed = links.repartition(tasks, *on).sortWithinPartitions(*on)
     with cached(placed):
         pinned = placed.hint("merge")
         yield lambda values: pinned.join(hot.replicated(values) if hot else values, on)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.functions.time import HOUR
 from shoptide.jobs import rankings
 from shoptide.plans import urls
 from shoptide.queries.support import replay_in_loads, run_job
@@ -27,7 +28,8 @@ def hot_urls_lateness_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_urls_live_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of URL rankings, after being revised by each of several loads."""
     lines = read_lines(spark, table_path(data_dir, REQUESTS.lines_table))
-    return replay_in_loads(rankings.serve_hot_urls, lines).read("rankings").drop("period")
+    outputs = replay_in_loads(rankings.serve_hot_urls, lines, partition_seconds=6 * HOUR)
+    return outputs.read("rankings").drop("period")
 
 
 def url_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which intermediate results are kept."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -56,6 +57,19 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_tasks(spark: SparkSession, needed: float) -> int:
+    """Tasks for work that Spark never coalesces: as ``needed``, but at least one per core.
+
+    Never more than the session gives a shuffle.
+    """
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, math.ceil(needed)))
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -64,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = "file://" + tempfile.mkdtemp(prefix="shoptide-")
         context.setCheckpointDir(folder)

@@ -15,7 +15,7 @@ from shoptide.functions.time import HOUR
 from shoptide.session import cached, session_settings
 from shoptide.sources.feeds import LINE_SCHEMA, Feed
 from shoptide.sources.files import Folder
-from shoptide.sources.lines import ACCEPTED, parse_lines
+from shoptide.sources.lines import ACCEPTED, doubtful, parse_lines
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import TEXT, stream_files
 from shoptide.sources.topics import KAFKA, Topic
@@ -87,14 +87,12 @@ class StreamJob:
         self, source: str, feed: Feed, quarantine: str = QUARANTINE, zone: str = "UTC"
     ) -> DataFrame:
         """The typed events of a raw feed. Malformed lines go to the table ``quarantine``."""
-
-        def parsed(role: str | None) -> DataFrame:
-            return parse_lines(self._stream(source, LINE_SCHEMA, role), feed, zone)
-
         fault = F.coalesce(F.nullif("status", F.lit(ACCEPTED)), self._too_early(F.col("epoch_s")))
-        judged = parsed(quarantine).select("seq", "line", fault.alias("reason"))
-        self._quarantine(judged, quarantine)
-        return parsed(None).where(fault.isNull()).drop("line", "status")
+        suspects = self._stream(source, LINE_SCHEMA, role=quarantine)
+        judged = parse_lines(suspects if self.run.live else doubtful(suspects, feed), feed, zone)
+        self._quarantine(judged.select("seq", "line", fault.alias("reason")), quarantine)
+        parsed = parse_lines(self._stream(source, LINE_SCHEMA), feed, zone)
+        return parsed.where(fault.isNull()).drop("line", "status")
 
     def rows(
         self, source: str, schema: str, time: Column | None = None, fault: Column | None = None

@@ -1,7 +1,6 @@
 """Starts a set of streaming queries with suitable settings, and waits for them."""
 
 import logging
-import math
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptide.session import SMALL_PARTITIONS, session_settings
+from shoptide.session import SMALL_PARTITIONS, on_one_machine, session_settings, useful_tasks
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +52,12 @@ class Query(NamedTuple):
 def stream_settings(
     spark: SparkSession, on_local_disk: bool, input_bytes: int | None
 ) -> dict[str, object]:
-    """The settings for a job. State partitions never coalesce, so small input gets fewer."""
+    """The settings for a job. Small input, or a single machine, gets fewer state partitions."""
     defaults = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if on_local_disk else {})
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
-    if input_bytes is not None:
-        useful = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / BYTES_PER_TASK))
-        name = "spark.sql.shuffle.partitions"
-        settings[name] = min(useful, int(spark.conf.get(name)))
+    if input_bytes is not None or on_one_machine(spark):
+        tasks = useful_tasks(spark, (input_bytes or 0) / BYTES_PER_TASK)
+        settings["spark.sql.shuffle.partitions"] = tasks
     return settings
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import bitmap_slot
 from shoptide.session import session_settings
-from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, REQUESTS
-from shoptide.sources.lines import accepted, encode_line, parse_lines
-from shoptide.sources.readers import read_lines
+from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, REQUESTS, TEXT_FEEDS
+from shoptide.sources.lines import accepted, doubtful, encode_line, parse_lines, rejected
+from shoptide.sources.readers import read_lines, table_path
 from shoptide.sources.topics import Topic, records_as_lines
 from tests.support import frame, numbered, tuples
 
@@ -63,6 +63,14 @@ def test_log_times_can_be_read_in_another_zone(spark):
     assert tuples(parse_lines(lines, REQUESTS, "Asia/Tokyo"), "epoch_s") == [(86_400,)]
 
 
+@pytest.mark.parametrize("name", TEXT_FEEDS)
+def test_the_doubtful_lines_are_few_and_hold_all_rejects(spark, awkward_dir, name):
+    lines, feed = read_lines(spark, table_path(awkward_dir, name)), TEXT_FEEDS[name]
+    few = doubtful(lines, feed)
+    assert tuples(rejected(parse_lines(few, feed))) == tuples(rejected(parse_lines(lines, feed)))
+    assert few.count() < 0.6 * lines.count()
+
+
 def test_encoded_events_parse_back(spark):
     fit = [(1, -5, 2**62, 3, "pv", 0), (2, 1, 2, 3, "", 9)]
     unfit = [(3, 1, 2, 3, "a,b", 9), (4, 1, 2, 3, "a\nb", 9)]
