@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
             name.replace("_", "-"),
             help=text.splitlines()[0],
             description=text,
+            epilog=_query_list() if function is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(function=function)
@@ -75,6 +76,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"Malformed input. {error}") from error
 
 
+def _query_list() -> str:
+    entries = (f"  {name}\n      {inspect.getdoc(function)}" for name, function in QUERIES.items())
+    return "\n".join(["queries:", *entries]).replace("``", "")
+
+
 def _add_options(parser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         if name in ("spark", "run"):
@@ -90,6 +96,7 @@ def _add_options(parser, function: Callable) -> None:
             type=date.fromisoformat if kind is date else kind,
             nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
             choices=CHOICES.get(name),
+            metavar="QUERY" if name == "name" else None,
             required=required,
             default=None if required else parameter.default,
             help=None if required or not parameter.default else "default: %(default)s",

@@ -1,6 +1,6 @@
 """Forecasts the next day's hourly page views per category."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import DAY, HOUR, floor_div
@@ -9,6 +9,9 @@ from shoptide.session import materialize_with
 
 HOURS = range(DAY // HOUR)
 
+# So many of a category's busiest hours may be one-off spikes.
+SPIKES = 4
+
 
 def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) -> DataFrame:
     """``(category_id, window_end, pv, forecast)`` for the 24 hours from ``cutoff``.
@@ -21,7 +24,6 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
     since_cutoff = F.col("epoch_s") - cutoff
     day, hour = F.col("day"), F.col("hour")
     weighted = F.when(day < 0, F.least("pv", "ceiling") * F.pow(F.lit(daily_fade), -day - 1))
-    usual_peak = F.percentile(F.when(day < 0, F.col("pv")), 0.9)
     counts, margins = materialize_with(
         views(events, "category_id")
         .where(since_cutoff < DAY)
@@ -31,7 +33,7 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
             floor_div(F.pmod(since_cutoff, F.lit(DAY)), HOUR).alias("hour"),
         )
         .agg(F.count("*").alias("pv"))
-        .withColumn("ceiling", 2 * usual_peak.over(Window.partitionBy("category_id"))),
+        .withColumn("ceiling", 2 * _usual_peak(F.when(day < 0, F.col("pv")))),
         first_day=F.min(day),
         **{f"hour_{number}": F.sum(F.when(hour == number, weighted)) for number in HOURS},
     )
@@ -51,3 +53,10 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
             (F.col("level") * F.col("factor")).alias("forecast"),
         )
     )
+
+
+def _usual_peak(past_views: Column) -> Column:
+    """The views in a category's busiest hour apart from spikes, and 1 if it has no other hours."""
+    busiest_first = Window.partitionBy("category_id").orderBy(past_views.desc())
+    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.coalesce(F.nth_value(past_views, SPIKES + 1).over(all_hours), F.lit(1))

@@ -22,9 +22,11 @@ PRIOR_RANGE = (1.0, 30.0)
 PLACES_PER_PAGE = 10_000
 
 
-def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
+def recommend(events: DataFrame, cutoff: int, top: int = 10, personal: float = 0.5) -> DataFrame:
     """``(user_id, rank, item_id, score)``: the likeliest items a user has not met by ``cutoff``.
 
+    A user follows their own taste with the chance ``personal``, and otherwise the whole shop's.
+
     The lists are exact without scoring every item for every user. A user who has met ``n`` items
     on a shelf finds its best new ones among the first ``n + top``, and in categories they have
     never visited, the order is that of the whole shop.
@@ -58,7 +60,8 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10) -> DataFrame:
 
     on_own_shelf = F.col("listing") != WHOLE_SHOP
     own_pull = F.when(on_own_shelf, F.col("met_there") / F.col("shelf_share")).otherwise(0)
-    score = F.col("users") / total * (own_pull + prior) / (F.col("met") + prior)
+    taste = (own_pull + prior) / (F.col("met") + prior)
+    score = F.col("users") / total * (personal * taste + 1 - personal)
     scored = (
         offers.select("user_id", "item_id", score.alias("score"))
         .join(met, ["user_id", "item_id"], "left_anti")

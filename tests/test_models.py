@@ -87,6 +87,13 @@ def test_the_forecast_beats_a_flat_weekly_mean(spark, small_dir):
     assert ((found.forecast - found.pv) ** 2).sum() <= 0.9 * ((baseline - found.pv) ** 2).sum()
 
 
+def test_a_one_off_spike_does_not_bend_the_forecast(spark):
+    steady = [(1, 1, 1, "pv", CUTOFF - 3600 * hour) for hour in range(1, 169)] * 10
+    spikes = [(1, 1, category, "pv", CUTOFF - 7200) for category in (1, 2)] * 2000
+    found = hourly_forecast(frame(spark, BEHAVIOR.schema, numbered(steady + spikes)), CUTOFF)
+    np.testing.assert_allclose(tuples(found.where("category_id = 1"), "forecast"), 10, rtol=0.3)
+
+
 def test_early_warnings_single_out_the_clickers_who_break_the_cap(spark, small_dir):
     found = models.click_fraud_early_warning(spark, small_dir).toPandas()
     assert area_under_curve(found.over_cap, found.probability) >= 0.78
