@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import floor_div
 from shoptide.operators.rows import present, union
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import grid_join
 from shoptide.operators.timeline import Timeline
 
 
@@ -55,4 +55,4 @@ def interval_join(
     left = present(left, *keys).withColumn("slot", floor_div(left_time, width))
     right = present(right, *keys).withColumn("slot", F.explode(slots))
     near = (right_time - left_time).between(lower, upper)
-    return salted_join(left, right, [*keys, "slot"]).where(near).drop("slot")
+    return grid_join(left, right, [*keys, "slot"]).where(near).drop("slot")

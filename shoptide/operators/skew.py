@@ -54,15 +54,15 @@ class HotKeys:
         """Into how many parts the largest key has to be split."""
         return math.ceil(max(self.rows_by_hash.values(), default=1) / self.slice_rows)
 
-    def scattered(self, rows: DataFrame) -> DataFrame:
+    def scattered(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
         """Add a ``salt`` that spreads the differing rows of hot keys."""
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
-        return rows.withColumn("salt", F.when(self.is_hot, spread).otherwise(0))
+        return rows.withColumn(salt, F.when(self.is_hot, spread).otherwise(0))
 
-    def replicated(self, rows: DataFrame) -> DataFrame:
+    def replicated(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
         """Repeat the rows of hot keys once for every ``salt`` that ``scattered`` gives out."""
         last = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -111,5 +111,18 @@ def salted_join(
     return hot.scattered(rows).join(hot.replicated(lookup), [*keys, "salt"], how).drop("salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    salts = []
+    if hot_left:
+        salts.append("left_salt")
+        left, right = hot_left.scattered(left, salts[-1]), hot_left.replicated(right, salts[-1])
+    if hot_right:
+        salts.append("right_salt")
+        left, right = hot_right.replicated(left, salts[-1]), hot_right.scattered(right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")

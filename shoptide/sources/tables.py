@@ -185,7 +185,7 @@ class Table:
         self.folder.write_text(record, json.dumps(asdict(version)))
         self._version = version
 
-        self._recent.append(version.in_use | {record})
+        self._recent.append({*version.in_use, record, write} - {None})
         if len(self._recent) > VERSIONS_KEPT:
             for outdated in self._recent.popleft() - self._recent[0]:
                 self.folder.discard(outdated)

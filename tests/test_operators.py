@@ -13,7 +13,7 @@ from shoptide.operators.graphs import connected_components, nearest_sources, pag
 from shoptide.operators.joins import interval_join
 from shoptide.operators.markov import removal_effects
 from shoptide.operators.ranking import window_top_n
-from shoptide.operators.skew import find_hot_keys, salted_join
+from shoptide.operators.skew import find_hot_keys, grid_join, salted_join
 from shoptide.operators.sliding import Sliding, count_spans, sliding_distinct
 from shoptide.operators.timeline import SLICE, Timeline
 from tests.support import frame, numbered, tuples
@@ -67,6 +67,12 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert tuples(salted_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
+def test_a_grid_join_gives_each_pair_once_whichever_side_is_hot(spark, as_if_huge):
+    left = frame(spark, "a bigint, key int", enumerate([1] * 30 + [2] * 30 + [3, 4, 5]))
+    right = frame(spark, "b bigint, key int", enumerate([2] * 30 + [3] * 30 + [1, 4, 6]))
+    assert tuples(grid_join(left, right, ["key"])) == tuples(left.join(right, "key"))
+
+
 @pytest.mark.parametrize("size, slide", [(60, 5), (10, 10), (25, 10)])
 def test_sliding_windows_of_any_shape(spark, size, slide):
     dice, windows = random.Random(size), Sliding(size, slide)
