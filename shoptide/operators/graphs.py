@@ -37,7 +37,9 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
     edges, remaining = _simple_edges(salted_join(members, hubs, [group]))
     passes = []
     while remaining:
-        merges, size = materialize_counted(_lowest_neighbours(edges, seed=len(passes)))
+        lowest = _lowest_neighbours(edges, seed=len(passes))
+        # Following each merge one step further shortens chains faster.
+        merges, size = materialize_counted(_renamed(lowest, "new", lowest, 2 * remaining))
         passes.append((merges, size))
         merged = _renamed(_renamed(edges, "a", merges, size), "b", merges, size)
         edges, remaining = _simple_edges(merged)
