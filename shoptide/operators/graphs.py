@@ -26,15 +26,21 @@ LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
-    """``(node, component)``: nodes tied through shared groups get the same, arbitrary member.
+    """``(node, component)``: nodes tied through shared groups get the same, arbitrary member."""
+    members = memberships.select(F.col(node).alias("a"), group)
+    hubs = members.groupBy(group).agg(F.min("a").alias("b"))
+    edges = salted_join(members, hubs, [group])
+    return with_components(memberships.select(node).distinct(), node, edges)
+
+
+def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``: the same, arbitrary member for all nodes that ``edges (a, b)`` connect.
 
     By randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the lowest hash, until no edge is left. Each pass shrinks the graph by a constant
     factor, so even a long chain takes a logarithmic number of passes.
     """
-    members = memberships.select(F.col(node).alias("a"), group)
-    hubs = members.groupBy(group).agg(F.min("a").alias("b"))
-    edges, remaining = _simple_edges(salted_join(members, hubs, [group]))
+    edges, remaining = _simple_edges(edges)
     passes = []
     while remaining:
         lowest = _lowest_neighbours(edges, seed=len(passes))
@@ -44,7 +50,7 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
         merged = _renamed(_renamed(edges, "a", merges, size), "b", merges, size)
         edges, remaining = _simple_edges(merged)
 
-    labels = memberships.select(node).distinct().withColumn("component", F.col(node))
+    labels = nodes.withColumn("component", F.col(node))
     if not passes:
         return labels
     later, later_size = passes.pop()
