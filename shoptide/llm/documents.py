@@ -48,7 +48,8 @@ def uniform(*values: Column) -> Column:
 
 def row_key(text: str = "text") -> Column:
     """A join key for a row that works even if its id is null or shared with another text."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text(text)).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(whole_text(text)))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
@@ -61,10 +62,9 @@ def unpacked(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The columns that ``packed`` put aside, followed by the given ones, which win a clash."""
     outputs = {name: F.col(name) for name in names} | computed
     own = [name for name in rows.schema["document"].dataType.names if name.lower() not in outputs]
-    return rows.select(
-        *(F.col("document")[name].alias(name) for name in own),
-        *(column.alias(name) for name, column in outputs.items()),
-    )
+    # In one projection, a name inside a lambda could bind to a column that is being unpacked.
+    rows = rows.select("document", *(column.alias(name) for name, column in outputs.items()))
+    return rows.select(*(F.col("document")[name].alias(name) for name in own), *outputs)
 
 
 def id_cuts(docs: DataFrame, ranges: int) -> list[int]:
