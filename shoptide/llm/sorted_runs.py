@@ -18,8 +18,11 @@ from shoptide.sources.files import Folder
 HASH = ["high", "low"]
 RUN_SCHEMA = "high bigint, low bigint, owner bigint"
 
-# Lets a merge join rely on the order inside the buckets' files.
-TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Makes Spark read runs bucket by bucket, and rely on the order inside the buckets' files.
+TRUST_SORTED_BUCKETS = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 class SortedRuns:
