@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
 
     ``model_path`` names a SentencePiece model, read where the job starts, which gives the
     normalisation, the pieces and their scores. A model that was trained for merging is read as a
-    unigram vocabulary too, so its counts are not those of its own merges.
+    unigram vocabulary too (see ``unigram_scores``); its counts then only approach its own.
     """
     model = Path(model_path).read_bytes()
 
@@ -40,6 +40,21 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
     return docs.withColumn("n_tokens", map_values_with(text_bytes(), prepare, "bigint"))
 
 
+def unigram_scores(model: SentencePieceProcessor) -> dict[str, float]:
+    """The log-probability of each ordinary piece of ``model``.
+
+    A model that was trained for merging has whole-numbered ranks in their place. Its pieces are
+    scored by Zipf's law, in steps of 1/64 so that sums are exact at any precision.
+    """
+    special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    ordinary = (at for at in range(model.get_piece_size()) if not any(test(at) for test in special))
+    scores = {model.id_to_piece(at): model.get_score(at) for at in ordinary}
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    total = sum(1 / rank for rank in range(1, len(scores) + 1))
+    return {piece: -round(64 * math.log(rank * total)) / 64 for rank, piece in enumerate(scores, 1)}
+
+
 class UnigramCounter:
     """Counts pieces by the rules of SentencePiece's unigram encoder.
 
@@ -65,11 +80,8 @@ class UnigramCounter:
     @classmethod
     def of_model(cls, model: SentencePieceProcessor) -> "UnigramCounter":
         """A counter for the ordinary pieces of a SentencePiece ``model``."""
-        ids = range(model.get_piece_size())
-        special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        ordinary = (at for at in ids if not any(test(at) for test in special))
-        scores = {model.id_to_piece(at): model.get_score(at) for at in ordinary}
-        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
+        byte_fallback = any(map(model.is_byte, range(model.get_piece_size())))
+        return cls(unigram_scores(model), byte_fallback)
 
     def count(self, text: str) -> int:
         """The number of tokens in a normalised ``text``."""
