@@ -16,7 +16,7 @@ from shoptide.llm.documents import let, lines_of, packed, unpacked, whole_text,
 SYMBOL = r"[#*$%&|<>]"
 NOISE = r"[#*$%&|<>!{}~^=\\]"
 SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*(?:\s|\z)|[。！？]"""
-MENU_SEPARATOR = r"[|›•·]| [>»/] "
+MENU_SEPARATOR = r"[|>›•·]"
 
 # Lines that consist of one of these alone are controls of a web page.
 NAVIGATION_LABELS = (
@@ -119,10 +119,10 @@ def _word_measures(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many of ``words`` lie in a window that occurs more than once."""
+    """How many of ``words`` lie in a window that occurs more than once, going by 64-bit hashes."""
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(REPEAT_WINDOW))),
+        lambda at: F.xxhash64(*(F.get(words, at + step) for step in range(REPEAT_WINDOW))),
     )
 
     def covered(windows: Column) -> Column:
