@@ -131,7 +131,6 @@ def _sample(docs: DataFrame, sizes: dict[str, int], most: int) -> Iterator[tuple
     chance = F.map_from_arrays(F.lit(list(sizes)), F.lit(chances))[F.col("lang")]
     turn = uniform(F.col("doc_id"), F.col("text")) / chance
     ngrams = map_values(text_bytes(), _counted_ngrams, "struct<at: array<int>, n: array<int>>")
-    # The outer bound also holds if a drawn row is repeated many times.
     drawn = docs.where(turn < 1).select(turn.alias("turn"), "lang", "text").distinct()
     last_turn = drawn.select("turn").orderBy("turn").limit(most).agg(F.max("turn")).scalar()
     found = (
