@@ -2,7 +2,7 @@
 
 Nodes that share a group, such as accounts that share an address, are linked through the group
 and never pair by pair, so a busy group costs its size and not the square of it. Every pass
-ends in a table in the shared folder.
+ends in a table in the shared folder, and deletes the tables that it has superseded.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,11 +18,13 @@ from shoptide.session import (
     materialize,
     materialize_counted,
     materialize_with,
+    release,
     useful_tasks,
 )
 
 LAYERS_PER_UNION = 50
 LINKS_PER_TASK = 1_000_000
+SETTLED_SHARE = 0.15
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -48,7 +50,10 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         merges, size = materialize_counted(_renamed(lowest, "new", lowest, 2 * remaining))
         passes.append((merges, size))
         merged = _renamed(_renamed(edges, "a", merges, size), "b", merges, size)
-        edges, remaining = _simple_edges(merged)
+        contracted, remaining = _simple_edges(merged)
+        release(edges)
+        edges = contracted
+    release(edges)
 
     labels = nodes.withColumn("component", F.col(node))
     if not passes:
@@ -66,33 +71,33 @@ def nearest_sources(
 
     ``source`` is the smallest source at the least distance. The search is breadth first. Links
     work both ways, so a layer can only lead back to itself and to the layer before it, and the
-    nodes visited earlier never have to be read again.
+    nodes visited earlier never have to be read again. Groups of one member lead nowhere and are
+    left out; the links of settled nodes are dropped whenever they have become a fair part.
     """
-    links, link_count = materialize_counted(memberships.select(node, group).distinct())
+    members = materialize(memberships.select(node, group).distinct())
+    shared = members.groupBy(group).count().where(F.col("count") > 1).select(group)
+    links, link_count = materialize_counted(salted_join(members, shared, [group], "left_semi"))
+    release(members)
     start = sources.select(node, F.lit(0).cast("long").alias("hops"), F.col(node).alias("source"))
     layer, size = materialize_counted(start.distinct())
     layers = [layer]
-    with (
-        _pinned(links, link_count, node) as to_groups,
-        _pinned(links, link_count, group) as to_nodes,
-    ):
-        while size:
-            reached = to_groups(layer).groupBy(group, "hops").agg(F.min("source").alias("source"))
-            offers = to_nodes(reached).select(node, (F.col("hops") + 1).alias("hops"), "source")
-            layer, size = materialize_counted(
-                union([offers.withColumn("fresh", F.lit(True)), *layers[-2:]])
-                .groupBy(node)
-                .agg(
-                    F.min("hops").alias("hops"),
-                    F.min("source").alias("source"),
-                    F.every(F.col("fresh").isNotNull()).alias("fresh"),
-                )
-                .where("fresh")
-                .drop("fresh")
-            )
-            layers.append(layer)
-            if len(layers) > LAYERS_PER_UNION:
-                layers = [materialize(union(layers[:-2]).hint("rebalance")), *layers[-2:]]
+    while size:
+        settled = 0
+        with (
+            _pinned(links, link_count, node) as to_groups,
+            _pinned(links, link_count, group) as to_nodes,
+        ):
+            while size and settled <= SETTLED_SHARE * link_count:
+                reached = to_groups(layer).groupBy(group, "hops").agg(F.min("source").alias("source"))
+                offers = to_nodes(reached).select(node, (F.col("hops") + 1).alias("hops"), "source")
+                settled += size
+                layer, size = materialize_counted(_newly_reached(offers, layers[-2:], node))
+                layers = _folded([*layers, layer])
+        spent = links
+        if size:
+            unsettled = salted_join(links, union(layers[:-1]).select(node), [node], "left_anti")
+            links, link_count = materialize_counted(unsettled)
+        release(spent)
     return union(layers)
 
 
@@ -128,8 +133,10 @@ def pagerank(
                 (even_share + damping * F.sum("flow")).alias("score"),
             )
             change = F.abs(score - F.col("earlier"))
-            state, found = materialize_with(stepped, moved=F.max(change), **sums)
-            moved = found["moved"] / even_share
+            stepped, found = materialize_with(stepped, moved=F.max(change), **sums)
+            release(state)
+            state, moved = stepped, found["moved"] / even_share
+    release(edges)
     return state.select("node", (score / found["mass"]).alias("score"))
 
 
@@ -146,6 +153,30 @@ def _pinned(links: DataFrame, size: int, key: str) -> Iterator[Callable[[DataFra
         yield lambda values: pinned.join(hot.replicated(values) if hot else values, on)
 
 
+def _newly_reached(offers: DataFrame, recent: list[DataFrame], node: str) -> DataFrame:
+    """The best of the ``offers`` for each node that is in none of the ``recent`` layers."""
+    return (
+        union([offers.withColumn("fresh", F.lit(True)), *recent])
+        .groupBy(node)
+        .agg(
+            F.min("hops").alias("hops"),
+            F.min("source").alias("source"),
+            F.every(F.col("fresh").isNotNull()).alias("fresh"),
+        )
+        .where("fresh")
+        .drop("fresh")
+    )
+
+
+def _folded(layers: list[DataFrame]) -> list[DataFrame]:
+    """``layers``, with all but the last two in one table if they have become many."""
+    if len(layers) <= LAYERS_PER_UNION:
+        return layers
+    older = materialize(union(layers[:-2]).hint("rebalance"))
+    release(*layers[:-2])
+    return [older, *layers[-2:]]
+
+
 def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without loops and repeats, and their number."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

@@ -1,20 +1,14 @@
 """Removal effects in an absorbing Markov chain."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.session import materialize, materialize_counted, materialize_with
+from shoptide.session import materialize, materialize_with, release
 
-# A chain of up to this many states is inverted in memory; a larger one by joins.
-MOST_STATES_IN_MEMORY = 1000
 NEGLIGIBLE = 1e-15
 
 
-def removal_effects(
-    steps: DataFrame, start: str, goal: str, most_in_memory: int = MOST_STATES_IN_MEMORY
-) -> DataFrame:
+def removal_effects(steps: DataFrame, start: str, goal: str) -> DataFrame:
     """``(state, base_rate, rate_without, removal_effect)`` for each state between start and end.
 
     ``steps`` holds distinct ``(source, target, cnt)`` counted over finished journeys. A target that
@@ -22,19 +16,16 @@ def removal_effects(
     ``goal``, and ``rate_without`` the same if entering the state ends the journey in vain.
 
     Removing a state loses the chance of reaching it times the chance of succeeding from it. Both
-    follow from the expected visits, so one inversion serves all states.
+    follow from the expected visits, so one computation serves all states.
     """
     steps = materialize(steps)
-    totals, state_count = materialize_counted(
-        steps.groupBy("source").agg(F.sum("cnt").alias("total"))
-    )
+    totals = materialize(steps.groupBy("source").agg(F.sum("cnt").alias("total")))
     chances = steps.join(totals, "source").select(
         "source", "target", (F.col("cnt") / F.col("total")).alias("value")
     )
     stays = totals.select("source", F.col("source").alias("target"), F.lit(1.0).alias("value"))
     onward = chances.join(stays.select("target"), "target").select(*stays.columns)
-    invert = _visits_in_memory if state_count <= most_in_memory else _visits_by_squaring
-    visits = invert(stays, onward)
+    visits = _expected_visits(stays, onward)
 
     success = _product(visits, chances.where(F.col("target") == goal))
     facts = [
@@ -57,28 +48,18 @@ def removal_effects(
     )
 
 
-def _visits_in_memory(stays: DataFrame, onward: DataFrame) -> DataFrame:
-    """Expected visits to each target from each source: the inverse of ``stays - onward``."""
-    entries = stays.union(onward.withColumn("value", -F.col("value"))).toArrow()
-    sources, targets, values = (column.to_numpy() for column in entries.columns)
-    states = np.unique(sources)
-    matrix = np.zeros((len(states), len(states)))
-    np.add.at(matrix, (np.searchsorted(states, sources), np.searchsorted(states, targets)), values)
-    visits = {
-        "source": pa.array(np.repeat(states, len(states)), pa.string()),
-        "target": pa.array(np.tile(states, len(states)), pa.string()),
-        "value": np.linalg.inv(matrix).ravel(),
-    }
-    return stays.sparkSession.createDataFrame(pa.table(visits))
-
+def _expected_visits(stays: DataFrame, onward: DataFrame) -> DataFrame:
+    """Expected visits to each target from each source: the sum of all powers of ``onward``.
 
-def _visits_by_squaring(stays: DataFrame, onward: DataFrame) -> DataFrame:
-    """The same as the sum of all powers of ``onward``, doubling the path length with each pass."""
+    Each pass doubles the length of the paths that are summed, so there are only a few.
+    """
     visits, still_walking = stays, 1.0
     while still_walking > NEGLIGIBLE:
+        shorter = visits, onward
         visits = materialize(_summed(visits.union(_product(visits, onward))))
         onward, found = materialize_with(_product(onward, onward), mass=F.sum("value"))
         still_walking = found["mass"] or 0.0
+        release(*shorter)
     return visits
 
 

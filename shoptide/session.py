@@ -5,10 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Spans and timelines compress so well that Spark would leave a megabyte of them, and the many
@@ -24,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Where this process has written each materialized table, and those of the current temporary block.
+_written: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -102,16 +110,42 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now into the shared folder, which cuts their lineage and outlives executors.
 
     A written table has a true size. ``checkpoint()`` would keep the planner's estimate, which
     every join multiplies, until in a loop the planner spends its time on ever longer numbers.
+    A filter on the last column skips files if the table is ``split_by`` it.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.new_name("rows-")
+    rows.write.parquet(folder / name, partitionBy=split_by)
+    table = spark.read.schema(rows.schema).parquet(folder / name)
+    _written[table] = folder, name
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files that :func:`materialize` wrote for ``tables``. Others are left alone."""
+    for table in tables:
+        if table in _written:
+            folder, name = _written.pop(table)
+            folder.discard(name)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release all tables that are materialized inside the block when it ends."""
+    tables: list[DataFrame] = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        release(*tables)
 
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
