@@ -12,7 +12,7 @@ from shoptide.operators.ranking import top_n
 from shoptide.operators.rows import present, union
 from shoptide.operators.skew import salted_join
 from shoptide.operators.timeline import Timeline
-from shoptide.session import materialize, materialize_counted, materialize_with
+from shoptide.session import materialize, materialize_counted, materialize_with, shuffle_tasks
 
 # Shelves are lists of items by popularity: one per category, and these two, outside that range.
 UNCATEGORISED = 2**32
@@ -101,11 +101,13 @@ def _users(tastes: DataFrame, chance: float) -> tuple[DataFrame, float, int]:
 
 
 def _each_place(listings: DataFrame, depth: Column) -> DataFrame:
-    """One row per ``place`` down to ``depth``, made page by page so that no array gets large."""
+    """One row per ``place`` down to ``depth``, made page by page in many tasks."""
     page = F.col("page")
     pages = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE)))
     places = F.explode(F.sequence(page, F.least(depth, page + PLACES_PER_PAGE - 1)))
-    return listings.withColumn("page", pages).withColumn("place", places).drop("page")
+    paged = listings.withColumn("page", pages)
+    spread = paged.repartition(shuffle_tasks(listings.sparkSession), "user_id", "page")
+    return spread.withColumn("place", places).drop("page")
 
 
 def _places(items: DataFrame) -> DataFrame:

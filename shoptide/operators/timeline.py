@@ -3,7 +3,7 @@
 A window function sends a whole key to one task. A timeline cuts hot keys into consecutive slices
 at sampled positions, runs the window inside each slice, and completes it with what the earlier
 slices hand on. Where no key is hot, it is a plain window function. Either way the rows are
-shuffled once, however many values are added.
+read twice, once of them for the sample, and shuffled once, however many values are added.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import HotKeys, find_hot_keys
-from shoptide.session import materialize
+from shoptide.operators.skew import HotKeys, hot_keys_in, sample_keys, sample_rate
+from shoptide.session import cached, materialize
 
-SLICE = "_slice"
-SAMPLED_PER_SLICE = 16
+SLICE, IS_HOT = "_slice", "is_hot_key"
+MOST_POINTS_PER_SLICE = 32
 
 
 class _Fold(NamedTuple):
@@ -50,16 +50,18 @@ class Timeline:
 
         ``like`` is sampled in place of ``rows``, if a cheaper input is distributed alike.
         """
-        sampled = rows if like is None else like
-        hot = find_hot_keys(sampled, keys)
-        if hot:
-            rows = _with_slice(rows, hot, order, _cuts(sampled, hot, order))
+        positions = (F.col(name).alias(f"_cuts_{name}") for name in order)
+        with cached(sample_keys(rows if like is None else like, keys, *positions)) as sample:
+            if hot := hot_keys_in(sample, keys):
+                sliced = _with_slice(rows, hot, order, _cuts(sample, hot))
+                # Hot rows are stored apart, since every hand-over reads them and nothing else.
+                rows = materialize(sliced.withColumn(IS_HOT, hot.is_hot), split_by=IS_HOT)
         return cls(rows, tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, IS_HOT)
 
     def running_sum(self, name: str, value: Column) -> "Timeline":
         """Add the sum of the non-null ``value`` up to and including each row."""
@@ -109,7 +111,7 @@ class Timeline:
         in_order = Window.partitionBy(*keys).orderBy(SLICE)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return materialize(
-            self.sliced.where(self.hot.is_hot)
+            self.sliced.where(IS_HOT)
             .groupBy(*keys, SLICE)
             .agg(fold.whole(value).alias("_whole"))
             .select(
@@ -119,14 +121,14 @@ class Timeline:
         )
 
 
-def _cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> pd.DataFrame:
+def _cuts(sample: DataFrame, hot: HotKeys) -> pd.DataFrame:
     """Per hot key's ``_hash``, sorted lists of the positions that cut it into even slices."""
-    rate = min(1.0, SAMPLED_PER_SLICE / hot.slice_rows)
-    expected = int(sum(hot.rows_by_hash.values()) * rate)
-    positions = (F.col(name).alias(f"_cuts_{name}") for name in order)
-    sample = rows.where(hot.is_hot).sample(rate, seed=1).select(hot.hash.alias("_hash"), *positions)
-    points = sample.limit(4 * expected + SAMPLED_PER_SLICE).toArrow().to_pandas()
-    step = min(SAMPLED_PER_SLICE, hot.slice_rows)
+    per_slice = hot.slice_rows * sample_rate(sample.sparkSession)
+    step = max(1, round(min(per_slice, MOST_POINTS_PER_SLICE)))
+    slices = sum(hot.rows_by_hash.values()) // hot.slice_rows + 1
+    of_hot_keys = sample.where(F.col("_hash").isin(list(hot.rows_by_hash)))
+    thinned = of_hot_keys.sample(min(1.0, step / per_slice), seed=1)
+    points = thinned.limit(4 * slices * step).toArrow().to_pandas()
     return points.sort_values(sample.columns)[step::step].groupby("_hash", as_index=False).agg(list)
 
 

@@ -78,7 +78,7 @@ def section_traffic(requests: DataFrame, size: int = HOUR) -> DataFrame:
 
 def crawler_addresses(requests: DataFrame, limit: int = 60, period: int = MINUTE) -> DataFrame:
     """Addresses that at some point sent more than ``limit`` requests within ``period`` seconds."""
-    known = requests.where(is_filled("ip"))
+    known = materialize(requests.where(is_filled("ip")).select("ip", "epoch_s", "url"))
     every_second = Sliding(period, slide=1)
     rates = add_up_spans(count_spans(known, ["ip"], every_second), ["ip"], every_second)
     # A rate only rises with a request, which lies in the last second of that window.

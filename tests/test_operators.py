@@ -16,6 +16,8 @@ from shoptide.operators.ranking import window_top_n
 from shoptide.operators.skew import find_hot_keys, grid_join, salted_join
 from shoptide.operators.sliding import Sliding, count_spans, sliding_distinct
 from shoptide.operators.timeline import SLICE, Timeline
+from shoptide.session import shared_folder
+from shoptide.sources.files import Folder
 from tests.support import frame, numbered, tuples
 
 
@@ -53,6 +55,21 @@ def test_a_key_with_a_third_of_the_rows_in_one_second_is_cut_evenly(spark):
     assert sizes.agg(F.max("count")).first()[0] < 15_000
 
 
+def test_a_timeline_with_a_hot_key_reads_its_source_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    source = spark.range(90_000, numPartitions=2).selectExpr("id seq", "if(id % 3 = 0, -1, id) key")
+    timeline = Timeline.of(source.mapInArrow(counting, source.schema), ["key"], ["seq"])
+    rows = timeline.previous("before", F.col("seq")).running_sum("place", F.lit(1)).rows
+    assert timeline.hot and tuple(rows.agg(F.max("place"), F.count("before")).first()) == (30_000, 29_999)
+    assert reads.value == 2 * 90_000
+
+
 def test_even_keys_are_left_to_a_plain_window(spark):
     events = spark.range(300_000).selectExpr("id AS seq", "id % 1000 AS key")
     assert not find_hot_keys(events, ["key"])
@@ -148,16 +165,18 @@ def test_pagerank_with_a_trap_a_dead_end_and_an_island(spark):
     moves[:, moves.sum(axis=0) == 0] = 1
     expected = np.linalg.solve(np.eye(6) - 0.5 * moves / moves.sum(axis=0), np.full(6, 0.5 / 6))
     links = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    shared = Folder(spark, shared_folder(spark))
+    tables_before = len(shared.names())
     found = pagerank(spark.range(6).toDF("node"), links, damping=0.5)
+    assert len(shared.names()) == tables_before + 1
     np.testing.assert_allclose([score for _, score in tuples(found)], expected, rtol=1e-3)
 
 
-@pytest.mark.parametrize("most_in_memory", [100, 0])
-def test_removal_effects_in_memory_and_by_joins(spark, most_in_memory):
+def test_removal_effects_with_a_loop_and_a_dead_end(spark):
     steps = [("in", "a", 3), ("in", "c", 1), ("a", "a", 1), ("a", "b", 2), ("a", "won", 1)]
     steps += [("b", "won", 1), ("b", "out", 1), ("c", "out", 1)]
     chain = frame(spark, "source string, target string, cnt bigint", steps)
-    found = tuples(removal_effects(chain, "in", "won", most_in_memory))
+    found = tuples(removal_effects(chain, "in", "won"))
     assert [row[0] for row in found] == ["a", "b", "c"]
     expected = [(0.5, 0, 1), (0.5, 0.25, 0.5), (0.5, 0.5, 0)]
     np.testing.assert_allclose([row[1:] for row in found], expected, atol=1e-12)
