@@ -19,7 +19,8 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
     Views are taken as a category's daily level times an hourly profile that all categories share.
     That Poisson model is fitted exactly by its margins, with each day weighing ``daily_fade`` of
     the next. Hours far above a category's usual peak, as from a promotion or a crawler, are not
-    expected to recur. ``pv`` is what really happened, for judging the model.
+    expected to recur, and hours that nothing can be checked against shape the profile only if there
+    are no others. ``pv`` is what really happened, for judging the model.
     """
     since_cutoff = F.col("epoch_s") - cutoff
     day, hour = F.col("day"), F.col("hour")
@@ -35,9 +36,10 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
         .agg(F.count("*").alias("pv"))
         .withColumn("ceiling", 2 * _usual_peak(F.when(day < 0, F.col("pv")))),
         first_day=F.min(day),
-        **{f"hour_{number}": F.sum(F.when(hour == number, weighted)) for number in HOURS},
+        checked=_hourly_sums(F.when(F.col("ceiling").isNotNull(), weighted)),
+        all=_hourly_sums(weighted),
     )
-    by_hour = [margins[f"hour_{number}"] or 0.0 for number in HOURS]
+    by_hour = margins["checked"] if any(margins["checked"]) else margins["all"]
     day_weights = sum(daily_fade**age for age in range(-(margins["first_day"] or 0)))
     scale = sum(by_hour) * day_weights or 1.0
     profile = F.posexplode(F.lit([part / scale for part in by_hour])).alias("hour", "factor")
@@ -55,8 +57,20 @@ def hourly_forecast(events: DataFrame, cutoff: int, daily_fade: float = 0.85) ->
     )
 
 
+def _hourly_sums(views_of_hour: Column) -> Column:
+    sums = (F.sum(F.when(F.col("hour") == number, views_of_hour)) for number in HOURS)
+    return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
+
+
 def _usual_peak(past_views: Column) -> Column:
-    """The views in a category's busiest hour apart from spikes, and 1 if it has no other hours."""
-    busiest_first = Window.partitionBy("category_id").orderBy(past_views.desc())
-    all_hours = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.coalesce(F.nth_value(past_views, SPIKES + 1).over(all_hours), F.lit(1))
+    """The most views that a category has shown to be no one-off; null if nothing shows that.
+
+    That is what the same hour reached on two days, or the busiest hour apart from a few spikes.
+    """
+
+    def busiest(place: int, *keys: str) -> Column:
+        in_order = Window.partitionBy("category_id", *keys).orderBy(past_views.desc())
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.nth_value(past_views, place).over(whole)
+
+    return F.greatest(busiest(SPIKES + 1), busiest(2, "hour"))

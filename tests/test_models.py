@@ -94,8 +94,22 @@ def test_a_one_off_spike_does_not_bend_the_forecast(spark):
     np.testing.assert_allclose(tuples(found.where("category_id = 1"), "forecast"), 10, rtol=0.3)
 
 
+@pytest.mark.parametrize("days", [1, 4])
+def test_traffic_in_one_hour_of_a_few_days_is_no_spike(spark, days):
+    evenings = [(1, 1, 1, "pv", CUTOFF - 4 * 3600 - day * DAY) for day in range(days)] * 2000
+    found = hourly_forecast(frame(spark, BEHAVIOR.schema, numbered(evenings)), CUTOFF)
+    forecasts = [value for _, value in tuples(found, "window_end", "forecast")]
+    np.testing.assert_allclose(forecasts, [0] * 20 + [2000] + [0] * 3)
+
+
 def test_early_warnings_single_out_the_clickers_who_break_the_cap(spark, small_dir):
-    found = models.click_fraud_early_warning(spark, small_dir).toPandas()
+    warnings = models.click_fraud_early_warning(spark, small_dir)
+    groups = """SELECT user_id, ad_id, epoch_ms(epoch_s * 1000)::DATE AS day, count(*) > 100
+                FROM ad_clicks WHERE user_id + ad_id IS NOT NULL AND day >= '2024-03-10'
+                GROUP BY ALL HAVING count(*) >= 5 ORDER BY ALL"""
+    assert tuples(warnings.drop("probability")) == database(small_dir).sql(groups).fetchall()
+    found = warnings.toPandas()
+    assert found.probability.between(0, 1).all()
     assert area_under_curve(found.over_cap, found.probability) >= 0.78
 
 
