@@ -10,7 +10,17 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from shoptide.jobs import ads, feeds, logins, marketing, orders, payments, rankings, traffic
+from shoptide.jobs import (
+    ads,
+    feeds,
+    logins,
+    marketing,
+    orders,
+    payments,
+    rankings,
+    reports,
+    traffic,
+)
 from shoptide.queries.catalog import QUERIES, public_functions
 from shoptide.session import build_session
 from shoptide.sources.feeds import TEXT_FEEDS
@@ -37,7 +47,7 @@ def show(spark: SparkSession, output: str, table: str, rows: int = 20) -> None:
 
 
 COMMANDS = {
-    **public_functions(feeds, rankings, traffic, marketing, ads, logins, orders, payments),
+    **public_functions(feeds, rankings, traffic, marketing, ads, logins, orders, payments, reports),
     "query": query,
     "show": show,
 }

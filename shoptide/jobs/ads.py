@@ -12,12 +12,16 @@ from shoptide.sources.feeds import AD_CLICKS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.streaming.clock import with_watermark
+from shoptide.streaming.intake import LATE_BEFORE
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.numbering import numbered, with_totals
 from shoptide.streaming.sliding import closed_spans
 
 STATUSES = (PASSED, DROPPED, INVALID)
 
+# A day's counters outlast the day itself, a day of lateness, and any offset of its time zone.
+COUNTER_LIFE = 3 * DAY
+
 
 def ad_clicks_by_province(
     spark: SparkSession,
@@ -32,12 +36,14 @@ def ad_clicks_by_province(
     """Stream ad click lines through the cap into the table ``counts``, per window and province.
 
     The clicks themselves go to ``passed`` and ``dropped``, and the warnings to ``blacklist``. On
-    live input, a click from a day whose counters have been cleared goes to ``invalid``.
+    live input, a click that is over a day behind goes to ``late``, and one that passes the cap
+    when its windows have begun to close goes to ``uncounted``.
     """
     windows = Sliding(size, slide)
     job = StreamJob(spark, output, run)
-    _cap_stream(job, ads.countable_clicks(job.lines(source, AD_CLICKS), zone), cap)
-    spans = closed_spans(job.marked(job.follow(PASSED)), ["province"], windows)
+    _cap_stream(job, _by_day(job, ads.countable_clicks(job.lines(source, AD_CLICKS), zone)), cap)
+    passed = job.watermarked(job.follow(PASSED), pane=windows.pane, late="uncounted")
+    spans = closed_spans(passed, ["province"], windows)
     job.write_steps(spans.then(window_counts, ["province"], windows), "counts")
     return job.execute()
 
@@ -59,7 +65,8 @@ def cap_by_wall_clock(
     no_id = F.when(F.isnull("user_id") | F.isnull("ad_id"), "no_id")
     clicks = job.rows(source, AD_CLICKS.schema, fault=no_id)
     today = calendar_day(F.unix_seconds(F.current_timestamp()), zone)
-    _cap_stream(job, clicks.withColumn("day", today), cap)
+    dated = clicks.drop(LATE_BEFORE).withColumn("day", today)
+    _cap_stream(job, with_watermark(dated, COUNTER_LIFE, day_start("day")), cap)
     return job.execute()
 
 
@@ -68,28 +75,29 @@ def track_offenders(
     source: str,
     output: str,
     cap: int = DAILY_CAP,
-    buckets: int = 8,
+    buckets: int = 64,
     run: Run = STORED,
 ) -> Outputs:
     """Stream typed ad clicks into the table ``offenders``, with one current row per user.
 
-    Both it and the ``offences`` behind it are split into ``buckets`` by user. What is upserted are
-    totals, not increments, so a replayed batch changes nothing.
+    It is split into ``buckets`` by user, and the ``offences`` behind it by day, so a batch rewrites
+    no earlier day. What is upserted are totals, not increments: a replayed batch changes nothing.
     """
     job = StreamJob(spark, output, run)
-    offences, offenders = (job.outputs.table(name, "bucket") for name in ("offences", "offenders"))
+    offences = job.outputs.table("offences", "day")
+    offenders = job.outputs.table("offenders", "bucket")
     bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
     clicks = _by_day(job, ads.countable_clicks(job.rows(source, AD_CLICKS.schema)))
     counts = clicks.groupBy(EVENT_TIME, *CAP_KEYS).agg(F.count("*").alias("clicks"))
-    over_cap = counts.where(F.col("clicks") > cap).drop(EVENT_TIME).withColumn("bucket", bucket)
+    over_cap = counts.where(F.col("clicks") > cap).drop(EVENT_TIME)
 
     def summed_up(offence_rows: DataFrame) -> DataFrame:
         return ads.offenders(offence_rows, cap).withColumn("bucket", bucket)
 
     def update(changed: DataFrame, _: int) -> None:
-        touched = offences.upsert(changed, CAP_KEYS)
-        theirs = offences.read(touched).join(changed, "user_id", "left_semi")
-        offenders.upsert(summed_up(theirs), ["user_id"])
+        if offences.upsert(changed, CAP_KEYS):
+            theirs = offences.read().join(changed, "user_id", "left_semi")
+            offenders.upsert(summed_up(theirs), ["user_id"])
 
     offenders.create_like(summed_up(over_cap))
     job.each_batch(over_cap, "track", update, "update")
@@ -107,13 +115,14 @@ def cap_stored_clicks(
 
 
 def _by_day(job: StreamJob, clicks: DataFrame) -> DataFrame:
-    """Watermark clicks by their ``day``, whose counters then last until the next day is over."""
-    return with_watermark(clicks, DAY + job.wait, day_start("day"))
+    """Watermark clicks by their ``day``, so that its counters are dropped together."""
+    recent = job.on_time(clicks, grace=DAY)
+    return with_watermark(recent, COUNTER_LIFE + job.wait, day_start("day"), job.ticks())
 
 
 def _cap_stream(job: StreamJob, clicks: DataFrame, cap: int) -> None:
-    """Send each click to the table of its status; the first dropped one also to ``blacklist``."""
-    tables = dict.fromkeys(STATUSES, [*clicks.columns, "click_number", "status"])
+    """Send watermarked clicks to the table of their status; a first drop also to ``blacklist``."""
+    tables = dict.fromkeys(STATUSES, [*clicks.drop(EVENT_TIME).columns, "click_number", "status"])
     tables["blacklist"] = [*CAP_KEYS, "seq", "epoch_s", "message"]
     routes = Routes(F.col("table"), tables)
     warns = F.when(F.col("click_number") == cap + 1, "blacklist")
@@ -127,4 +136,4 @@ def _cap_stream(job: StreamJob, clicks: DataFrame, cap: int) -> None:
         job.publish(addressed(numbered(batch, CAP_KEYS, "click_number")), number, routes)
 
     job.declare(addressed(clicks.withColumn("click_number", F.col("seq"))), routes)
-    job.each_batch(with_totals(_by_day(job, clicks), CAP_KEYS), "cap", publish, "update")
+    job.each_batch(with_totals(clicks, CAP_KEYS), "cap", publish, "update")

@@ -28,7 +28,7 @@ def login_fail_pattern(
 ) -> Outputs:
     """Alert on two failures in a row, by event time, that are less than ``within`` apart."""
     job = StreamJob(spark, output, run, live_wait=LOGIN_WAIT)
-    logins = job.marked(job.lines(source, LOGINS))
+    logins = job.watermarked(job.lines(source, LOGINS))
     pairs = sequences.adjacent_pairs(logins, ["user_id"], fails(), fails(), within)
     job.write_steps(pairs.then(pair_alerts), "alerts")
     return job.execute()
@@ -44,6 +44,6 @@ def login_fail_bursts(
 ) -> Outputs:
     """Alert once per burst of rapid failures, when it has ended, even if its user falls silent."""
     job = StreamJob(spark, output, run, live_wait=LOGIN_WAIT)
-    runs = sequences.runs(job.marked(job.lines(source, LOGINS)), ["user_id"], fails(), gap)
+    runs = sequences.runs(job.watermarked(job.lines(source, LOGINS)), ["user_id"], fails(), gap)
     job.write_steps(runs.then(burst_alerts, min_fails), "alerts")
     return job.execute()

@@ -47,7 +47,7 @@ def marketing_without_redeliveries(
     A copy that comes after its window has closed is late, and so is not counted either.
     """
     job = StreamJob(spark, output, run)
-    promoted = job.watermarked(_promotions(job, source))
+    promoted = _promotions(job, source, size)
     job.write(marketing.counts_without_redeliveries(promoted, size), "counts")
     return job.execute()
 
@@ -66,12 +66,13 @@ def backfill_marketing(
     return outputs
 
 
-def _promotions(job: StreamJob, source: str) -> DataFrame:
-    return marketing.promotions(job.rows(source, MARKETING.schema, marketing.event_second()))
+def _promotions(job: StreamJob, source: str, pane: int) -> DataFrame:
+    events = job.rows(source, MARKETING.schema, marketing.event_second())
+    return job.watermarked(events, marketing.promotes(), pane)
 
 
 def _count(job: StreamJob, source: str, keys: Sequence[str], windows: Sliding) -> Outputs:
-    spans = closed_spans(job.marked(_promotions(job, source)), keys, windows)
+    spans = closed_spans(_promotions(job, source, windows.pane), keys, windows)
     counts = spans.then(window_counts, keys, windows).then(marketing.labelled_counts, windows)
     job.write_steps(counts, "counts")
     return job.execute()

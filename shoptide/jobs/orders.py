@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import MINUTE, calendar_day
+from shoptide.functions.time import MINUTE, floor_div
 from shoptide.plans import orders
-from shoptide.plans.orders import PAID, PAY_LIMIT, TIMEOUT, creates, order_steps, pays
-from shoptide.session import cached
+from shoptide.plans.orders import PAID, PAY_LIMIT, TIMEOUT, creates, pays
 from shoptide.sources.feeds import ORDERS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
@@ -16,13 +15,17 @@ from shoptide.streaming.job import STORED, Run, StreamJob
 # How long a live order waits for a late payment, and a live payment for its order.
 LIVE_GRACE = 5 * MINUTE
 
+# Runs of this many neighbouring order ids are dealt in turn to the shelves of the status table.
+IDS_PER_RUN = 2**20
+SHELVES = 1024
+
 
 def order_timeouts(
     spark: SparkSession, source: str, output: str, within: int = PAY_LIMIT, run: Run = STORED
 ) -> Outputs:
     """Stream order lines into a verdict per creation, in the table ``paid`` or ``timeout``."""
     job = StreamJob(spark, output, run)
-    steps = job.marked(order_steps(job.lines(source, ORDERS)))
+    steps = job.watermarked(job.lines(source, ORDERS), creates() | pays())
     matches = sequences.followed_by(steps, ["order_id"], creates(), pays(), within)
     job.write_steps(matches.then(orders.creation_verdicts), Routes.by_status(PAID, TIMEOUT))
     return job.execute()
@@ -39,17 +42,35 @@ def order_pay_status(
     """Stream order lines into an outcome per order: the table ``paid``, or else ``exceptions``.
 
     An order stays open for ``grace`` seconds beyond its limit: five minutes if live, and else to
-    the end. A payment after that is reported by itself, as one without a creation.
+    the end. A payment after that is reported by itself, as one without a creation. This is the
+    final word on each order; ``order_notices`` reports a payment the moment it arrives.
     """
     job = StreamJob(spark, output, run)
     grace = job.patience(grace, LIVE_GRACE)
-    steps = job.watermarked(order_steps(job.lines(source, ORDERS)))
-    times = orders.order_times(steps, patience=F.when(creates(), within + grace).otherwise(grace))
+    patience = F.when(creates(), within + grace).otherwise(grace)
+    steps = job.watermarked(job.lines(source, ORDERS), creates() | pays(), grace=patience)
+    times = orders.order_times(steps, patience=patience)
     routes = Routes.split(F.col("status") == PAID, PAID, "exceptions")
     job.write(orders.with_pay_status(times, within), routes)
     return job.execute()
 
 
+def order_notices(
+    spark: SparkSession, source: str, output: str, within: int = PAY_LIMIT, run: Run = STORED
+) -> Outputs:
+    """Announce each outcome the moment it is decided: in the table ``paid``, or ``exceptions``.
+
+    Lines are handled in arrival order, so none is ever too late. A creation and a payment leave
+    together as soon as both are there. One that waits alone leaves when the newest time of any
+    line passes its deadline, or when a repeat replaces it.
+    """
+    job = StreamJob(spark, output, run)
+    halves = orders.order_halves(job.lines(source, ORDERS), within)
+    notices = sequences.paired_arrivals(halves, ["order_id"], 1).then(orders.order_notices, within)
+    job.write_steps(notices, Routes.split(F.col("status") == PAID, PAID, "exceptions"))
+    return job.execute()
+
+
 def order_deadlines(
     spark: SparkSession,
     source: str,
@@ -64,8 +85,9 @@ def order_deadlines(
     """
     job = StreamJob(spark, output, run)
     grace = job.patience(grace, LIVE_GRACE)
-    steps = job.watermarked(order_steps(job.rows(source, ORDERS.schema)))
     patience = F.when(creates(), max(within, grace)).otherwise(grace)
+    is_step = F.col("order_id").isNotNull() & (creates() | pays())
+    steps = job.watermarked(job.rows(source, ORDERS.schema), is_step, grace=patience)
     times = orders.order_times(steps, patience=patience)
     job.write(orders.deadline_verdicts(times, within), "verdicts")
     return job.execute()
@@ -76,22 +98,18 @@ def merge_order_status(
 ) -> Outputs:
     """Merge a load of order events into the table ``orders``, in any order and any number of times.
 
-    An order is filed under the day of its earliest event. Only the days that hold orders of the
-    load are rewritten; of the others, just the ids are read.
+    An order's ``shelf`` follows from its id, and ids that were issued together share one. A load
+    reads and rewrites only the shelves of its own orders.
     """
-    outputs = Outputs(spark, output)
-    table = outputs.table("orders", "day")
 
     def filed(states: DataFrame) -> DataFrame:
-        day = calendar_day(F.least("create_s", "pay_s"))
-        return orders.with_pay_status(states, within).withColumn("day", day)
-
-    fresh = filed(orders.order_states(read_events(spark, source, ORDERS)))
-    if not table.exists:
-        table.replace(fresh)
-        return outputs
-    with cached(fresh):
-        known = table.read().join(fresh, "order_id", "left_semi")
-        days = table.partitions_of(fresh.unionByName(known))
-        table.replace(filed(orders.merge_order_states(fresh.unionByName(table.read(days)))), days)
+        shelf = F.pmod(floor_div("order_id", IDS_PER_RUN), F.lit(SHELVES))
+        return orders.with_pay_status(states, within).withColumn("shelf", shelf)
+
+    def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return filed(orders.merge_order_states(fresh.unionByName(stored)))
+
+    outputs = Outputs(spark, output)
+    states = orders.order_states(read_events(spark, source, ORDERS))
+    outputs.table("orders", "shelf").merge(filed(states), merged)
     return outputs

@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.text import is_filled
 from shoptide.plans import payments
-from shoptide.plans.payments import MATCHED, STATUSES, TOLERANCE, transactions
+from shoptide.plans.payments import MATCHED, NOTICE_STATUSES, STATUSES, TOLERANCE
 from shoptide.session import cached
 from shoptide.sources.feeds import ORDERS, RECEIPTS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.joins import interval_join
+from shoptide.streaming.sequences import paired_arrivals
 
 # How long a live transaction stays open beyond the tolerance, to absorb repeated lines.
 LIVE_GRACE = 60
@@ -30,7 +32,7 @@ def pair_receipts(
 ) -> Outputs:
     """Join order and receipt lines into the table ``pairs``, many to many within the bounds."""
     job = StreamJob(spark, output, run)
-    sides = payments.pair_sides(*map(job.marked, _sides(job, orders, receipts)))
+    sides = payments.pair_sides(*_sides(job, orders, receipts))
     pairs = interval_join(*sides, ["tx_id"], payments.PAIR_TIMES, lower, upper)
     job.write_steps(pairs.then(lambda rows: rows.select(*payments.PAIR_COLUMNS)), "pairs")
     return job.execute()
@@ -48,15 +50,38 @@ def reconcile(
     """Reconcile order and receipt lines: ``matched``, ``unmatched_pay``, ``unmatched_receipt``.
 
     A transaction stays open for ``grace`` seconds beyond the tolerance: a minute if live, and else
-    to the end. A line that repeats its id after that starts a new case.
+    to the end. A line that repeats its id after that starts a new case. This is the final word on
+    each transaction; ``transaction_notices`` reports a match the moment it is complete.
     """
     job = StreamJob(spark, output, run)
-    paid, confirmed = map(job.watermarked, _sides(job, orders, receipts))
     patience = tolerance + job.patience(grace, LIVE_GRACE)
+    paid, confirmed = _sides(job, orders, receipts, patience)
     job.write(payments.reconcile(paid, confirmed, tolerance, patience), Routes.by_status(*STATUSES))
     return job.execute()
 
 
+def transaction_notices(
+    spark: SparkSession,
+    orders: str,
+    receipts: str,
+    output: str,
+    patience: int = TOLERANCE,
+    run: Run = STORED,
+) -> Outputs:
+    """Announce each payment's and receipt's outcome the moment it is decided, in a table per status.
+
+    The feeds are handled in one order of ``seq``, order lines first on ties, so no line is ever too
+    late. Two halves leave as ``matched`` as soon as both are there. One that waits alone leaves as
+    ``unmatched_pay`` or ``unmatched_receipt`` when both feeds are over ``patience`` seconds past
+    it, or as ``replaced`` by a repeat.
+    """
+    job = StreamJob(spark, output, run)
+    events = job.interleaved({"order_": (orders, ORDERS), "receipt_": (receipts, RECEIPTS)})
+    outcomes = paired_arrivals(payments.transaction_halves(events, patience), ["tx_id", "own_case"], 2)
+    job.write_steps(outcomes.then(payments.transaction_notices), Routes.by_status(*NOTICE_STATUSES))
+    return job.execute()
+
+
 def reconcile_by_id(spark: SparkSession, orders: Source, receipts: Source, output: str) -> Outputs:
     """Reconcile stored payments and receipts on the id alone, into one table per status."""
     cases = payments.reconcile_by_id(
@@ -87,8 +112,12 @@ def close_days(
     return outputs
 
 
-def _sides(job: StreamJob, orders: str, receipts: str) -> tuple[DataFrame, DataFrame]:
+def _sides(
+    job: StreamJob, orders: str, receipts: str, grace: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The watermarked payments and receipts. Each side has its own quarantine and late table."""
+    events, confirmed = job.lines(orders, ORDERS, "order_"), job.lines(receipts, RECEIPTS, "receipt_")
     return (
-        transactions(job.lines(orders, ORDERS, "order_quarantine")),
-        job.lines(receipts, RECEIPTS, "receipt_quarantine"),
+        job.watermarked(events, is_filled("tx_id"), grace=grace, late="order_late"),
+        job.watermarked(confirmed, grace=grace, late="receipt_late"),
     )

@@ -5,20 +5,19 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import DAY, HOUR, calendar_day, floor_to, midnight
 from shoptide.operators.ranking import window_top_n
-from shoptide.operators.sliding import Sliding, window_counts
+from shoptide.operators.sliding import Sliding, split_spans, window_counts
 from shoptide.plans import items, urls
-from shoptide.plans.behavior import views
+from shoptide.plans.behavior import VIEW, does
 from shoptide.plans.items import ITEM_WINDOWS, TOP_ITEMS
 from shoptide.plans.urls import DISORDER, LATENESS, TOP_URLS, URL_WINDOWS
 from shoptide.sources.feeds import BEHAVIOR, REQUESTS
 from shoptide.sources.outputs import Outputs
 from shoptide.sources.readers import Source, read_events
-from shoptide.streaming.clock import with_watermark
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.sliding import closed_spans, pane_totals
 
@@ -34,8 +33,8 @@ def hot_items(
 ) -> Outputs:
     """Stream behavior lines into the most viewed items per window: ``rankings`` and ``reports``."""
     job = StreamJob(spark, output, run)
-    viewed = views(job.lines(source, BEHAVIOR))
-    return _rank_when_closed(job, viewed, "item_id", Sliding(size, slide), top, items.item_report)
+    events, windows = job.lines(source, BEHAVIOR), Sliding(size, slide)
+    return _rank_when_closed(job, events, "item_id", windows, top, items.item_report, does(VIEW))
 
 
 def hot_urls(
@@ -78,7 +77,7 @@ def serve_hot_urls(
         raise ValueError("A partition must be at least as long as a window.")
     job = StreamJob(spark, output, run, live_wait=size + DISORDER + LATENESS)
     panes, rankings = (job.outputs.table(name, "period") for name in ("panes", "rankings"))
-    requests = with_watermark(job.lines(source, REQUESTS), job.wait)
+    requests = job.watermarked(job.lines(source, REQUESTS), pane=windows.pane)
     counts = pane_totals(requests, ["url"], windows).drop("window")
 
     def ranked(spans: DataFrame, number: int) -> DataFrame:
@@ -90,11 +89,15 @@ def serve_hot_urls(
         )
 
     def revise(changed: DataFrame, number: int) -> None:
+        first_end, stop_end = changed.agg(F.min("first_end"), F.max("stop_end")).first()
+        if first_end is None:
+            return
         periods = panes.upsert(changed, ["url", "first_end", "stop_end"])
         touched = window_counts(_without_urls(changed), [], windows)
         # A pane reaches into its own period and at most the next.
         rewritten = _with_neighbours(periods, partition_seconds)
         spans = panes.read(_with_neighbours(rewritten, -partition_seconds))
+        spans = split_spans(split_spans(spans, first_end)[1], stop_end)[0]
         revised = ranked(spans, number).join(touched, "window_end", "left_semi")
         kept = rankings.read(rewritten).join(touched, "window_end", "left_anti")
         rankings.replace(revised.unionByName(kept), rewritten)
@@ -150,12 +153,13 @@ def _rank_when_closed(
     windows: Sliding,
     top: int,
     report: Callable[[DataFrame], DataFrame],
+    wanted: Column | None = None,
 ) -> Outputs:
     def write_reports(number: int) -> None:
         reports = report(job.outputs.read_batch("rankings", number))
         job.outputs.append_text_once(number, _as_pages(reports), "reports")
 
-    spans = closed_spans(job.marked(events), [key], windows)
+    spans = closed_spans(job.watermarked(events, wanted, windows.pane), [key], windows)
     job.write_steps(spans.then(window_top_n, key, windows, top), "rankings", after=write_reports)
     return job.execute()
 

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import BITMAP_BITS, HASH_MULTIPLIER
-from shoptide.functions.time import DAY, HOUR
-from shoptide.operators.rows import present
-from shoptide.operators.sketches import BloomFilter
+from shoptide.functions.time import HOUR
+from shoptide.operators import bloom
+from shoptide.operators.sequences import session_pane
 from shoptide.operators.sliding import Sliding, mean_parts, window_means
-from shoptide.plans import behavior, estimates, traffic
-from shoptide.plans.behavior import VISIT_GAP, views
+from shoptide.plans import behavior, board, estimates, traffic
+from shoptide.plans.behavior import VIEW, VISIT_GAP, does, views
+from shoptide.plans.items import TOP_ITEMS
 from shoptide.plans.traffic import TRAFFIC_WINDOWS
+from shoptide.session import materialize_with, temporary_tables
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.sources.tables import no_rows
-from shoptide.streaming.clock import END_OF_TIME
 from shoptide.streaming.job import STORED, Run, StreamJob
+from shoptide.streaming.sequences import sessions
 from shoptide.streaming.sliding import closed_spans
+from shoptide.streaming.stepwise import Stepwise
 
 
 def page_views(
@@ -27,7 +30,7 @@ def page_views(
 ) -> Outputs:
     """Stream behavior lines into the table ``page_views``, one row per window."""
     job = StreamJob(spark, output, run)
-    viewed = job.watermarked(views(job.lines(source, BEHAVIOR)))
+    viewed = job.watermarked(job.lines(source, BEHAVIOR), does(VIEW), size)
     job.write(traffic.page_views(viewed, size), "page_views")
     return job.execute()
 
@@ -37,11 +40,37 @@ def unique_visitors(
 ) -> Outputs:
     """Stream behavior lines into the table ``visitors``, with each window's exact number."""
     job = StreamJob(spark, output, run)
-    viewed = job.watermarked(views(job.lines(source, BEHAVIOR)))
+    viewed = job.watermarked(job.lines(source, BEHAVIOR), does(VIEW), size)
     job.write(traffic.unique_visitors(viewed, size), "visitors")
     return job.execute()
 
 
+def traffic_board(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: int = TRAFFIC_WINDOWS.size,
+    slide: int = TRAFFIC_WINDOWS.slide,
+    top: int = TOP_ITEMS,
+    run: Run = STORED,
+) -> Outputs:
+    """Stream behavior lines into the table ``board``: each window's views, visitors and top items.
+
+    A window is written as soon as any line at or after its end arrives, and never changes. A view
+    counts in those of its windows that are still open; if it missed any, it also goes to ``late``.
+    """
+    windows = Sliding(size, slide)
+    job = StreamJob(spark, output, run)
+    work = Stepwise(
+        board.board_arrivals(job.lines(source, BEHAVIOR), windows),
+        lambda rows, _: board.advance_board(rows, windows, top),
+        finish=lambda left_open: board.last_board(left_open, windows, top),
+    )
+    tables = {"board": board.BOARD_COLUMNS, "late": board.LATE_COLUMNS}
+    job.write_steps(work, Routes(F.when(F.isnull("window_end"), "late").otherwise("board"), tables))
+    return job.execute()
+
+
 def bitmap_visitors(
     spark: SparkSession,
     source: str,
@@ -84,7 +113,8 @@ def estimate_visitors(
 ) -> Outputs:
     """Stream behavior events into the table ``visitors``, with one sketch of state per window."""
     job = StreamJob(spark, output, run)
-    viewed = job.watermarked(views(job.rows(source, BEHAVIOR.schema), "user_id"))
+    by_a_user = does(VIEW) & F.col("user_id").isNotNull()
+    viewed = job.watermarked(job.rows(source, BEHAVIOR.schema), by_a_user, size)
     job.write(estimates.estimated_visitors(viewed, size), "visitors")
     return job.execute()
 
@@ -94,12 +124,9 @@ def user_visits(
 ) -> Outputs:
     """Stream behavior events into the table ``visits``; each is written when it has ended."""
     job = StreamJob(spark, output, run)
-    # Gaps are measured on the stream's clock, which starts in 1970; 400 years ahead, the dates
-    # read the same and earlier times fit too.
-    clock = F.col("epoch_s") + 146_097 * DAY
-    off_the_clock = F.when(~clock.between(1, END_OF_TIME - 1), "bad_time")
-    events = present(job.rows(source, BEHAVIOR.schema, fault=off_the_clock), "user_id")
-    job.write(behavior.visits(job.watermarked(events, clock), gap), "visits")
+    events = job.rows(source, BEHAVIOR.schema)
+    events = job.watermarked(events, F.col("user_id").isNotNull(), session_pane(gap))
+    job.write_steps(sessions(events, ["user_id"], gap, behavior.visit_counts()), "visits")
     return job.execute()
 
 
@@ -121,7 +148,8 @@ def windowed_means(
     is_finite = F.abs(F.col(measure).cast("double")) < float("inf")
     fault = F.when(is_finite, None).otherwise("bad_value")
     rows = job.rows(source, schema, F.unix_seconds(timestamp), fault)
-    spans = closed_spans(job.marked(rows), keys, windows, mean_parts(measure))
+    rows = job.watermarked(rows, pane=windows.pane)
+    spans = closed_spans(rows, keys, windows, mean_parts(measure))
     job.write_steps(spans.then(window_means, keys, windows, f"mean_{measure}"), "means")
     return job.execute()
 
@@ -135,14 +163,29 @@ def summarise_audiences(spark: SparkSession, source: Source, output: str) -> Out
 
 
 def flag_returning_visitors(spark: SparkSession, source: Source, output: str) -> Outputs:
-    """Record who was ``seen`` up to each day in a Bloom filter, and judge ``visitors`` by it."""
-    events = read_events(spark, source, BEHAVIOR)
-    users = views(events).agg(F.approx_count_distinct("user_id")).collect()[0][0]
-    bloom = BloomFilter.sized_for("user_id", users)
-    visitors = traffic.daily_visitors(events)
+    """Judge a load's daily ``visitors`` by the Bloom filter of who was ``seen`` up to the day before.
+
+    Each day of ``seen`` holds the whole filter, so a load needs only the last day before it and no
+    earlier event. Loads should come in the order of their days; one can be offered again.
+    """
     outputs = Outputs(spark, output)
-    outputs.table("seen", "day").replace(bloom.history(visitors, "day"))
-    outputs.table("visitors").replace(bloom.seen_before(visitors, outputs.read("seen"), "day"))
+    seen, judged = outputs.table("seen", "day"), outputs.table("visitors", "day")
+    with temporary_tables():
+        visitors, load = materialize_with(
+            traffic.daily_visitors(read_events(spark, source, BEHAVIOR)),
+            users=F.approx_count_distinct("user_id"),
+        )
+        seen.create_like(bloom.blocks_of(visitors, "user_id", "day", blocks=1))
+        judged.create_like(visitors.withColumn("seen_before", F.lit(False)))
+        if new_days := seen.partitions_of(visitors):
+            days = _from_day_before(spark, new_days, seen.partitions)
+            stored = seen.read(days)
+            added = bloom.blocks_of(visitors, "user_id", "day", bloom.room_for(stored, load["users"]))
+            dates = F.lit(days).cast("array<date>")
+            changed = days if days[0] in new_days else days[1:]
+            seen.replace(bloom.accumulated(added.unionByName(stored), "day", dates), changed)
+            verdicts = bloom.seen_before(visitors, "user_id", "day", seen.read(days), dates)
+            judged.upsert(verdicts, ["day", "user_id"])
     return outputs
 
 
@@ -154,3 +197,11 @@ def merge_item_counts(spark: SparkSession, source: Source, output: str, load: st
         fresh = behavior.item_daily_counts(read_events(spark, source, BEHAVIOR))
         counts.merge(fresh, behavior.add_daily_counts, load)
     return outputs
+
+
+def _from_day_before(spark: SparkSession, new_days: set[str], stored_days: set[str]) -> list[str]:
+    """All days in order, starting with the last stored one before any of the new."""
+    names = F.explode(F.lit(sorted(new_days | stored_days))).alias("day")
+    dated = spark.range(1).select(names).select(F.unix_date(F.to_date("day")), "day")
+    days = [day for _, day in sorted(dated.collect())]
+    return days[max(min(map(days.index, new_days)) - 1, 0) :]

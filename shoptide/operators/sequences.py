@@ -5,8 +5,10 @@ hold ``epoch_s``, ``seq`` and the columns listed in ``keep``. Time limits are st
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.rows import union
@@ -96,6 +98,33 @@ def runs(
     )
 
 
+def session_pane(gap: int) -> int:
+    """A stretch of time so short that a key's events in it, or around zero, share a session."""
+    return max(gap // 2, 1)
+
+
+def session_parts(
+    events: DataFrame, keys: Sequence[Column | str], gap: int, counts: Sequence[Column]
+) -> DataFrame:
+    """``(keys, start_s, end_s, counts)`` per pane, which leaves a hot key few rows to merge."""
+    pane = F.call_function("div", F.col("epoch_s"), F.lit(session_pane(gap))).alias("pane")
+    times = F.min("epoch_s").alias("start_s"), F.max("epoch_s").alias("end_s")
+    return events.groupBy(*keys, pane).agg(*times, *counts).drop("pane")
+
+
+def merged_sessions(parts: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Disjoint ``parts`` joined wherever at most ``gap`` seconds lie between them."""
+    in_order = Window.partitionBy(*keys).orderBy("start_s")
+    continues = F.try_subtract("start_s", F.lag("end_s").over(in_order)) <= gap
+    counts = [name for name in parts.columns if name not in (*keys, "start_s", "end_s")]
+    return (
+        parts.withColumn("opens", F.when(continues, None).otherwise(F.col("start_s")))
+        .withColumn("start_s", F.max("opens").over(in_order))
+        .groupBy(*keys, "start_s")
+        .agg(F.max("end_s").alias("end_s"), *(F.sum(name).alias(name) for name in counts))
+    )
+
+
 def funnel(
     events: DataFrame,
     keys: Sequence[str],
@@ -118,8 +147,12 @@ def funnel(
     since = F.min(time).alias("since")
     entered = events.where(entry).withColumn("key", key).groupBy("key")
     reached = [materialize(entered.agg(group.alias("group"), since))]
-    for holds in later:
-        chances = events.where(holds).select(key, time).distinct()
+    # The later steps' events are few, and are set aside in one more pass however many steps follow.
+    fitting = F.array(*later).cast("array<boolean>").alias("fits")
+    followers = events.where(reduce(or_, later, F.lit(False))).select(key, time, fitting)
+    followers = materialize(followers.distinct())
+    for step in range(len(later)):
+        chances = followers.where(F.col("fits")[step]).drop("fits")
         taken = salted_join(chances, reached[-1], ["key"]).where(F.col(time) >= F.col("since"))
         reached.append(taken.groupBy("key", "group").agg(since))
     tags = (rows.select("group.*", F.lit(name).alias("step")) for name, rows in zip(steps, reached))

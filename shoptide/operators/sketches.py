@@ -1,25 +1,17 @@
-"""Mergeable summaries of bounded size: distinct counts, frequent values and set membership."""
+"""Mergeable summaries of bounded size: distinct counts and frequent values."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.bitmaps import bit_of
 from shoptide.session import shuffle_tasks
 
 # A theta sketch keeps the 2**14 smallest hashes: 128 KiB at most, exact below that many values,
 # and with a standard error of 0.8 percent above. It depends on the set alone, not on its order.
 SKETCH_SIZE_LOG2 = 14
 
-# A Bloom filter block of eight words for every 24 values errs on about 2 in 10,000 strangers.
-BLOCK_WORDS = tuple(f"word_{number}" for number in range(8))
-VALUES_PER_BLOCK = 24
-
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregates values to a sketch of the distinct ones."""
@@ -69,48 +61,3 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], value: str, share: flo
         .select(*keys, F.inline("top").alias(value, "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * lowest)
     )
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """A split-block Bloom filter over the column ``value``, kept as one table row per block.
-
-    It is built by an aggregation and probed by a join, so it never has to fit on one machine.
-    """
-
-    value: str
-    blocks: int
-
-    @classmethod
-    def sized_for(cls, value: str, expected: int) -> "BloomFilter":
-        """A filter with room for ``expected`` distinct values."""
-        return cls(value, expected // VALUES_PER_BLOCK + 1)
-
-    def history(self, rows: DataFrame, period: str) -> DataFrame:
-        """``(period, block, words)``: each block that a period touches, as the period leaves it."""
-        so_far = Window.partitionBy("block").orderBy(period)
-        return (
-            rows.groupBy(period, self._block.alias("block"))
-            .agg(*(F.bit_or(bit).alias(word) for word, bit in self._bits.items()))
-            .withColumns({word: F.bit_or(word).over(so_far) for word in BLOCK_WORDS})
-        )
-
-    def seen_before(self, rows: DataFrame, history: DataFrame, period: str) -> DataFrame:
-        """Add ``seen_before`` to rows that went into ``history``, going by earlier periods."""
-        next_touch = F.lead(period).over(Window.partitionBy("block").orderBy(period))
-        as_found = history.withColumn(period, next_touch)
-        all_set = reduce(and_, (F.col(w).bitwiseAND(bit) != 0 for w, bit in self._bits.items()))
-        return (
-            rows.withColumn("block", self._block)
-            .join(as_found, [period, "block"], "left")
-            .select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("seen_before"))
-        )
-
-    @property
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64(self.value), F.lit(self.blocks))
-
-    @property
-    def _bits(self) -> dict[str, Column]:
-        mixed = F.xxhash64(self.value, F.lit(1))
-        return {word: bit_of(F.shiftright(mixed, 6 * n)) for n, word in enumerate(BLOCK_WORDS)}

@@ -85,6 +85,16 @@ def add_up_spans(
     ).where((first < stop) & (F.col("cnt") > 0))
 
 
+def split_spans(spans: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
+    """The parts of ``spans`` in the windows that end before ``end``, and in all later ones."""
+    border = F.lit(end).cast("long")
+    earlier, later = spans.where(F.col("first_end") < border), spans.where(F.col("stop_end") > border)
+    return (
+        earlier.withColumn("stop_end", F.least("stop_end", border)),
+        later.withColumn("first_end", F.greatest("first_end", border)),
+    )
+
+
 def each_window(spans: DataFrame, slide: int) -> DataFrame:
     """One row per span and ``window_end`` in it."""
     ends = F.sequence("first_end", F.col("stop_end") - slide, F.lit(slide).cast("long"))
@@ -130,16 +140,22 @@ def sliding_means(rows: DataFrame, keys: Sequence[str], value: str, windows: Sli
 def sliding_distinct(
     rows: DataFrame, keys: Sequence[str], value: str, windows: Sliding
 ) -> DataFrame:
-    """``(window_end, keys, cnt, distinct)``: rows, and exactly how many non-null values they have.
+    """``(window_end, keys, cnt, distinct)``: rows, and exactly how many non-null values they have."""
+    return distinct_in_windows(count_spans(rows, [*keys, value], windows), keys, value, windows)
+
+
+def distinct_in_windows(
+    spans: DataFrame, keys: Sequence[str], value: str, windows: Sliding
+) -> DataFrame:
+    """The same from spans of counts per key and ``value``.
 
-    Each pane of a value claims only the windows that the value's previous pane does not reach.
+    Each span of a value claims only the windows that the value's earlier spans do not reach.
     No window is claimed twice, so distinct values can be summed like counts.
     """
-    panes = Window.partitionBy(*keys, value).orderBy("first_end", "stop_end")
-    unclaimed = F.greatest("first_end", F.lag("stop_end").over(panes))
+    in_order = Window.partitionBy(*keys, value).orderBy("first_end", "stop_end")
+    reached = F.max("stop_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        count_spans(rows, [*keys, value], windows)
-        .withColumn("unclaimed_end", unclaimed)
+        spans.withColumn("unclaimed_end", F.least("stop_end", F.greatest("first_end", reached)))
         .groupBy(*keys, "first_end", "unclaimed_end", "stop_end")
         .agg(F.sum("cnt").alias("cnt"), F.count(value).alias("values"))
     )

@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import HOUR, MINUTE, calendar_day
-from shoptide.operators.grouping import per_episode
 from shoptide.operators.rows import present
-from shoptide.operators.sequences import adjacent_pairs, followed_by, funnel
+from shoptide.operators.sequences import (
+    adjacent_pairs,
+    followed_by,
+    funnel,
+    merged_sessions,
+    session_parts,
+)
 
 VIEW, CART, FAVOURITE, BUY = "pv", "cart", "fav", "buy"
 
@@ -68,19 +73,14 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
 
 
 def visits(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """Each user's visits, which end at a silence of more than ``gap``. Also works on a stream.
-
-    The events must have a user and a time.
-    """
-    return per_episode(
-        events,
-        ["user_id"],
-        gap,
-        F.min("epoch_s").alias("start_s"),
-        F.max("epoch_s").alias("end_s"),
-        F.count("*").alias("event_count"),
-        *behavior_counts(VIEW, BUY),
-    )
+    """Each user's visits, which end at a silence of more than ``gap``."""
+    parts = session_parts(present(events, "user_id", "epoch_s"), ["user_id"], gap, visit_counts())
+    return merged_sessions(parts, ["user_id"], gap)
+
+
+def visit_counts() -> list[Column]:
+    """Aggregates that count a visit's events, views and purchases."""
+    return [F.count("*").alias("event_count"), *behavior_counts(VIEW, BUY)]
 
 
 def item_daily_counts(events: DataFrame) -> DataFrame:

@@ -34,10 +34,14 @@ def event_second() -> Column:
     return floor_div("epoch_ms", 1000)
 
 
+def promotes() -> Column:
+    """True for the events that count as promotion, which is all but uninstalls."""
+    return ~F.col("behavior").eqNullSafe(UNINSTALL)
+
+
 def promotions(events: DataFrame) -> DataFrame:
-    """The events that count as promotion, which is all but uninstalls, with their ``epoch_s``."""
-    counted = present(events, "epoch_ms").where(~F.col("behavior").eqNullSafe(UNINSTALL))
-    return counted.withColumn("epoch_s", event_second())
+    """The timed events that count as promotion, with their ``epoch_s``."""
+    return present(events, "epoch_ms").where(promotes()).withColumn("epoch_s", event_second())
 
 
 def labelled_counts(counts: DataFrame, windows: Sliding) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import HOUR, MINUTE, calendar_day, window_end
+from shoptide.operators.arrivals import EXPIRED, REPLACED, half_of_outcome
 from shoptide.operators.grouping import per_episode
 from shoptide.operators.percentiles import cumulative_histogram, percentile
 from shoptide.operators.rows import present
@@ -79,6 +80,40 @@ def order_timeouts(events: DataFrame, within: int = PAY_LIMIT) -> DataFrame:
     return creation_verdicts(matches)
 
 
+def order_halves(events: DataFrame, within: int = PAY_LIMIT) -> DataFrame:
+    """Order events as arrivals to pair: a creation waits ``within`` seconds, a payment none."""
+    return events.select(
+        "order_id",
+        "seq",
+        "epoch_s",
+        F.col("seq").alias("turn"),
+        F.lit(0).alias("side"),
+        F.when(creates(), 0).when(pays(), 1).alias("half"),
+        (F.col("epoch_s") + F.when(creates(), within).otherwise(0)).alias("deadline"),
+    )
+
+
+def order_notices(outcomes: DataFrame, within: int = PAY_LIMIT) -> DataFrame:
+    """A notice for each outcome of pairing order halves. A waiting payment is never late."""
+    create, pay, outcome = half_of_outcome(0), half_of_outcome(1), F.col("outcome")
+    create_waited = F.col("waiter.half") == 0
+    status = (
+        F.when(outcome == REPLACED, REPLACED)
+        .when(outcome == EXPIRED, F.when(create_waited, TIMEOUT).otherwise(PAY_WITHOUT_CREATE))
+        .when(create_waited & (pay["epoch_s"] - create["epoch_s"] >= within), PAID_LATE)
+        .otherwise(PAID)
+    )
+    return outcomes.select(
+        create["seq"].alias("create_seq"),
+        pay["seq"].alias("pay_seq"),
+        "waiter.order_id",
+        status.alias("status"),
+        create["epoch_s"].alias("create_s"),
+        pay["epoch_s"].alias("pay_s"),
+        F.col("decided").alias("decided_seq"),
+    )
+
+
 def order_states(events: DataFrame) -> DataFrame:
     """Order times with the ``last_seq`` that went into them; states can be merged."""
     return order_times(order_steps(events), F.max("seq").alias("last_seq"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.text import is_filled
 from shoptide.functions.time import EVENT_TIME, calendar_day
+from shoptide.operators.arrivals import PAIRED, REPLACED, half_of_outcome
 from shoptide.operators.grouping import per_episode
 from shoptide.operators.joins import interval_join
 from shoptide.operators.rows import present, union
@@ -18,6 +19,7 @@ from shoptide.session import materialize
 TOLERANCE = 5
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
 STATUSES = (MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT)
+NOTICE_STATUSES = (*STATUSES, REPLACED)
 
 PAIR_TIMES = ("pay_s", "receipt_s")
 PAIR_COLUMNS = ("pay_seq", "receipt_seq", "tx_id", "order_id", "pay_s", "pay_channel", "receipt_s")
@@ -86,19 +88,42 @@ def reconcile(
     return (
         kept.select("tx_id", cases.alias("pay", "receipt"))
         .where(pay.isNotNull() | receipt.isNotNull())
-        .select(
-            pay["seq"].alias("pay_seq"),
-            receipt["seq"].alias("receipt_seq"),
-            status.alias("status"),
-            "tx_id",
-            pay["order_id"].alias("order_id"),
-            pay["epoch_s"].alias("pay_s"),
-            receipt["pay_channel"].alias("pay_channel"),
-            receipt["epoch_s"].alias("receipt_s"),
-        )
+        .select(*_case_columns(pay, receipt, status, F.col("tx_id")))
     )
 
 
+def transaction_halves(events: DataFrame, wait: int = TOLERANCE) -> DataFrame:
+    """Order events (``feed`` 0) and receipts (1) as arrivals to pair by ``tx_id`` and ``own_case``.
+
+    A receipt without an id is a case of its own, which nothing can match.
+    """
+    return events.where((F.col("feed") == 1) | is_filled("tx_id")).select(
+        "tx_id",
+        F.when(F.isnull("tx_id"), F.col("seq")).alias("own_case"),
+        "seq",
+        "epoch_s",
+        "order_id",
+        "pay_channel",
+        F.col("seq").alias("turn"),
+        F.col("feed").alias("side"),
+        F.col("feed").alias("half"),
+        (F.col("epoch_s") + wait).alias("deadline"),
+    )
+
+
+def transaction_notices(outcomes: DataFrame) -> DataFrame:
+    """A notice for each outcome of pairing transaction halves."""
+    pay, receipt, outcome = half_of_outcome(0), half_of_outcome(1), F.col("outcome")
+    status = (
+        F.when(outcome == REPLACED, REPLACED)
+        .when(outcome == PAIRED, MATCHED)
+        .when(pay.isNull(), UNMATCHED_RECEIPT)
+        .otherwise(UNMATCHED_PAY)
+    )
+    columns = _case_columns(pay, receipt, status, F.col("waiter.tx_id"))
+    return outcomes.select(*columns, F.col("decided").alias("decided_seq"))
+
+
 def reconcile_by_id(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per transaction id, which shows what is really missing on either side."""
     cases = reconcile(transactions(events), transactions(receipts), tolerance=None)
@@ -166,6 +191,19 @@ def duplicate_payments(events: DataFrame) -> DataFrame:
     )
 
 
+def _case_columns(pay: Column, receipt: Column, status: Column, tx_id: Column) -> list[Column]:
+    return [
+        pay["seq"].alias("pay_seq"),
+        receipt["seq"].alias("receipt_seq"),
+        status.alias("status"),
+        tx_id.alias("tx_id"),
+        pay["order_id"].alias("order_id"),
+        pay["epoch_s"].alias("pay_s"),
+        receipt["pay_channel"].alias("pay_channel"),
+        receipt["epoch_s"].alias("receipt_s"),
+    ]
+
+
 def _side(detail: str) -> Column:
     """A row as a struct that sorts by time, then by arrival."""
     return F.struct("epoch_s", "seq", detail)

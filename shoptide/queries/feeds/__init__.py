@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.jobs import feeds as jobs
+from shoptide.jobs.reports import daily_report
 from shoptide.queries.support import run_job
 from shoptide.session import scratch_folder
-from shoptide.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS, REQUESTS, Feed
+from shoptide.sources.feeds import (
+    AD_CLICKS,
+    BEHAVIOR,
+    LOGINS,
+    ORDERS,
+    RECEIPTS,
+    REQUESTS,
+    TEXT_FEEDS,
+    Feed,
+)
 from shoptide.sources.lines import ACCEPTED
 from shoptide.sources.loads import split_into_loads
 from shoptide.sources.readers import read_lines, table_path
@@ -68,6 +78,11 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_lateness(spark, data_dir, scratch_folder(spark, "lateness")).read("summary")
 
 
+def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's traffic, click fraud, login alerts, orders and transactions, from the raw feeds."""
+    return run_job(daily_report, spark, data_dir, *TEXT_FEEDS).read("report")
+
+
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     outputs = run_job(jobs.ingest, spark, data_dir, feed.lines_table, feed=feed.lines_table)
     status = F.coalesce("reason", F.lit(ACCEPTED)).alias("status")

@@ -29,6 +29,12 @@ def order_pay_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.read("paid", "exceptions")
 
 
+def order_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed creation and payment with its outcome, and the line that decided it."""
+    outputs = run_job(jobs.order_notices, spark, data_dir, ORDERS.lines_table)
+    return outputs.read("paid", "exceptions")
+
+
 def order_deadline_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as paid or timed out, streamed out only once its deadline has passed."""
     return run_job(jobs.order_deadlines, spark, data_dir, ORDERS.table).read("verdicts")
@@ -39,7 +45,7 @@ def order_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "order_status")
     for load in split_into_loads(stored_events(spark, data_dir, ORDERS), LOADS):
         jobs.merge_order_status(spark, load, output)
-    return Outputs(spark, output).read("orders").drop("day")
+    return Outputs(spark, output).read("orders").drop("shelf")
 
 
 def order_payment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

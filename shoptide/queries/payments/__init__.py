@@ -27,6 +27,11 @@ def tx_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.reconcile, spark, data_dir, *RAW).read(*payments.STATUSES)
 
 
+def tx_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed payment and receipt with its outcome, and the line that decided it."""
+    return run_job(jobs.transaction_notices, spark, data_dir, *RAW).read(*payments.NOTICE_STATUSES)
+
+
 def tx_reconcile_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored transactions reconciled on the id alone, however far apart in time."""
     return run_job(jobs.reconcile_by_id, spark, data_dir, *TYPED).read(*payments.STATUSES)

@@ -27,6 +27,11 @@ def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.unique_visitors, spark, data_dir, BEHAVIOR.lines_table).read("visitors")
 
 
+def traffic_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour's views, visitors and top items, as they stood when a line closed the window."""
+    return run_job(jobs.traffic_board, spark, data_dir, BEHAVIOR.lines_table).read("board")
+
+
 def bitmap_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per hour by a one-hash bitmap, streamed from raw lines."""
     return run_job(jobs.bitmap_visitors, spark, data_dir, BEHAVIOR.lines_table).read("visitors")

@@ -15,14 +15,6 @@ ACCEPTED = "ok"
 # Where each request field stands in a space-separated access log line, counted from 0.
 REQUEST_POSITIONS = {"ip": 0, "user_id": 1, "epoch_s": 3, "method": 5, "url": 6}
 
-# Forms so plain that they are certain to be accepted.
-PLAIN_FIELDS = {"bigint": "[0-9]{1,18}", "int": "[0-9]{1,9}", "string": "[^,]*"}
-PLAIN_SECONDS = "[0-9]{1,10}"
-PLAIN_REQUEST = (
-    "[^ ]* [^ ]* [^ ]* (0[1-9]|1[0-9]|2[0-8])/(0[1-9]|1[0-2])/2[0-9]{3}"
-    ":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [^ ]* [^ ]* /[^ ]*"
-)
-
 
 def parse_lines(lines: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
     """Give each ``(seq, line)`` a ``status`` and the feed's fields, which are null if rejected.
@@ -43,14 +35,6 @@ def parse_lines(lines: DataFrame, feed: Feed, zone: str = "UTC") -> DataFrame:
     )
 
 
-def doubtful(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The few lines that might be rejected, found at a fraction of the cost of parsing all."""
-    forms = {name: PLAIN_FIELDS[kind] for name, kind in feed.fields.items()}
-    forms["epoch_s"] = PLAIN_SECONDS
-    plain = PLAIN_REQUEST if feed is REQUESTS else ",".join(forms.values())
-    return lines.where(F.isnull("line") | ~F.col("line").rlike(rf"\A{plain}\z"))
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed events among parsed lines."""
     return parsed.where(F.col("status") == ACCEPTED).drop("line", "status")

@@ -80,7 +80,7 @@ class Outputs:
 
     def replace(self, rows: DataFrame, routes: Routes) -> None:
         """Replace several tables, computing ``rows`` once."""
-        with self._staged(rows, routes) as parts:
+        with self.staged(rows, routes) as parts:
             for name, schema in routes.schemas(rows).items():
                 place = partial(self._move_into, parts[name], name) if name in parts else None
                 self.table(name).adopt(schema, place)
@@ -92,9 +92,9 @@ class Outputs:
         """
         for name, schema in routes.schemas(rows).items():
             self.declare(name, schema)
-        with self._staged(rows, routes) as parts:
+        with self.staged(rows, routes) as parts:
             for name, part in parts.items():
-                self._move_into(part, name, f"batch={batch}")
+                self.add_batch(part, name, batch)
             return list(parts)
 
     def append_text_once(self, batch: int | str, texts: DataFrame, name: str) -> None:
@@ -102,7 +102,7 @@ class Outputs:
         self.declare(name, texts.schema, "text")
         with self._staging() as staging:
             texts.write.text(self.folder / staging)
-            self._move_into(staging, name, f"batch={batch}")
+            self.add_batch(staging, name, batch)
 
     def declare(self, name: str, schema: StructType, file_format: str = "parquet") -> None:
         """Record an append-only table's layout, so that it can be read before it has rows."""
@@ -111,30 +111,8 @@ class Outputs:
             layout = {"format": file_format, "schema": ", ".join(columns)}
             self.folder.write_text(f"{name}/{LAYOUT}", json.dumps(layout))
 
-    def _read(self, name: str) -> DataFrame:
-        if self.folder.exists(f"{name}/{VERSIONS}"):
-            return self.table(name).read()
-        return self.spark.read.load(self.folder / name, **self._layout(name)).drop("batch")
-
-    def _layout(self, name: str) -> dict[str, str]:
-        if not self.folder.exists(f"{name}/{LAYOUT}"):
-            raise FileNotFoundError(f"There is no table at {self.folder / name}.")
-        return json.loads(self.folder.read_text(f"{name}/{LAYOUT}"))
-
-    def _move_into(self, part: str, table: str, name: str) -> None:
-        if not self.folder.exists(f"{table}/{name}"):
-            self.folder.move(part, f"{table}/{name}")
-
     @contextmanager
-    def _staging(self) -> Iterator[str]:
-        staging = self.folder.new_name("_staging/")
-        try:
-            yield staging
-        finally:
-            self.folder.discard(staging)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, routes: Routes) -> Iterator[dict[str, str]]:
+    def staged(self, rows: DataFrame, routes: Routes) -> Iterator[dict[str, str]]:
         """Write ``rows`` to a staging folder; give the part for each table that has rows."""
 
         def where_kept(column: str) -> Column:
@@ -157,3 +135,29 @@ class Outputs:
             if unknown := set(parts) - set(routes.tables):
                 raise ValueError(f"No table is declared for {sorted(unknown)}.")
             yield parts
+
+    def add_batch(self, part: str, name: str, batch: int | str) -> None:
+        """Move a staged ``part`` into the table ``name``, unless that already has the batch."""
+        self._move_into(part, name, f"batch={batch}")
+
+    def _read(self, name: str) -> DataFrame:
+        if self.folder.exists(f"{name}/{VERSIONS}"):
+            return self.table(name).read()
+        return self.spark.read.load(self.folder / name, **self._layout(name)).drop("batch")
+
+    def _layout(self, name: str) -> dict[str, str]:
+        if not self.folder.exists(f"{name}/{LAYOUT}"):
+            raise FileNotFoundError(f"There is no table at {self.folder / name}.")
+        return json.loads(self.folder.read_text(f"{name}/{LAYOUT}"))
+
+    def _move_into(self, part: str, table: str, name: str) -> None:
+        if not self.folder.exists(f"{table}/{name}"):
+            self.folder.move(part, f"{table}/{name}")
+
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        staging = self.folder.new_name("_staging/")
+        try:
+            yield staging
+        finally:
+            self.folder.discard(staging)

@@ -19,8 +19,8 @@ TEXT = "text:"
 # Batch jobs take their input by name, or as a DataFrame.
 Source = str | DataFrame
 
-# The room for line numbers that each millisecond of landing time has in a streamed line's seq.
-LINES_PER_MS = 1_000_000
+# The column that says where in which text file a line's input split starts.
+SPLIT = "split"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,7 +38,8 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     if not isinstance(source, str):
         return source
     if source.startswith(TEXT):
-        return _numbered_text(spark, source.removeprefix(TEXT))
+        reader = spark.read.option("recursiveFileLookup", True)
+        return number_lines(_placed(reader.text(source.removeprefix(TEXT), lineSep="\n")))
     return spark.read.schema(LINE_SCHEMA).parquet(source)
 
 
@@ -59,22 +60,40 @@ def stream_files(
     files_per_batch: int | None = None,
     landed_after_ms: int | None = None,
 ) -> DataFrame:
-    """A Parquet table, or a text folder as ``(seq, line)``, streamed in the order files land.
+    """A Parquet table or a text folder, streamed in the order in which its files land.
 
-    A stream can number lines only within a whole file, so text files should be rolled at about
-    the size of an input split. Those that land in the same millisecond have no order between them.
+    Text comes as ``(seq, line, split)`` with a null ``seq``, for :func:`number_lines` to fill in.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     is_text = source.startswith(TEXT)
     if is_text:
-        rows = reader.text(_as_pattern(source.removeprefix(TEXT)), wholetext=True)
+        rows = reader.text(_as_pattern(source.removeprefix(TEXT)), lineSep="\n")
     else:
         rows = reader.schema(schema).parquet(_as_pattern(source))
     if landed_after_ms is not None:
         rows = rows.where(_landed_ms() > landed_after_ms)
-    return _lines_of_files(rows) if is_text else rows
+    return _placed(rows) if is_text else rows
+
+
+def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Give lines of text files the ``seq`` values that follow ``after``, in place of ``split``.
+
+    They are ordered by their file's landing time, then its name, then their position. Files of any
+    size are read by many tasks. ``lines`` must still be as they were read, without a shuffle.
+    """
+    # Positions depend on how the files are split, so they are fixed before they are used twice.
+    placed = materialize(lines.withColumn("seq", F.monotonically_increasing_id()))
+    # Positions are consecutive within an input split, so one row per split places all lines.
+    lines_through = after + F.sum("lines").over(Window.orderBy(SPLIT))
+    shifts = (
+        placed.groupBy(SPLIT)
+        .agg(F.count("*").alias("lines"), F.max("seq").alias("last_position"))
+        .select(SPLIT, (lines_through - F.col("last_position")).alias("shift"))
+    )
+    shifted = placed.join(F.broadcast(shifts), SPLIT)
+    return shifted.withColumn("seq", F.col("seq") + F.col("shift")).drop(SPLIT, "shift")
 
 
 def _as_pattern(path: str) -> str:
@@ -83,40 +102,10 @@ def _as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}" if "." in name.strip(".") else path
 
 
-def _lines_of_files(files: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), r"\n"))
-    return (
-        files.where(F.col("value") != "")
-        .select(_landed_ms().alias("landed_ms"), lines.alias("number", "line"))
-        .select((F.col("landed_ms") * LINES_PER_MS + F.col("number")).alias("seq"), "line")
-    )
+def _placed(text: DataFrame) -> DataFrame:
+    split = F.struct(_landed_ms(), "_metadata.file_path", "_metadata.file_block_start")
+    return text.select(F.lit(None).cast("long"), "value", split).toDF("seq", "line", SPLIT)
 
 
 def _landed_ms() -> Column:
     return F.unix_millis("_metadata.file_modification_time")
-
-
-def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of text files of any size from 1, by landing time, name and position."""
-    text = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
-    # Positions depend on how the files are split, so they are fixed before they are used twice.
-    lines = materialize(
-        text.select(
-            _landed_ms().alias("landed_ms"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
-    split = ["landed_ms", "file_path", "file_block_start"]
-    # Positions are consecutive within an input split, so one row per split places all lines.
-    lines_through = F.sum("lines").over(Window.orderBy(*split))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (lines_through - F.col("last_position")).alias("shift"))
-    )
-    return lines.join(shifts, split).select(
-        (F.col("position") + F.col("shift")).alias("seq"), "line"
-    )

@@ -70,6 +70,11 @@ class Table:
         """Whether anything has been committed."""
         return self._version.number >= 0
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._version.writes)
+
     def has_applied(self, load: str) -> bool:
         """Whether a change was committed under this ``load`` name since the last full replace."""
         return load in self._version.applied
@@ -119,13 +124,17 @@ class Table:
             rows = rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
         self._commit(rows.schema, self._write(rows), partitions, load)
 
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add ``rows`` without rewriting any that are stored."""
+        self._commit(rows.schema, self._write(rows), replaced=(), load=load)
+
     def insert_new(self, rows: DataFrame) -> None:
         """Add the distinct ``rows`` that are not stored yet, without rewriting any that are."""
         if self.exists:
             new = rows.subtract(self.read(self.partitions_of(rows)).select(*rows.columns))
         else:
             new = rows.distinct()
-        self._commit(rows.schema, self._write(new), replaced=(), load=None)
+        self.append(new)
 
     def merge(
         self,
@@ -135,8 +144,8 @@ class Table:
     ) -> set[str]:
         """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``; return them."""
         if not self._version.writes:
-            self._commit(rows.schema, self._write(rows), replaced=(), load=load)
-            return set(self._version.writes)
+            self.append(rows, load)
+            return self.partitions
         with cached(rows):
             touched = self.partitions_of(rows)
             merged = combine(self.read(touched), rows)

@@ -32,24 +32,25 @@ class Topic:
             raise ValueError(f"Expected {KAFKA}brokers/topic, got {address!r}.")
         return cls(url.netloc, name, parse_qs(url.query).get("group", [None])[0])
 
-    def reader_options(self, from_latest: bool, role: str | None = None) -> dict[str, str]:
-        """The connector's options. Queries must not share a group, so a ``role`` gets its own."""
+    def reader_options(self, from_latest: bool, batch_rows: int) -> dict[str, str]:
+        """The connector's options for reading at most ``batch_rows`` records at a time."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "latest" if from_latest else "earliest",
+            "maxOffsetsPerTrigger": str(batch_rows),
         }
         if self.group:
-            options["kafka.group.id"] = f"{self.group}-{role}" if role else self.group
+            options["kafka.group.id"] = self.group
         return options
 
     def writer_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
 
-    def stream(self, spark: SparkSession, from_latest: bool, role: str | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, from_latest: bool, batch_rows: int) -> DataFrame:
         """The topic as a stream of ``(seq, line)``."""
-        options = self.reader_options(from_latest, role)
+        options = self.reader_options(from_latest, batch_rows)
         return records_as_lines(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame) -> None:
@@ -59,7 +60,9 @@ class Topic:
 
 def records_as_lines(records: DataFrame) -> DataFrame:
     """Broker records as ``(seq, line)``. ``seq`` is unique and rises within each partition."""
+    too_many = F.raise_error(F.lit(f"A topic can have at most {MOST_PARTITIONS} partitions."))
+    partition = F.when(F.col("partition") < MOST_PARTITIONS, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * MOST_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("offset") * MOST_PARTITIONS + partition).alias("seq"),
         F.col("value").cast("string").alias("line"),
     )

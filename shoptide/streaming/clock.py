@@ -1,44 +1,63 @@
-"""Watermarks, and how a stream learns that its input has ended.
+"""Watermarks, and how a stream learns what its stored input still holds.
 
-Spark never closes the last windows of a stream by itself. A job therefore also watches a small
-folder of its own, and when stored input has been read, puts two far-future times there. The later
-one pushes the watermark past everything. The earlier one can travel through a stateful operator
-as a row of nulls, to tell the sink that nothing more will come.
+A watermark normally trails the newest row by a fixed wait, and never closes the last windows. For
+stored input the job knows better. It waits forever, and moves the watermark itself by putting
+far-future *ticks* into a small folder that its queries watch: up to the earliest row that is still
+to be replayed, and at the end past everything.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import EVENT_TIME
+from shoptide.sources.files import Folder
 
 # The clock runs from 1970, where Spark's watermark starts, to this second, some 60,000 years on.
 END_OF_TIME = 2 * 10**12
 
-# A wait that no disorder exceeds: no row is late, and results appear when the input ends.
+# A wait that no disorder exceeds: no row is late, and only ticks move the watermark.
 FOREVER = END_OF_TIME
 
-END_MARKERS = f"{END_OF_TIME}\n{END_OF_TIME + 3 * FOREVER}\n"
+LAST_TICK = END_OF_TIME + 3 * FOREVER
+
+
+def tick_before(second: int) -> int:
+    """The tick that brings a watermark which waits forever to just before ``second``."""
+    return min(max(second, 0), END_OF_TIME - 1) + FOREVER
 
 
 def with_watermark(
-    events: DataFrame, wait: int, time: Column | str = "epoch_s", markers: DataFrame | None = None
+    events: DataFrame,
+    wait: int,
+    time: Column | str = "epoch_s",
+    ticks: DataFrame | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """Add ``event_time``, and treat a row as late if it is over ``wait`` seconds behind.
+    """The ``wanted`` events with ``event_time``, under a watermark that all events move.
 
-    A time that is off the clock counts as its nearer end. The extra millisecond is there
-    because Spark also drops rows that lie exactly on the watermark.
+    A time that is off the clock counts as its nearer end, which only decides when the row is
+    released. The extra millisecond is there because Spark also drops rows that lie exactly on the
+    watermark.
     """
     second = F.least(F.greatest(time, F.lit(0)), F.lit(END_OF_TIME - 1))
     events = events.withColumn(EVENT_TIME, F.timestamp_millis(F.greatest(second * 1000, F.lit(1))))
-    if markers is None and wait >= FOREVER:
-        # This watermark would never move, but Spark would search the state for it in every batch.
-        return events
-    if markers is not None:
-        ends = markers.select(F.timestamp_seconds(F.col("value").cast("long")).alias(EVENT_TIME))
-        events = events.unionByName(ends, allowMissingColumns=True)
-    return events.withWatermark(EVENT_TIME, f"{wait} seconds 1 millisecond")
-
-
-def without_markers(events: DataFrame) -> DataFrame:
-    """Drop the end markers once they have moved the watermark."""
-    return events.where(F.col(EVENT_TIME) < F.timestamp_seconds(F.lit(END_OF_TIME)))
+    if ticks is not None:
+        # Never null, like the events' own: state keys must have one type whichever side is empty.
+        tick = F.timestamp_millis(F.coalesce(F.col("value").cast("long"), F.lit(0)) * 1000)
+        events = events.unionByName(ticks.select(tick.alias(EVENT_TIME)), allowMissingColumns=True)
+    stamp = F.unix_seconds(EVENT_TIME)
+    events = events.withWatermark(EVENT_TIME, f"{wait} seconds 1 millisecond")
+    events = events.where(stamp < END_OF_TIME)
+    # Spark moves a filter ahead of the watermark unless it reads the watermark's column.
+    return events if wanted is None else events.where(wanted | (stamp < 0))
+
+
+def watermark_of_batch(checkpoint: Folder, number: int) -> int:
+    """The last whole second that a query's watermark had passed in one of its micro-batches."""
+    if number < 0:
+        return -1
+    # Spark hands a sink no watermark, but logs it with the batch's offsets before the batch runs.
+    metadata = json.loads(checkpoint.read_text(f"offsets/{number}").splitlines()[1])
+    return (metadata["batchWatermarkMs"] or -1) // 1000

@@ -1,34 +1,38 @@
-"""One streaming job: its inputs, quarantine, results and checkpoints."""
+"""One streaming job: its inputs, quarantine, late rows, results and checkpoints."""
 
+import heapq
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptide.functions.time import HOUR
-from shoptide.session import cached, session_settings
+from shoptide.functions.time import floor_to
+from shoptide.operators.rows import union
+from shoptide.session import cached, session_settings, shuffle_tasks, temporary_tables
 from shoptide.sources.feeds import LINE_SCHEMA, Feed
 from shoptide.sources.files import Folder
-from shoptide.sources.lines import ACCEPTED, doubtful, parse_lines
+from shoptide.sources.lines import ACCEPTED, parse_lines
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import TEXT, stream_files
 from shoptide.sources.topics import KAFKA, Topic
-from shoptide.streaming.clock import END_MARKERS, FOREVER, with_watermark, without_markers
+from shoptide.streaming.clock import FOREVER, LAST_TICK, tick_before, with_watermark
+from shoptide.streaming.intake import LATE_BEFORE, Intake, Part
 from shoptide.streaming.runner import Query, catch_up, keep_running, stream_settings
 from shoptide.streaming.stepwise import Stepper, Stepwise
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
+EVENTS, QUARANTINE, LATE = "events", "quarantine", "late"
 
-# On live input, a row dated further ahead than this would make all rows after it late.
-MOST_CLOCK_DRIFT = HOUR
+BATCH_ROWS_PER_TASK = 1_000_000
+END_OF_INPUT = "ticks/last.txt"
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,10 @@ class Run:
     live: the input never ends, so results are released after the job's usual wait.
     pause: stop when the input at hand is read, and leave all windows open for the next run.
     wait: seconds of disorder to allow, if not the job's usual wait or, on stored input, all.
+    most_drift: quarantine rows dated more than so many seconds ahead of the wall clock.
     from_latest: on the first start, skip what the source already holds.
-    files_per_batch: the most files in one micro-batch.
+    batch_rows: about the most events in one micro-batch, if not a million per shuffle task.
+    files_per_batch: on live input, the most files to take in at once.
     trigger_seconds: the time between the micro-batches of a live job.
     checkpoint: where progress is kept, if not in ``_checkpoints`` in the output folder.
     echo: also print results to the console.
@@ -48,7 +54,9 @@ class Run:
     live: bool = False
     pause: bool = False
     wait: int | None = None
+    most_drift: int | None = None
     from_latest: bool = False
+    batch_rows: int | None = None
     files_per_batch: int | None = None
     trigger_seconds: int = 5
     checkpoint: str | None = None
@@ -71,11 +79,15 @@ class StreamJob:
         self.run = run
         self.outputs = Outputs(spark, output)
         self.wait = self.patience(run.wait, live_wait)
+        self._batch_rows = run.batch_rows or BATCH_ROWS_PER_TASK * shuffle_tasks(spark)
         self._checkpoints = Folder(spark, run.checkpoint or self.outputs.folder / "_checkpoints")
+        self._intakes: list[Intake] = []
         self._stages: list[list[Query]] = [[]]
         self._sources: set[str] = set()
-        self._undeclared: list[tuple[Stepwise, Routes]] = []
+        self._steppers: list[tuple[Stepper, Routes]] = []
         self._claim_output()
+        if self.wait < FOREVER:
+            self._mark("limited_wait")
 
     def patience(self, chosen: int | None, when_live: int) -> int:
         """How long to wait for something: as chosen, or else without limit unless live."""
@@ -83,48 +95,86 @@ class StreamJob:
             return min(chosen, FOREVER)
         return when_live if self.run.live else FOREVER
 
-    def lines(
-        self, source: str, feed: Feed, quarantine: str = QUARANTINE, zone: str = "UTC"
+    def lines(self, source: str, feed: Feed, prefix: str = "", zone: str = "UTC") -> DataFrame:
+        """The typed events of a raw feed. The names of its tables start with ``prefix``."""
+        return self.interleaved({prefix: (source, feed)}, prefix, zone).drop("feed")
+
+    def interleaved(
+        self, feeds: Mapping[str, tuple[str, Feed]], prefix: str = "", zone: str = "UTC"
     ) -> DataFrame:
-        """The typed events of a raw feed. Malformed lines go to the table ``quarantine``."""
-        fault = F.coalesce(F.nullif("status", F.lit(ACCEPTED)), self._too_early(F.col("epoch_s")))
-        suspects = self._stream(source, LINE_SCHEMA, role=quarantine)
-        judged = parse_lines(suspects if self.run.live else doubtful(suspects, feed), feed, zone)
-        self._quarantine(judged.select("seq", "line", fault.alias("reason")), quarantine)
-        parsed = parse_lines(self._stream(source, LINE_SCHEMA), feed, zone)
-        return parsed.where(fault.isNull()).drop("line", "status")
+        """The typed events of raw feeds in one order of ``seq``; ``feed`` is their number from 0.
+
+        ``feeds`` gives each source and feed under the prefix of its quarantine table.
+        """
+        if len({source.startswith(TEXT) for source, _ in feeds.values()}) > 1:
+            raise ValueError("Lines of text files cannot be ordered among numbered lines.")
+        judged, tables, columns = [], {}, ["feed", "seq"]
+        for number, (own, (source, feed)) in enumerate(feeds.items()):
+            parsed = parse_lines(self._stream(source, LINE_SCHEMA), feed, zone)
+            parsed = parsed.withColumn("feed", F.lit(number))
+            fault = F.nullif("status", F.lit(ACCEPTED))
+            judged.append(self._judged(parsed, fault, prefix + EVENTS, own + QUARANTINE))
+            tables[own + QUARANTINE] = ["seq", "line", "reason"]
+            columns += [name for name in feed.fields if name not in columns]
+        return self._take_in(prefix + EVENTS, union(judged), tables | {prefix + EVENTS: columns})
 
     def rows(
         self, source: str, schema: str, time: Column | None = None, fault: Column | None = None
     ) -> DataFrame:
         """The rows of a typed feed. ``time`` gives their ``epoch_s`` if they have none.
 
-        Rows without a time, and rows for which ``fault`` gives a reason, are quarantined.
+        Rows without a time, and rows for which ``fault`` gives a reason, are quarantined. A feed
+        without ``seq`` is replayed in the order of its times.
         """
-        rows = self._stream(source, schema)
-        time = F.col("epoch_s") if time is None else time
-        fault = F.coalesce(F.when(time.isNull(), "no_time").otherwise(fault), self._too_early(time))
-        self._quarantine(rows.withColumn("reason", fault), QUARANTINE)
-        return rows.where(fault.isNull()).withColumn("epoch_s", time)
+        raw = self._stream(source, schema)
+        rows = raw if time is None else raw.withColumn("epoch_s", time)
+        rows = rows if "seq" in rows.columns else rows.withColumn("seq", F.col("epoch_s"))
+        judged = self._judged(rows, F.when(F.isnull("epoch_s"), "no_time").otherwise(fault))
+        tables = {QUARANTINE: [*raw.columns, "reason"], EVENTS: rows.columns}
+        return self._take_in(EVENTS, judged, tables)
 
     def follow(self, name: str) -> DataFrame:
         """One of the job's own tables as a stream. Queries added from here on run downstream."""
         self._stages.append([])
         return self.outputs.follow(name)
 
-    def marked(self, events: DataFrame, time: Column | str = "epoch_s") -> DataFrame:
-        """``events`` with a watermark, followed by the end markers when the input ends.
+    def watermarked(
+        self,
+        events: DataFrame,
+        wanted: Column | None = None,
+        pane: int | None = None,
+        grace: Column | int = 0,
+        late: str = LATE,
+    ) -> DataFrame:
+        """The ``wanted`` events that are :meth:`on_time`, under a watermark that all events move."""
+        events = self.on_time(events, wanted, pane, grace, late).drop(LATE_BEFORE)
+        return with_watermark(events, self.wait, ticks=self.ticks(), wanted=wanted)
 
-        Filter before this call: Spark moves later filters ahead of the watermark, where they
-        would remove the markers.
-        """
-        self._checkpoints.create("end_of_input")
-        markers = self.spark.readStream.text(self._checkpoints / "end_of_input")
-        return with_watermark(events, self.wait, time, markers)
+    def on_time(
+        self,
+        events: DataFrame,
+        wanted: Column | None = None,
+        pane: int | None = None,
+        grace: Column | int = 0,
+        late: str = LATE,
+    ) -> DataFrame:
+        """``events`` without those that came too late; the ``wanted`` ones go to the table ``late``.
 
-    def watermarked(self, events: DataFrame, time: Column | str = "epoch_s") -> DataFrame:
-        """``events`` with a watermark that passes all of them when the input ends."""
-        return without_markers(self.marked(events, time))
+        An event is on time until the watermark passes its time plus ``grace`` or, if events are
+        counted by ``pane``, the end of its pane. Spark thus never has to drop a row unseen.
+        """
+        if not self._checkpoints.exists("limited_wait"):
+            return events
+        oldest = F.col(LATE_BEFORE) - grace
+        is_late = F.col("epoch_s") < (floor_to(oldest - 1, pane) if pane else oldest)
+        missed = events.where(is_late if wanted is None else is_late & wanted)
+        self._write_files(missed, late)
+        return events.where(~is_late.eqNullSafe(True))
+
+    def ticks(self) -> DataFrame:
+        """The stream by which the job moves watermarks over stored input."""
+        self._checkpoints.create("ticks")
+        return self.spark.readStream.text(self._checkpoints / "ticks")
 
     def write(self, rows: DataFrame, target: Routes | str) -> None:
         """Append each of ``rows`` exactly once to the table that ``target`` names or picks."""
@@ -142,13 +192,13 @@ class StreamJob:
         """The same for stepwise ``work``. ``after`` is told each batch number that had results."""
         routes = Routes.to(target) if isinstance(target, str) else target
 
-        def publish(results: DataFrame, number: int) -> None:
+        def publish(results: DataFrame, number: int | str) -> None:
             if self.publish(results, number, routes) and after:
                 after(number)
 
-        self._undeclared.append((work, routes))
-        stepper = Stepper(work, self._checkpoints / "carried", publish)
-        self.each_batch(work.released, "steps", stepper)
+        stepper = Stepper(work, self._checkpoints / "steps", self._checkpoints / "carried", publish)
+        self._steppers.append((stepper, routes))
+        self.each_batch(work.released, "steps", stepper, cache=False)
 
     def declare(self, rows: DataFrame, routes: Routes) -> None:
         """Make the tables to which such ``rows`` are routed readable before they have any."""
@@ -167,17 +217,9 @@ class StreamJob:
 
         A handler that reads the batch only once can do without the ``cache``.
         """
+        self._add(name, _batch_writer(rows, handle, cache), mode)
 
-        def adaptively(batch: DataFrame, number: int) -> None:
-            # The stream's own plan is fixed by now; what follows is ordinary batch work.
-            adaptive = {"spark.sql.adaptive.enabled": "true"}
-            kept = cached(batch) if cache else nullcontext()
-            with session_settings(batch.sparkSession, adaptive), kept:
-                handle(batch, number)
-
-        self._add(name, rows.writeStream.foreachBatch(adaptively), mode)
-
-    def publish(self, rows: DataFrame, number: int, routes: Routes) -> list[str]:
+    def publish(self, rows: DataFrame, number: int | str, routes: Routes) -> list[str]:
         """Append one micro-batch's results once; return the tables that have rows from it."""
         names = self.outputs.append_once(number, rows, routes)
         if self.run.echo:
@@ -190,20 +232,72 @@ class StreamJob:
         """Run all queries: until stopped if live and not pausing, else until the input is read."""
         if self._checkpoints.exists("finished"):
             log.warning("The input of %s has ended; nothing is read.", self.outputs.folder.path)
-        elif self.run.ends_input and self._checkpoints.exists("end_of_input"):
-            if self.run.files_per_batch:
-                # The markers must not overtake files that are left for later batches.
-                self._run_stages()
-            self._mark("end_of_input/markers.txt", END_MARKERS)
-            self._run_stages()
-            self._mark("finished")
-        else:
-            self._run_stages()
-        for work, routes in self._undeclared:
+            return self.outputs
+        settings = stream_settings(self.spark, self._checkpoints.is_local, self._input_bytes())
+        if not self._checkpoints.exists(END_OF_INPUT):
+            catch_up(self.spark, self._intake_queries(release=False), settings)
+        self._replay(settings)
+        for stepper, routes in self._steppers:
+            if self.run.ends_input:
+                stepper.finish()
             if not all(map(self.outputs.folder.exists, routes.tables)):
-                self.declare(work.no_results(), routes)
+                self.declare(stepper.work.no_results(), routes)
+        if self.run.ends_input:
+            self._mark("finished")
+        elif not self.run.pause:
+            queries = [*self._intake_queries(release=True), *sum(self._stages, [])]
+            keep_running(self.spark, queries, settings, self.run.trigger_seconds)
         return self.outputs
 
+    def _replay(self, settings: Mapping[str, object]) -> None:
+        """Feed the waiting parts to the queries, as many at a time as the job has inputs.
+
+        Over complete input the watermark follows the earliest time that is still to come. No row
+        is late, and yet state is held only as long as the input's own disorder demands.
+        """
+        waiting = (intake.waiting() for intake in self._intakes)
+        parts = list(heapq.merge(*waiting, key=lambda part: part.earliest))
+        earliest_from = list(accumulate((part.earliest for part in reversed(parts)), min))[::-1]
+        for start in range(0, max(len(parts), 1), len(self._intakes)):
+            stop = start + len(self._intakes)
+            self._release(parts[start:stop])
+            if self.run.ends_input and stop >= len(parts):
+                self._mark(END_OF_INPUT, str(LAST_TICK))
+            elif self.run.ends_input and self.wait >= FOREVER:
+                tick = tick_before(earliest_from[stop])
+                self._mark(f"ticks/{tick}.txt", str(tick))
+            for stage in self._stages:
+                catch_up(self.spark, stage, settings)
+
+    def _release(self, parts: list[Part]) -> None:
+        for part in parts:
+            self.outputs.folder.move(part.folder, part.target)
+
+    def _intake_queries(self, release: bool) -> list[Query]:
+        def query(intake: Intake) -> Query:
+            def take(batch: DataFrame, number: int) -> None:
+                parts = intake.take(batch, number)
+                self._release(parts if release else [])
+
+            writer = _batch_writer(intake.judged, take, cache=False)
+            return Query(writer, "append", self._checkpoints / intake.name)
+
+        return list(map(query, self._intakes))
+
+    def _take_in(self, name: str, judged: DataFrame, tables: Mapping[str, list[str]]) -> DataFrame:
+        wait = self.wait if self.wait < FOREVER else None
+        self._intakes.append(Intake(self.outputs, name, judged, tables, self._batch_rows, wait))
+        return self._intakes[-1].events()
+
+    def _judged(
+        self, rows: DataFrame, fault: Column, events: str = EVENTS, quarantine: str = QUARANTINE
+    ) -> DataFrame:
+        if self.run.most_drift is not None:
+            ahead = F.col("epoch_s") > F.unix_seconds(F.current_timestamp()) + self.run.most_drift
+            fault = F.coalesce(fault, F.when(ahead, "future_time"))
+        table = F.when(F.isnull("reason"), events).otherwise(quarantine)
+        return rows.withColumn("reason", fault).withColumn("table", table)
+
     def _claim_output(self) -> None:
         """Tie the output to the checkpoint, so that no run builds on the results of another."""
         self._mark("run_id", uuid.uuid4().hex)
@@ -213,25 +307,20 @@ class StreamJob:
         elif output.read_text("_run_id") != run_id:
             raise FileExistsError(f"{output.path} holds another run's results; pick a new folder.")
 
-    def _stream(self, source: str, schema: str, role: str | None = None) -> DataFrame:
+    def _stream(self, source: str, schema: str) -> DataFrame:
         self._sources.add(source)
         if source.startswith(KAFKA):
             if schema != LINE_SCHEMA:
                 raise ValueError("Topics carry lines; this job reads typed Parquet.")
-            return Topic.at(source).stream(self.spark, self.run.from_latest, role)
+            return Topic.at(source).stream(self.spark, self.run.from_latest, self._batch_rows)
         first_start = None
         if self.run.from_latest:
             self._mark("first_start")
         if self._checkpoints.exists("first_start"):
             first_start = self._checkpoints.modified_ms("first_start")
-        return stream_files(self.spark, source, schema, self.run.files_per_batch, first_start)
-
-    def _too_early(self, time: Column) -> Column:
-        ahead = time - F.unix_seconds(F.current_timestamp()) > MOST_CLOCK_DRIFT
-        return F.when(ahead, "future_time") if self.run.live else F.lit(None)
-
-    def _quarantine(self, judged: DataFrame, name: str) -> None:
-        self._write_files(judged.where(F.col("reason").isNotNull()), name)
+        # Stored files are in no order, so all of them are needed to know which rows come first.
+        most_files = self.run.files_per_batch if self.run.live else None
+        return stream_files(self.spark, source, schema, most_files, first_start)
 
     def _write_files(self, rows: DataFrame, name: str) -> None:
         self.outputs.declare(name, rows.schema)
@@ -245,17 +334,21 @@ class StreamJob:
         if not self._checkpoints.exists(name):
             self._checkpoints.write_text(name, text)
 
-    def _run_stages(self) -> None:
-        settings = stream_settings(self.spark, self._checkpoints.is_local, self._input_bytes())
-        if self.run.live and not self.run.pause:
-            everything = [query for stage in self._stages for query in stage]
-            keep_running(self.spark, everything, settings, self.run.trigger_seconds)
-        else:
-            for stage in self._stages:
-                catch_up(self.spark, stage, settings)
-
     def _input_bytes(self) -> int | None:
         """The size of all input that the job will ever get, if that is known."""
         if not self.run.ends_input or any(source.startswith(KAFKA) for source in self._sources):
             return None
         return sum(Folder(self.spark, source.removeprefix(TEXT)).size() for source in self._sources)
+
+
+def _batch_writer(
+    rows: DataFrame, handle: Callable[[DataFrame, int], object], cache: bool
+) -> DataStreamWriter:
+    def adaptively(batch: DataFrame, number: int) -> None:
+        # The stream's own plan is fixed by now; what follows is ordinary batch work.
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        kept = cached(batch) if cache else nullcontext()
+        with session_settings(batch.sparkSession, adaptive), kept, temporary_tables():
+            handle(batch, number)
+
+    return rows.writeStream.foreachBatch(adaptively)

@@ -23,7 +23,7 @@ def interval_join(
     lower: int,
     upper: int,
 ) -> Stepwise:
-    """Like the table operator, for two streams with watermarks and end markers."""
+    """Like the table operator, for two streams with watermarks."""
     left_time, right_time = map(F.col, times)
 
     def step(rows: DataFrame, through: int) -> tuple[DataFrame, DataFrame]:
@@ -38,4 +38,5 @@ def interval_join(
             rows.where(can_still_match).withColumn("is_new", F.lit(False)),
         )
 
-    return Stepwise(in_event_order(union([left, right])).withColumn("is_new", F.lit(True)), step)
+    released = in_event_order(union([left, right])).withColumn("is_new", F.lit(True))
+    return Stepwise(released, step, every=1)

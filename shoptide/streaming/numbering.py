@@ -1,7 +1,7 @@
 """Numbers each key's rows across micro-batches, with one counter of state per key.
 
 A running count in update mode travels alongside the rows. Within a micro-batch, a row's number is
-then its key's total less the rows that come after it. Batches must come in ``seq`` order.
+then its key's total less the rows that come after it.
 """
 
 from collections.abc import Sequence

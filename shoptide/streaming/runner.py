@@ -1,6 +1,5 @@
 """Starts a set of streaming queries with suitable settings, and waits for them."""
 
-import logging
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,8 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.session import SMALL_PARTITIONS, on_one_machine, session_settings, useful_tasks
 
-log = logging.getLogger(__name__)
-
 BYTES_PER_TASK = 32 * 2**20
 
 # These apply unless the session says otherwise.
@@ -93,10 +90,3 @@ def _started(
     finally:
         for query in running:
             query.stop()
-            _report_late_rows(query)
-
-
-def _report_late_rows(query: StreamingQuery) -> None:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("The last batches dropped %d rows or partial sums as late.", late)

@@ -1,7 +1,7 @@
 """The patterns of :mod:`shoptide.operators.sequences` on streams, with the same results.
 
-In event order, ``events`` need a watermark and end markers. Each waits in the state store under
-its own ``seq`` until the watermark passes it, so a hot key's events spread over all tasks.
+In event order, ``events`` need a watermark. Each waits in the state store under its own ``seq``
+until the watermark passes it, so a hot key's events spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import EVENT_TIME
-from shoptide.operators import sequences
-from shoptide.operators.rows import present
+from shoptide.operators import arrivals, sequences
+from shoptide.operators.rows import present, union
 from shoptide.operators.sequences import ARRIVAL_ORDER, EVENT_ORDER
-from shoptide.streaming.stepwise import Step, Stepwise, in_event_order
+from shoptide.session import materialize
+from shoptide.streaming.stepwise import ALL_TIME, Step, Stepwise, in_event_order
 
 
 def adjacent_arrivals(
     events: DataFrame, keys: Sequence[str], first: Column, second: Column, within: int
 ) -> Stepwise:
-    """Adjacent pairs in arrival order, reported at once. Batches must come in ``seq`` order."""
+    """Adjacent pairs in arrival order, reported at once.
+
+    A batch records only its own keys' last events, so it writes no more than it changes.
+    """
+    order = ("is_new", *ARRIVAL_ORDER)
+
+    def last_events(rows: DataFrame) -> DataFrame:
+        last = (F.max_by(name, "seq").alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*last)
+
+    def step(rows: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+        pairs = sequences.adjacent_pairs(rows, keys, *_flags(), within, ["is_new"], order)
+        return pairs, last_events(rows.where("is_new = 1")).withColumn("is_new", F.lit(0))
+
+    rows = events.select(*keys, *EVENT_ORDER, *_flagged(first, second), F.lit(1).alias("is_new"))
+    return Stepwise(rows, step, compact=lambda past: last_events(past).where(_flags()[0]))
 
-    def step(rows: DataFrame, _: None) -> tuple[DataFrame, DataFrame]:
-        pairs = sequences.adjacent_pairs(rows, keys, *_flags(), within, order=ARRIVAL_ORDER)
-        return pairs, _last_if_first(rows, keys, F.col("seq"))
 
-    return Stepwise(events.select(*keys, *EVENT_ORDER, *_flagged(first, second)), step)
+def paired_arrivals(halves: DataFrame, keys: Sequence[str], sides: int) -> Stepwise:
+    """The outcomes of :func:`~shoptide.operators.arrivals.pair_on_arrival`, each as it is decided.
+
+    Only the waiting rows and the clock are carried on. Those rows expire when the input ends.
+    """
+
+    def step(rows: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+        outcomes = materialize(arrivals.pair_on_arrival(rows, keys, sides))
+        waits = F.col("outcome") == arrivals.WAITING
+        waiting = outcomes.where(waits).select("waiter.*")
+        carry = union([waiting, arrivals.clock_rows(rows)])
+        return outcomes.where(~waits), carry.withColumn("turn", F.lit(arrivals.FIRST_TURN))
+
+    def finish(carried: DataFrame) -> DataFrame:
+        return present(carried, "half").select(
+            F.struct("*").alias("waiter"),
+            F.lit(None).cast(carried.schema).alias("partner"),
+            F.lit(arrivals.EXPIRED).alias("outcome"),
+            F.lit(None).cast("long").alias("decided"),
+        )
+
+    return Stepwise(halves, step, finish=finish)
 
 
 def adjacent_pairs(
@@ -78,12 +112,31 @@ def runs(events: DataFrame, keys: Sequence[str], member: Column, gap: int) -> St
     return _ordered(events, keys, columns, step)
 
 
+def sessions(
+    events: DataFrame, keys: Sequence[str], gap: int, counts: Sequence[Column]
+) -> Stepwise:
+    """``(keys, start_s, end_s, counts)``, reported once no event can continue the session.
+
+    The watermark only says when a part is complete; gaps are measured on ``epoch_s`` itself.
+    """
+    pane = sequences.session_pane(gap)
+
+    def step(parts: DataFrame, through: int) -> tuple[DataFrame, DataFrame]:
+        merged = sequences.merged_sessions(parts, keys, gap)
+        is_open = (F.col("end_s") >= through // pane * pane - gap) & F.lit(through < ALL_TIME)
+        return merged.where(~is_open), merged.where(is_open)
+
+    by_pane = [F.window(EVENT_TIME, f"{pane} seconds"), *keys]
+    parts = sequences.session_parts(events, by_pane, gap, counts).drop("window")
+    return Stepwise(parts, step, every=pane)
+
+
 def _ordered(
     events: DataFrame, keys: Sequence[str], columns: Sequence[Column], step: Step
 ) -> Stepwise:
-    """Apply ``step`` to the events in event order, without the end markers."""
+    """Apply ``step`` to the events in event order."""
     released = in_event_order(events.select(EVENT_TIME, *keys, *EVENT_ORDER, *columns))
-    return Stepwise(released, lambda rows, through: step(present(rows, "seq"), through))
+    return Stepwise(released, step, every=1)
 
 
 def _flagged(first: Column, second: Column) -> list[Column]:

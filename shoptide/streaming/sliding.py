@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import EVENT_TIME
-from shoptide.operators.sliding import Sliding
-from shoptide.streaming.stepwise import COMPLETE_THROUGH, Stepwise
+from shoptide.operators.sliding import Sliding, split_spans
+from shoptide.streaming.stepwise import Stepwise
 
 
 def pane_totals(
@@ -26,22 +26,11 @@ def closed_spans(
 ) -> Stepwise:
     """Gives, per micro-batch, the spans of exactly the windows that have just closed.
 
-    ``events`` carry end markers. A closed pane still belongs to open windows; that part of its
-    span is carried on.
+    A closed pane still belongs to open windows; that part of its span is carried on.
     """
-    released = (
-        pane_totals(events, keys, windows, measures)
-        .withColumn(COMPLETE_THROUGH, F.unix_seconds("window.end") - 1)
-        .drop("window")
-    )
 
     def step(spans: DataFrame, through: int) -> tuple[DataFrame, DataFrame]:
-        first_open = F.lit(((through + 1) // windows.slide + 1) * windows.slide)
-        closed = spans.where(F.col("first_end") < first_open)
-        still_open = spans.where(F.col("stop_end") > first_open)
-        return (
-            closed.withColumn("stop_end", F.least("stop_end", first_open)),
-            still_open.withColumn("first_end", F.greatest("first_end", first_open)),
-        )
-
-    return Stepwise(released, step)
+        return split_spans(spans, (through // windows.slide + 1) * windows.slide)
+
+    panes = pane_totals(events, keys, windows, measures).drop("window")
+    return Stepwise(panes, step, every=windows.pane)

@@ -11,38 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import EVENT_TIME
+from shoptide.session import cached, temporary_tables
+from shoptide.sources.files import Folder
 from shoptide.sources.tables import Table, no_rows
-from shoptide.streaming.clock import END_OF_TIME
-
-# A column of released rows: everything up to this epoch second has been released with them.
-COMPLETE_THROUGH = "complete_through"
+from shoptide.streaming.clock import END_OF_TIME, watermark_of_batch
 
 # The time through which everything is complete once the input has ended.
 ALL_TIME = 2**62
 
-# Takes rows and the time through which they are complete; gives results and the rows to carry on.
-Step = Callable[[DataFrame, int | None], tuple[DataFrame, DataFrame]]
+APPENDS_PER_COMPACTION = 16
+
+# Takes rows and the second that the watermark has passed; gives results and the rows to carry on.
+Step = Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
 
 
 class Stepwise(NamedTuple):
-    """A stream, and the step that finishes each of its micro-batches."""
+    """A stream, and the step that finishes its micro-batches.
+
+    every: step whenever the watermark passes a multiple of so many seconds, with or without new
+        rows. If None, the work goes by arrival and steps whenever there are new rows.
+    compact: if given, the step's rows are added to those carried before, and do not replace them.
+        This function then reduces all carried rows to those that still matter.
+    finish: the results for the rows that are still carried when the input ends.
+    """
 
     released: DataFrame
     step: Step
+    every: int | None = None
+    compact: Callable[[DataFrame], DataFrame] | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def then(self, transform: Callable[..., DataFrame], *arguments) -> "Stepwise":
-        """The same work, with ``transform(results, *arguments)`` applied to each step's results."""
+        """The same work, with ``transform(results, *arguments)`` applied to all its results."""
 
-        def step(rows: DataFrame, through: int | None) -> tuple[DataFrame, DataFrame]:
+        def step(rows: DataFrame, through: int) -> tuple[DataFrame, DataFrame]:
             results, carry = self.step(rows, through)
             return transform(results, *arguments), carry
 
-        return Stepwise(self.released, step)
+        def finish(carried: DataFrame) -> DataFrame:
+            return transform(self.finish(carried), *arguments)
+
+        return self._replace(step=step, finish=self.finish and finish)
 
     def no_results(self) -> DataFrame:
         """The results of a step without rows, for their schema."""
-        schema = self.released.drop(COMPLETE_THROUGH).schema
-        return self.step(no_rows(self.released.sparkSession, schema), 0)[0]
+        return self.step(no_rows(self.released.sparkSession, self.released.schema), 0)[0]
 
 
 def in_event_order(events: DataFrame) -> DataFrame:
@@ -51,8 +64,8 @@ def in_event_order(events: DataFrame) -> DataFrame:
     Every row is a group of its own in the state store, which spreads even a hot key evenly.
     """
     held = events.groupBy(*events.columns).count()
-    rows = held.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
-    return rows.withColumn(COMPLETE_THROUGH, F.unix_seconds(EVENT_TIME)).drop(EVENT_TIME)
+    rows = held.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+    return rows.drop("count", EVENT_TIME)
 
 
 class Stepper:
@@ -62,22 +75,45 @@ class Stepper:
     A batch that is replayed after a crash is therefore either skipped, or sees the same rows again.
     """
 
-    def __init__(self, work: Stepwise, path: str, publish: Callable[[DataFrame, int], object]):
-        self._step = work.step
+    def __init__(
+        self,
+        work: Stepwise,
+        checkpoint: str,
+        carried: str,
+        publish: Callable[[DataFrame, int | str], object],
+    ):
+        self.work = work
         self._publish = publish
-        self._carried = Table(work.released.sparkSession, path)
+        self._checkpoint = Folder(work.released.sparkSession, checkpoint)
+        self._carried = Table(work.released.sparkSession, carried)
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        time = F.col(COMPLETE_THROUGH) if COMPLETE_THROUGH in batch.columns else F.lit(None)
-        size, through = batch.agg(F.count("*"), F.max(time)).collect()[0]
-        if size and not self._carried.has_applied(str(number)):
-            self._advance(batch.drop(COMPLETE_THROUGH), number, through)
-
-    def _advance(self, rows: DataFrame, number: int, through: int | None) -> None:
-        if self._carried.exists:
-            rows = rows.unionByName(self._carried.read())
-        ended = through is not None and through >= END_OF_TIME
-        results, carry = self._step(rows, ALL_TIME if ended else through)
+        before, through = (watermark_of_batch(self._checkpoint, n) for n in (number - 1, number))
+        every = self.work.every
+        if self._carried.has_applied(str(number)) or every and before // every == through // every:
+            # Nothing is due, but the state store commits only when the batch has been read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with cached(batch):
+            self._advance(batch, number, ALL_TIME if through >= END_OF_TIME else through)
+
+    def finish(self) -> None:
+        """Publish what work in arrival order has left to say when the input has ended."""
+        if self.work.finish and self._carried.exists:
+            with temporary_tables():
+                self._publish(self.work.finish(self._carried.read()), "end")
+
+    def _advance(self, rows: DataFrame, number: int, through: int) -> None:
+        carried, compact = self._carried, self.work.compact
+        if carried.exists:
+            rows = rows.unionByName(compact(carried.read()) if compact else carried.read())
+        results, carry = self.work.step(rows, through)
         self._publish(results, number)
-        if not ended:
-            self._carried.replace(carry, load=str(number))
+        if through == ALL_TIME:
+            return
+        if not compact:
+            carried.replace(carry, load=str(number))
+        elif len(carried.folders()) < APPENDS_PER_COMPACTION:
+            carried.append(carry, load=str(number))
+        else:
+            carried.replace(compact(carry.unionByName(carried.read())), load=str(number))

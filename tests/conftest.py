@@ -10,6 +10,13 @@ from shoptide.session import CHECKPOINT_SETTING, build_session, session_settings
 from tests.awkward_feeds import write_awkward_feeds, write_empty_feeds
 
 
+def stored_tables(scale: str) -> str:
+    """The folder of the stored tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its zone is not UTC, to show that no result depends on the zone."""
@@ -29,12 +36,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

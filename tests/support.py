@@ -1,13 +1,17 @@
 """Helpers that the tests share."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.sources.feeds import LINE_SCHEMA
 
@@ -85,6 +89,27 @@ def _counted(table: pa.Table) -> Counter:
     return Counter(zip(*table.to_pydict().values()))
 
 
+def lose_last_commits(output: str) -> None:
+    """Leave each query as if it had died between writing its last batch and recording that."""
+    for commits in Path(output).glob("_checkpoints/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def stream_progress() -> Iterator[list]:
+    """Gather the progress reports of all streaming queries that are stopped inside the block."""
+    reports, stop = [], StreamingQuery.stop
+
+    def report_and_stop(query: StreamingQuery) -> None:
+        reports.extend(query.recentProgress)
+        stop(query)
+
+    with patch.object(StreamingQuery, "stop", report_and_stop):
+        yield reports
+
+
 class Landing:
     """A folder into which a test drops one file after another, numbering the rows as they come."""
 

@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 
+from shoptide.jobs.traffic import flag_returning_visitors
 from shoptide.queries import items, orders, traffic
 from shoptide.queries.support import sql
 from tests.support import database, tuples
@@ -98,6 +99,24 @@ def test_returning_visitors_are_never_missed_and_new_ones_rarely_mistaken(spark,
     assert len(wrong) <= 3 + 0.001 * sum(not returning for _, _, returning in true)
 
 
+def test_daily_loads_are_judged_by_the_stored_filter_which_grows(spark, few_tasks, output):
+    def load(day: int, users: range):
+        events = spark.range(users.start, users.stop).selectExpr(
+            "id AS user_id", "'pv' AS behavior", f"{day} * 86400L AS epoch_s"
+        )
+        return flag_returning_visitors(spark, events, output)
+
+    for day, users in [(1, range(100)), (2, range(50, 20_000)), (2, range(50, 20_000))]:
+        load(day, users)
+    outputs = load(9, range(-1000, 30))
+    returning = outputs.read("visitors").where("seen_before").groupBy("day").count()
+    (_, second_day), (_, last_day) = tuples(returning)
+    assert 50 <= second_day <= 60 and 30 <= last_day <= 33
+    assert outputs.read("visitors").count() == 100 + 19_950 + 1030
+    generations = outputs.read("seen").select("day", "blocks").distinct().groupBy("day").count()
+    assert [count for _, count in tuples(generations)][0::2] == [1, 3]
+
+
 def test_pay_latency_percentiles(spark, awkward_dir):
     listed = f"""SELECT epoch_ms(create_s * 1000)::DATE, list(pay_s - create_s)
                  FROM ({sql("order_status_merge")}) WHERE pay_s - create_s IS NOT NULL GROUP BY 1"""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import bitmap_slot
 from shoptide.session import session_settings
-from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, REQUESTS, TEXT_FEEDS
-from shoptide.sources.lines import accepted, doubtful, encode_line, parse_lines, rejected
-from shoptide.sources.readers import read_lines, table_path
-from shoptide.sources.topics import Topic, records_as_lines
+from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, REQUESTS
+from shoptide.sources.lines import accepted, encode_line, parse_lines
+from shoptide.sources.readers import read_lines
+from shoptide.sources.topics import MOST_PARTITIONS, Topic, records_as_lines
 from tests.support import frame, numbered, tuples
 
 BEHAVIOR_LINES = {
@@ -63,14 +63,6 @@ def test_log_times_can_be_read_in_another_zone(spark):
     assert tuples(parse_lines(lines, REQUESTS, "Asia/Tokyo"), "epoch_s") == [(86_400,)]
 
 
-@pytest.mark.parametrize("name", TEXT_FEEDS)
-def test_the_doubtful_lines_are_few_and_hold_all_rejects(spark, awkward_dir, name):
-    lines, feed = read_lines(spark, table_path(awkward_dir, name)), TEXT_FEEDS[name]
-    few = doubtful(lines, feed)
-    assert tuples(rejected(parse_lines(few, feed))) == tuples(rejected(parse_lines(lines, feed)))
-    assert few.count() < 0.6 * lines.count()
-
-
 def test_encoded_events_parse_back(spark):
     fit = [(1, -5, 2**62, 3, "pv", 0), (2, 1, 2, 3, "", 9)]
     unfit = [(3, 1, 2, 3, "a,b", 9), (4, 1, 2, 3, "a\nb", 9)]
@@ -99,13 +91,13 @@ def test_text_files_are_numbered_in_order_across_splits(spark, tmp_path):
 
 def test_a_topic_address_becomes_connector_options():
     topic = Topic.at("kafka://one.example:9092,two.example:9092/behavior?group=ranking")
-    assert topic.reader_options(from_latest=True) == {
+    assert topic.reader_options(from_latest=True, batch_rows=500) == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "subscribe": "behavior",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "500",
         "kafka.group.id": "ranking",
     }
-    assert topic.reader_options(False, "quarantine")["kafka.group.id"] == "ranking-quarantine"
     assert topic.writer_options()["topic"] == "behavior"
     with pytest.raises(ValueError):
         Topic.at("kafka://one.example:9092")
@@ -116,3 +108,9 @@ def test_broker_records_keep_their_order_within_a_partition(spark):
     records = frame(spark, "partition int, offset bigint, value string", rows)
     lines = records_as_lines(records.withColumn("value", F.col("value").cast("binary")))
     assert [line for _, line in tuples(lines)] == ["a", "b", "c"]
+
+
+def test_a_partition_that_seq_has_no_room_for_is_an_error(spark):
+    records = frame(spark, "partition int, offset bigint, value string", [(MOST_PARTITIONS, 0, "")])
+    with pytest.raises(Exception, match="at most"):
+        records_as_lines(records).collect()

@@ -9,12 +9,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from shoptide.jobs import ads, logins, marketing, orders, rankings, traffic
-from shoptide.sources.feeds import AD_CLICKS, MARKETING, ORDERS
+from shoptide.jobs import ads, logins, marketing, orders, payments, rankings, traffic
+from shoptide.sources.feeds import AD_CLICKS, BEHAVIOR, LINE_SCHEMA, MARKETING, ORDERS
 from shoptide.sources.outputs import Outputs
 from shoptide.streaming.job import Run
 from tests.awkward_feeds import MIDNIGHT as T
-from tests.support import Landing, as_line, tuples
+from tests.support import Landing, as_line, lose_last_commits, tuples, write_parquet
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -36,14 +36,17 @@ def request(second: int, url: str) -> str:
 
 
 def test_a_running_job_closes_windows_and_quarantines_bad_and_future_lines(spark, lines, output):
-    lines.add(view(1, T), view(2, T + 3599), "1,2", view(3, 9_000_000_000), view(1, T + 3601))
-    run = Run(live=True, trigger_seconds=1)
+    lines.add(view(1, T), "1,2")
+    news = [[view(2, T + 3599), view(3, 9_000_000_000), view(1, T + 3601)]]
+    run = Run(live=True, trigger_seconds=1, most_drift=3600)
     job = threading.Thread(target=lambda: traffic.page_views(spark, lines.path, output, run=run))
     job.start()
     outputs, deadline = Outputs(spark, output), time.monotonic() + 90
     try:
         while job.is_alive() and time.monotonic() < deadline:
-            started = len(spark.streams.active) == 2
+            started = len(spark.streams.active) == 3
+            if started and news:
+                lines.add(*news.pop())
             if started and outputs.read("page_views", "quarantine").count() == 3:
                 break
             time.sleep(0.3)
@@ -53,7 +56,7 @@ def test_a_running_job_closes_windows_and_quarantines_bad_and_future_lines(spark
         job.join()
     assert tuples(outputs.read("page_views")) == [(T + 3600, 2)]
     reasons = tuples(outputs.read("quarantine"), "seq", "reason")
-    assert reasons == [(3, "too_few_fields"), (4, "future_time")]
+    assert reasons == [(2, "too_few_fields"), (4, "future_time")]
 
 
 def test_urls_are_ranked_once_after_seventy_seconds(spark, lines, output):
@@ -67,6 +70,7 @@ def test_urls_are_ranked_once_after_seventy_seconds(spark, lines, output):
     lines.add(request(T + 3, "/too-late"))
     outputs = ranked()
     assert tuples(outputs.read("rankings")) == [(T + 10, 1, "/b", 2), (T + 10, 2, "/a", 1)]
+    assert tuples(outputs.read("late"), "url") == [("/too-late",)]
     report = [row.value for row in outputs.read("reports").collect()]
     assert report == ["2024-03-11 00:00:10.0", "1. url=/b requests=2", "2. url=/a requests=1", ""]
 
@@ -99,8 +103,79 @@ def test_a_burst_spans_restarts_and_is_closed_by_the_clock_alone(spark, lines, o
 
     lines.add((1, IP, "fail", T + 1), (1, IP, "fail", T), (2, IP, "success", T + 7))
     assert alerts() == []
-    lines.add((1, IP, "fail", T + 2), (2, IP, "success", T + 13))
-    assert alerts() == [(2, 1, T, T + 2, 3)]
+    lines.add((1, IP, "fail", T + 2), *[(3, IP, "fail", T + 8)] * 2, (2, IP, "success", T + 50_000))
+    assert alerts() == [(2, 1, T, T + 2, 3), (5, 3, T + 8, T + 8, 2)]
+
+
+def test_one_later_line_of_any_kind_times_an_order_out_and_a_late_payment_is_kept(
+    spark, lines, output
+):
+    def timeouts():
+        return orders.order_timeouts(spark, lines.path, output, run=LIVE)
+
+    lines.add((1, "create", "", T), (2, "modify", "", T + 10))
+    assert tuples(timeouts().read("timeout")) == []
+    lose_last_commits(output)
+    lines.add((1, "pay", "a", T + 8), (2, "modify", "", T + 50_000))
+    outputs = timeouts()
+    assert tuples(outputs.read("timeout"), "order_id") == [(1,)]
+    assert tuples(outputs.read("late"), "seq", "event_type") == [(3, "pay")]
+
+
+def test_one_later_line_of_any_kind_closes_all_twelve_windows(spark, lines, output):
+    for line in view(1, T), (1, 1, 1, "cart", T + 50_000):
+        lines.add(line)
+        outputs = rankings.hot_items(spark, lines.path, output, run=LIVE)
+    assert tuples(outputs.read("rankings"), "window_end") == [(T + 300 * n,) for n in range(1, 13)]
+
+
+def test_every_view_is_counted_or_late_however_far_ahead_the_feed_runs(spark, lines, output):
+    hour = 9_000_000_000
+    lines.add(view(1, hour), view(1, hour + 3600))
+    traffic.page_views(spark, lines.path, output, run=LIVE)
+    lines.add(view(1, hour + 1), view(1, hour + 3601), view(1, hour + 2), view(1, hour + 3600))
+    outputs = traffic.page_views(spark, lines.path, output, run=Run(wait=0, batch_rows=2))
+    assert tuples(outputs.read("page_views")) == [(hour + 3600, 2), (hour + 7200, 3)]
+    assert tuples(outputs.read("late", "quarantine"), "seq") == [(5,)]
+
+
+def test_cases_released_before_a_crash_are_not_repeated(spark, tmp_path, lines, output):
+    receipts = Landing(tmp_path / "receipts")
+
+    def cases(tx_id: str, second: int) -> list:
+        lines.add((1, "pay", tx_id, second), (2, "pay", f"{tx_id} alone", second + 100))
+        receipts.add((tx_id, "card", second + 1), ("", "card", second + 100))
+        outputs = payments.reconcile(spark, lines.path, receipts.path, output, run=LIVE)
+        return tuples(outputs.read("matched", "unmatched_pay"), "tx_id")
+
+    assert cases("a", T) == [("a",)]
+    lose_last_commits(output)
+    assert cases("b", T + 200) == [("a",), ("a alone",), ("b",)]
+
+
+def test_a_sketch_and_a_mean_survive_a_crash(spark, tmp_path):
+    schema = f"{BEHAVIOR.schema}, ts timestamp"
+    events, moment = Landing(tmp_path / "events", schema), datetime(2024, 3, 11)
+    sketch, mean = str(tmp_path / "sketch"), str(tmp_path / "mean")
+    for users, run in [((1, 2), Run(pause=True)), ((2, 7), Run())]:
+        for output in (sketch, mean):
+            lose_last_commits(output)
+        events.add(*[(*view(user, T), moment) for user in users])
+        visitors = traffic.estimate_visitors(spark, events.path, sketch, run=run)
+        means = traffic.windowed_means(
+            spark, events.path, mean, schema, "ts", "user_id", size=60, slide=60, run=run
+        )
+    assert [row[-1] for row in tuples(visitors.read("visitors"))] == [3]
+    assert tuples(means.read("means")) == [(T + 60, 4, 3.0)]
+
+
+def test_a_live_batch_that_goes_back_in_seq_is_reported(spark, tmp_path, output, caplog):
+    for seq in (20, 10):
+        line = as_line(1, IP, "fail", T)
+        write_parquet(tmp_path / "lines" / f"{seq}.parquet", LINE_SCHEMA, [(seq, line)])
+        outputs = logins.login_fail_pairs(spark, str(tmp_path / "lines"), output, run=LIVE)
+    assert "went back from seq 20 to 10" in caplog.text
+    assert tuples(outputs.read("alerts"), "last_seq") == [(10,)]
 
 
 def test_no_verdict_is_written_before_its_deadline(spark, tmp_path, output):

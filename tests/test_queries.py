@@ -29,6 +29,9 @@ ON_EMPTY_FEEDS = [
     "hot_urls_lateness_replay",
     "bitmap_visitors_job",
     "login_fail_pairs_job",
+    "order_notices_job",
+    "traffic_board_job",
+    "approx_returning_visitors",
     "item_daily_counts_merge",
     "item_pagerank",
     "login_fail_rings",
@@ -59,3 +62,16 @@ def test_empty_feeds(spark, empty_dir, few_tasks, name):
         assert_matches_sql(result, empty_dir, sql(name))
     else:
         assert result.count() == 0
+
+
+def test_the_served_url_ranking_ends_as_the_final_one(spark, awkward_dir, few_tasks):
+    served = QUERIES["hot_urls_live_upsert"](spark, awkward_dir)
+    assert assert_matches_sql(served.drop("revision"), awkward_dir, sql("hot_urls_job")) > 0
+
+
+def test_a_replay_within_one_processing_day_shares_one_cap(spark, awkward_dir, few_tasks):
+    clicks = QUERIES["ad_cap_wall_clock_reset"](spark, awkward_dir)
+    stated = """SELECT seq, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) click_number,
+                       if(click_number <= 100, 'passed', 'dropped') AS status
+                FROM ad_clicks WHERE user_id + ad_id + epoch_s IS NOT NULL"""
+    assert assert_matches_sql(clicks.select("seq", "click_number", "status"), awkward_dir, stated)

@@ -14,7 +14,7 @@ from shoptide.queries.support import sql
 from shoptide.streaming.clock import FOREVER
 from shoptide.streaming.job import Run
 from tests.awkward_feeds import write_awkward_feeds
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, lose_last_commits
 
 DISORDER = 3
 LOADS = 3
@@ -32,7 +32,9 @@ MARKETING, BOTH_SIDES = ["marketing_events"], ["order_lines", "receipt_lines"]
 # By the name of the SQL that states the result.
 CASES = {
     "hot_items_job": Case(rankings.hot_items, BEHAVIOR, ["rankings"]),
-    "hot_urls_job": Case(rankings.serve_hot_urls, ["access_lines"], ["rankings"]),
+    "hot_urls_job": Case(rankings.hot_urls, ["access_lines"], ["rankings"]),
+    "hot_urls_backfill": Case(rankings.serve_hot_urls, ["access_lines"], ["rankings"]),
+    "traffic_board_job": Case(traffic.traffic_board, BEHAVIOR, ["board"]),
     "page_views_job": Case(traffic.page_views, BEHAVIOR, ["page_views"]),
     "running_visitors_job": Case(
         partial(traffic.bitmap_visitors, every_view=True), BEHAVIOR, ["running"]
@@ -67,14 +69,6 @@ def land(data_dir: str, feed: str, load: int, folder: Path) -> str:
     return str(folder / feed)
 
 
-def lose_last_commits(output: str) -> None:
-    """Leave each query as if it had died between writing its last batch and recording that."""
-    for commits in Path(output).glob("_checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", CASES)
 def test_crashes_and_restarts_change_nothing(spark, timely_dir, few_tasks, tmp_path, output, name):
     job, feeds, tables = CASES[name]
@@ -88,9 +82,9 @@ def test_crashes_and_restarts_change_nothing(spark, timely_dir, few_tasks, tmp_p
     assert assert_matches_sql(result, timely_dir, sql(name)) > 0
 
 
-def test_the_end_of_input_waits_for_the_last_file(spark, awkward_dir, few_tasks, output):
+def test_a_finished_job_reads_nothing_more(spark, awkward_dir, few_tasks, output):
     source = f"{awkward_dir}/behavior_lines.parquet"
-    traffic.unique_visitors(spark, source, output, run=Run(files_per_batch=1))
+    traffic.unique_visitors(spark, source, output)
     rerun = traffic.unique_visitors(spark, source, output)
     assert_matches_sql(rerun.read("visitors"), awkward_dir, sql("unique_visitors_job"))
 

@@ -7,17 +7,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.jobs import feeds, orders, payments, rankings, traffic
+from shoptide.jobs import feeds, orders, payments, rankings, reports, traffic
 from shoptide.queries.support import sql
-from shoptide.session import shared_folder
-from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, ORDERS, RECEIPTS
+from shoptide.session import materialize, release, shared_folder, temporary_tables
+from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, ORDERS, RECEIPTS, TEXT_FEEDS
 from shoptide.sources.loads import split_into_loads
 from shoptide.sources.outputs import Outputs
 from shoptide.sources.readers import stored_events
 from shoptide.sources.tables import Table
 from tests.awkward_feeds import MIDNIGHT as T
 from tests.awkward_feeds import write_empty_feeds
-from tests.support import assert_matches_sql, frame, numbered, tuples, write_parquet
+from tests.support import assert_matches_sql, database, frame, numbered, tuples, write_parquet
 
 SCHEMA = "part int, key int, value string"
 
@@ -103,7 +103,7 @@ def test_order_loads_merge_in_any_order_and_any_number_of_times(spark, awkward_d
     first, second = split_into_loads(stored_events(spark, awkward_dir, ORDERS), 2)
     for load in (second, first, second):
         outputs = orders.merge_order_status(spark, load, output)
-    assert_matches_sql(outputs.read("orders").drop("day"), awkward_dir, sql("order_status_merge"))
+    assert_matches_sql(outputs.read("orders").drop("shelf"), awkward_dir, sql("order_status_merge"))
 
 
 def test_a_load_of_counts_that_is_offered_twice_counts_once(spark, output):
@@ -135,3 +135,52 @@ def test_closing_a_day_again_clears_the_exceptions_that_were_resolved(spark, out
         (date(2024, 3, 10), "unmatched_pay", None, 1, None),
         (date(2024, 3, 11), "matched", "card", 1, -5.0),
     ]
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    given = spark.read.parquet(write_parquet(tmp_path / "given.parquet", SCHEMA, [(0, 1, "a")]))
+    with temporary_tables():
+        (file,) = materialize(given).inputFiles()
+        release(given)
+    assert not Path(file.removeprefix("file:")).exists() and given.count() == 1
+
+
+def test_an_order_load_leaves_the_shelves_of_other_orders_alone(spark, output):
+    def load(*rows):
+        events = frame(spark, ORDERS.schema, numbered(rows))
+        return orders.merge_order_status(spark, events, output).table("orders")
+
+    before = load((1, "create", "", T), (orders.IDS_PER_RUN, "create", "", T))
+    after = load((1, "pay", "a", T + 5))
+    assert after.folders(["1"]) == before.folders(["1"])
+    assert tuples(after.read(), "shelf", "status") == [(0, "paid"), (1, "timeout")]
+
+
+def test_the_audit_lists_the_rows_that_it_counts_as_late(spark, awkward_dir, output):
+    late = feeds.audit_lateness(spark, awkward_dir, output).read("late")
+    stated = f"SELECT feed, day, late FROM ({sql('late_rows_audit')}) WHERE late > 0 ORDER BY ALL"
+    assert tuples(late.groupBy("feed", "day").count()) == database(awkward_dir).sql(stated).fetchall()
+
+
+def test_item_reports_are_also_written_as_text(spark, output):
+    events = frame(spark, BEHAVIOR.schema, numbered((1, item, 1, "pv", T) for item in (5, 5, 4)))
+    pages = rankings.write_item_reports(spark, events, output, size=60, slide=60).read("text")
+    lines = ["2024-03-11 00:01:00.0", "1. item=5 views=2", "2. item=4 views=1", ""]
+    assert [row.value for row in pages.collect()] == lines
+
+
+def test_an_event_that_no_line_can_hold_is_not_published(spark, tmp_path, output):
+    events = frame(spark, BEHAVIOR.schema, numbered((1, 2, 3, kind, 4) for kind in ("pv", "a,b")))
+    outputs = feeds.publish_behavior(spark, events, f"text:{tmp_path / 'topic'}", output)
+    assert tuples(spark.read.text(str(tmp_path / "topic"))) == [("1,2,3,pv,4",)]
+    assert tuples(outputs.read("quarantine"), "seq", "reason") == [(2, "separator_in_text")]
+
+
+def test_the_daily_report_agrees_with_its_cases_after_a_rerun(spark, awkward_dir, few_tasks, output):
+    for _ in range(2):
+        sources = (f"{awkward_dir}/{name}.parquet" for name in TEXT_FEEDS)
+        outputs = reports.daily_report(spark, *sources, output)
+    totals = outputs.read("report").groupBy().sum("login_alerts", "problem_orders", "unmatched_txs")
+    cases = ("login_alerts", "problem_orders", "unmatched_transactions")
+    assert list(totals.first()) == [outputs.read(name).count() for name in cases]
+    assert outputs.read("blacklist").count() and outputs.read("order_lines/rejects").count()
