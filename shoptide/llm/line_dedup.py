@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from shoptide.llm.documents import (
     WHITESPACE,
     ascii_lower,
-    id_cuts,
-    id_range,
     let,
     lines_of,
     packed,
@@ -21,6 +19,7 @@ from shoptide.llm.documents import (
     whole_text,
 )
 from shoptide.llm.sorted_runs import HASH, SortedRuns
+from shoptide.operators.ranges import range_cuts, range_index
 from shoptide.operators.rows import union
 from shoptide.session import scratch_folder
 
@@ -40,8 +39,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, batches: int =
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "line-runs")
-    cuts = id_cuts(docs, batches)
-    hashed = _hashed_lines(docs, min_chars).withColumn("batch", id_range(cuts))
+    cuts = range_cuts(docs, "doc_id", batches)
+    hashed = _hashed_lines(docs, min_chars).withColumn("batch", range_index("doc_id", cuts))
     hashed.write.partitionBy("batch").parquet(f"{folder}/lines")
     lines = spark.read.schema(hashed.schema).parquet(f"{folder}/lines")
 
