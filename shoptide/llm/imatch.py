@@ -10,9 +10,11 @@ Terms are the lower-cased runs of letters, marks and digits, handled as their 64
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_hexdigest
@@ -36,6 +38,12 @@ class Lexicon:
     terms: DataFrame
     size: int
 
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """The terms as a sorted array on every executor, ending in the greatest possible value."""
+        ordered = np.sort(np.append(self.terms.toArrow()["term"], np.iinfo(np.int64).max))
+        return self.terms.sparkSession.sparkContext.broadcast(ordered)
+
 
 @dataclass(frozen=True)
 class Subsets:
@@ -97,8 +105,7 @@ def with_fingerprints(
         terms = F.coalesce("kept", _terms(f"document.{text}"))
         return unpacked(rows, **{output: map_values(terms, lambda own: sign(own, own), "string")})
 
-    ordered = np.sort(lexicon.terms.toArrow()["term"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(np.append(ordered, np.iinfo(np.int64).max))
+    shared = lexicon.broadcast
 
     def prepare():
         known = shared.value

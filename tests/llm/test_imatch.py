@@ -40,10 +40,8 @@ def test_the_lexicon_is_the_band_over_all_rows(spark, lexicon, in_band):
 
 
 def test_broadcast_and_join_both_hash_the_sorted_lexicon_terms(odd_docs, lexicon, in_band):
-    sent, joined = (
-        counted(with_fingerprints(odd_docs, lexicon, most_broadcast_terms=most), "text", "fingerprint")
-        for most in (lexicon.size, 0)
-    )
+    both = (with_fingerprints(odd_docs, lexicon, most_broadcast_terms=n) for n in (lexicon.size, 0))
+    sent, joined = (counted(rows, "text", "fingerprint") for rows in both)
     assert sent == joined and sent.total() == len(ODD_ROWS)
     assert len(sent) == len({text for _, text in ODD_ROWS})
     for text, fingerprint in sent:
