@@ -9,12 +9,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import packed, uniform, unpacked
+from shoptide.operators.rows import union
 from shoptide.operators.skew import salted_join
-from shoptide.session import materialize_with
+from shoptide.session import materialize_counted, materialize_with, release
 
 TOPIC_WORD_BYTES = 6
 
@@ -89,18 +90,25 @@ def rake(
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share to keep must be above 0 and at most 1.")
-    cells, found = materialize_with(cells, count=F.count("*"), total=F.sum("tokens"))
-    state = _with_targets(cells, margins, keep_share * (found["total"] or 0))
-    state = state.withColumn("weight", F.lit(float(keep_share)))
+    state, found = materialize_with(
+        cells.withColumn("weight", F.lit(float(keep_share))),
+        count=F.count("*"),
+        total=F.sum("tokens"),
+    )
+    budget = keep_share * (found["total"] or 0)
+    targets = {name: _targets(state, name, margin, budget) for name, margin in margins.items()}
     probability = F.least(F.col("weight"), F.lit(1.0))
     change = F.try_divide(F.abs(probability - F.col("earlier")), F.col("earlier"))
     for _ in range(max_sweeps):
-        state = state.withColumn("earlier", probability)
+        spent, raked = [state], state.withColumn("earlier", probability)
         for name in margins:
-            gets = F.sum(probability * F.col("tokens")).over(_category(name))
-            factor = F.coalesce(F.try_divide(F.col("targets")[name], gets), F.lit(1.0))
-            state = state.withColumn("weight", F.col("weight") * factor)
-        state, sweep = materialize_with(state, change=F.max(change))
+            raked = raked.withColumn("category", _category(name))
+            factors, size = materialize_counted(_factors(raked, probability, targets[name]))
+            raked = salted_join(raked, factors, ["category"], lookup_rows=size)
+            raked = raked.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+            spent.append(factors)
+        state, sweep = materialize_with(raked, change=F.max(change))
+        release(*spent)
         if (sweep["change"] or 0) <= tolerance:
             break
     else:
@@ -120,17 +128,22 @@ def lexical_topic(words: Column, topics: int = 8) -> Column:
     return F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
 
 
-def _category(name: str):
-    return Window.partitionBy(F.col("cell")[name])
+def _category(name: str) -> Column:
+    """A cell's category on one margin, inside a struct so that null joins like any other value."""
+    return F.struct(F.col("cell")[name].alias("value"))
+
+
+def _targets(cells: DataFrame, name: str, margin: Margin, budget: float) -> DataFrame:
+    """``(category, target)``: how a margin divides the ``budget`` of tokens."""
+    sizes = cells.groupBy(_category(name).alias("category")).agg(F.sum("tokens").alias("tokens"))
+    weight = margin.weight(F.col("category.value"), F.col("tokens"))
+    weights, found = materialize_with(sizes.withColumn("weight", weight), total=F.sum("weight"))
+    scale = budget / found["total"] if found["total"] else 0.0
+    return weights.select("category", (F.col("weight") * scale).alias("target"))
 
 
-def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], budget: float) -> DataFrame:
-    """Add ``targets``: for each margin, the tokens that the cell's category should get."""
-    targets = []
-    for name, margin in margins.items():
-        category = F.col("cell")[name]
-        sizes = cells.groupBy(category.alias("category")).agg(F.sum("tokens").alias("tokens"))
-        total = sizes.agg(F.sum(margin.weight(F.col("category"), F.col("tokens")))).first()[0]
-        weight = margin.weight(category, F.sum("tokens").over(_category(name)))
-        targets.append((weight * (budget / total if total else 0.0)).alias(name))
-    return cells.withColumn("targets", F.struct(*targets))
+def _factors(cells: DataFrame, probability: Column, targets: DataFrame) -> DataFrame:
+    """``(category, factor)``: the target over the tokens now expected; 1 if there are none."""
+    expected = cells.select("category", (probability * F.col("tokens")).alias("expected"))
+    factor = F.coalesce(F.try_divide(F.sum("target"), F.sum("expected")), F.lit(1.0))
+    return union([expected, targets]).groupBy("category").agg(factor.alias("factor"))

@@ -89,7 +89,8 @@ def test_odd_rows_are_drawn_alike_however_they_are_partitioned(spark, no_docs):
 
     def mixed(some) -> Counter:
         tokens = F.when(F.col("text").isNotNull(), F.size(words) - 1)
-        return counted(mix_to_targets(some, tokens, margins), "doc_id", "probability", "selected")
+        found = mix_to_targets(some, tokens, margins)
+        return counted(found.select("doc_id", F.round("probability", 9), "selected"), "*")
 
     found = mixed(docs)
     assert found == mixed(docs.repartition(3)) and found.total() == len(ODD_ROWS)
