@@ -53,7 +53,7 @@ def row_key(text: str = "text") -> Column:
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, beside a struct ``document`` that keeps all others out of the way."""
+    """The ``working`` columns, beside a struct ``document`` that keeps the rest out of the way."""
     named = (column.alias(name) for name, column in working.items())
     return docs.select(F.struct("*").alias("document"), *named)
 

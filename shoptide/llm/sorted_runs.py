@@ -18,10 +18,11 @@ from shoptide.sources.files import Folder
 HASH = ["high", "low"]
 RUN_SCHEMA = "high bigint, low bigint, owner bigint"
 
-# Makes Spark read runs bucket by bucket, and rely on the order inside the buckets' files.
 TRUST_SORTED_BUCKETS = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Lets a merge join rely on the order inside a bucket that has just one file.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Otherwise a union of runs passes for bucketed, and compaction writes a file per run.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -39,8 +40,8 @@ class SortedRuns:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._fanout = fanout
-        manifests = self._folder.names("manifests")
-        state = json.loads(self._folder.read_text(f"manifests/{manifests[-1]}")) if manifests else {}
+        latest = max(self._folder.names("manifests"), default=None)
+        state = json.loads(self._folder.read_text(f"manifests/{latest}")) if latest else {}
         self._buckets: int = state.get("buckets", shuffle_tasks(spark))
         self._batches: dict[str, str] = state.get("batches", {})
         self.levels: list[list[str]] = state.get("levels", [[]])
@@ -98,7 +99,7 @@ class SortedRuns:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only from its catalog. Dropping an external table leaves its files."""
+        """Spark knows buckets only from its catalog. A dropped external table keeps its files."""
         name = f"sorted_run_{uuid.uuid4().hex}"
         try:
             yield name

@@ -24,7 +24,7 @@ def ranks():
 def whole(ranks) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks.read_bytes().splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 def test_the_query_digests_the_ids_and_the_round_trip(spark, tmp_path, whole):

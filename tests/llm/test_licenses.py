@@ -80,7 +80,8 @@ def test_the_filters_lose_and_repeat_no_pair(spark, threshold):
     templates = [set(chance.sample(range(16), chance.randint(1, 10))) for _ in range(25)]
     sets = [chance.sample(range(16), chance.randint(0, 14)) for _ in range(150)]
     rows = spark.createDataFrame(list(enumerate(sets)), "id int, tokens array<int>")
-    assert tuples(containment_join(rows, templates, threshold), "id", "template", "containment") == [
+    found = containment_join(rows, templates, threshold)
+    assert tuples(found, "id", "template", "containment") == [
         (number, template, share)
         for number, tokens in enumerate(sets)
         for template, wanted in enumerate(templates)

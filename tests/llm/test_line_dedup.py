@@ -18,8 +18,8 @@ RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 # Lines around the rules for keys: case, blanks at the ends, and ten code points.
 TRICKY_LINES = [
     "Shared Footer", " shared footer\r", "\x0bSHARED FOOTER\x0c", "shared  footer", "", "   ",
-    "123456789", " 123456789 ", "1234567890", "😀" * 9, "😀" * 10, "École du soir", "école du soir",
-    "ÉCOLE DU SOIR", " shared footer",
+    "123456789", " 123456789 ", "1234567890", "😀" * 9, "😀" * 10,
+    "École du soir", "école du soir", "ÉCOLE DU SOIR", " shared footer",
 ]
 
 
@@ -48,7 +48,8 @@ def test_any_number_of_batches_matches_brute_force(spark, batches):
     chance = random.Random(0)
     lines = TRICKY_LINES + [f"line number {number}" for number in range(60)]
     rows = [(i, "\n".join(chance.choices(lines, k=8))) for i in chance.sample(range(-99, 99), 50)]
-    assert counted(dedup_lines(documents(spark, rows), batches=batches), *RESULT) == brute_force(rows)
+    cleaned = dedup_lines(documents(spark, rows), batches=batches)
+    assert counted(cleaned, *RESULT) == brute_force(rows)
 
 
 def test_odd_rows_run_without_python(odd_docs, no_docs, capsys):
@@ -81,5 +82,5 @@ def test_runs_are_compacted_and_merged_in_place(spark, output, capsys):
     assert list(map(len, runs.levels)) == [1, 0, 1]
     with session_settings(spark, TRUST_SORTED_BUCKETS):
         plan = physical_plan(runs.unseen(hashes(range(99))), capsys)
-    assert [plan.count(step) for step in ("SortMergeJoin", "Exchange", "- Sort [")] == [2, 1, 1]
+    assert list(map(plan.count, ("SortMergeJoin", "Exchange", "- Sort ["))) == [2, 1, 1], plan
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

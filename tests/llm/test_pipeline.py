@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 from tests.support import write_parquet
 
 FOOTER = "Kemo tari nasu lope diva tamo."
-CLEAN = [(seed, f"{prose(seed)}\n{FOOTER}", "aa", f"src{seed % 4 // 3}") for seed in range(100, 260)]
+CLEAN = [(n, f"{prose(n)}\n{FOOTER}", "aa", f"src{n % 4 // 3}") for n in range(100, 260)]
 JUNK = [(seed, junk(seed), "aa", "src0") for seed in range(300, 340)]
 ONE_LINE = prose(9, 3000).replace("\n", " ")
 NEAR_COPIES = [(400, ONE_LINE, "aa", "src1"), (401, ONE_LINE + " Ta.", "aa", "src1")]
