@@ -1,5 +1,7 @@
 """Jobs that watch orders for their payment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shoptide.sources.feeds import ORDERS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.streaming import sequences
+from shoptide.streaming.episodes import write_cases
 from shoptide.streaming.job import STORED, Run, StreamJob
 
 # How long a live order waits for a late payment, and a live payment for its order.
@@ -42,16 +45,15 @@ def order_pay_status(
     """Stream order lines into an outcome per order: the table ``paid``, or else ``exceptions``.
 
     An order stays open for ``grace`` seconds beyond its limit: five minutes if live, and else to
-    the end. A payment after that is reported by itself, as one without a creation. This is the
-    final word on each order; ``order_notices`` reports a payment the moment it arrives.
+    the end. A payment after that is reported by itself, as one without a creation. Live, an order
+    is reported as soon as the watermark has passed both its creation and its payment.
     """
     job = StreamJob(spark, output, run)
     grace = job.patience(grace, LIVE_GRACE)
     patience = F.when(creates(), within + grace).otherwise(grace)
     steps = job.watermarked(job.lines(source, ORDERS), creates() | pays(), grace=patience)
-    times = orders.order_times(steps, patience=patience)
-    routes = Routes.split(F.col("status") == PAID, PAID, "exceptions")
-    job.write(orders.with_pay_status(times, within), routes)
+    judge = partial(orders.with_pay_status, within=within)
+    write_cases(job, steps, ["order_id"], patience, orders.earliest_steps(), judge, _paid_or_not())
     return job.execute()
 
 
@@ -67,7 +69,7 @@ def order_notices(
     job = StreamJob(spark, output, run)
     halves = orders.order_halves(job.lines(source, ORDERS), within)
     notices = sequences.paired_arrivals(halves, ["order_id"], 1).then(orders.order_notices, within)
-    job.write_steps(notices, Routes.split(F.col("status") == PAID, PAID, "exceptions"))
+    job.write_steps(notices, _paid_or_not())
     return job.execute()
 
 
@@ -113,3 +115,7 @@ def merge_order_status(
     states = orders.order_states(read_events(spark, source, ORDERS))
     outputs.table("orders", "shelf").merge(filed(states), merged)
     return outputs
+
+
+def _paid_or_not() -> Routes:
+    return Routes.split(F.col("status") == PAID, PAID, "exceptions")

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.text import is_filled
 from shoptide.plans import payments
-from shoptide.plans.payments import MATCHED, NOTICE_STATUSES, STATUSES, TOLERANCE
+from shoptide.plans.payments import CASE_KEYS, MATCHED, NOTICE_STATUSES, STATUSES, TOLERANCE
 from shoptide.session import cached
 from shoptide.sources.feeds import ORDERS, RECEIPTS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
+from shoptide.streaming.episodes import write_cases
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.joins import interval_join
 from shoptide.streaming.sequences import paired_arrivals
@@ -50,13 +52,14 @@ def reconcile(
     """Reconcile order and receipt lines: ``matched``, ``unmatched_pay``, ``unmatched_receipt``.
 
     A transaction stays open for ``grace`` seconds beyond the tolerance: a minute if live, and else
-    to the end. A line that repeats its id after that starts a new case. This is the final word on
-    each transaction; ``transaction_notices`` reports a match the moment it is complete.
+    to the end. A line that repeats its id after that starts a new case. Live, a case is reported as
+    soon as the watermark has passed both its payment and its receipt.
     """
     job = StreamJob(spark, output, run)
     patience = tolerance + job.patience(grace, LIVE_GRACE)
-    paid, confirmed = _sides(job, orders, receipts, patience)
-    job.write(payments.reconcile(paid, confirmed, tolerance, patience), Routes.by_status(*STATUSES))
+    sides = payments.case_sides(*_sides(job, orders, receipts, patience))
+    judge, routes = partial(payments.judged_cases, tolerance=tolerance), Routes.by_status(*STATUSES)
+    write_cases(job, sides, CASE_KEYS, patience, payments.earliest_sides(), judge, routes)
     return job.execute()
 
 
@@ -68,7 +71,7 @@ def transaction_notices(
     patience: int = TOLERANCE,
     run: Run = STORED,
 ) -> Outputs:
-    """Announce each payment's and receipt's outcome the moment it is decided, in a table per status.
+    """Announce each payment's and receipt's outcome as it is decided, in a table per status.
 
     The feeds are handled in one order of ``seq``, order lines first on ties, so no line is ever too
     late. Two halves leave as ``matched`` as soon as both are there. One that waits alone leaves as
@@ -77,7 +80,8 @@ def transaction_notices(
     """
     job = StreamJob(spark, output, run)
     events = job.interleaved({"order_": (orders, ORDERS), "receipt_": (receipts, RECEIPTS)})
-    outcomes = paired_arrivals(payments.transaction_halves(events, patience), ["tx_id", "own_case"], 2)
+    halves = payments.transaction_halves(events, patience)
+    outcomes = paired_arrivals(halves, CASE_KEYS, sides=2)
     job.write_steps(outcomes.then(payments.transaction_notices), Routes.by_status(*NOTICE_STATUSES))
     return job.execute()
 
@@ -116,7 +120,8 @@ def _sides(
     job: StreamJob, orders: str, receipts: str, grace: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """The watermarked payments and receipts. Each side has its own quarantine and late table."""
-    events, confirmed = job.lines(orders, ORDERS, "order_"), job.lines(receipts, RECEIPTS, "receipt_")
+    events = job.lines(orders, ORDERS, "order_")
+    confirmed = job.lines(receipts, RECEIPTS, "receipt_")
     return (
         job.watermarked(events, is_filled("tx_id"), grace=grace, late="order_late"),
         job.watermarked(confirmed, grace=grace, late="receipt_late"),

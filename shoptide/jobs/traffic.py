@@ -163,7 +163,7 @@ def summarise_audiences(spark: SparkSession, source: Source, output: str) -> Out
 
 
 def flag_returning_visitors(spark: SparkSession, source: Source, output: str) -> Outputs:
-    """Judge a load's daily ``visitors`` by the Bloom filter of who was ``seen`` up to the day before.
+    """Judge a load's daily ``visitors`` by a Bloom filter of who was ``seen`` on earlier days.
 
     Each day of ``seen`` holds the whole filter, so a load needs only the last day before it and no
     earlier event. Loads should come in the order of their days; one can be offered again.
@@ -180,7 +180,8 @@ def flag_returning_visitors(spark: SparkSession, source: Source, output: str) ->
         if new_days := seen.partitions_of(visitors):
             days = _from_day_before(spark, new_days, seen.partitions)
             stored = seen.read(days)
-            added = bloom.blocks_of(visitors, "user_id", "day", bloom.room_for(stored, load["users"]))
+            generation = bloom.room_for(stored, load["users"])
+            added = bloom.blocks_of(visitors, "user_id", "day", generation)
             dates = F.lit(days).cast("array<date>")
             changed = days if days[0] in new_days else days[1:]
             seen.replace(bloom.accumulated(added.unionByName(stored), "day", dates), changed)

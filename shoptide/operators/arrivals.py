@@ -69,7 +69,7 @@ def pair_on_arrival(arrivals: DataFrame, keys: Sequence[str], sides: int) -> Dat
         .previous("start", F.when(~fits, F.col("place")))
         .rows
     )
-    # In a run of rows that each fit the one before, the first waits, the second takes it, and so on.
+    # Where each row fits the one before, the first waits, the second takes it, and so on.
     before_waited = (F.col("place") - F.col("start")) % 2 == 1
     is_closing = F.col("entry").isNull()
     outcome = F.when(gone, EXPIRED).when(fits, PAIRED).when(is_closing, WAITING).otherwise(REPLACED)

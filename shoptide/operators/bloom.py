@@ -24,10 +24,10 @@ BLOCK = ["blocks", "block"]
 
 
 def blocks_of(rows: DataFrame, value: str, period: str, blocks: int) -> DataFrame:
-    """``(period, blocks, block, words)``: the bits that each period's values set in a generation."""
-    placed = rows.withColumn("blocks", F.lit(blocks).cast("long")).withColumn("block", _block(value))
+    """``(period, blocks, block, words)``: the bits that a period's values set in a generation."""
+    sized = rows.withColumn("blocks", F.lit(blocks).cast("long"))
     bits = (F.bit_or(bit).alias(word) for word, bit in _bits(value).items())
-    return placed.groupBy(period, *BLOCK).agg(*bits)
+    return sized.groupBy(period, "blocks", _block(value).alias("block")).agg(*bits)
 
 
 def room_for(record: DataFrame, values: int) -> int:
@@ -57,7 +57,7 @@ def accumulated(record: DataFrame, period: str, periods: Column) -> DataFrame:
 def seen_before(
     rows: DataFrame, value: str, period: str, record: DataFrame, periods: Column
 ) -> DataFrame:
-    """Add ``seen_before`` to distinct ``rows``, by the ``record`` of the previous of ``periods``."""
+    """Add ``seen_before`` to distinct ``rows``, by the ``record`` of the period before."""
     generations = [blocks for (blocks,) in record.select("blocks").distinct().collect()]
     following = F.get(periods, F.array_position(periods, F.col(period)).cast("int"))
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(value).items()))

@@ -80,7 +80,7 @@ def nearest_sources(
     release(members)
     start = sources.select(node, F.lit(0).cast("long").alias("hops"), F.col(node).alias("source"))
     layer, size = materialize_counted(start.distinct())
-    layers = [layer]
+    layers, smallest = [layer], F.min("source").alias("source")
     while size:
         settled = 0
         with (
@@ -88,7 +88,7 @@ def nearest_sources(
             _pinned(links, link_count, group) as to_nodes,
         ):
             while size and settled <= SETTLED_SHARE * link_count:
-                reached = to_groups(layer).groupBy(group, "hops").agg(F.min("source").alias("source"))
+                reached = to_groups(layer).groupBy(group, "hops").agg(smallest)
                 offers = to_nodes(reached).select(node, (F.col("hops") + 1).alias("hops"), "source")
                 settled += size
                 layer, size = materialize_counted(_newly_reached(offers, layers[-2:], node))

@@ -90,8 +90,9 @@ def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = {key_hash: math.ceil(count / rate) for key_hash, count in largest}
     total = sizes.pop(None, 1)
     limit = max(_min_rows(spark), total * min_share)
-    hot = {key_hash: size for key_hash, size in sizes.items() if size > limit} if keys else {0: total}
-    return HotKeys(tuple(keys), hot, math.ceil(limit / SLICES_OF_SMALLEST_HOT_KEY))
+    hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
+    slice_rows = math.ceil(limit / SLICES_OF_SMALLEST_HOT_KEY)
+    return HotKeys(tuple(keys), hot if keys else {0: total}, slice_rows)
 
 
 def salted_join(

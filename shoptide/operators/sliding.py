@@ -87,11 +87,10 @@ def add_up_spans(
 
 def split_spans(spans: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
     """The parts of ``spans`` in the windows that end before ``end``, and in all later ones."""
-    border = F.lit(end).cast("long")
-    earlier, later = spans.where(F.col("first_end") < border), spans.where(F.col("stop_end") > border)
+    first, stop, border = F.col("first_end"), F.col("stop_end"), F.lit(end).cast("long")
     return (
-        earlier.withColumn("stop_end", F.least("stop_end", border)),
-        later.withColumn("first_end", F.greatest("first_end", border)),
+        spans.where(first < border).withColumn("stop_end", F.least(stop, border)),
+        spans.where(stop > border).withColumn("first_end", F.greatest(first, border)),
     )
 
 
@@ -140,7 +139,7 @@ def sliding_means(rows: DataFrame, keys: Sequence[str], value: str, windows: Sli
 def sliding_distinct(
     rows: DataFrame, keys: Sequence[str], value: str, windows: Sliding
 ) -> DataFrame:
-    """``(window_end, keys, cnt, distinct)``: rows, and exactly how many non-null values they have."""
+    """``(window_end, keys, cnt, distinct)``: rows, and their exact number of non-null values."""
     return distinct_in_windows(count_spans(rows, [*keys, value], windows), keys, value, windows)
 
 

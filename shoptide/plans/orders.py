@@ -37,9 +37,15 @@ def order_times(steps: DataFrame, *extra: Column, patience: Column | None = None
 
     On a stream, a step keeps its order open for ``patience`` seconds.
     """
-    create_s = F.min(F.when(creates(), F.col("epoch_s"))).alias("create_s")
-    pay_s = F.min(F.when(pays(), F.col("epoch_s"))).alias("pay_s")
-    return per_episode(steps, ["order_id"], patience, create_s, pay_s, *extra)
+    return per_episode(steps, ["order_id"], patience, *earliest_steps(), *extra)
+
+
+def earliest_steps() -> list[Column]:
+    """Aggregates to the times of the first creation and the first payment."""
+    return [
+        F.min(F.when(creates(), F.col("epoch_s"))).alias("create_s"),
+        F.min(F.when(pays(), F.col("epoch_s"))).alias("pay_s"),
+    ]
 
 
 def with_pay_status(orders: DataFrame, within: int = PAY_LIMIT) -> DataFrame:

@@ -21,6 +21,7 @@ MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatch
 STATUSES = (MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT)
 NOTICE_STATUSES = (*STATUSES, REPLACED)
 
+CASE_KEYS = ("tx_id", "own_case")
 PAIR_TIMES = ("pay_s", "receipt_s")
 PAIR_COLUMNS = ("pay_seq", "receipt_seq", "tx_id", "order_id", "pay_s", "pay_channel", "receipt_s")
 
@@ -47,31 +48,36 @@ def pairs_within(
 
 
 def reconcile(
-    payments: DataFrame,
-    receipts: DataFrame,
-    tolerance: int | None = TOLERANCE,
-    patience: int | None = None,
+    payments: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE
 ) -> DataFrame:
     """Match each transaction's earliest payment with its earliest receipt.
 
     If they are more than ``tolerance`` apart, each is reported as unmatched; without a tolerance
-    the id alone decides. A receipt without an id is an unmatched case of its own. On two
-    watermarked streams, a row keeps its transaction open for ``patience`` seconds.
+    the id alone decides.
     """
-    sides = union(
+    kept = case_sides(payments, receipts).groupBy(*CASE_KEYS).agg(*earliest_sides())
+    return judged_cases(kept, tolerance)
+
+
+def case_sides(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Both as rows with a ``pay`` or a ``receipt``. A receipt without an id is its ``own_case``."""
+    return union(
         [
-            payments.select(*_clock(payments), "tx_id", _side("order_id").alias("pay")),
+            payments.select(*_times(payments), "tx_id", _side("order_id").alias("pay")),
             receipts.select(
-                *_clock(receipts),
-                "tx_id",
-                _side("pay_channel").alias("receipt"),
-                F.when(F.col("tx_id").isNull(), F.col("seq")).alias("own_case"),
+                *_times(receipts), "tx_id", _side("pay_channel").alias("receipt"), _own_case()
             ),
         ]
     )
-    earliest = F.min("pay").alias("pay"), F.min("receipt").alias("receipt")
-    kept = per_episode(sides, ["tx_id", "own_case"], patience, *earliest)
 
+
+def earliest_sides() -> list[Column]:
+    """Aggregates such rows to the first payment and the first receipt."""
+    return [F.min("pay").alias("pay"), F.min("receipt").alias("receipt")]
+
+
+def judged_cases(kept: DataFrame, tolerance: int | None) -> DataFrame:
+    """Each transaction's earliest sides as one matched case, or else as a case for each."""
     pay, receipt, nothing = F.col("pay"), F.col("receipt"), F.lit(None)
     lag = F.abs(receipt["epoch_s"] - pay["epoch_s"])
     too_far = F.lit(False) if tolerance is None else lag > tolerance
@@ -93,13 +99,10 @@ def reconcile(
 
 
 def transaction_halves(events: DataFrame, wait: int = TOLERANCE) -> DataFrame:
-    """Order events (``feed`` 0) and receipts (1) as arrivals to pair by ``tx_id`` and ``own_case``.
-
-    A receipt without an id is a case of its own, which nothing can match.
-    """
+    """Order events (``feed`` 0) and receipts (1) as arrivals to pair by the ``CASE_KEYS``."""
     return events.where((F.col("feed") == 1) | is_filled("tx_id")).select(
         "tx_id",
-        F.when(F.isnull("tx_id"), F.col("seq")).alias("own_case"),
+        _own_case(),
         "seq",
         "epoch_s",
         "order_id",
@@ -209,8 +212,12 @@ def _side(detail: str) -> Column:
     return F.struct("epoch_s", "seq", detail)
 
 
-def _clock(rows: DataFrame) -> list[str]:
-    return [EVENT_TIME if rows.isStreaming else "epoch_s"]
+def _own_case() -> Column:
+    return F.when(F.isnull("tx_id"), F.col("seq")).alias("own_case")
+
+
+def _times(rows: DataFrame) -> list[str]:
+    return [EVENT_TIME, "epoch_s"] if rows.isStreaming else []
 
 
 def _lag() -> Column:

@@ -79,7 +79,7 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's traffic, click fraud, login alerts, orders and transactions, from the raw feeds."""
+    """Each day's traffic, click fraud, login alerts, orders and transactions, from raw feeds."""
     return run_job(daily_report, spark, data_dir, *TEXT_FEEDS).read("report")
 
 

@@ -28,7 +28,7 @@ def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last hour's views, visitors and top items, as they stood when a line closed the window."""
+    """The last hour's views, visitors and top items, as they stood when the window closed."""
     return run_job(jobs.traffic_board, spark, data_dir, BEHAVIOR.lines_table).read("board")
 
 

@@ -1,9 +1,9 @@
 """The first stage of every streaming job: raw input in, typed events out in arrival order.
 
-A source is read and parsed once. Its faulty rows go to a quarantine, and the rest are cut by ``seq``
-into *parts* of bounded size. The job's other queries follow the table of events, into which the
-parts are moved one by one. So neither the order of files nor the size of a backlog decides what a
-micro-batch holds.
+A source is read and parsed once. Its faulty rows go to a quarantine, and the rest are cut by
+``seq`` into *parts* of bounded size. The job's other queries follow the table of events, into which
+the parts are moved one by one. So neither the order of files nor the size of a backlog decides what
+a micro-batch holds.
 """
 
 import json

@@ -89,6 +89,12 @@ class StreamJob:
         if self.wait < FOREVER:
             self._mark("limited_wait")
 
+    @property
+    def started_live(self) -> bool:
+        """Whether the first run was live. A choice of queries must not change on resuming."""
+        self._mark("first_run", "live" if self.run.live else "stored")
+        return self._checkpoints.read_text("first_run") == "live"
+
     def patience(self, chosen: int | None, when_live: int) -> int:
         """How long to wait for something: as chosen, or else without limit unless live."""
         if chosen is not None:
@@ -146,7 +152,7 @@ class StreamJob:
         grace: Column | int = 0,
         late: str = LATE,
     ) -> DataFrame:
-        """The ``wanted`` events that are :meth:`on_time`, under a watermark that all events move."""
+        """The ``wanted`` events that are :meth:`on_time`, under a watermark that all move."""
         events = self.on_time(events, wanted, pane, grace, late).drop(LATE_BEFORE)
         return with_watermark(events, self.wait, ticks=self.ticks(), wanted=wanted)
 
@@ -158,7 +164,7 @@ class StreamJob:
         grace: Column | int = 0,
         late: str = LATE,
     ) -> DataFrame:
-        """``events`` without those that came too late; the ``wanted`` ones go to the table ``late``.
+        """``events`` without those that came too late; ``wanted`` ones go to the table ``late``.
 
         An event is on time until the watermark passes its time plus ``grace`` or, if events are
         counted by ``pane``, the end of its pane. Spark thus never has to drop a row unseen.

@@ -190,6 +190,15 @@ def test_no_verdict_is_written_before_its_deadline(spark, tmp_path, output):
     assert verdicts() == [(1, T, T + 900, "paid")]
 
 
+def test_a_paid_order_is_reported_promptly_and_its_repeats_are_absorbed(spark, lines, output):
+    lines.add((1, "create", "", T), (1, "pay", "a", T + 5), (2, "create", "", T + 6))
+    outputs = orders.order_pay_status(spark, lines.path, output, run=LIVE)
+    assert tuples(outputs.read("paid", "exceptions")) == [(1, "paid", T, T + 5)]
+    lines.add((1, "pay", "a", T + 700))
+    outputs = orders.order_pay_status(spark, lines.path, output)
+    assert tuples(outputs.read("paid", "exceptions"), "status") == [("paid",), ("timeout",)]
+
+
 def test_a_payment_after_the_grace_is_reported_by_itself(spark, lines, output):
     lines.add(
         *[(order, "create", "", T) for order in (1, 2)],

@@ -32,7 +32,7 @@ class Line(NamedTuple):
 
 
 def one_by_one(lines: list[Line], sides: int):
-    """``(first half, second half, the half that waited, outcome, deciding seq)`` for each notice."""
+    """``(first half, second half, the half that waited, outcome, deciding seq)`` per notice."""
     waiting, newest = {}, [-math.inf] * sides
 
     def notice(waiter: Line, partner: Line, outcome: str, seq: int | None) -> tuple:

@@ -66,7 +66,8 @@ def test_a_timeline_with_a_hot_key_reads_its_source_twice(spark):
     source = spark.range(90_000, numPartitions=2).selectExpr("id seq", "if(id % 3 = 0, -1, id) key")
     timeline = Timeline.of(source.mapInArrow(counting, source.schema), ["key"], ["seq"])
     rows = timeline.previous("before", F.col("seq")).running_sum("place", F.lit(1)).rows
-    assert timeline.hot and tuple(rows.agg(F.max("place"), F.count("before")).first()) == (30_000, 29_999)
+    assert timeline.hot
+    assert tuple(rows.agg(F.max("place"), F.count("before")).first()) == (30_000, 29_999)
     assert reads.value == 2 * 90_000
 
 

@@ -71,7 +71,8 @@ def test_the_served_url_ranking_ends_as_the_final_one(spark, awkward_dir, few_ta
 
 def test_a_replay_within_one_processing_day_shares_one_cap(spark, awkward_dir, few_tasks):
     clicks = QUERIES["ad_cap_wall_clock_reset"](spark, awkward_dir)
-    stated = """SELECT seq, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) click_number,
+    stated = """SELECT seq,
+                       row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) click_number,
                        if(click_number <= 100, 'passed', 'dropped') AS status
                 FROM ad_clicks WHERE user_id + ad_id + epoch_s IS NOT NULL"""
     assert assert_matches_sql(clicks.select("seq", "click_number", "status"), awkward_dir, stated)

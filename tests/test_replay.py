@@ -23,6 +23,8 @@ from tests.support import (
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
+BOTH_SIDES = ["order_lines", "receipt_lines"]
+
 
 def write_text_files(folder: Path, *contents: list[tuple]) -> str:
     """Text files that all landed in the same millisecond."""
@@ -38,7 +40,7 @@ def write_text_files(folder: Path, *contents: list[tuple]) -> str:
     [
         ("login_fail_pairs_job", logins.login_fail_pairs, ["login_lines"], "alerts", 230),
         ("ad_province_job", ads.ad_clicks_by_province, ["ad_click_lines"], "counts", 800),
-        ("tx_interval_join_job", payments.pair_receipts, ["order_lines", "receipt_lines"], "pairs", 150),
+        ("tx_interval_join_job", payments.pair_receipts, BOTH_SIDES, "pairs", 150),
     ],
 )
 def test_shuffled_files_give_the_same_result_in_small_batches(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -82,6 +83,20 @@ def test_crashes_and_restarts_change_nothing(spark, timely_dir, few_tasks, tmp_p
     assert assert_matches_sql(result, timely_dir, sql(name)) > 0
 
 
+@pytest.mark.parametrize("name", ["order_pay_status_job", "tx_reconcile_job"])
+def test_cases_reported_promptly_are_the_stored_ones(
+    spark, timely_dir, few_tasks, tmp_path, output, name
+):
+    job, feeds, tables = CASES[name]
+    sources = [land(timely_dir, feed, 0, tmp_path) for feed in feeds]
+    early = job(spark, *sources, output, run=Run(live=True, pause=True, wait=DISORDER))
+    assert early.read(*tables).count() > 0
+    lose_last_commits(output)
+    for feed, load in product(feeds, range(1, LOADS)):
+        land(timely_dir, feed, load, tmp_path)
+    assert_matches_sql(job(spark, *sources, output).read(*tables), timely_dir, sql(name))
+
+
 def test_a_finished_job_reads_nothing_more(spark, awkward_dir, few_tasks, output):
     source = f"{awkward_dir}/behavior_lines.parquet"
     traffic.unique_visitors(spark, source, output)

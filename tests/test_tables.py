@@ -159,7 +159,8 @@ def test_an_order_load_leaves_the_shelves_of_other_orders_alone(spark, output):
 def test_the_audit_lists_the_rows_that_it_counts_as_late(spark, awkward_dir, output):
     late = feeds.audit_lateness(spark, awkward_dir, output).read("late")
     stated = f"SELECT feed, day, late FROM ({sql('late_rows_audit')}) WHERE late > 0 ORDER BY ALL"
-    assert tuples(late.groupBy("feed", "day").count()) == database(awkward_dir).sql(stated).fetchall()
+    expected = database(awkward_dir).sql(stated).fetchall()
+    assert tuples(late.groupBy("feed", "day").count()) == expected
 
 
 def test_item_reports_are_also_written_as_text(spark, output):
@@ -176,7 +177,7 @@ def test_an_event_that_no_line_can_hold_is_not_published(spark, tmp_path, output
     assert tuples(outputs.read("quarantine"), "seq", "reason") == [(2, "separator_in_text")]
 
 
-def test_the_daily_report_agrees_with_its_cases_after_a_rerun(spark, awkward_dir, few_tasks, output):
+def test_a_rerun_daily_report_agrees_with_its_cases(spark, awkward_dir, few_tasks, output):
     for _ in range(2):
         sources = (f"{awkward_dir}/{name}.parquet" for name in TEXT_FEEDS)
         outputs = reports.daily_report(spark, *sources, output)
