@@ -85,8 +85,8 @@ def rake(
 
     A cell's weight is a product of one factor per margin, and its probability is that weight, but
     at most 1. Each step scales a category's weights by its target over what it gets, so cells with
-    room make up for those that are full. It ends when a sweep changes no probability by more than
-    ``tolerance`` of its value.
+    room make up for those that are full. It ends when a sweep over all margins moves no more than
+    ``tolerance`` of the tokens to keep.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share to keep must be above 0 and at most 1.")
@@ -98,7 +98,7 @@ def rake(
     budget = keep_share * (found["total"] or 0)
     targets = {name: _targets(state, name, margin, budget) for name, margin in margins.items()}
     probability = F.least(F.col("weight"), F.lit(1.0))
-    change = F.try_divide(F.abs(probability - F.col("earlier")), F.col("earlier"))
+    moved = F.sum(F.abs(probability - F.col("earlier")) * F.col("tokens"))
     for _ in range(max_sweeps):
         spent, raked = [state], state.withColumn("earlier", probability)
         for name in margins:
@@ -107,9 +107,9 @@ def rake(
             raked = salted_join(raked, factors, ["category"], lookup_rows=size)
             raked = raked.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
             spent.append(factors)
-        state, sweep = materialize_with(raked, change=F.max(change))
+        state, sweep = materialize_with(raked, moved=moved)
         release(*spent)
-        if (sweep["change"] or 0) <= tolerance:
+        if (sweep["moved"] or 0) <= tolerance * budget:
             break
     else:
         log.warning("The margins conflict: raking had not settled after %d sweeps.", max_sweeps)
