@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import shuffle_tasks
@@ -66,30 +66,25 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys are hot. Their least share bounds their number."""
-    return hot_keys_in(sample_keys(rows, keys), keys)
+    """Estimate from a sample which keys are hot. Their least share bounds their number.
 
-
-def sample_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    """The keys' ``_hash``, and ``also``, for enough of the rows to notice the smallest hot key."""
-    sampled = rows.sample(sample_rate(rows.sparkSession), seed=0)
-    return sampled.select(_key_hash(keys).alias("_hash"), *also)
-
-
-def sample_rate(spark: SparkSession) -> float:
-    """The share of the rows that :func:`sample_keys` takes."""
-    return min(1.0, SAMPLED_PER_HOT_KEY / _min_rows(spark))
-
-
-def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot keys of such a sample. Without ``keys`` all rows are one group, hot at any size."""
-    spark = sample.sparkSession
+    Without ``keys`` all rows form one group, which is hot at any size.
+    """
+    spark = rows.sparkSession
     min_share = float(spark.conf.get(MIN_SHARE_SETTING, str(0.5 / shuffle_tasks(spark))))
-    counts = sample.rollup("_hash").count().orderBy(F.desc("count"), "_hash")
-    largest, rate = counts.limit(math.ceil(1 / min_share) + 1).collect(), sample_rate(spark)
-    sizes = {key_hash: math.ceil(count / rate) for key_hash, count in largest}
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    rate = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
+    largest = (
+        rows.sample(rate, seed=0)
+        .select(_key_hash(keys).alias("hash"))
+        .rollup("hash")
+        .count()
+        .orderBy(F.desc("count"), "hash")
+        .limit(math.ceil(1 / min_share) + 1)
+    )
+    sizes = {key_hash: math.ceil(count / rate) for key_hash, count in largest.collect()}
     total = sizes.pop(None, 1)
-    limit = max(_min_rows(spark), total * min_share)
+    limit = max(min_rows, total * min_share)
     hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
     slice_rows = math.ceil(limit / SLICES_OF_SMALLEST_HOT_KEY)
     return HotKeys(tuple(keys), hot if keys else {0: total}, slice_rows)
@@ -131,9 +126,5 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _min_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import HotKeys, hot_keys_in, sample_keys, sample_rate
-from shoptide.session import cached, materialize
+from shoptide.operators.skew import HotKeys, find_hot_keys
+from shoptide.session import materialize
 
 SLICE, IS_HOT = "_slice", "is_hot_key"
-MOST_POINTS_PER_SLICE = 32
+SAMPLED_PER_SLICE = 16
 
 
 class _Fold(NamedTuple):
@@ -50,12 +50,11 @@ class Timeline:
 
         ``like`` is sampled in place of ``rows``, if a cheaper input is distributed alike.
         """
-        positions = (F.col(name).alias(f"_cuts_{name}") for name in order)
-        with cached(sample_keys(rows if like is None else like, keys, *positions)) as sample:
-            if hot := hot_keys_in(sample, keys):
-                sliced = _with_slice(rows, hot, order, _cuts(sample, hot))
-                # Hot rows are stored apart, since every hand-over reads them and nothing else.
-                rows = materialize(sliced.withColumn(IS_HOT, hot.is_hot), split_by=IS_HOT)
+        hot = find_hot_keys(rows if like is None else like, keys)
+        if hot:
+            # Hot rows are stored apart, since the cuts and every hand-over read nothing else.
+            rows = materialize(rows.withColumn(IS_HOT, hot.is_hot), split_by=IS_HOT)
+            rows = _with_slice(rows, hot, order, _cuts(rows, hot, order))
         return cls(rows, tuple(order), hot)
 
     @property
@@ -121,14 +120,14 @@ class Timeline:
         )
 
 
-def _cuts(sample: DataFrame, hot: HotKeys) -> pd.DataFrame:
+def _cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> pd.DataFrame:
     """Per hot key's ``_hash``, sorted lists of the positions that cut it into even slices."""
-    per_slice = hot.slice_rows * sample_rate(sample.sparkSession)
-    step = max(1, round(min(per_slice, MOST_POINTS_PER_SLICE)))
-    slices = sum(hot.rows_by_hash.values()) // hot.slice_rows + 1
-    of_hot_keys = sample.where(F.col("_hash").isin(list(hot.rows_by_hash)))
-    thinned = of_hot_keys.sample(min(1.0, step / per_slice), seed=1)
-    points = thinned.limit(4 * slices * step).toArrow().to_pandas()
+    rate = min(1.0, SAMPLED_PER_SLICE / hot.slice_rows)
+    expected = int(sum(hot.rows_by_hash.values()) * rate)
+    positions = (F.col(name).alias(f"_cuts_{name}") for name in order)
+    sample = rows.where(IS_HOT).sample(rate, seed=1).select(hot.hash.alias("_hash"), *positions)
+    points = sample.limit(4 * expected + SAMPLED_PER_SLICE).toArrow().to_pandas()
+    step = min(SAMPLED_PER_SLICE, hot.slice_rows)
     return points.sort_values(sample.columns)[step::step].groupby("_hash", as_index=False).agg(list)
 
 

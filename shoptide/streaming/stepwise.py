@@ -5,6 +5,7 @@ released rows into results, and names the few rows that the next step still need
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -90,12 +91,13 @@ class Stepper:
     def __call__(self, batch: DataFrame, number: int) -> None:
         before, through = (watermark_of_batch(self._checkpoint, n) for n in (number - 1, number))
         every = self.work.every
-        if self._carried.has_applied(str(number)) or every and before // every == through // every:
-            # Nothing is due, but the state store commits only when the batch has been read.
+        is_due = not every or before // every < through // every
+        is_due = is_due and not self._carried.has_applied(str(number))
+        with cached(batch) if is_due else nullcontext():
+            # The state store commits as the batch is read, which must happen once and in full.
             batch.write.format("noop").mode("append").save()
-            return
-        with cached(batch):
-            self._advance(batch, number, ALL_TIME if through >= END_OF_TIME else through)
+            if is_due:
+                self._advance(batch, number, ALL_TIME if through >= END_OF_TIME else through)
 
     def finish(self) -> None:
         """Publish what work in arrival order has left to say when the input has ended."""
