@@ -25,11 +25,12 @@ CHUNK_CHARS = 32_768
 def encode_texts(
     docs: DataFrame, ranks_path: str | Path, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
-    """Add ``token_ids``, an array that is empty for an empty text, and its length ``n_tokens``.
+    """Add or replace the array ``token_ids``, empty for a null or empty text, and ``n_tokens``.
 
     ``ranks_path`` is read where the job starts. There are no special tokens: their spellings are
     ordinary text. A long text is encoded in chunks of about ``chunk_chars`` characters, which does
-    not change its ids. Bytes that are not valid UTF-8 are read as U+FFFD.
+    not change its ids. Bytes that are not valid UTF-8 are read as U+FFFD. Each row is encoded by
+    itself, repeated or not and whatever its id; an empty table stays empty.
     """
     ranks = Path(ranks_path).read_bytes()
     ids = map_values_with(text_bytes(), lambda: ByteBpe(ranks, chunk_chars).encode, "array<int>")
@@ -39,7 +40,7 @@ def encode_texts(
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
-    """Add ``decoded``: the raw bytes that ``token_ids`` stand for.
+    """Add or replace ``decoded``: the raw bytes that ``token_ids`` stand for.
 
     A slice of ids may end inside a character, so the bytes need not be valid UTF-8. The result is
     null if the array is null or holds a null or an id that is not in the vocabulary.

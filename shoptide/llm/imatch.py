@@ -95,9 +95,12 @@ def with_fingerprints(
     """Add the fingerprint of the column ``text`` as ``output``: digests, joined by dashes.
 
     A subset that holds none of the text's terms has an empty digest. A text without any lexicon
-    term is signed by all its terms, lest all such texts look alike. A lexicon of up to
-    ``most_broadcast_terms`` is sent to the executors, and a larger one is joined instead, with the
-    same result.
+    term is signed by all its terms, lest all such texts look alike; a null or empty text has only
+    empty digests. Equal texts have equal fingerprints, whatever their ids. A column named like
+    ``output`` is replaced, and an empty table stays empty.
+
+    A lexicon of up to ``most_broadcast_terms`` is sent to the executors, and a larger one is joined
+    instead, with the same result.
     """
     sign = subsets.signer()
     if lexicon.size > most_broadcast_terms:

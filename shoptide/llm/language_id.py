@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +40,10 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the text, and ``score``, its probability.
 
-        Languages that tie go by the alphabet. A text without a letter gets ``und`` and 0, and so
-        does every text if the model had nothing to learn from.
+        Only the whole text counts, so repeated rows agree and null ids do not matter. Languages
+        that tie go by the alphabet. A null text, or one without a letter, gets ``und`` and 0; so
+        does every text if the model had nothing to learn from. Columns with the two names are
+        replaced, and an empty table stays empty.
         """
         best = map_values(text_bytes(), self._identify, "struct<lang: string, score: double>")
         rows = packed(docs, best=best)

@@ -46,7 +46,9 @@ def scan_licenses(
     - ``labels``: the distinct labels of both, sorted.
     - ``score``: the best containment; 1 with a phrase, and 0 with no finding at all.
 
-    The texts are read once and never shuffled. A template needs two words or more.
+    A null or empty text has no word and no finding. Repeated rows and rows without an id are each
+    reported, and an empty table gives an empty report. Texts of any length are read whole, once,
+    and never shuffled. A template needs two words or more.
     """
     labelled = [(label, text) for label, texts in templates.items() for text in texts]
     pairs = [set(pairwise(license_words(text.encode()))) for _, text in labelled]

@@ -32,7 +32,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, batches: int =
     Replaces ``text`` by the lines that stay, and adds ``n_lines`` (before) and ``n_dropped``. The
     owner of a key keeps all its lines with that key, and shorter keys stay everywhere. A null or
     empty text is one empty line. Rows with the same id count as one document; so do all rows
-    without an id, which come last.
+    without an id, which come last. Every row stays, so an empty table stays empty. Other columns
+    pass through, but for those with the two new names.
 
     The corpus goes through new runs in ``batches`` ranges of ids, whose number does not change the
     result. However many there are, the texts are read twice and shuffled once.

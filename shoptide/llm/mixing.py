@@ -63,7 +63,8 @@ def mix_to_targets(
     The selection is expected to hold ``keep_share`` of all ``tokens``, spread as the ``margins``
     ask. No row is taken twice, so a category that has too few tokens is taken whole and falls
     short. Null and negative ``tokens`` count as none. The draw depends only on ``seed`` and
-    ``draw``, by default the ``doc_id``, so repeated rows stay or go together.
+    ``draw``, by default the ``doc_id``, so repeated rows stay or go together, as do all rows
+    without an id. Columns with the two new names are replaced, and an empty table stays empty.
     """
     cell = F.struct(*(margin.category.alias(name) for name, margin in margins.items()))
     sizes = docs.select(cell.alias("cell"), F.greatest(tokens, F.lit(0)).alias("tokens"))

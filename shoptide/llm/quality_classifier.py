@@ -38,7 +38,9 @@ class QualityModel:
         """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``pass_mark`` on and else 0.
 
         The score rises with the strength and is ``pass_mark`` at the cutoff. It depends on the
-        text alone, so equal texts tie. A text without a word scores 0.
+        whole text and nothing else, so equal texts and repeated rows tie, and null ids do not
+        matter. A null text, or one without a word, scores 0. Columns with the two names are
+        replaced, and an empty table stays empty.
         """
         margin = _strength(self.weights) - self.cutoff + math.log(pass_mark / (1 - pass_mark))
         scored = docs.withColumn("score", F.coalesce(1 / (1 + F.exp(-margin)), F.lit(0.0)))

@@ -88,7 +88,9 @@ def apply_quality_rules(
     - ``base_failed``: fewer than ``min_words``, or over ``max_repeat_percent`` of them repeated.
     - ``kept``: not that, and at most ``max_lost_share`` lost. Exactly at a limit passes.
 
-    An empty text has zero of everything and is not kept.
+    A null or empty text has zero of everything and is not kept. Each row is judged by its whole
+    text alone, repeated or not and whatever its id. Columns with these names are replaced, and an
+    empty table stays empty.
     """
     text = whole_text("document.text")
     of_words = F.transform(F.array(words_of(text)), _word_measures)

@@ -47,8 +47,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a group is all that links
     connect. ``group`` is one of its fingerprints, and ``component_id`` its smallest ``doc_id``,
-    null if no member has one. Texts without a word have fingerprint 0 and link like any other.
-    Rows that share an id are linked only by their texts.
+    null if no member has one. Null texts and those without a word have fingerprint 0 and link like
+    any other; a bit on which the shingles tie is 0. Repeated rows each appear, and rows that share
+    an id are linked only by their texts. No other column is read; an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"A shingle needs a word, and the distance must be 0 to {BITS - 1}.")
@@ -72,7 +73,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Null ids come last, a tie goes by the hash of the text, and a repeated row stays once.
+    Null ids come last, a tie goes by the hash of the text, and a repeated row stays once. All
+    columns are returned as they came, whatever their names.
     """
     row = F.struct("doc_id", "text_hash")
     keepers = (

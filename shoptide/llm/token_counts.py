@@ -24,7 +24,10 @@ LONGEST_REMEMBERED_WORD = 40
 
 
 def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
-    """Add ``n_tokens``: the pieces in the best unigram segmentation of the text; 0 if it is empty.
+    """Add or replace ``n_tokens``: the pieces in the best unigram segmentation of the whole text.
+
+    A null or empty text has 0, and ties go as ``UnigramCounter`` says. Each row is counted by
+    itself, repeated or not and whatever its id; an empty table stays empty.
 
     ``model_path`` names a SentencePiece model, read where the job starts, which gives the
     normalisation, the pieces and their scores. A model that was trained for merging is read as a

@@ -49,7 +49,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c\n"),
     (4, "One"),
     (5, "two  WORDS\n"),
-    (6, "ÉCOLE İstanbul ǅ K 漢字 😀😀 no break here \x00 \x1c\x85 <|endoftext|> it's"),
+    (6, "ÉCOLE İstanbul ǅ K 漢字 😀😀 no\u00a0break\u2028here \x00 \x1c\x85 <|endoftext|> it's"),
     (7, "12345 !!! 678"),
     (8, LONG_TEXT),
     (9, prose(2)),

@@ -40,7 +40,7 @@ def test_the_query_digests_the_ids_and_the_round_trip(spark, tmp_path, whole):
 @pytest.mark.parametrize("chunk_chars", [0, 3, 20])
 def test_chunks_never_change_the_ids(ranks, whole, chunk_chars):
     chance, chunked = random.Random(0), ByteBpe(ranks.read_bytes(), chunk_chars)
-    parts = [*"   \n\n\t\r\x1c\x85  '.,!7é漢😀", "the", "'s", "'ll", "42", "\r\n"]
+    parts = [*"   \n\n\t\r\x1c\x85\u00a0\u2003'.,!7é漢😀", "the", "'s", "'ll", "42", "\r\n"]
     for _ in range(500):
         text = "".join(chance.choices(parts, k=40))
         assert chunked.encode(text.encode()).tolist() == whole.encode_ordinary(text)

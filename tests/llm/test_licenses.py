@@ -28,7 +28,7 @@ WRAPPED_NOTICE = """\
 
 NOTICES = [
     (20, "MIT-License, mit\nlicense; the Apache.\nLicense (GNU general_public LICENSE)"),
-    (21, "submit license, mit licenses, mit license, MİT license"),
+    (21, "submit license, mit licenses, mit\u00a0license, MİT license"),
     (22, f"Two words.\n{WRAPPED_NOTICE}\nAll rights reserved."),
     (23, "All of them reserved their rights."),
     (24, f"{LONG_TEXT}\nLicensed under CC BY-NC 4.0, or under the MIT License."),

@@ -19,7 +19,7 @@ RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 TRICKY_LINES = [
     "Shared Footer", " shared footer\r", "\x0bSHARED FOOTER\x0c", "shared  footer", "", "   ",
     "123456789", " 123456789 ", "1234567890", "😀" * 9, "😀" * 10,
-    "École du soir", "école du soir", "ÉCOLE DU SOIR", " shared footer",
+    "École du soir", "école du soir", "ÉCOLE DU SOIR", "\u00a0shared footer",
 ]
 
 
