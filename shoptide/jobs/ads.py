@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import DAY, EVENT_TIME, calendar_day, day_start
+from shoptide.functions.time import DAY, EVENT_TIME, calendar_day, day_start, floor_div
 from shoptide.operators.rows import present
 from shoptide.operators.sliding import Sliding, window_counts
 from shoptide.plans import ads
 from shoptide.plans.ads import AD_WINDOWS, CAP_KEYS, DAILY_CAP, DROPPED, INVALID, PASSED
-from shoptide.sources.feeds import AD_CLICKS
+from shoptide.sources.feeds import AD_CLICK_ARRIVALS, AD_CLICKS
 from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import Source, read_events
 from shoptide.streaming.clock import with_watermark
@@ -54,19 +54,23 @@ def cap_by_wall_clock(
     output: str,
     cap: int = DAILY_CAP,
     zone: str = "UTC",
+    recorded_clock: bool = False,
     run: Run = STORED,
 ) -> Outputs:
     """Stream typed ad clicks into ``passed``, ``dropped`` and ``blacklist``, by processing day.
 
     Counters start afresh at wall-clock midnight in ``zone``, whatever the clicks' own times. Spark
-    records each batch's clock, so a batch that is replayed after midnight keeps its day.
+    records each batch's clock, so a batch that is replayed after midnight keeps its day. With
+    ``recorded_clock``, the clicks' ``processed_ms`` is the wall clock, which redoes a past run.
     """
     job = StreamJob(spark, output, run)
     no_id = F.when(F.isnull("user_id") | F.isnull("ad_id"), "no_id")
-    clicks = job.rows(source, AD_CLICKS.schema, fault=no_id)
-    today = calendar_day(F.unix_seconds(F.current_timestamp()), zone)
-    dated = clicks.drop(LATE_BEFORE).withColumn("day", today)
-    _cap_stream(job, with_watermark(dated, COUNTER_LIFE, day_start("day")), cap)
+    feed, now, life = AD_CLICKS, F.unix_seconds(F.current_timestamp()), COUNTER_LIFE
+    if recorded_clock:
+        feed, now, life = AD_CLICK_ARRIVALS, floor_div("processed_ms", 1000), life + job.wait
+    clicks = job.rows(source, feed.schema, fault=no_id).drop(LATE_BEFORE)
+    dated = clicks.withColumn("day", calendar_day(now, zone))
+    _cap_stream(job, with_watermark(dated, life, day_start("day")), cap)
     return job.execute()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptide.jobs import ads as jobs
 from shoptide.plans import ads, risk
 from shoptide.queries.support import replay_in_loads, run_job
-from shoptide.sources.feeds import AD_CLICKS, BEHAVIOR
+from shoptide.sources.feeds import AD_CLICK_ARRIVALS, AD_CLICKS, BEHAVIOR
 from shoptide.sources.readers import stored_events
 
 
@@ -30,6 +30,13 @@ def ad_cap_wall_clock_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.cap_by_wall_clock, spark, data_dir, AD_CLICKS.table).read(*jobs.STATUSES)
 
 
+def ad_cap_recorded_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed clicks under the wall-clock cap, as the consumer that first handled them saw it."""
+    table = AD_CLICK_ARRIVALS.table
+    outputs = run_job(jobs.cap_by_wall_clock, spark, data_dir, table, recorded_clock=True)
+    return outputs.read(*jobs.STATUSES)
+
+
 def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning per user, ad and day with more than 100 clicks."""
     return ads.blacklist(stored_events(spark, data_dir, AD_CLICKS))

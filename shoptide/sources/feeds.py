@@ -50,6 +50,7 @@ AD_CLICKS = Feed(
         "epoch_s": "bigint",
     },
 )
+AD_CLICK_ARRIVALS = Feed("ad_click_arrivals", None, AD_CLICKS.fields | {"processed_ms": "bigint"})
 LOGINS = Feed(
     "login_events",
     "login_lines",

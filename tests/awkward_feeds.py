@@ -11,6 +11,7 @@ from pathlib import Path
 
 from shoptide.plans.marketing import HIDDEN_DEVICE
 from shoptide.sources.feeds import (
+    AD_CLICK_ARRIVALS,
     AD_CLICKS,
     BEHAVIOR,
     LINE_SCHEMA,
@@ -68,6 +69,8 @@ def write_awkward_feeds(folder: Path, seed: int = 0, disorder: int | None = None
     requests = [(_roughened(dice, _request_line(dice, time)),) for time in times]
     write(REQUESTS.lines_table, LINE_SCHEMA, arriving(requests, times))
     write("events", MEASURED, [_with_nulls(dice, _measurement(dice)) for _ in range(200)])
+    handled = [(n, *_with_nulls(dice, _click(dice)), MIDNIGHT * 1000 + n) for n in range(-500, 500)]
+    write(AD_CLICK_ARRIVALS.table, AD_CLICK_ARRIVALS.schema, handled)
     return str(folder)
 
 
