@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shoptide.functions.text import is_filled
 from shoptide.functions.time import EVENT_TIME, calendar_day
 from shoptide.operators.arrivals import PAIRED, REPLACED, half_of_outcome
-from shoptide.operators.grouping import per_episode
 from shoptide.operators.joins import interval_join
 from shoptide.operators.rows import present, union
 from shoptide.operators.skew import salted_join

@@ -75,7 +75,7 @@ def useful_tasks(spark: SparkSession, needed: float) -> int:
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

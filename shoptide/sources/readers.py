@@ -20,7 +20,7 @@ TEXT = "text:"
 Source = str | DataFrame
 
 # The column that says where in which text file a line's input split starts.
-SPLIT = "split"
+SPLIT = "_split"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -62,7 +62,7 @@ def stream_files(
 ) -> DataFrame:
     """A Parquet table or a text folder, streamed in the order in which its files land.
 
-    Text comes as ``(seq, line, split)`` with a null ``seq``, for :func:`number_lines` to fill in.
+    Text comes as ``(seq, line, _split)`` with a null ``seq``, for :func:`number_lines` to fill in.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
@@ -78,7 +78,7 @@ def stream_files(
 
 
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Give lines of text files the ``seq`` values that follow ``after``, in place of ``split``.
+    """Give lines of text files the ``seq`` values that follow ``after``, in place of ``_split``.
 
     They are ordered by their file's landing time, then its name, then their position. Files of any
     size are read by many tasks. ``lines`` must still be as they were read, without a shuffle.

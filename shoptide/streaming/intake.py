@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 # A column of events: the watermark's second when they arrived, or null if no row can be late.
 LATE_BEFORE = "late_before"
 
+TABLE, PART = "_table", "_part"
 RECORD = "_record.json"
 
 
@@ -48,7 +49,7 @@ class _Record:
 class Intake:
     """Fills the table of events ``name``, and the quarantines, from the batches of ``judged``.
 
-    The column ``table`` of ``judged`` says where a row belongs, and ``tables`` lists the columns
+    The column ``TABLE`` of ``judged`` says where a row belongs, and ``tables`` lists the columns
     that each keeps. ``wait`` is the disorder that the job allows, or None if it allows all.
     """
 
@@ -65,7 +66,7 @@ class Intake:
         self.judged = judged
         self._outputs = outputs
         self._folder = outputs.folder
-        self._routes = Routes(F.col("table"), tables)
+        self._routes = Routes(F.col(TABLE), tables)
         self._part_rows = part_rows
         self._wait = wait
         for table, schema in self._routes.schemas(judged).items():
@@ -91,7 +92,7 @@ class Intake:
     def _store(self, batch: DataFrame, number: int, before: _Record) -> None:
         if SPLIT in batch.columns:
             batch = number_lines(batch, after=before.last_seq or 0)
-        seen, is_event = Observation(), F.col("table") == self.name
+        seen, is_event = Observation(), F.col(TABLE) == self.name
         time = F.when(is_event, F.col("epoch_s"))
         extents = [F.count(time), F.min(time), F.max(time), F.min("seq"), F.max("seq")]
         batch = batch.observe(seen, *(value.alias(f"_{at}") for at, value in enumerate(extents)))
@@ -105,11 +106,11 @@ class Intake:
             if rows > self._part_rows:
                 spans = self._cut(staged[self.name], draft, math.ceil(rows / self._part_rows))
             elif rows:
-                self._folder.move(staged[self.name], f"{draft}/part=0")
+                self._folder.move(staged[self.name], f"{draft}/{PART}=0")
 
         for part, earliest, latest in spans:
             target = f"{self.name}/batch={number}-{part}_{record.late_before}"
-            record.parts.append(Part(f"{self._home(number)}/part={part}", target, earliest))
+            record.parts.append(Part(f"{self._home(number)}/{PART}={part}", target, earliest))
             if self._wait is not None:
                 record.late_before = _greatest(record.late_before, latest - self._wait)
         if None not in (first_seq, before.last_seq) and first_seq < before.last_seq:
@@ -122,9 +123,9 @@ class Intake:
         """Rewrite events as ``count`` ranges of ``seq``; give each one's number and times."""
         reader = self._outputs.spark.read.schema(self._routes.schemas(self.judged)[self.name])
         events = reader.parquet(self._folder / source)
-        events = events.withColumn("part", range_index("seq", range_cuts(events, "seq", count)))
-        events.hint("rebalance", "part").write.partitionBy("part").parquet(self._folder / target)
-        return sorted(events.groupBy("part").agg(F.min("epoch_s"), F.max("epoch_s")).collect())
+        events = events.withColumn(PART, range_index("seq", range_cuts(events, "seq", count)))
+        events.hint("rebalance", PART).write.partitionBy(PART).parquet(self._folder / target)
+        return sorted(events.groupBy(PART).agg(F.min("epoch_s"), F.max("epoch_s")).collect())
 
     def _waiting_in(self, number: int) -> list[Part]:
         parts = (Part(*part) for part in self._record(number).parts)

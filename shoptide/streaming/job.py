@@ -23,7 +23,7 @@ from shoptide.sources.outputs import Outputs, Routes
 from shoptide.sources.readers import TEXT, stream_files
 from shoptide.sources.topics import KAFKA, Topic
 from shoptide.streaming.clock import FOREVER, LAST_TICK, tick_before, with_watermark
-from shoptide.streaming.intake import LATE_BEFORE, Intake, Part
+from shoptide.streaming.intake import LATE_BEFORE, TABLE, Intake, Part
 from shoptide.streaming.runner import Query, catch_up, keep_running, stream_settings
 from shoptide.streaming.stepwise import Stepper, Stepwise
 
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 EVENTS, QUARANTINE, LATE = "events", "quarantine", "late"
 
 BATCH_ROWS_PER_TASK = 1_000_000
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 END_OF_INPUT = "ticks/last.txt"
 
 
@@ -116,7 +117,7 @@ class StreamJob:
             raise ValueError("Lines of text files cannot be ordered among numbered lines.")
         judged, tables, columns = [], {}, ["feed", "seq"]
         for number, (own, (source, feed)) in enumerate(feeds.items()):
-            parsed = parse_lines(self._stream(source, LINE_SCHEMA), feed, zone)
+            parsed = parse_lines(self._spread_lines(source), feed, zone)
             parsed = parsed.withColumn("feed", F.lit(number))
             fault = F.nullif("status", F.lit(ACCEPTED))
             judged.append(self._judged(parsed, fault, prefix + EVENTS, own + QUARANTINE))
@@ -302,7 +303,7 @@ class StreamJob:
             ahead = F.col("epoch_s") > F.unix_seconds(F.current_timestamp()) + self.run.most_drift
             fault = F.coalesce(fault, F.when(ahead, "future_time"))
         table = F.when(F.isnull("reason"), events).otherwise(quarantine)
-        return rows.withColumn("reason", fault).withColumn("table", table)
+        return rows.withColumn("reason", fault).withColumn(TABLE, table)
 
     def _claim_output(self) -> None:
         """Tie the output to the checkpoint, so that no run builds on the results of another."""
@@ -313,6 +314,14 @@ class StreamJob:
         elif output.read_text("_run_id") != run_id:
             raise FileExistsError(f"{output.path} holds another run's results; pick a new folder.")
 
+    def _spread_lines(self, source: str) -> DataFrame:
+        """Stored lines too few to give each core an input split are dealt out for parsing."""
+        lines, cores = self._stream(source, LINE_SCHEMA), self.spark.sparkContext.defaultParallelism
+        if not self.run.ends_input or source.startswith((TEXT, KAFKA)):
+            return lines
+        is_small = Folder(self.spark, source).size() < cores * SMALLEST_SPLIT_BYTES
+        return lines.repartition(cores, "seq") if is_small else lines
+
     def _stream(self, source: str, schema: str) -> DataFrame:
         self._sources.add(source)
         if source.startswith(KAFKA):
