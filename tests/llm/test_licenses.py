@@ -1,4 +1,4 @@
-"""License scans and the containment join behind them."""
+"""License scans and the containment join behind them. The documents are made up."""
 
 import random
 import re
