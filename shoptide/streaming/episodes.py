@@ -39,8 +39,8 @@ def prompt_episodes(
 ) -> Stepwise:
     """The rows of :func:`per_episode`, each once the watermark has passed all halves or its end.
 
-    Events are released in the order of their times, so a minimum that is there is final. A reported
-    episode is carried on until it ends, to absorb repeats.
+    Timely events are released in the order of their times, so a minimum that is there is final. A
+    reported episode is carried on until it ends, to absorb repeats.
     """
     until = F.max(F.col("epoch_s") + patience).alias("until")
     seconds = events.groupBy(EVENT_TIME, "epoch_s", *keys).agg(until, *halves).drop(EVENT_TIME)

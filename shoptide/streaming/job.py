@@ -33,7 +33,9 @@ EVENTS, QUARANTINE, LATE = "events", "quarantine", "late"
 
 BATCH_ROWS_PER_TASK = 1_000_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
-END_OF_INPUT = "ticks/last.txt"
+
+# Files among the checkpoints: the input has ended; some run has allowed only so much disorder.
+END_OF_INPUT, LIMITED_WAIT = "ticks/last.txt", "limited_wait"
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class StreamJob:
         self._steppers: list[tuple[Stepper, Routes]] = []
         self._claim_output()
         if self.wait < FOREVER:
-            self._mark("limited_wait")
+            self._mark(LIMITED_WAIT)
 
     @property
     def started_live(self) -> bool:
@@ -154,8 +156,10 @@ class StreamJob:
         late: str = LATE,
     ) -> DataFrame:
         """The ``wanted`` events that are :meth:`on_time`, under a watermark that all move."""
-        events = self.on_time(events, wanted, pane, grace, late).drop(LATE_BEFORE)
-        return with_watermark(events, self.wait, ticks=self.ticks(), wanted=wanted)
+        events = self.on_time(events, wanted, pane, grace, late)
+        # An event that only its grace lets in is stamped as if it had come just in time.
+        time = "epoch_s" if pane else F.greatest("epoch_s", LATE_BEFORE)
+        return with_watermark(events, self.wait, time, self.ticks(), wanted).drop(LATE_BEFORE)
 
     def on_time(
         self,
@@ -170,7 +174,7 @@ class StreamJob:
         An event is on time until the watermark passes its time plus ``grace`` or, if events are
         counted by ``pane``, the end of its pane. Spark thus never has to drop a row unseen.
         """
-        if not self._checkpoints.exists("limited_wait"):
+        if not self._checkpoints.exists(LIMITED_WAIT):
             return events
         oldest = F.col(LATE_BEFORE) - grace
         is_late = F.col("epoch_s") < (floor_to(oldest - 1, pane) if pane else oldest)
@@ -294,7 +298,10 @@ class StreamJob:
     def _take_in(self, name: str, judged: DataFrame, tables: Mapping[str, list[str]]) -> DataFrame:
         wait = self.wait if self.wait < FOREVER else None
         self._intakes.append(Intake(self.outputs, name, judged, tables, self._batch_rows, wait))
-        return self._intakes[-1].events()
+        events = self._intakes[-1].events()
+        if self._checkpoints.exists(LIMITED_WAIT):
+            return events
+        return events.withColumn(LATE_BEFORE, F.lit(None).cast("long"))
 
     def _judged(
         self, rows: DataFrame, fault: Column, events: str = EVENTS, quarantine: str = QUARANTINE

@@ -27,8 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs gain nothing from the optimising compiler or from checksums.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # A checksum file beside each of thousands of tiny files would double their cost.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

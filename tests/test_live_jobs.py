@@ -194,9 +194,12 @@ def test_a_paid_order_is_reported_promptly_and_its_repeats_are_absorbed(spark, l
     lines.add((1, "create", "", T), (1, "pay", "a", T + 5), (2, "create", "", T + 6))
     outputs = orders.order_pay_status(spark, lines.path, output, run=LIVE)
     assert tuples(outputs.read("paid", "exceptions")) == [(1, "paid", T, T + 5)]
-    lines.add((1, "pay", "a", T + 700))
-    outputs = orders.order_pay_status(spark, lines.path, output)
-    assert tuples(outputs.read("paid", "exceptions"), "status") == [("paid",), ("timeout",)]
+    behind_the_watermark = (2, "pay", "b", T + 4), (3, "pay", "c", T), (4, "pay", "d", T - 999)
+    lines.add((1, "pay", "a", T + 700), *behind_the_watermark)
+    outputs = orders.order_pay_status(spark, lines.path, output, grace=orders.LIVE_GRACE)
+    outcomes = tuples(outputs.read("paid", "exceptions"), "order_id", "status")
+    assert outcomes == [(1, "paid"), (2, "paid"), (3, "pay_without_create")]
+    assert tuples(outputs.read("late"), "order_id") == [(4,)]
 
 
 def test_a_payment_after_the_grace_is_reported_by_itself(spark, lines, output):
