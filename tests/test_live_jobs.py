@@ -12,6 +12,7 @@ import pytest
 from shoptide.jobs import ads, logins, marketing, orders, payments, rankings, traffic
 from shoptide.sources.feeds import AD_CLICKS, BEHAVIOR, LINE_SCHEMA, MARKETING, ORDERS
 from shoptide.sources.outputs import Outputs
+from shoptide.sources.tables import Table
 from shoptide.streaming.job import Run
 from tests.awkward_feeds import MIDNIGHT as T
 from tests.support import Landing, as_line, lose_last_commits, tuples, write_parquet
@@ -169,6 +170,25 @@ def test_a_sketch_and_a_mean_survive_a_crash(spark, tmp_path):
     assert tuples(means.read("means")) == [(T + 60, 4, 3.0)]
 
 
+def test_a_batch_of_one_user_writes_the_state_of_one_user(spark, lines, output):
+    for users in (range(500), [7]):
+        lines.add(*[(user, IP, "fail", T) for user in users])
+        outputs = logins.login_fail_pairs(spark, lines.path, output, run=LIVE)
+    writes = Table(spark, f"{output}/_checkpoints/carried").folders()
+    assert [spark.read.parquet(folder).count() for folder in writes] == [500, 1]
+    assert tuples(outputs.read("alerts"), "user_id") == [(7,)]
+
+
+def test_a_new_offence_rewrites_no_earlier_day(spark, tmp_path, output):
+    clicks, first_day = Landing(tmp_path / "clicks", AD_CLICKS.schema), []
+    for second in (T, T + 86_400):
+        clicks.add(*[(1, 7, "north", "alpha", second)] * 2)
+        outputs = ads.track_offenders(spark, clicks.path, output, cap=1, run=LIVE)
+        first_day += outputs.table("offences").folders(["2024-03-11"])
+    assert first_day[0] == first_day[1]
+    assert tuples(outputs.read("offenders"), "user_id", "offences") == [(1, 2)]
+
+
 def test_a_live_batch_that_goes_back_in_seq_is_reported(spark, tmp_path, output, caplog):
     for seq in (20, 10):
         line = as_line(1, IP, "fail", T)
