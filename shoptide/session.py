@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -98,6 +98,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path inside the shared folder, which is deleted when the block ends."""
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.new_name(f"{purpose}-")
+    try:
+        yield folder / name
+    finally:
+        folder.discard(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. What an executor loses is recomputed."""
@@ -148,6 +159,15 @@ def temporary_tables() -> Iterator[None]:
         release(*tables)
 
 
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``compute(*arguments)``, and release the tables that it wrote on the way."""
+    enclosing = _temporary.get()
+    with temporary_tables():
+        rows = compute(*arguments)
+        _temporary.set(enclosing)
+        return materialize(rows)
+
+
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows``, and compute ``aggregates`` over all of them in the same pass."""
     observation = Observation()
