@@ -6,7 +6,10 @@ only the best score and its number of pieces, so there is no lattice and no way
 
 import math
 import re
-from collections.abc import Mapping
+from array import array
+from collections.abc import Hashable, Mapping
+from itertools import repeat
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -15,9 +18,16 @@ from sentencepiece import SentencePieceProcessor
 
 from shoptide.llm.tasks import map_values_with, text_bytes
 
-# SentencePiece's sign for a space, and how far it scores an unknown character below any piece.
+# SentencePiece's sign for a space, how far it scores an unknown character below any piece, what a
+# user-defined piece gains for each byte after its first, and the path score at which it restarts.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+USER_DEFINED_BONUS = 0.1
+RESET_SCORE = 100_000.0
+
+# Single precision has so many bits after the point. Up to a reset, it adds 64ths without rounding.
+FRACTION_BITS = 23
+EXACT_STEPS = 64
 
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 40
@@ -44,41 +54,51 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
 
 
 def unigram_scores(model: SentencePieceProcessor) -> dict[str, float]:
-    """The log-probability of each ordinary piece of ``model``.
+    """The log-probability of each ordinary piece of ``model``, or its bonus if it is user-defined.
 
-    A model that was trained for merging has whole-numbered ranks in their place. Its pieces are
-    scored by Zipf's law, in steps of 1/64 so that sums are exact at any precision.
+    The trainer stores user-defined pieces with a score of 0. A model that was trained for merging
+    has whole-numbered ranks for scores. Its pieces are scored by Zipf's law, in steps of 1/64.
     """
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ordinary = (at for at in range(model.get_piece_size()) if not any(test(at) for test in special))
     scores = {model.id_to_piece(at): model.get_score(at) for at in ordinary}
     if not all(score.is_integer() for score in scores.values()):
-        return scores
+        return {p: s or USER_DEFINED_BONUS * (len(p.encode()) - 1) for p, s in scores.items()}
     total = sum(1 / rank for rank in range(1, len(scores) + 1))
-    return {piece: -round(64 * math.log(rank * total)) / 64 for rank, piece in enumerate(scores, 1)}
+    return {
+        piece: -round(EXACT_STEPS * math.log(rank * total)) / EXACT_STEPS
+        for rank, piece in enumerate(scores, 1)
+    }
 
 
 class UnigramCounter:
     """Counts pieces by the rules of SentencePiece's unigram encoder.
 
-    Of two segmentations with equal scores, the one whose last piece is longer wins. A character
-    that is not a piece by itself may be skipped as unknown: with ``byte_fallback`` it counts its
-    UTF-8 bytes, and otherwise a run of such characters counts once. Scores are added in double
-    precision, word by word.
+    Of two segmentations with equal scores, the one whose last piece is longer wins. What is equal
+    depends on rounding, so scores are added as there: in single precision, along the whole text,
+    starting again from 0 beyond ``RESET_SCORE``. A character that is not a piece by itself may be
+    skipped as unknown: with ``byte_fallback`` it counts its UTF-8 bytes, and otherwise a run of
+    such characters counts once.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
-        self._pieces = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._pieces.add_word(piece, (len(piece), score))
-        self._pieces.make_automaton()
+        singles = array("f", scores.values())
+        # Matching backwards lists pieces by their starts, as the encoder tries them.
+        self._reversed_pieces = ahocorasick.Automaton()
+        for piece, score in zip(scores, singles):
+            self._reversed_pieces.add_word(piece[::-1], (len(piece), score, True))
+        self._reversed_pieces.make_automaton()
+        singles.append(min(singles) - UNKNOWN_PENALTY)
+        self._unknown = (1, singles[-1], False)
         self._characters = {piece for piece in scores if len(piece) == 1}
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._longest_piece = max(map(len, scores))
+        self._steepest_step = max(map(abs, singles)) + 1
+        self._sums_round = not all((score * EXACT_STEPS).is_integer() for score in singles)
         self._byte_fallback = byte_fallback
-        # Words can be counted alone, and remembered, if no token reaches from one into the next.
+        # Words can be counted in turn, and remembered, if no token reaches from one into the next.
         apart = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self._words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
-        self._remembered: dict[str, int] = {}
+        self._remembered: dict[Hashable, tuple[int, float]] = {}
 
     @classmethod
     def of_model(cls, model: SentencePieceProcessor) -> "UnigramCounter":
@@ -88,32 +108,63 @@ class UnigramCounter:
 
     def count(self, text: str) -> int:
         """The number of tokens in a normalised ``text``."""
-        known = self._remembered.get
-        return sum([known(word) or self._count_new(word) for word in self._words(text)])
-
-    def _count_new(self, word: str) -> int:
-        count = self._viterbi(word)
+        known, words = self._remembered.get, self._words(text)
+        if not self._sums_round:
+            return sum([(known(word) or self._count_new(word, word, 0.0))[0] for word in words])
+        tokens, score = 0, 0.0
+        for word in words:
+            start = self._stand_in(score, len(word) * self._steepest_step)
+            count, end = known((word, start)) or self._count_new((word, start), word, start)
+            tokens, score = tokens + count, score - start + end
+        return tokens
+
+    @staticmethod
+    def _stand_in(score: float, reach: float) -> float:
+        """One of a few scores from which all sums within ``reach`` round as they do from ``score``.
+
+        Between two powers of two, rounding depends only on the last bit of what is added to. Near
+        a power of two, or near a reset, a score has to stand for itself.
+        """
+        high = 2.0 ** math.frexp(score)[1]
+        middle = 0.75 * high + -score % (high / 2**FRACTION_BITS)
+        clear = high / 2 + reach < -score and max(-score, middle) + reach < min(high, RESET_SCORE)
+        return -middle if clear else score
+
+    def _count_new(self, key: Hashable, word: str, start: float) -> tuple[int, float]:
+        found = self._viterbi(word, start)
         if len(word) <= LONGEST_REMEMBERED_WORD:
             if len(self._remembered) >= REMEMBERED_WORDS:
                 self._remembered.clear()
-            self._remembered[word] = count
-        return count
-
-    def _viterbi(self, word: str) -> int:
-        # Index i stands for the end of character i, and index -1 for the start of the word.
-        best, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        matches, skipped = self._pieces.iter(word), set()
+            self._remembered[key] = found
+        return found
+
+    def _viterbi(self, word: str, first_score: float) -> tuple[int, float]:
+        """The tokens and the final score of the best path through ``word`` from ``first_score``."""
+        # Index i stands for the place before backwards[i], and index -1 for the end of the word.
+        backwards, places = word[::-1], len(word) + 1
+        best, counts, skipped = array("f", [-math.inf]) * places, [0] * places, set()
+        best[-2] = first_score
+        matches = list(self._reversed_pieces.iter(backwards))
         if not self._characters.issuperset(word):
-            unknown = [(at, (1, None)) for at, c in enumerate(word) if c not in self._characters]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
-        # Matches come by their end and then longest first, so a strict comparison breaks ties.
-        for end, (length, score) in matches:
-            start = end - length
-            if score is not None:
-                if (total := best[start] + score) > best[end]:
-                    best[end], counts[end] = total, counts[start] + 1
-            elif (total := best[start] + self._unknown_score) > best[end]:
-                added = len(word[end].encode()) if self._byte_fallback else start not in skipped
-                best[end], counts[end] = total, counts[start] + added
+            unknown = (at for at, c in enumerate(backwards) if c not in self._characters)
+            matches = sorted([*matches, *zip(unknown, repeat(self._unknown))], key=itemgetter(0))
+        for start, (length, score, is_piece) in reversed(matches):
+            if not -RESET_SCORE <= (here := best[start]) <= RESET_SCORE:
+                for at in range(max(start - self._longest_piece, -1), start + 1):
+                    best[at] -= here
+                here = 0.0
+            end = start - length
+            if here + score <= (earlier := best[end]):
+                continue
+            best[end] = here + score
+            # Storing rounds the sum. If that makes a tie, the piece that started earlier stays.
+            if best[end] == earlier:
+                continue
+            if is_piece:
+                counts[end] = counts[start] + 1
+            elif self._byte_fallback:
+                counts[end] = counts[start] + len(backwards[start].encode())
+            else:
+                counts[end] = counts[start] + (start not in skipped)
                 skipped.add(end)
-        return counts[-2]
+        return counts[-1], best[-1]

@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, counted
 from tests.support import database
 
 # SentencePiece's numbers for the kinds of pieces.
-NORMAL, UNKNOWN, BYTE = 1, 2, 6
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
 
 def unigram_model(scores: dict[str, float], byte_fallback: bool) -> SentencePieceProcessor:
@@ -26,7 +26,8 @@ def unigram_model(scores: dict[str, float], byte_fallback: bool) -> SentencePiec
     def piece(text: str, score: float, kind: int) -> bytes:
         return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    pieces = [piece("<unk>", 0, UNKNOWN), *(piece(*entry, NORMAL) for entry in scores.items())]
+    pieces = [piece("<unk>", 0, UNKNOWN)]
+    pieces += [piece(p, score, NORMAL if score else USER_DEFINED) for p, score in scores.items()]
     pieces += [piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     trainer = nested(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
     return SentencePieceProcessor(model_proto=b"".join([*pieces, trainer, nested(3, b"\x20\x00")]))
@@ -71,6 +72,31 @@ def test_ties_and_unknown_characters_go_as_in_the_encoder(seed):
         assert counter.count(model.normalize(text)) == len(model.encode(text)), text
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_near_ties_round_as_in_the_encoder_at_any_length(seed):
+    chance = random.Random(seed)
+    scores = {character: -chance.uniform(1, 6) for character in "▁abé"}
+    for _ in range(25):
+        rest = chance.choices("abé▁" if seed % 4 == 0 else "abé", k=chance.randint(1, 3))
+        piece = chance.choice("abé▁") + "".join(rest)
+        scores[piece] = sum(map(scores.get, piece)) + chance.choice([0, 1e-5, -1e-4, 1e-3, -4e-3])
+    model = unigram_model(scores, byte_fallback=seed % 3 == 0)
+    counter = UnigramCounter.of_model(model)
+    for length in (10, 100, 1000, 10_000, 70_000):
+        text = "".join(chance.choices("aaaabbbbéé  漢", k=length))
+        assert counter.count(model.normalize(text)) == len(model.encode(text)), length
+
+
+def test_user_defined_pieces_get_the_bonus_of_the_encoder():
+    chance = random.Random(0)
+    own = dict.fromkeys(["a", "é", "ab", "bé", "éa", "aab", "baba", "ééb"], 0)
+    model = unigram_model({"▁": -1.1, "b": -0.07, "bb": -0.05, "▁a": -1.05} | own, False)
+    counter = UnigramCounter.of_model(model)
+    for length in (*range(100), 50_000):
+        text = "".join(chance.choices("aaabbbéé ", k=length))
+        assert counter.count(model.normalize(text)) == len(model.encode(text)), text
+
+
 def test_a_tie_goes_to_the_longer_last_piece_even_if_that_needs_more_pieces():
     scores = {"a": -1, "b": -1, "c": -9, "d": -1, "abc": -2, "cd": -1}
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
