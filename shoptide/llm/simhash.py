@@ -7,7 +7,7 @@ a third of the corpus is searched for once.
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -16,8 +16,9 @@ from shoptide.llm.hamming import hamming_links
 from shoptide.llm.pigeonhole import BITS
 from shoptide.llm.tasks import map_values, text_bytes
 from shoptide.operators.graphs import with_components
+from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import salted_join
-from shoptide.session import materialize, materialize_counted
+from shoptide.session import materialize, materialize_counted, materialize_result, release
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**16 - 1
@@ -59,8 +60,8 @@ def near_duplicate_groups(
     distinct, size = materialize_counted(
         hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     )
-    links = hamming_links(distinct, size, max_distance)
-    grouped = materialize(with_components(distinct, "fingerprint", links))
+    grouped = materialize_result(_in_components, distinct, size, max_distance)
+    release(distinct)
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = salted_join(grouped, firsts, ["component"]).withColumnRenamed("component", "group")
     return salted_join(hashed, groups, ["fingerprint"]).select(
@@ -74,7 +75,8 @@ def drop_near_duplicates(
     """One row of each group of near duplicates: that with the smallest ``doc_id``.
 
     Null ids come last, a tie goes by the hash of the text, and a repeated row stays once. All
-    columns are returned as they came, whatever their names.
+    columns are returned as they came, whatever their names. Texts are shuffled once, and each task
+    sends on only one of its repeats of a row.
     """
     row = F.struct("doc_id", "text_hash")
     keepers = (
@@ -83,6 +85,10 @@ def drop_near_duplicates(
         .groupBy("group")
         .agg(F.min(row).alias("row"))
     )
-    kept = packed(docs, row=row_key()).join(keepers, "row", "left_semi")
-    repeat_number = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    return unpacked(kept.withColumn("repeat", repeat_number).where("repeat = 1"))
+    # Repeats go before the shuffle. A semi-join would be moved ahead of that, an inner join is not.
+    distinct = top_n(packed(docs, row=row_key()), ["row"], ["row"], 1)
+    return unpacked(distinct.join(keepers, "row"))
+
+
+def _in_components(fingerprints: DataFrame, size: int, distance: int) -> DataFrame:
+    return with_components(fingerprints, "fingerprint", hamming_links(fingerprints, size, distance))

@@ -14,7 +14,7 @@ from shoptide.llm.hamming import hamming_links
 from shoptide.llm.pigeonhole import allocate_thresholds, bit_mask, partition_count, plan_probes
 from shoptide.llm.queries import simhash_components
 from shoptide.llm.simhash import drop_near_duplicates
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, counted, full_rows, prose
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, counted, full_rows, physical_plan, prose
 from tests.support import frame, write_parquet
 
 
@@ -115,3 +115,13 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs, as_if_huge):
     ids = [1, 4, 5, 6, 7, 8, 9, 11, 11, None, None, -(2**63)]
     assert counted(kept, "doc_id", "row") == Counter((doc_id, "theirs") for doc_id in ids)
     assert not counted(drop_near_duplicates(no_docs), "doc_id")
+
+
+def test_repeats_of_a_row_are_thinned_before_the_shuffle(spark, tmp_path, as_if_huge, capsys):
+    rows = full_rows([(1, prose(1))] * 50 + [(2, prose(2))])
+    docs = spark.read.parquet(write_parquet(tmp_path / "docs.parquet", DOCUMENT_SCHEMA, rows))
+    kept = drop_near_duplicates(docs)
+    plan = physical_plan(kept, capsys)
+    before_thinning = plan[plan.index("1, Partial") :].partition("FileScan")[0]
+    assert "Exchange" not in before_thinning
+    assert counted(kept, "doc_id") == Counter([(1,), (2,)])
