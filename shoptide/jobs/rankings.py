@@ -18,6 +18,7 @@ from shoptide.plans.urls import DISORDER, LATENESS, TOP_URLS, URL_WINDOWS
 from shoptide.sources.feeds import BEHAVIOR, REQUESTS
 from shoptide.sources.outputs import Outputs
 from shoptide.sources.readers import Source, read_events
+from shoptide.sources.tables import no_rows
 from shoptide.streaming.job import STORED, Run, StreamJob
 from shoptide.streaming.sliding import closed_spans, pane_totals
 
@@ -102,7 +103,7 @@ def serve_hot_urls(
         kept = rankings.read(rewritten).join(touched, "window_end", "left_anti")
         rankings.replace(revised.unionByName(kept), rewritten)
 
-    rankings.create_like(ranked(counts, 0))
+    rankings.create_like(ranked(no_rows(spark, counts.schema), 0))
     by_period = counts.withColumn("period", floor_to("first_end", partition_seconds))
     job.each_batch(by_period, "serve", revise, "update")
     return job.execute()

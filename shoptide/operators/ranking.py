@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import format_utc
-from shoptide.operators.sliding import Sliding, add_up_spans, each_window
+from shoptide.operators.skew import salted_join
+from shoptide.operators.sliding import Sliding, add_up_spans, cut_at_blocks, each_window
+from shoptide.session import materialize_counted
+
+SLOTS_PER_BLOCK = 2**16
 
 
 def top_n(
@@ -27,14 +31,22 @@ def window_top_n(
     """``(window_end, rank, key, cnt, also)``: each window's ``n`` most frequent keys.
 
     Ties go to the smaller key. The long tail of keys that cannot rank is removed before spans are
-    expanded to windows, which does not change the result.
+    sorted and added up, which does not change the result: keys are hashed into slots, and no key
+    has more in any window than its slot has in the whole block. ``spans`` are read three times, so
+    they should be cached or stored.
     """
-    contenders = (
-        add_up_spans(spans, [key], windows, also)
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS_PER_BLOCK))
+    pieces = cut_at_blocks(spans, windows).withColumn("slot", slot)
+    promising, size = materialize_counted(
+        pieces.groupBy("block_end", "slot")
+        .agg(F.sum("cnt").alias("cnt"))
         .join(_bars(spans, key, windows, n), "block_end", "left")
-        .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
-        .drop("bar")
+        .fillna({"bar": 0})
+        .where("cnt >= bar")
+        .drop("cnt")
     )
+    pieces = salted_join(pieces, promising, ["block_end", "slot"], lookup_rows=size)
+    contenders = add_up_spans(pieces, [key, "bar"], windows, also).where("cnt >= bar").drop("bar")
     ranked = top_n(each_window(contenders, windows.slide), ["window_end"], [F.desc("cnt"), key], n)
     return ranked.select("window_end", "rank", key, "cnt", *also)
 

@@ -85,6 +85,15 @@ def add_up_spans(
     ).where((first < stop) & (F.col("cnt") > 0))
 
 
+def cut_at_blocks(spans: DataFrame, windows: Sliding) -> DataFrame:
+    """``spans`` in pieces that each lie within one block, with its ``block_end``."""
+    first, stop, border = F.col("first_end"), F.col("stop_end"), windows.block_end("first_end")
+    halves = F.stack(F.lit(2), *(first, F.least(stop, border)), *(border, stop))
+    others = [name for name in spans.columns if name not in ("first_end", "stop_end")]
+    pieces = spans.select(*others, halves.alias("first_end", "stop_end")).where(first < stop)
+    return pieces.withColumn("block_end", border)
+
+
 def split_spans(spans: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
     """The parts of ``spans`` in the windows that end before ``end``, and in all later ones."""
     first, stop, border = F.col("first_end"), F.col("stop_end"), F.lit(end).cast("long")

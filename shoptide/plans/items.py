@@ -12,6 +12,7 @@ from shoptide.operators.rows import present
 from shoptide.operators.sequences import adjacent_pairs
 from shoptide.operators.sliding import Sliding, count_spans
 from shoptide.plans.behavior import BUY, VISIT_GAP, does, views
+from shoptide.session import materialize
 
 ITEM_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 3
@@ -22,7 +23,7 @@ def hot_items(
 ) -> DataFrame:
     """``(window_end, rank, item_id, cnt)``: the most viewed items of each sliding window."""
     spans = count_spans(views(events, "item_id"), ["item_id"], windows)
-    return window_top_n(spans, "item_id", windows, top)
+    return window_top_n(materialize(spans), "item_id", windows, top)
 
 
 def item_report(ranking: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ LATENESS = 60
 
 def hot_urls(requests: DataFrame, windows: Sliding = URL_WINDOWS, top: int = TOP_URLS) -> DataFrame:
     """``(window_end, rank, url, cnt)``: the most requested URLs of each sliding window."""
-    return window_top_n(count_spans(requests, ["url"], windows), "url", windows, top)
+    return window_top_n(materialize(count_spans(requests, ["url"], windows)), "url", windows, top)
 
 
 def url_report(ranking: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def hot_urls_as_seen_live(
         *("on_time_from", "stop_end", F.lit(0).cast("long")),
     )
     spans = counts.select("url", "cnt", parts.alias("first_end", "stop_end", "late_cnt"))
-    return window_top_n(spans, "url", windows, top, also=["late_cnt"])
+    return window_top_n(materialize(spans), "url", windows, top, also=["late_cnt"])
 
 
 def section_traffic(requests: DataFrame, size: int = HOUR) -> DataFrame:

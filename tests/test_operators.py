@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.operators import ranking
 from shoptide.operators.baskets import frequent_pairs
 from shoptide.operators.graphs import connected_components, nearest_sources, pagerank
 from shoptide.operators.joins import interval_join
 from shoptide.operators.markov import removal_effects
 from shoptide.operators.ranking import window_top_n
 from shoptide.operators.skew import find_hot_keys, grid_join, salted_join
-from shoptide.operators.sliding import Sliding, count_spans, sliding_distinct
+from shoptide.operators.sliding import Sliding, add_up_spans, count_spans, sliding_distinct
 from shoptide.operators.timeline import SLICE, Timeline
 from shoptide.session import shared_folder
 from shoptide.sources.files import Folder
@@ -181,3 +182,25 @@ def test_removal_effects_with_a_loop_and_a_dead_end(spark):
     assert [row[0] for row in found] == ["a", "b", "c"]
     expected = [(0.5, 0, 1), (0.5, 0.25, 0.5), (0.5, 0.5, 0)]
     np.testing.assert_allclose([row[1:] for row in found], expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("slots, tail_is_dropped", [(2**16, True), (2, False)])
+def test_the_long_tail_is_dropped_before_it_is_added_up(spark, monkeypatch, slots, tail_is_dropped):
+    leaders = [(key, second) for second in range(100) for key in (None, None, None, 1, 1)]
+    tail = [(key, 30 + key % 30) for key in range(2, 500)]
+    events, windows = frame(spark, "key bigint, epoch_s bigint", leaders + tail), Sliding(20, 5)
+    added_up = []
+
+    def recording(spans, *arguments):
+        added_up.append(spans)
+        return add_up_spans(spans, *arguments)
+
+    monkeypatch.setattr(ranking, "add_up_spans", recording)
+    monkeypatch.setattr(ranking, "SLOTS_PER_BLOCK", slots)
+    found = window_top_n(count_spans(events, ["key"], windows), "key", windows, 2)
+    assert tuples(found) == [
+        (end, rank, key, rate * (min(end, 100) - max(end - 20, 0)))
+        for end in range(5, 120, 5)
+        for rank, key, rate in [(1, None, 3), (2, 1, 2)]
+    ]
+    assert (added_up[-1].select("key").distinct().count() == 2) == tail_is_dropped
