@@ -21,7 +21,7 @@ from shoptide.llm.documents import (
 from shoptide.llm.sorted_runs import HASH, SortedRuns
 from shoptide.operators.ranges import range_cuts, range_index
 from shoptide.operators.rows import union
-from shoptide.session import scratch_folder
+from shoptide.session import materialize, temporary_folder
 
 MIN_KEY_CHARS = 10
 
@@ -36,21 +36,22 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, batches: int =
     pass through, but for those with the two new names.
 
     The corpus goes through new runs in ``batches`` ranges of ids, whose number does not change the
-    result. However many there are, the texts are read twice and shuffled once.
+    result. However many there are, the texts are read twice and shuffled once. The runs are deleted
+    before that shuffle; only the positions of the lines to drop stay in the shared folder.
     """
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "line-runs")
     cuts = range_cuts(docs, "doc_id", batches)
     hashed = _hashed_lines(docs, min_chars).withColumn("batch", range_index("doc_id", cuts))
-    hashed.write.partitionBy("batch").parquet(f"{folder}/lines")
-    lines = spark.read.schema(hashed.schema).parquet(f"{folder}/lines")
-
-    runs = SortedRuns(spark, folder)
-    owned = [
-        runs.add(str(batch), _claims(lines.where(F.col("batch") == batch)))
-        for batch in range(max(len(cuts), 1))
-    ]
-    return _with_owned_lines(docs, lines, union(owned))
+    with temporary_folder(spark, "line-runs") as folder:
+        hashed.write.partitionBy("batch").parquet(f"{folder}/lines")
+        lines = spark.read.schema(hashed.schema).parquet(f"{folder}/lines")
+        runs = SortedRuns(spark, folder)
+        owned = [
+            runs.add(str(batch), _claims(lines.where(F.col("batch") == batch)))
+            for batch in range(max(len(cuts), 1))
+        ]
+        lost = materialize(_lost_positions(lines, union(owned)))
+    return _without_lost_lines(docs, lost)
 
 
 def dedup_batch(
@@ -61,7 +62,7 @@ def dedup_batch(
     Keys of earlier batches are dropped whatever the ids, and no earlier text is read.
     """
     lines = _hashed_lines(docs, min_chars)
-    return _with_owned_lines(docs, lines, runs.add(batch, _claims(lines)))
+    return _without_lost_lines(docs, _lost_positions(lines, runs.add(batch, _claims(lines))))
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -86,15 +87,18 @@ def _claims(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*HASH).agg(F.min("doc_id").cast("long").alias("owner"))
 
 
-def _with_owned_lines(docs: DataFrame, lines: DataFrame, owned: DataFrame) -> DataFrame:
-    """``docs`` without those of their hashed ``lines`` that they do not own."""
+def _lost_positions(lines: DataFrame, owned: DataFrame) -> DataFrame:
+    """``(row, lost)``: where rows have hashed ``lines`` that they do not own."""
     claim = F.struct(*HASH, F.col("doc_id").cast("long").alias("owner"))
-    lost = (
+    return (
         lines.withColumn("claim", claim)
         .join(owned.select(F.struct(*HASH, "owner").alias("claim")), "claim", "left_anti")
         .groupBy(F.struct("doc_id", "text_hash").alias("row"))
         .agg(F.collect_set("position").alias("lost"))
     )
+
+
+def _without_lost_lines(docs: DataFrame, lost: DataFrame) -> DataFrame:
     rows = packed(docs, row=row_key()).join(lost, "row", "left")
     text = whole_text("document.text")
 
