@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.llm.documents import packed, unpacked
 from shoptide.llm.tasks import map_values_with, text_bytes
 
 # The public pattern that cuts a text into the pieces which these vocabularies encode one by one.
@@ -50,6 +51,28 @@ def decode_tokens(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str | Path, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """What ``encode_texts`` and then ``decode_tokens`` add, with the same rules for odd rows.
+
+    Chaining the two gives every task two Python processes, each with its own vocabulary. This needs
+    one, and so less memory, but cannot use a spare core.
+    """
+    ranks = Path(ranks_path).read_bytes()
+    both = map_values_with(
+        text_bytes(),
+        lambda: ByteBpe(ranks, chunk_chars).round_trip,
+        "struct<token_ids: array<int>, decoded: binary>",
+    )
+    return unpacked(
+        packed(docs, both=both),
+        token_ids=F.col("both.token_ids"),
+        n_tokens=F.size("both.token_ids").cast("long"),
+        decoded=F.col("both.decoded"),
+    )
+
+
 class ByteBpe:
     """The tokenizer of a rank file: lines of a token's bytes in Base64 and its id."""
 
@@ -74,6 +97,11 @@ class ByteBpe:
         except (KeyError, OverflowError):
             return None
 
+    def round_trip(self, text: bytes) -> tuple[np.ndarray, bytes | None]:
+        """The ids of UTF-8 ``text``, and the bytes that they decode to."""
+        ids = self.encode(text)
+        return ids, self.decode(ids)
+
     def _encode_chunk(self, chunk: str) -> np.ndarray:
         if len(chunk) <= 2 * self._chunk_chars:
             return self._splitting.encode_to_numpy(chunk, disallowed_special=())

@@ -8,10 +8,16 @@ from hashlib import sha256
 import pytest
 import tiktoken
 
-from shoptide.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_texts
+from shoptide.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteBpe,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from shoptide.llm.queries import BPE_RANKS, bpe_round_trips
 from shoptide.llm.tasks import tokenizer_file
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, counted, full_rows
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, counted, full_rows, physical_plan
 from tests.support import tuples, write_parquet
 
 
@@ -66,3 +72,14 @@ def test_clashing_columns_and_an_empty_table(odd_docs, no_docs, ranks):
 
     assert round_trip(odd_docs) == Counter((i, (text or "").encode()) for i, text in ODD_ROWS)
     assert not round_trip(no_docs)
+
+
+def test_a_round_trip_takes_one_python_step_and_equals_the_two(odd_docs, no_docs, ranks, capsys):
+    def summary(rows) -> Counter:
+        ids = rows["token_ids"].cast("string")
+        return counted(rows.select("doc_id", ids, "n_tokens", "decoded", "document"), "*")
+
+    at_once = encode_and_decode(odd_docs, ranks)
+    assert physical_plan(at_once, capsys).count("ArrowEvalPython") == 1
+    assert summary(at_once) == summary(decode_tokens(encode_texts(odd_docs, ranks), ranks))
+    assert not counted(encode_and_decode(no_docs, ranks), "decoded")
