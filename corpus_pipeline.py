@@ -8,7 +8,7 @@ and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm.byte_bpe import decode_tokens, encode_texts
+from shoptide.llm.byte_bpe import encode_and_decode
 from shoptide.llm.documents import row_key, whole_text, words_of
 from shoptide.llm.line_dedup import dedup_lines
 from shoptide.llm.mixing import Margin, lexical_topic, mix_to_targets
@@ -60,9 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``; ``round_trip`` says that they decode to it."""
-    ranks = tokenizer_file(BPE_RANKS)
     round_trip = (F.col("decoded") == text_bytes()).alias("round_trip")
-    return decode_tokens(encode_texts(docs.select(DOCUMENT_COLUMNS), ranks), ranks).select(
+    return encode_and_decode(docs.select(DOCUMENT_COLUMNS), tokenizer_file(BPE_RANKS)).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", round_trip
     )
 
