@@ -15,7 +15,7 @@ from shoptide.llm.mixing import Margin, lexical_topic, mix_to_targets
 from shoptide.llm.queries import BPE_RANKS, documents, quality_model
 from shoptide.llm.simhash import drop_near_duplicates
 from shoptide.llm.tasks import text_bytes, tokenizer_file
-from shoptide.session import materialize, release
+from shoptide.session import materialize_result, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -76,9 +76,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the stored documents, passing results through the shared folder."""
+    """Run all stages on the stored documents, passing results through the shared folder.
+
+    Once a stage is written, its input and working tables are deleted; only the last result stays.
+    """
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
-        spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(spent)
     return docs
