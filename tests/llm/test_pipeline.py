@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
-from shoptide.session import materialize
+from shoptide.session import materialize, shared_folder
+from shoptide.sources.files import Folder
 from tests.llm.corpus import (
     DOCUMENT_SCHEMA,
     ODD_ROWS,
@@ -48,7 +49,10 @@ def test_every_stage_takes_effect_even_among_odd_rows(spark, data_dir):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded.values())
 
 
-def test_an_empty_corpus_runs_through(spark, data_dir):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, data_dir):
+    shared = Folder(spark, shared_folder(spark))
+    before = len(shared.names())
     result = corpus_pipeline.run(spark, data_dir)
+    assert len(shared.names()) == before + 1
     assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids", "round_trip"]
     assert result.count() == 0
