@@ -94,6 +94,7 @@ class UnigramCounter:
         self._longest_piece = max(map(len, scores))
         self._steepest_step = max(map(abs, singles)) + 1
         self._sums_round = not all((score * EXACT_STEPS).is_integer() for score in singles)
+        self._unreached = array("f", [-math.inf]) if self._sums_round else [-math.inf]
         self._byte_fallback = byte_fallback
         # Words can be counted in turn, and remembered, if no token reaches from one into the next.
         apart = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
@@ -142,14 +143,14 @@ class UnigramCounter:
         """The tokens and the final score of the best path through ``word`` from ``first_score``."""
         # Index i stands for the place before backwards[i], and index -1 for the end of the word.
         backwards, places = word[::-1], len(word) + 1
-        best, counts, skipped = array("f", [-math.inf]) * places, [0] * places, set()
+        best, counts, skipped = self._unreached * places, [0] * places, set()
         best[-2] = first_score
         matches = list(self._reversed_pieces.iter(backwards))
         if not self._characters.issuperset(word):
             unknown = (at for at, c in enumerate(backwards) if c not in self._characters)
             matches = sorted([*matches, *zip(unknown, repeat(self._unknown))], key=itemgetter(0))
         for start, (length, score, is_piece) in reversed(matches):
-            if not -RESET_SCORE <= (here := best[start]) <= RESET_SCORE:
+            if abs(here := best[start]) > RESET_SCORE:
                 for at in range(max(start - self._longest_piece, -1), start + 1):
                     best[at] -= here
                 here = 0.0
