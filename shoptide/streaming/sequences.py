@@ -22,7 +22,8 @@ def adjacent_arrivals(
 ) -> Stepwise:
     """Adjacent pairs in arrival order, reported at once.
 
-    A batch records only its own keys' last events, so it writes no more than it changes.
+    A batch takes up and records only its own keys' last events, so what it sorts and writes does
+    not grow with the number of keys seen before.
     """
     order = ("is_new", *ARRIVAL_ORDER)
 
@@ -35,7 +36,9 @@ def adjacent_arrivals(
         return pairs, last_events(rows.where("is_new = 1")).withColumn("is_new", F.lit(0))
 
     rows = events.select(*keys, *EVENT_ORDER, *_flagged(first, second), F.lit(1).alias("is_new"))
-    return Stepwise(rows, step, compact=lambda past: last_events(past).where(_flags()[0]))
+    return Stepwise(
+        rows, step, compact=lambda past: last_events(past).where(_flags()[0]), keys=keys
+    )
 
 
 def paired_arrivals(halves: DataFrame, keys: Sequence[str], sides: int) -> Stepwise:

@@ -4,7 +4,7 @@ Spark's state store holds rows until the watermark releases them. A *step* then
 released rows into results, and names the few rows that the next step still needs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
 
@@ -33,6 +33,7 @@ class Stepwise(NamedTuple):
         rows. If None, the work goes by arrival and steps whenever there are new rows.
     compact: if given, the step's rows are added to those carried before, and do not replace them.
         This function then reduces all carried rows to those that still matter.
+    keys: with ``compact``, a step is handed only the carried rows whose keys are in its batch.
     finish: the results for the rows that are still carried when the input ends.
     """
 
@@ -40,6 +41,7 @@ class Stepwise(NamedTuple):
     step: Step
     every: int | None = None
     compact: Callable[[DataFrame], DataFrame] | None = None
+    keys: Sequence[str] = ()
     finish: Callable[[DataFrame], DataFrame] | None = None
 
     def then(self, transform: Callable[..., DataFrame], *arguments) -> "Stepwise":
@@ -108,7 +110,7 @@ class Stepper:
     def _advance(self, rows: DataFrame, number: int, through: int) -> None:
         carried, compact = self._carried, self.work.compact
         if carried.exists:
-            rows = rows.unionByName(compact(carried.read()) if compact else carried.read())
+            rows = rows.unionByName(self._carried_over_to(rows))
         results, carry = self.work.step(rows, through)
         self._publish(results, number)
         if through == ALL_TIME:
@@ -119,3 +121,13 @@ class Stepper:
             carried.append(carry, load=str(number))
         else:
             carried.replace(compact(carry.unionByName(carried.read())), load=str(number))
+
+    def _carried_over_to(self, batch: DataFrame) -> DataFrame:
+        carried, compact, keys = self._carried.read(), self.work.compact, self.work.keys
+        if not compact:
+            return carried
+        carried = compact(carried)
+        if not keys:
+            return carried
+        active = batch.select(*keys).distinct()
+        return carried.join(active, [carried[k].eqNullSafe(active[k]) for k in keys], "left_semi")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shoptide.jobs import ads, logins, payments, rankings, traffic
+from shoptide.operators import sequences
 from shoptide.queries.support import sql
 from shoptide.session import session_settings
 from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA
@@ -70,6 +71,21 @@ def test_state_stays_within_a_batch_and_the_feed_is_read_once(spark, tmp_path, o
     assert sum(feed.numInputRows for feed in feeds if "lines.parquet" in feed.description) == 4000
 
 
+def test_a_batch_takes_up_only_its_own_users_failures(spark, tmp_path, output, monkeypatch):
+    adjacent_pairs, sizes = sequences.adjacent_pairs, []
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return adjacent_pairs(rows, *arguments)
+
+    monkeypatch.setattr(sequences, "adjacent_pairs", counting)
+    lines = [(as_line(user, "192.0.2.1", "fail", T),) for user in [*range(119), 0]]
+    source = write_parquet(tmp_path / "lines.parquet", LINE_SCHEMA, numbered(lines))
+    outputs = logins.login_fail_pairs(spark, source, output, run=Run(batch_rows=40))
+    assert tuples(outputs.read("alerts"), "user_id") == [(0,)]
+    assert sum(sizes) == len(lines) + 1
+
+
 @pytest.mark.parametrize("survived", [0, 1, 2])
 def test_a_stop_at_any_point_of_the_replay_loses_nothing(
     spark, awkward_dir, output, monkeypatch, survived
