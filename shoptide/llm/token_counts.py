@@ -7,7 +7,7 @@ only the best score and its number of pieces, so there is no lattice and no way
 import math
 import re
 from array import array
-from collections.abc import Hashable, Mapping
+from collections.abc import Collection, Hashable, Mapping
 from itertools import repeat
 from operator import itemgetter
 from pathlib import Path
@@ -71,6 +71,26 @@ def unigram_scores(model: SentencePieceProcessor) -> dict[str, float]:
     }
 
 
+def word_pattern(pieces: Collection[str], byte_fallback: bool) -> re.Pattern:
+    """Cuts a text into words that no token reaches out of, to be counted in turn and remembered.
+
+    A word starts at a space, unless some piece runs on into one. A character that is in no longer
+    piece is a word by itself, which also cuts up scripts without spaces. Unknown characters stay
+    together if a run of them is one token, as it is without ``byte_fallback``.
+    """
+    in_longer = {character for piece in pieces if len(piece) > 1 for character in piece}
+    alone = {piece for piece in pieces if len(piece) == 1} - in_longer
+    if not byte_fallback:
+        letter = f"[^{re.escape(''.join(alone | {SPACE}))}]"
+    elif letters := in_longer - {SPACE}:
+        letter = f"[{re.escape(''.join(letters))}]"
+    else:
+        letter = f"[^{SPACE}]"
+    if SPACE in pieces and not any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+        return re.compile(f"{SPACE}*{letter}+|{SPACE}+|.", re.DOTALL)
+    return re.compile(f"(?:{letter}|{SPACE})++|.", re.DOTALL)
+
+
 class UnigramCounter:
     """Counts pieces by the rules of SentencePiece's unigram encoder.
 
@@ -96,9 +116,7 @@ class UnigramCounter:
         self._sums_round = not all((score * EXACT_STEPS).is_integer() for score in singles)
         self._unreached = array("f", [-math.inf]) if self._sums_round else [-math.inf]
         self._byte_fallback = byte_fallback
-        # Words can be counted in turn, and remembered, if no token reaches from one into the next.
-        apart = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self._words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
+        self._words = word_pattern(scores, byte_fallback).findall
         self._remembered: dict[Hashable, tuple[int, float]] = {}
 
     @classmethod

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shoptide.llm.queries import PIECE_MODEL, unigram_token_counts
 from shoptide.llm.tasks import tokenizer_file
-from shoptide.llm.token_counts import UnigramCounter, count_tokens, unigram_scores
+from shoptide.llm.token_counts import UnigramCounter, count_tokens, unigram_scores, word_pattern
 from tests.llm.corpus import ODD_ROWS, counted
 from tests.support import database
 
@@ -87,6 +87,25 @@ def test_near_ties_round_as_in_the_encoder_at_any_length(seed):
         assert counter.count(model.normalize(text)) == len(model.encode(text)), length
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("longer", [[], ["▁▁"], ["▁a", "ab", "b-", "]^", "é\\"], ["a▁", "aé"]])
+@pytest.mark.parametrize("unit", [0.5, 0.7])
+def test_characters_outside_longer_pieces_count_as_in_the_encoder(byte_fallback, longer, unit):
+    chance = random.Random(0)
+    scores = {piece: -unit * chance.randint(1, 9) for piece in [*"▁ab-漢字", *longer]}
+    model = unigram_model(scores, byte_fallback)
+    counter = UnigramCounter(scores, byte_fallback)
+    for length in (*range(60), 40_000):
+        text = "".join(chance.choices("aabb  é-]^\\漢字語\n", k=length))
+        assert counter.count(model.normalize(text)) == len(model.encode(text)), text[:60]
+
+
+def test_a_script_without_spaces_is_cut_where_no_token_can_span():
+    pieces, text = ["▁", "漢", "字", "日本"], "▁漢字日本語語"
+    assert word_pattern(pieces, True).findall(text) == ["▁", "漢", "字", "日本", "語", "語"]
+    assert word_pattern(pieces, False).findall(text) == ["▁", "漢", "字", "日本語語"]
+
+
 def test_user_defined_pieces_get_the_bonus_of_the_encoder():
     chance = random.Random(0)
     own = dict.fromkeys(["a", "é", "ab", "bé", "éa", "aab", "baba", "ééb"], 0)
