@@ -5,6 +5,10 @@ of several random subsets of it: the hash of the text's sorted, distinct terms i
 first subset is the whole lexicon, and the others thin out geometrically. An edit changes only the
 digests of subsets that hold an edited term, so likeness falls gradually at any length of text.
 
+A few lexicon terms cannot stand for a text, and one that is copied often enough has none: its
+copies make all its terms common. Such texts are also signed by the common terms, I-Match's
+secondary lexicon, and if those are too few as well, by the rare ones.
+
 Terms are the lower-cased runs of letters, marks and digits, handled as their 64-bit hashes.
 """
 
@@ -30,38 +34,61 @@ IDF_BAND = (math.log(10), math.log(10_000))
 MOST_BROADCAST_TERMS = 4_000_000
 SEPARATOR = "-"
 
+# The tiers of terms, in the order in which a fingerprint falls back on them.
+IN_BAND, COMMON, RARE = range(3)
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``size`` hashed terms, in the column ``term``."""
+    """A table of ``size`` hashed terms that are not rare, in the columns ``term`` and ``tier``."""
 
-    terms: DataFrame
+    entries: DataFrame
     size: int
 
+    @property
+    def terms(self) -> DataFrame:
+        """The terms in the band."""
+        return self.entries.where(F.col("tier") == IN_BAND).select("term")
+
     @cached_property
     def broadcast(self) -> Broadcast:
-        """The terms as a sorted array on every executor, ending in the greatest possible value."""
-        ordered = np.sort(np.append(self.terms.toArrow()["term"], np.iinfo(np.int64).max))
-        return self.terms.sparkSession.sparkContext.broadcast(ordered)
+        """The sorted terms and their tiers on every executor, ending in the greatest value."""
+        entries = self.entries.toArrow().sort_by("term")
+        terms = np.append(entries["term"], np.iinfo(np.int64).max)
+        tiers = np.append(entries["tier"], np.int8(RARE))
+        return self.entries.sparkSession.sparkContext.broadcast((terms, tiers))
 
 
 @dataclass(frozen=True)
 class Subsets:
-    """``count`` random subsets, which hold from all of the lexicon down to ``least_share``."""
+    """``count`` random subsets, which hold from all of the lexicon down to ``least_share``.
+
+    A subset takes a text's common terms if those in the band cover too little of both together,
+    and all its terms if both cover too little of all. Too little is about half: each subset has
+    its own share within ``least_cover``, so that no small edit tips all digests at once.
+    """
 
     count: int = 64
     least_share: float = 1 / 1024
     seed: int = 0
+    least_cover: tuple[float, float] = (0.4, 0.6)
 
     def signer(self):
-        """The function from a text's sorted lexicon terms, and all its terms, to a fingerprint."""
+        """The function from a text's sorted terms, and the tier of each, to a fingerprint."""
         # A term is in a subset if the top half of its product with the subset's odd factor is low.
         factors = np.random.PCG64(self.seed).random_raw(self.count)[:, None] | np.uint64(1)
         limits = (np.geomspace(1, self.least_share, self.count) * 2**32).astype(np.uint64)[:, None]
-
-        def sign(kept: np.ndarray, all_terms: np.ndarray) -> str:
-            terms = (kept if len(kept) else all_terms).astype("<u8")
+        covers = np.linspace(*self.least_cover, self.count)
+
+        def sign(terms: np.ndarray, tiers: np.ndarray) -> str:
+            in_band, common, _ = np.bincount(tiers, minlength=RARE + 1).tolist()
+            last_tier = np.where(in_band < covers * (in_band + common), COMMON, IN_BAND)
+            last_tier[(in_band + common < covers * len(terms)) | (in_band == 0)] = RARE
+            used = tiers <= last_tier.max()
+            terms, tiers = terms[used].astype("<u8"), tiers[used]
             subset, at = np.nonzero((factors * terms) >> np.uint64(32) < limits)
+            taken = tiers[at] <= last_tier[subset]
+            subset, at = subset[taken], at[taken]
             members = terms[at].tobytes()
             ends = np.searchsorted(subset, np.arange(self.count + 1)) * terms.itemsize
             parts = (members[start:end] for start, end in pairwise(ends.tolist()))
@@ -75,13 +102,15 @@ def build_lexicon(
 ) -> Lexicon:
     """The terms in ``min_documents`` or more rows with ``ln(rows / rows with it)`` in the band.
 
-    Every row counts, repeated or not. However large the corpus, the lexicon is at most the mean
-    number of distinct terms in a document times ``exp`` of the band's upper end.
+    The terms that are too common for the band are kept as a second tier. Every row counts,
+    repeated or not. However large the corpus, both tiers together are at most the mean number of
+    distinct terms in a document times ``exp`` of the band's upper end.
     """
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-    in_band = frequencies.where((F.col("count") >= min_documents) & idf.between(*idf_band))
-    return Lexicon(*materialize_counted(in_band.select("term")))
+    known = frequencies.where((F.col("count") >= min_documents) & (idf <= idf_band[1]))
+    tier = F.when(idf < idf_band[0], COMMON).otherwise(IN_BAND).cast("tinyint")
+    return Lexicon(*materialize_counted(known.select("term", tier.alias("tier"))))
 
 
 def with_fingerprints(
@@ -94,25 +123,38 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the fingerprint of the column ``text`` as ``output``: digests, joined by dashes.
 
-    A subset that holds none of the text's terms has an empty digest. A text without any lexicon
-    term is signed by all its terms, lest all such texts look alike; a null or empty text has only
-    empty digests. Equal texts have equal fingerprints, whatever their ids. A column named like
-    ``output`` is replaced, and an empty table stays empty.
+    A subset that holds none of the text's terms has an empty digest. A text with few terms in the
+    band is also signed by others (see :class:`Subsets`), and one without any by all its terms, lest
+    such texts look alike; a null or empty text has only empty digests. Equal texts have equal
+    fingerprints, whatever their ids. A column named like ``output`` is replaced, and an empty table
+    stays empty.
 
     A lexicon of up to ``most_broadcast_terms`` is sent to the executors, and a larger one is joined
     instead, with the same result.
     """
     sign = subsets.signer()
     if lexicon.size > most_broadcast_terms:
+
+        def sign_joined(lists: np.ndarray) -> str:
+            terms, *by_tier = lists
+            found = [np.isin(terms, members) for members in by_tier]
+            return sign(terms, np.select(found, [IN_BAND, COMMON], RARE))
+
         rows = packed(docs, row=row_key(text)).join(_joined(docs, lexicon, text), "row", "left")
-        terms = F.coalesce("kept", _terms(f"document.{text}"))
-        return unpacked(rows, **{output: map_values(terms, lambda own: sign(own, own), "string")})
+        known = (F.coalesce(name, F.array()) for name in ("in_band", "common"))
+        lists = F.array(_terms(f"document.{text}"), *known)
+        return unpacked(rows, **{output: map_values(lists, sign_joined, "string")})
 
     shared = lexicon.broadcast
 
     def prepare():
-        known = shared.value
-        return lambda terms: sign(terms[known[np.searchsorted(known, terms)] == terms], terms)
+        known, tiers = shared.value
+
+        def look_up_and_sign(terms: np.ndarray) -> str:
+            at = np.searchsorted(known, terms)
+            return sign(terms, np.where(known[at] == terms, tiers[at], RARE))
+
+        return look_up_and_sign
 
     return docs.withColumn(output, map_values_with(_terms(text), prepare, "string"))
 
@@ -141,8 +183,11 @@ def _terms(text: str) -> Column:
 
 
 def _joined(docs: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
-    """``(row, kept)``: the sorted lexicon terms of the rows that have any."""
+    """``(row, in_band, common)``: the terms of either tier, for the rows that have any."""
     terms = docs.select(row_key(text).alias("row"), _terms(text).alias("terms"))
     terms = terms.select("row", F.explode_outer("terms").alias("term"))
-    kept = salted_join(terms, lexicon.terms, ["term"], "left_semi")
-    return kept.groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("kept"))
+    known = salted_join(terms, lexicon.entries, ["term"])
+    return known.groupBy("row").agg(
+        F.collect_set(F.when(F.col("tier") == IN_BAND, F.col("term"))).alias("in_band"),
+        F.collect_set(F.when(F.col("tier") == COMMON, F.col("term"))).alias("common"),
+    )

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, counted, documents, prose, with_clashing_
 from tests.support import frame, tuples
 
 CORPUS = ODD_ROWS + [(seed, prose(seed, 300)) for seed in range(100, 250)]
+HOT_TEXT = prose(7, 300)
 
 
 def terms(text: str | None) -> set[int]:
@@ -75,3 +77,44 @@ def test_an_empty_lexicon_still_tells_texts_apart(spark, no_docs):
     docs = documents(spark, [(1, "one text"), (2, "Text, one!"), (3, "another")])
     assert sorted(counted(with_fingerprints(docs, empty), "fingerprint").values()) == [1, 2]
     assert not counted(with_fingerprints(no_docs, empty), "fingerprint")
+
+
+@pytest.fixture(scope="module")
+def crowded_lexicon(spark):
+    """A third of the rows are one text, or that text with one more word."""
+    copies = [HOT_TEXT] * 35 + [f"{HOT_TEXT} extra{n // 2}" for n in range(40)]
+    texts = [prose(seed, 300) for seed in range(100, 250)] + copies
+    return build_lexicon(documents(spark, list(enumerate(texts))))
+
+
+def likenesses(spark, lexicon, pairs: list[tuple[str, str]]) -> list[float]:
+    """The likeness of each pair of texts, on which broadcast and join have to agree."""
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows, found = frame(spark, "doc_id bigint, text string, edit string", numbered).coalesce(2), []
+    for most in (lexicon.size, 0):
+        signed = with_fingerprints(rows, lexicon, most_broadcast_terms=most)
+        signed = with_fingerprints(signed, lexicon, "edit", "other", most_broadcast_terms=most)
+        signed = signed.withColumn("near", likeness(F.col("fingerprint"), F.col("other")))
+        found.append(tuples(signed, "doc_id", "fingerprint", "other", "near"))
+    assert found[0] == found[1]
+    return [near for *_, near in found[0]]
+
+
+def test_a_text_that_fills_a_third_of_the_rows_keeps_its_near_copies(spark, crowded_lexicon):
+    copy, half = f"{HOT_TEXT} extra0", " ".join(HOT_TEXT.split()[:150])
+    pairs = [(HOT_TEXT, copy), (copy, f"{copy} unheardof"), (copy, f"{prose(8, lang='bb')} extra0")]
+    pairs += [(HOT_TEXT, f"{half} {prose(seed, 150)}") for seed in range(100, 140)]
+    near, noisy, unrelated, *halves = likenesses(spark, crowded_lexicon, pairs)
+    assert noisy == 1 > near > 0.5 and unrelated < 0.03
+    assert np.mean(halves) > 0.03 and np.mean(np.array(halves) > 0) > 0.85
+
+
+def test_texts_of_rare_terms_are_not_made_alike_by_one_lexicon_term(spark, crowded_lexicon):
+    first, second = (f"{prose(8, lang=lang)} extra0" for lang in ("bb", "cc"))
+    assert likenesses(spark, crowded_lexicon, [(first, second)])[0] < 0.03
+
+
+def test_no_single_added_word_makes_a_text_unlike_itself(spark, crowded_lexicon):
+    added = [word for seed in range(100, 103) for word in prose(seed, 300).split()]
+    growing = [" ".join([HOT_TEXT, *added[:n]]) for n in range(len(added))]
+    assert min(likenesses(spark, crowded_lexicon, list(pairwise(growing)))) > 0.5
