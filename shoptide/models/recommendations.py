@@ -5,14 +5,16 @@ item's share within it. A user's taste is their own history, pulled towards ever
 Dirichlet prior whose strength is learned too.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import top_n
 from shoptide.operators.rows import present, union
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import find_hot_keys, salted_join
 from shoptide.operators.timeline import Timeline
-from shoptide.session import materialize, materialize_counted, materialize_with, shuffle_tasks
+from shoptide.session import materialize_counted, materialize_with, useful_tasks
 
 # Shelves are lists of items by popularity: one per category, and these two, outside that range.
 UNCATEGORISED = 2**32
@@ -20,6 +22,8 @@ WHOLE_SHOP = 2**32 + 1
 
 PRIOR_RANGE = (1.0, 30.0)
 PLACES_PER_PAGE = 10_000
+FRONT_PLACES = 1_000
+CANDIDATES_PER_TASK = 500_000
 
 
 def recommend(events: DataFrame, cutoff: int, top: int = 10, personal: float = 0.5) -> DataFrame:
@@ -41,7 +45,7 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10, personal: float = 0
         shelves=F.count("shelf"),
         chance=F.sum(F.col("shelf_share") ** 2),
     )
-    tastes = materialize(
+    tastes, taste_count = materialize_counted(
         salted_join(met, items, ["item_id"], lookup_rows=item_count)
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met_there"))
@@ -54,20 +58,17 @@ def recommend(events: DataFrame, cutoff: int, top: int = 10, personal: float = 0
             users.withColumns({"shelf": F.lit(WHOLE_SHOP), "met_there": F.col("met")}),
         ]
     ).withColumnRenamed("shelf", "listing")
-    wanted = _each_place(listings, F.col("met_there") + top)
+    # Each met item deepens two listings by a place, and takes a third row to rule itself out.
+    candidates = 3 * total + top * (taste_count + user_count)
+    tasks = max(useful_tasks(events.sparkSession, 1), math.ceil(candidates / CANDIDATES_PER_TASK))
     places = _places(salted_join(items, shelves, ["shelf"], lookup_rows=shop["shelves"]))
-    offers = salted_join(wanted, places, ["listing", "place"], lookup_rows=2 * item_count)
+    offers = _offers(listings, F.col("met_there") + top, places, tasks)
 
     on_own_shelf = F.col("listing") != WHOLE_SHOP
     own_pull = F.when(on_own_shelf, F.col("met_there") / F.col("shelf_share")).otherwise(0)
     taste = (own_pull + prior) / (F.col("met") + prior)
     score = F.col("users") / total * (personal * taste + 1 - personal)
-    scored = (
-        offers.select("user_id", "item_id", score.alias("score"))
-        .join(met, ["user_id", "item_id"], "left_anti")
-        .groupBy("user_id", "item_id")
-        .agg(F.max("score").alias("score"))
-    )
+    scored = _unmet(offers.select("user_id", "item_id", score.alias("score")), met, tasks)
     ranked = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], top)
     return ranked.select("user_id", "rank", "item_id", "score")
 
@@ -100,14 +101,51 @@ def _users(tastes: DataFrame, chance: float) -> tuple[DataFrame, float, int]:
     return users.drop("alike"), min(max(prior, weakest), strongest), found["users"]
 
 
-def _each_place(listings: DataFrame, depth: Column) -> DataFrame:
-    """One row per ``place`` down to ``depth``, made page by page in many tasks."""
+def _offers(listings: DataFrame, depth: Column, places: DataFrame, tasks: int) -> DataFrame:
+    """Each of the ``listings`` with the items in its ``places`` down to ``depth``.
+
+    Most listings end within the front places, whose number does not grow with that of the items,
+    so these can often be broadcast when the rest cannot.
+    """
+    on, in_front = ["listing", "place"], F.col("place") <= FRONT_PLACES
+    places, sizes = materialize_with(places, whole=F.count("place"), front=F.count_if(in_front))
+    shallow = _each_place(listings.where(depth <= FRONT_PLACES), depth, tasks)
+    deep = _each_place(listings.where(depth > FRONT_PLACES), depth, tasks)
+    return union(
+        [
+            salted_join(shallow, places.where(in_front), on, lookup_rows=sizes["front"]),
+            salted_join(deep, places, on, lookup_rows=sizes["whole"]),
+        ]
+    )
+
+
+def _unmet(offers: DataFrame, met: DataFrame, tasks: int) -> DataFrame:
+    """``(user_id, item_id, score)``: the best of the ``offers`` of each item a user has not met.
+
+    The ``tasks`` are fixed, since Spark would size them by compressed bytes and give each millions
+    of these narrow rows. Only hot users are split, so the others are ranked where they are.
+    """
+    hot = find_hot_keys(met, ["user_id"])
+    return (
+        union([offers, met.select("user_id", "item_id", F.lit(True).alias("is_met"))])
+        .withColumn("part", F.when(hot.is_hot, F.col("item_id")))
+        .repartition(tasks, "user_id", "part")
+        .groupBy("user_id", "part", "item_id")
+        .agg(F.max("score").alias("score"), F.max("is_met").alias("is_met"))
+        .where(F.col("is_met").isNull())
+        .select("user_id", "item_id", "score")
+    )
+
+
+def _each_place(listings: DataFrame, depth: Column, tasks: int) -> DataFrame:
+    """One row per ``place`` down to ``depth``, made page by page in many ``tasks``."""
     page = F.col("page")
     pages = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_PAGE)))
     places = F.explode(F.sequence(page, F.least(depth, page + PLACES_PER_PAGE - 1)))
     paged = listings.withColumn("page", pages)
-    spread = paged.repartition(shuffle_tasks(listings.sparkSession), "user_id", "page")
-    return spread.withColumn("place", places).drop("page")
+    spread = paged.repartition(tasks, "user_id", "page")
+    # Spark takes the places to be as few as their pages, and would broadcast them.
+    return spread.withColumn("place", places).drop("page").hint("merge")
 
 
 def _places(items: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models beat simple baselines on held-out days and never see them; solvers match brute force."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import DAY, midnight
+from shoptide.models import recommendations
 from shoptide.models.click_fraud import early_warnings
 from shoptide.models.forecast import hourly_forecast
 from shoptide.models.propensity import purchase_propensity
 from shoptide.models.recommendations import recommend
+from shoptide.operators.ranking import top_n
 from shoptide.plans.ads import numbered_clicks
 from shoptide.plans.marketing import HIDDEN_DEVICE
 from shoptide.queries import items, marketing, models
@@ -65,6 +68,41 @@ def test_recommendations_run_short_only_when_the_shop_does(spark, as_if_huge):
     assert tuples(found, "user_id", "item_id") == [(2, 1), (2, 2), (2, 3)]
 
 
+def test_candidates_are_spread_over_tasks_by_their_number(spark, as_if_huge, monkeypatch):
+    dice, prior, per_task = random.Random(0), 5.0, 500
+    met = {(user, int(400 * dice.random() ** 2)) for user in range(1, 200) for _ in range(5)}
+    met |= {(0, item) for item in range(0, 400, 3)}
+    events = numbered((user, item, item % 4, "pv", 0) for user, item in met)
+    ranked = []
+
+    def recording(rows, *arguments):
+        ranked.append(rows)
+        return top_n(rows, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_n", recording)
+    monkeypatch.setattr(recommendations, "PRIOR_RANGE", (prior, prior))
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", per_task)
+    monkeypatch.setattr(recommendations, "FRONT_PLACES", 12)
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 20)
+    found = tuples(recommend(frame(spark, BEHAVIOR.schema, events), cutoff=1))
+    loads = list(Counter(tuples(ranked[0].select(F.spark_partition_id()))).values())
+    assert np.mean(loads) <= per_task and max(loads) <= 2 * np.mean(loads)
+
+    users, shelves = Counter(item for _, item in met), Counter(item % 4 for _, item in met)
+    for user in range(200):
+        own = Counter(item % 4 for who, item in met if who == user)
+        pull = {shelf: own[shelf] * len(met) / shelves[shelf] + prior for shelf in shelves}
+        scores = {
+            item: count / len(met) * (pull[item % 4] / (own.total() + prior) + 1) / 2
+            for item, count in users.items()
+            if (user, item) not in met
+        }
+        listed = {item: score for who, _, item, score in found if who == user}
+        best = sorted(scores.values(), reverse=True)[:10]
+        np.testing.assert_allclose(list(listed.values()), best)
+        np.testing.assert_allclose([scores[item] for item in listed], best)
+
+
 def test_purchase_propensity_ranks_the_next_days_buyers(spark, small_dir):
     found = models.purchase_propensity(spark, small_dir).toPandas().sort_values("user_id")
     true = database(small_dir).sql(
