@@ -25,6 +25,7 @@ from shoptide.session import (
 LAYERS_PER_UNION = 50
 LINKS_PER_TASK = 1_000_000
 SETTLED_SHARE = 0.15
+MOVING_SHARE = 0.15
 
 
 def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -109,6 +110,10 @@ def pagerank(
     Scores add up to 1, and a node without outgoing edges spreads its score evenly. If a pass
     moves no score by more than a fraction of the even share that every node gets, then no score
     is further than that fraction from the fixed point; the iteration stops within ``tolerance``.
+
+    Hubs and closed loops keep moving long after all other nodes, hubs the longer the larger the
+    graph. Once few nodes move, only their changes are followed, unless the graph is so small that
+    this saves nothing. It is always a pass over the whole graph that ends the iteration.
     """
     edges, edge_count = materialize_counted(edges.withColumnRenamed("source", "node"))
     totals = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
@@ -120,26 +125,74 @@ def pagerank(
     count, moved = found["mass"], 1.0
     if not count:
         return state.select("node", "score")
+    # Scaling the scores to a sum of 1 at the end can double their relative error.
+    allowed = 0.45 * tolerance
+    negligible, large = allowed / 4, edge_count > LINKS_PER_TASK
     with _pinned(edges, edge_count, "node") as along_edges:
-        # Scaling the scores to a sum of 1 at the end can double their relative error.
-        while moved > 0.45 * tolerance:
+        while moved > allowed:
             even_share = (found["mass"] - damping * found["flowing"]) / count
-            rates = state.where(linked).selectExpr("node", "score / out_weight AS rate")
-            flows = along_edges(rates).selectExpr("target AS node", "rate * weight AS flow")
+            flows = _flows(state, along_edges)
             gathered = union([flows, state.withColumn("flow", F.lit(0.0))]).groupBy("node")
             stepped = gathered.agg(
                 F.max("out_weight").alias("out_weight"),
                 F.max("score").alias("earlier"),
                 (even_share + damping * F.sum("flow")).alias("score"),
             )
-            change = F.abs(score - F.col("earlier"))
-            stepped, found = materialize_with(stepped, moved=F.max(change), **sums)
+            change, least = F.abs(score - F.col("earlier")), negligible * even_share
+            stepped, found = materialize_with(
+                stepped, moved=F.max(change), moving=F.count_if(change > least), **sums
+            )
             release(state)
             state, moved = stepped, found["moved"] / even_share
+            if large and moved > allowed and found["moving"] <= MOVING_SHARE * count:
+                changes = _followed_changes(state, int(count), along_edges, damping, least)
+                state, found = materialize_with(_changed(state, changes), **sums)
+                release(stepped, *changes)
+                # If the changes left out add up to too much, the next try leaves out less.
+                negligible /= 2
     release(edges)
     return state.select("node", (score / found["mass"]).alias("score"))
 
 
+def _flows(scores: DataFrame, along_edges: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, flow)``: what each edge brings its target of ``(node, out_weight, score)``."""
+    rates = scores.where("out_weight IS NOT NULL").selectExpr("node", "score / out_weight AS rate")
+    return along_edges(rates).selectExpr("target AS node", "rate * weight AS flow")
+
+
+def _followed_changes(
+    state: DataFrame,
+    count: int,
+    along_edges: Callable[[DataFrame], DataFrame],
+    damping: float,
+    least: float,
+) -> list[DataFrame]:
+    """Tables of ``(node, score)`` to add: the last pass's changes, and those they cause in turn.
+
+    Changes up to ``least`` are not followed. The next pass over the whole graph finds them again.
+    """
+    matters = F.abs("score") > least
+    changes = state.selectExpr("node", "score - earlier AS score")
+    layer, size = materialize_counted(changes.where(matters))
+    layers = [layer]
+    with _pinned(state.select("node", "out_weight"), count, "node") as with_out_weight:
+        while size:
+            flows = _flows(with_out_weight(layer), along_edges)
+            changes = flows.groupBy("node").agg((damping * F.sum("flow")).alias("score"))
+            layer, size = materialize_counted(changes.where(matters))
+            layers = _folded([*layers, layer])
+    return layers
+
+
+def _changed(state: DataFrame, changes: list[DataFrame]) -> DataFrame:
+    """``(node, out_weight, score)``: the scores from before the last pass, plus ``changes``."""
+    return (
+        union([state.selectExpr("node", "out_weight", "earlier AS score"), *changes])
+        .groupBy("node")
+        .agg(F.max("out_weight").alias("out_weight"), F.sum("score").alias("score"))
+    )
+
+
 @contextmanager
 def _pinned(links: DataFrame, size: int, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep ``links`` partitioned and sorted by salted ``key``; give a join that leaves them so."""

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import ranking
+from shoptide import session
+from shoptide.operators import graphs, ranking
 from shoptide.operators.baskets import frequent_pairs
 from shoptide.operators.graphs import connected_components, nearest_sources, pagerank
 from shoptide.operators.joins import interval_join
@@ -17,7 +18,7 @@ from shoptide.operators.ranking import window_top_n
 from shoptide.operators.skew import find_hot_keys, grid_join, salted_join
 from shoptide.operators.sliding import Sliding, add_up_spans, count_spans, sliding_distinct
 from shoptide.operators.timeline import SLICE, Timeline
-from shoptide.session import shared_folder
+from shoptide.session import materialize, shared_folder
 from shoptide.sources.files import Folder
 from tests.support import frame, numbered, tuples
 
@@ -174,6 +175,35 @@ def test_pagerank_with_a_trap_a_dead_end_and_an_island(spark):
     np.testing.assert_allclose([score for _, score in tuples(found)], expected, rtol=1e-3)
 
 
+def test_a_slow_loop_does_not_keep_all_scores_moving(spark, as_if_huge, few_tasks, monkeypatch):
+    dice, size = random.Random(0), 300
+    edges = [(0, 1, 1), (1, 0, 1), (2, 0, 5)]
+    edges += [(node, to, 1) for node in range(5, size) for to in dice.sample(range(3, size), 8)]
+    edges += [(4, to, 2) for to in range(5, size)]
+    moves = np.zeros((size, size))
+    for source, target, weight in edges:
+        moves[target, source] = weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(size) - 0.75 * moves / moves.sum(axis=0)
+    expected = np.linalg.solve(system, np.full(size, 0.25 / size))
+    written = []
+
+    def recording(rows):
+        table = materialize(rows)
+        written.append(table.count() if "score" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(session, "materialize", recording)
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 1000)
+    links = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    shared = Folder(spark, shared_folder(spark))
+    tables_before = len(shared.names())
+    found = pagerank(spark.range(size).toDF("node"), links, damping=0.75)
+    assert len(shared.names()) == tables_before + 1
+    np.testing.assert_allclose([score for _, score in tuples(found)], expected, rtol=1e-3)
+    assert sum(written) <= 16 * size
+
+
 def test_removal_effects_with_a_loop_and_a_dead_end(spark):
     steps = [("in", "a", 3), ("in", "c", 1), ("a", "a", 1), ("a", "b", 2), ("a", "won", 1)]
     steps += [("b", "won", 1), ("b", "out", 1), ("c", "out", 1)]
