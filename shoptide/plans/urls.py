crawler_addresses: drop slow addresses before the large shuffles

Symptom: The report shuffled about six times the size of the access log to list a few hundred addresses.
Evidence: On 704,627 lines (11 MB), per-second rates shuffled 49 MB and distinct URL counts 16 MB, because both were computed for every address.
Fix: Count requests per address and minute first, and keep only addresses with over half the limit in some minute, which every crawler has. Their hashes are counted and broadcast only up to the row limit; beyond it the join is a salted shuffle.
Effect: at 1 GB of input CPU 313 -> 252 s, shuffle 0.73 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 77 MB; at 6 GB of input CPU 922 -> 526 s, shuffle 4.35 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.39 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 143 MB; with hot keys, at 1 GB of input CPU 312 -> 222 s, shuffle 0.73 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 77 MB.

@@ -7,9 +7,10 @@ from shoptide.functions.text import is_filled, url_path, url_section
 from shoptide.functions.time import HOUR, MINUTE, window_end
 from shoptide.operators.grouping import per_window
 from shoptide.operators.ranking import ranking_report, window_top_n
+from shoptide.operators.skew import salted_join
 from shoptide.operators.sliding import Sliding, add_up_spans, count_spans
 from shoptide.operators.timeline import Timeline
-from shoptide.session import materialize
+from shoptide.session import materialize, materialize_counted, materialize_result
 
 URL_WINDOWS = Sliding(size=10 * MINUTE, slide=5)
 TOP_URLS = 5
@@ -78,9 +79,9 @@ def section_traffic(requests: DataFrame, size: int = HOUR) -> DataFrame:
 
 def crawler_addresses(requests: DataFrame, limit: int = 60, period: int = MINUTE) -> DataFrame:
     """Addresses that at some point sent more than ``limit`` requests within ``period`` seconds."""
-    known = materialize(requests.where(is_filled("ip")).select("ip", "epoch_s", "url"))
     every_second = Sliding(period, slide=1)
-    rates = add_up_spans(count_spans(known, ["ip"], every_second), ["ip"], every_second)
+    suspected = materialize_result(_requests_of_suspects, requests, limit, period)
+    rates = add_up_spans(count_spans(suspected, ["ip"], every_second), ["ip"], every_second)
     # A rate only rises with a request, which lies in the last second of that window.
     earliest_peak = F.min_by(F.col("first_end") - 1, F.struct(-F.col("cnt"), "first_end"))
     peaks = (
@@ -88,7 +89,23 @@ def crawler_addresses(requests: DataFrame, limit: int = 60, period: int = MINUTE
         .groupBy("ip")
         .agg(F.max("cnt").alias("peak_requests"), earliest_peak.alias("peak_s"))
     )
-    totals = known.groupBy("ip").agg(
+    totals = suspected.groupBy("ip").agg(
         F.count("*").alias("requests"), F.count_distinct("url").alias("urls")
     )
     return peaks.join(totals, "ip")
+
+
+def _requests_of_suspects(requests: DataFrame, limit: int, period: int) -> DataFrame:
+    """All requests of the addresses that may have sent more than ``limit`` within ``period``.
+
+    Any ``period`` seconds lie within two tumbling windows of that size, so a crawler has more than
+    half the limit in one of them. Addresses are told apart by a hash, which is narrow however long
+    their text is. A collision can add a suspect, but never hides one.
+    """
+    known = materialize(requests.where(is_filled("ip")).select("ip", "epoch_s", "url"))
+    hashed = known.withColumn("ip_hash", F.hash("ip"))
+    counts = hashed.groupBy("ip_hash", window_end("epoch_s", period)).count()
+    suspects, size = materialize_counted(
+        counts.where(F.col("count") > limit / 2).select("ip_hash").distinct()
+    )
+    return salted_join(hashed, suspects, ["ip_hash"], "left_semi", lookup_rows=size).drop("ip_hash")
