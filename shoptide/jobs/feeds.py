behavior_history_merge: find a load's days while parsing it

Symptom: Every merge scanned its cached load once more, and shuffled, only to learn which days it touches.
Evidence: On 2.4 million events and 1.1 million lines, each of the two loads ran three stages before any writing: parse and cache, scan for days, collect the days.
Fix: Table.partitions_of notes the partitions as the rows go by, without a shuffle. The history is merged before the quarantine, so the parsing stage also yields the days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 528 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2012 -> 1805 s, shuffle 10.29 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 9.74 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 514 -> 540 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -107,8 +107,9 @@ def merge_into_history(spark: SparkSession, source: Source, output: str) -> Outp
     """
     outputs = Outputs(spark, output)
     with cached(parse_lines(read_lines(spark, source), BEHAVIOR)) as parsed:
-        outputs.table("quarantine").insert_new(rejected(parsed))
+        # The history goes first, so that the pass that finds its days also fills the cache.
         _add_to_history(outputs, accepted(parsed))
+        outputs.table("quarantine").insert_new(rejected(parsed))
     return outputs
 
 

@@ -15,7 +15,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -105,11 +105,16 @@ class Table:
         return rows.select(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` belong."""
+        """The partitions in which ``rows`` belong.
+
+        They are noted as the rows go by, without a shuffle, so the same stage can fill a cache.
+        """
         if not self.partition_by:
             return {UNPARTITIONED}
-        values = rows.select(self.partition_by).distinct()
-        return {row[0] for row in values.select(values[0].cast("string")).collect()}
+        seen, values = Observation(), rows.select(self.partition_by)
+        names = F.collect_set(self.partition_by).cast("array<string>").alias("names")
+        values.observe(seen, names).write.save(format="noop", mode="append")
+        return set(seen.get["names"])
 
     def create_like(self, rows: DataFrame) -> None:
         """Unless the table exists, start it empty with the schema of ``rows``."""

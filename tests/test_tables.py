@@ -3,18 +3,19 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptide.jobs import feeds, orders, payments, rankings, reports, traffic
 from shoptide.queries.support import sql
-from shoptide.session import materialize, release, shared_folder, temporary_tables
+from shoptide.session import cached, materialize, release, shared_folder, temporary_tables
 from shoptide.sources.feeds import BEHAVIOR, LINE_SCHEMA, ORDERS, RECEIPTS, TEXT_FEEDS
 from shoptide.sources.loads import split_into_loads
 from shoptide.sources.outputs import Outputs
 from shoptide.sources.readers import stored_events
-from shoptide.sources.tables import Table
+from shoptide.sources.tables import Table, no_rows
 from tests.awkward_feeds import MIDNIGHT as T
 from tests.awkward_feeds import write_empty_feeds
 from tests.support import assert_matches_sql, database, frame, numbered, tuples, write_parquet
@@ -41,6 +42,26 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     assert earlier.count() == 3
 
 
+def test_partitions_are_found_in_the_stage_that_fills_a_cache(spark, output):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    with cached(spark.range(100).withColumn("part", F.col("id") % 3 - 1)) as rows:
+        context.setLocalProperty("spark.jobGroup.id", output)
+        try:
+            assert Table(spark, output, "part").partitions_of(rows) == {"-1", "0", "1"}
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(output))
+    assert [len(job.stageIds) for job in jobs] == [1]
+
+
+def test_no_rows_belong_in_no_partition(spark, output):
+    table, rows = Table(spark, output, "part"), frame(spark, SCHEMA, [(0, 1, "a")])
+    for empty in (no_rows(spark, rows.schema), rows.where("key < 0"), rows.subtract(rows)):
+        assert table.partitions_of(empty) == set()
+        with cached(empty):
+            assert table.partitions_of(empty) == set()
+
+
 def test_a_second_writer_is_refused(spark, output):
     one, other, rows = Table(spark, output), Table(spark, output), frame(spark, SCHEMA, [])
     one.replace(rows)
@@ -99,6 +120,30 @@ def test_merging_lines_again_adds_no_file_to_the_history(spark, output):
     assert outputs.read("quarantine").count() == 1
 
 
+def test_null_repeated_empty_and_wholly_malformed_loads_leave_each_event_once(spark, output):
+    stored = frame(spark, BEHAVIOR.schema, [(1, None, 1, None, None, T), (2, 1, 1, 1, "pv", None)])
+    repeated = [(1, f"2,1,1,,{T}"), (1, f"2,1,1,,{T}"), (2, f"2,1,1,pv,{T - 1}")]
+    for lines in ([], [(3, None), (3, None), (4, "")], repeated):
+        feeds.seed_history(spark, stored.union(stored), output)
+        outputs = feeds.merge_into_history(spark, frame(spark, LINE_SCHEMA, lines), output)
+    assert tuples(outputs.read("history")) == [
+        (None, 1, None, None, T, date(2024, 3, 11)),
+        (2, 1, 1, "", T, date(2024, 3, 11)),
+        (2, 1, 1, "pv", T - 1, date(2024, 3, 10)),
+    ]
+    assert tuples(outputs.read("quarantine"), "seq", "line") == [(3, None), (4, "")]
+
+
+@pytest.mark.parametrize("step", ["accepted", "rejected"])
+def test_a_merge_that_stopped_midway_can_be_rerun(spark, output, step):
+    lines = frame(spark, LINE_SCHEMA, [(1, f"1,1,1,pv,{T}"), (2, " 1;1 ")])
+    with patch.object(feeds, step, side_effect=OSError), pytest.raises(OSError):
+        feeds.merge_into_history(spark, lines, output)
+    outputs = feeds.merge_into_history(spark, lines, output)
+    assert tuples(outputs.read("history"), "user_id") == [(1,)]
+    assert tuples(outputs.read("quarantine")) == [(2, " 1;1 ", "too_few_fields")]
+
+
 def test_order_loads_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, output):
     first, second = split_into_loads(stored_events(spark, awkward_dir, ORDERS), 2)
     for load in (second, first, second):
