behavior_history_merge: cache raw text only for malformed lines

Symptom: A merge cached every raw line beside its parsed fields, though only the quarantine needs the text again.
Evidence: Each load of 550,000 lines took 37 MB of cache and was scanned twice; only about 13,000 of its lines were malformed.
Fix: Blank the text of accepted lines before the load is cached. Malformed lines still reach the quarantine unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 528 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2012 -> 1805 s, shuffle 10.29 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 9.74 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 514 -> 540 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.57 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -106,10 +106,13 @@ def merge_into_history(spark: SparkSession, source: Source, output: str) -> Outp
     Only the days in the load are read, and no stored file is rewritten.
     """
     outputs = Outputs(spark, output)
-    with cached(parse_lines(read_lines(spark, source), BEHAVIOR)) as parsed:
+    parsed = parse_lines(read_lines(spark, source), BEHAVIOR)
+    # Raw text would be most of the cache, and only malformed lines need it again.
+    if_malformed = F.when(F.col("status") != ACCEPTED, F.col("line"))
+    with cached(parsed.withColumn("line", if_malformed)) as load:
         # The history goes first, so that the pass that finds its days also fills the cache.
-        _add_to_history(outputs, accepted(parsed))
-        outputs.table("quarantine").insert_new(rejected(parsed))
+        _add_to_history(outputs, accepted(load))
+        outputs.table("quarantine").insert_new(rejected(load))
     return outputs
 
 

@@ -120,6 +120,14 @@ def test_merging_lines_again_adds_no_file_to_the_history(spark, output):
     assert outputs.read("quarantine").count() == 1
 
 
+def test_a_merge_caches_the_text_of_malformed_lines_only(spark, output):
+    lines = frame(spark, LINE_SCHEMA, [(1, f"1,1,1,pv,{T}"), (2, " 1;1 ")])
+    with patch.object(feeds, "cached", wraps=cached) as caching:
+        outputs = feeds.merge_into_history(spark, lines, output)
+    assert tuples(caching.call_args.args[0], "seq", "line") == [(1, None), (2, " 1;1 ")]
+    assert tuples(outputs.read("quarantine")) == [(2, " 1;1 ", "too_few_fields")]
+
+
 def test_null_repeated_empty_and_wholly_malformed_loads_leave_each_event_once(spark, output):
     stored = frame(spark, BEHAVIOR.schema, [(1, None, 1, None, None, T), (2, 1, 1, 1, "pv", None)])
     repeated = [(1, f"2,1,1,,{T}"), (1, f"2,1,1,,{T}"), (2, f"2,1,1,pv,{T - 1}")]
